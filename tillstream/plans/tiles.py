@@ -1,0 +1,37 @@
+"""Matching members of a group in tiles, so that no task works on a whole large group."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillstream.functions.columns import ColumnOrName, as_column
+from tillstream.plans.parallel import shuffle_width
+
+TILE_SIZE = 256
+
+
+def tile_count(group_size: ColumnOrName, tile_size: int = TILE_SIZE) -> Column:
+    """`tiles`: into how many parts a group of that size is cut."""
+    return F.ceil(as_column(group_size) / tile_size).cast("int").alias("tiles")
+
+
+def join_in_tiles(a: DataFrame, b: DataFrame, group: Sequence[str], member: str) -> DataFrame:
+    """Join two frames on `group`, under the aliases `a` and `b`.
+
+    Both carry the group's `tiles`. Members are hashed into that many parts, and each combination
+    of two parts is a join key of its own. An ordinary group has one part and is not copied.
+    """
+    keys = [*group, "_tile_a", "_tile_b"]
+    # The join gives more rows than it takes, so its partitions must not be merged by input size.
+    width = shuffle_width(a.sparkSession)
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            rows.withColumn(own, F.pmod(F.hash(member), F.col("tiles")))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+            .repartition(width, *keys)
+        )
+
+    left, right = placed(a, "_tile_a", "_tile_b"), placed(b, "_tile_b", "_tile_a")
+    return left.alias("a").join(right.alias("b").hint("merge"), keys)
