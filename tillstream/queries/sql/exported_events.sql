@@ -1,0 +1,3 @@
+SELECT event_time, event_type, product_id, category_id, category_code, brand, price,
+       user_id, user_session
+FROM {{csv_events}}
