@@ -14,11 +14,16 @@ from tillstream.streaming.runner import run_streams
 from tillstream.streaming.sinks import batch_sink
 
 
+def live_counts_table(spark: SparkSession, output: str) -> CounterTable:
+    """The dashboard's counts per second. Any session can read them while the stream runs."""
+    return CounterTable(spark, f"{output}/live_counts", ["bucket"])
+
+
 def count_seconds(
     spark: SparkSession, topic: Topic, output: str, every: str | None = None
 ) -> CounterTable:
     """Keep the dashboard's counts per second in `<output>/live_counts`."""
-    table = CounterTable(spark, f"{output}/live_counts", ["bucket"])
+    table = live_counts_table(spark, output)
     events = decode_events(topic.read_stream(spark)).select("appended_at", "event_type")
     run_streams(spark, batch_sink(events, table, reduce=live.live_counts), every=every)
     return table

@@ -9,7 +9,7 @@ from tillstream.functions.measures import or_zero, step_counts
 from tillstream.functions.prices import finite
 from tillstream.functions.text import empty_as_null
 from tillstream.functions.time import day_start
-from tillstream.models.fitting import predict_probability
+from tillstream.models.fitting import fit_and_predict
 from tillstream.operators.events import having, hour_block, of_type, timed
 from tillstream.plans.ordered import with_running
 from tillstream.plans.ranking import top_k_per_group
@@ -45,11 +45,11 @@ def predict_cart_conversion(events: DataFrame, cutoff: date, output: str) -> Dat
         F.log1p("earlier_purchases"),
         F.least((or_zero("earlier_purchases") + 1) / (or_zero("earlier_carts") + 2), F.lit(1)),
     ]
-    scored = predict_probability(
+    scored = fit_and_predict(
         labelled(sessions.where(carted < start), "sold_known"),
         labelled(sessions.where(carted >= start), "sold"),
         features,
-        "purchased",
+        F.col("purchased"),
         f"{output}/cart_conversion_model",
     )
     return scored.select(

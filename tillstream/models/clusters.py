@@ -34,10 +34,8 @@ def cluster_users(events: DataFrame, output: str, k: int = 5) -> DataFrame:
         assigned = users.withColumn("cluster_id", F.lit(0))
     else:
         # k-means finds a local optimum, so the best of a few starts is kept.
-        starts = [
-            KMeans(k=k, seed=seed, weightCol="count", predictionCol="cluster_id", maxIter=100)
-            for seed in _SEEDS
-        ]
+        options = {"weightCol": "count", "predictionCol": "cluster_id", "solver": "row"}
+        starts = [KMeans(k=k, seed=seed, maxIter=100, **options) for seed in _SEEDS]
         fits = each_in_parallel(events.sparkSession, lambda start: start.fit(points), starts)
         best = min(fits, key=lambda model: model.summary.trainingCost)
         assigned = best.transform(users.withColumn("features", point)).drop("features")

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.measures import event_count, price_of, step_counts, total
-from tillstream.functions.prices import HIGHEST_PRICE
-from tillstream.models.fitting import predict_amount, predict_probability
+from tillstream.models.fitting import fit_and_predict
 from tillstream.operators.events import having, timed
 from tillstream.plans.scratch import materialize
 from tillstream.schema import PURCHASE
@@ -20,6 +19,7 @@ HORIZON_DAYS = 28
 
 # Old activity fades, so that features mean the same however long the history is.
 _HALF_LIFE_DAYS = 21
+_SPEND_CEILING = 10_000.0
 
 
 def predict_churn(
@@ -29,7 +29,7 @@ def predict_churn(
     earlier, now = (
         users.where(F.col("recent_events") > 0) for users in _snapshots(events, cutoff, horizon_days)
     )
-    scored = predict_probability(earlier, now, _activity(), "churned", f"{output}/churn_model")
+    scored = fit_and_predict(earlier, now, _activity(), F.col("churned"), f"{output}/churn_model")
     probability = F.col("prediction").alias("churn_probability")
     return scored.select("user_id", "recent_events", "last_seen_at", "churned", probability)
 
@@ -37,11 +37,17 @@ def predict_churn(
 def predict_spend(
     events: DataFrame, cutoff: date, output: str, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
-    """For all users known before `cutoff`: what they will spend within one horizon."""
+    """For all users known before `cutoff`: what they will spend within one horizon.
+
+    Spend is modelled as a fraction of a ceiling. Predictions then add up to the actual total
+    although most users buy nothing, and neither a mistyped price nor a robot makes them run away.
+    """
     earlier, now = _snapshots(events, cutoff, horizon_days)
-    features = [*_activity(), F.log1p("faded_plausible_spend")]
-    scored = predict_amount(earlier, now, features, "plausible_spend", f"{output}/spend_model")
-    prediction = F.col("prediction").alias("predicted_spend")
+    ceiling = F.lit(_SPEND_CEILING)
+    features = [*_activity(), F.log1p(F.least("faded_spend", ceiling))]
+    outcome = F.least("actual_spend", ceiling) / ceiling
+    scored = fit_and_predict(earlier, now, features, outcome, f"{output}/spend_model")
+    prediction = (F.col("prediction") * ceiling).alias("predicted_spend")
     return scored.select("user_id", "past_spend", "actual_spend", prediction)
 
 
@@ -53,8 +59,6 @@ def _activity() -> list[Column]:
 def _snapshots(events: DataFrame, cutoff: date, horizon_days: int) -> tuple[DataFrame, DataFrame]:
     """The users as of one horizon before the cutoff, and as of the cutoff, from one scan."""
     paid = F.when(F.col("price") > 0, price_of(PURCHASE))
-    # A mistyped price must not steer the fit, so the model sees prices cut to the plausible range.
-    plausible = F.when(paid > HIGHEST_PRICE, HIGHEST_PRICE).otherwise(paid)
     days = materialize(
         timed(having(events, "user_id"))
         .groupBy("user_id", "event_date")
@@ -62,7 +66,6 @@ def _snapshots(events: DataFrame, cutoff: date, horizon_days: int) -> tuple[Data
             event_count(),
             *step_counts(),
             F.sum(paid).alias("spend"),
-            F.sum(plausible).alias("plausible_spend"),
             F.max("event_timestamp").alias("last_seen_at"),
         )
     )
@@ -74,7 +77,7 @@ def _users_as_of(days: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     age = F.col("age")
     past, coming = age > 0, age.between(1 - horizon_days, 0)
     weight = F.when(past, F.pow(0.5, age / _HALF_LIFE_DAYS))
-    fading = ("event_count", "carts", "purchases", "plausible_spend")
+    fading = ("event_count", "carts", "purchases", "spend")
     return (
         days.withColumn("age", F.datediff(F.lit(cutoff), "event_date"))
         .groupBy("user_id")
@@ -87,7 +90,6 @@ def _users_as_of(days: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
             *(total(weight * F.col(name)).alias(f"faded_{name}") for name in fading),
             (F.count_if(coming) == 0).alias("churned"),
             total(F.when(coming, F.col("spend"))).alias("actual_spend"),
-            total(F.when(coming, F.col("plausible_spend"))).alias("plausible_spend"),
         )
         .where(F.isnotnull("days_away"))
     )

@@ -1,19 +1,17 @@
-"""Fitting, saving and applying the MLlib regressions that the predictive models share."""
+"""The logistic regression that the predictive models share: fitted, saved, loaded and applied."""
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.measures import or_zero
-from tillstream.plans.reshape import constant_frame
-from tillstream.plans.scratch import cached
+from tillstream.plans.reshape import constant_frame, fan_out
+from tillstream.plans.scratch import materialize
 
-_PRIOR_WEIGHT = 0.01
+_PRIOR_WEIGHT = 1e-4
 
 
 def feature_vector(features: Sequence[Column]) -> Column:
@@ -21,44 +19,28 @@ def feature_vector(features: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*(or_zero(value.cast("double")) for value in features)))
 
 
-def predict_probability(
-    training: DataFrame, scoring: DataFrame, features: Sequence[Column], label: str, path: str
+def fit_and_predict(
+    training: DataFrame, scoring: DataFrame, features: Sequence[Column], outcome: Column, path: str
 ) -> DataFrame:
-    """Add to `scoring` the `prediction` that a boolean `label` is true, by logistic regression."""
-    estimator = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4)
-    model = _fit_and_reload(estimator, training, features, label, path)
-    scored = model.transform(scoring.withColumn("features", feature_vector(features)))
-    return scored.select(*scoring.columns, vector_to_array("probability")[1].alias("prediction"))
+    """Learn the expected `outcome` from `training`, and add it to `scoring` as `prediction`.
 
-
-def predict_amount(
-    training: DataFrame, scoring: DataFrame, features: Sequence[Column], label: str, path: str
-) -> DataFrame:
-    """Add to `scoring` the `prediction` of a non-negative `label`, by Poisson regression.
-
-    Its predictions are never negative and add up to the labels' total, although most labels are 0.
+    The outcome is a boolean, or a fraction from 0 to 1 (Papke and Wooldridge, 1996). The model is
+    saved to `path` and loaded again, so that what scores is what was saved.
     """
-    estimator = GeneralizedLinearRegression(
-        family="poisson", weightCol="weight", regParam=1e-3, tol=1e-2
-    )
-    model = _fit_and_reload(estimator, training, features, label, path)
-    scored = model.transform(scoring.withColumn("features", feature_vector(features)))
-    return scored.select(*scoring.columns, "prediction")
+    fraction = outcome.cast("double")
+    sides = [{"label": 1.0, "weight": fraction}, {"label": 0.0, "weight": 1 - fraction}]
+    examples = training.select(feature_vector(features).alias("features"), fan_out(sides))
 
-
-def _fit_and_reload(
-    estimator: Estimator, training: DataFrame, features: Sequence[Column], label: str, path: str
-) -> Model:
-    """Fit, save to `path`, and return the model as loaded again, so the saved one is what scores."""
-    examples = training.select(
-        feature_vector(features).alias("features"),
-        F.col(label).cast("double").alias("label"),
-        F.lit(1.0).alias("weight"),
-    )
     # A faint prior keeps the fit defined for a new shop, where one outcome has not yet occurred.
     origin = feature_vector([F.lit(0)] * len(features))
-    prior = ({"features": origin, "label": value, "weight": _PRIOR_WEIGHT} for value in (0.0, 1.0))
-    with cached(examples.union(constant_frame(training.sparkSession, prior))) as examples:
-        model = estimator.fit(examples)
-    model.write().overwrite().save(path)
-    return type(model).load(path)
+    prior = constant_frame(
+        training.sparkSession,
+        ({"features": origin, "label": label, "weight": _PRIOR_WEIGHT} for label in (0.0, 1.0)),
+    )
+    estimator = LogisticRegression(weightCol="weight", regParam=1e-6)
+    fitted = estimator.fit(materialize(examples.where("weight > 0").union(prior)))
+    fitted.write().overwrite().save(path)
+
+    model = LogisticRegressionModel.load(path)
+    scored = model.transform(scoring.withColumn("features", feature_vector(features)))
+    return scored.select(*scoring.columns, vector_to_array("probability")[1].alias("prediction"))

@@ -16,8 +16,7 @@ FROM (
            body ->> 'user_id' AS user_id, body ->> 'user_session' AS user_session,
            body ->> 'produced_at' AS produced_at
     FROM (
-        SELECT *, CASE WHEN try(json_type(decode(msg_value))) = 'OBJECT'
-                       THEN try(decode(msg_value)) END AS body
-        FROM event_messages
+        SELECT *, CASE WHEN try(json_type(text)) = 'OBJECT' THEN text END AS body
+        FROM (SELECT *, try(decode(msg_value)) AS text FROM event_messages)
     )
 )
