@@ -94,6 +94,17 @@ def test_purchase_probability_solves_the_absorbing_chain(spark, folder):
     assert_rows(behaviour.journey_purchase_probability(spark, folder), expected, tolerance=1e-3)
 
 
+def test_solver_without_broadcasts(spark):
+    rng = np.random.default_rng(1)
+    weights = rng.random((30, 30)) * (rng.random((30, 30)) < 0.2) / 5
+    nodes = frame(spark, "node int, x double, x_base double", [(n, 0.0, 1.0) for n in range(30)])
+    links = [(int(s), int(t), float(weights[t, s])) for t, s in zip(*weights.nonzero())]
+    edges = frame(spark, "source int, target int, weight double", links)
+    solved = solve(nodes, edges, ["x"], F.max("x_change") < 1e-5, broadcast_limit=0)
+    expected = np.linalg.solve(np.eye(30) - weights, np.ones(30)).tolist()
+    assert_rows(solved.select("node", "x"), enumerate(expected), tolerance=1e-5)
+
+
 def test_solver_fails_instead_of_returning_unsettled_values(spark):
     nodes = frame(spark, "node string, x double, x_base double", [("a", 0.0, 1.0)])
     edges = frame(spark, "source string, target string, weight double", [("a", "a", 1.0)])

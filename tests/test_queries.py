@@ -1,5 +1,7 @@
 """Every ready-made query against the SQL that states its result."""
 
+import re
+
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -8,13 +10,18 @@ from tillstream.queries.statements import all_statements
 
 QUERIES = named_queries()
 STATEMENTS = all_statements()
+UNWANTED_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas"
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, request, name, tables):
+def test_query_matches_its_sql(spark, request, capsys, name, tables):
     folder = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+    result = QUERIES[name](spark, folder)
+    assert_matches_sql(result, STATEMENTS[name], folder)
+
+    result.explain()
+    assert not re.findall(UNWANTED_OPERATORS, capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))

@@ -30,7 +30,9 @@ def refresh_recommendations(
         active = touches.delivered(delivery).select("user_id").distinct()
         best = recommend(shelves, touches.read().join(active, "user_id", "semi"), k)
         entries = F.sort_array(F.collect_list(F.struct("place", "product_id", "score")))
-        lists.write(best.groupBy("user_id").agg(entries.alias("entries")), delivery)
+        per_user = best.groupBy("user_id").agg(entries.alias("entries"))
+        # A user for whom nothing is left gets a row too, which clears their earlier list.
+        lists.write(active.join(per_user, "user_id", "left"), delivery)
 
     arriving = interactions(decode_events(topic.read_stream(spark))).select(*touches.key)
     run_streams(spark, callback_sink(arriving, deliver, f"{lists.path}/_progress"), every=every)

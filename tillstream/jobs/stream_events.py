@@ -36,7 +36,7 @@ def archive_messages(
         "event_timestamp",
         *originals,
     )
-    return _append(rows, f"{output}/messages", every, "status")
+    return _append(rows, f"{output}/messages", every, partition_by=["status"])
 
 
 def dedupe_topic(
@@ -64,7 +64,7 @@ def alert_abandoned_carts(
 ) -> DataFrame:
     """Append one alert per abandoned cart addition to `<output>/abandoned_carts`."""
     alerts = patterns.abandoned_carts(decode_events(topic.read_stream(spark)))
-    return _append(alerts, f"{output}/abandoned_carts", every)
+    return _append(alerts, f"{output}/abandoned_carts", every, waits_for_time=True)
 
 
 def link_purchases(
@@ -75,7 +75,7 @@ def link_purchases(
     return _append(links, f"{output}/viewed_purchases", every)
 
 
-def _append(rows: DataFrame, path: str, every: str | None, *partition_by: str) -> DataFrame:
+def _append(rows: DataFrame, path: str, every: str | None, **sink_options) -> DataFrame:
     spark = rows.sparkSession
-    run_streams(spark, parquet_sink(rows, path, *partition_by), every=every)
+    run_streams(spark, parquet_sink(rows, path, **sink_options), every=every)
     return spark.read.schema(rows.schema.toDDL()).parquet(path).select(*rows.columns)

@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.plans.scratch import scratch_folder
 from tillstream.sources.messages import decode_events
 from tillstream.sources.serving import UpsertTable
-from tillstream.sources.topics import Topic
+from tillstream.sources.topics import FolderTopic, Topic
 from tillstream.streaming import windows as metrics
-from tillstream.streaming.runner import run_streams
-from tillstream.streaming.sinks import batch_sink
+from tillstream.streaming.runner import replay, run_streams
+from tillstream.streaming.sinks import Output, batch_sink
 from tillstream.streaming.windows import Windows
 
 # Each output's transformation, and what its rows are keyed by within a window.
@@ -37,10 +38,26 @@ def run_metrics(
     included. A failure of any output fails the job.
     """
     events = decode_events(topic.read_stream(spark))
-    tables, streams = {}, []
-    for name in names:
-        transform, key = OUTPUTS[name]
-        tables[name] = UpsertTable(spark, f"{output}/{name}", ["window_start", *key])
-        streams.append(batch_sink(transform(events, windows), tables[name], echo=echo))
+    tables, streams = zip(*(_prepare(events, output, name, windows, echo) for name in names))
     run_streams(spark, *streams, every=every)
-    return tables
+    return dict(zip(names, tables))
+
+
+def replay_metrics(
+    messages: DataFrame, cuts: Sequence[int], name: str, windows: Windows = Windows()
+) -> DataFrame:
+    """What one output would hold had it got recorded messages in deliveries, stopping at `cuts`."""
+    spark = messages.sparkSession
+    folder = scratch_folder(spark, "replay")
+    topic = FolderTopic(f"{folder}/topic")
+    table, stream = _prepare(decode_events(topic.read_stream(spark)), folder, name, windows, False)
+    replay(messages, cuts, topic, stream)
+    return table.read()
+
+
+def _prepare(
+    events: DataFrame, output: str, name: str, windows: Windows, echo: bool
+) -> tuple[UpsertTable, Output]:
+    transform, key = OUTPUTS[name]
+    table = UpsertTable(events.sparkSession, f"{output}/{name}", ["window_start", *key])
+    return table, batch_sink(transform(events, windows), table, echo=echo)

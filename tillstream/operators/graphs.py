@@ -51,13 +51,11 @@ def product_navigation_rank(
     # and normalise afterwards. The largest change then bounds the relative error of every rank.
     usual_moves_in = F.greatest(overall(products, F.avg("moves_in")), F.lit(1))
     guess = 1 + F.col("moves_in") / usual_moves_in * (damping / (1 - damping))
-    nodes = products.select("node", guess.alias("rank"), F.lit(1.0).alias("rank_base"))
+    nodes = products.withColumns({"rank": guess, "rank_base": F.lit(1.0)})
     ranks = solve(nodes, edges, ["rank"], F.max("rank_change") <= tolerance / 2)
 
     score = (F.col("rank") / overall(ranks, F.sum("rank"))).alias("score")
-    return products.join(ranks, "node").select(
-        F.col("node").alias("product_id"), "moves_in", "moves_out", score
-    )
+    return ranks.select(F.col("node").alias("product_id"), "moves_in", "moves_out", score)
 
 
 def journey_purchase_probability(events: DataFrame, tolerance: float = 1e-3) -> DataFrame:
@@ -86,14 +84,10 @@ def journey_purchase_probability(events: DataFrame, tolerance: float = 1e-3) ->
     )
     # An error can be as many times the last change as a journey has steps left, so that number
     # is solved for as well.
-    nodes = states.selectExpr(
-        "node", "chance", "sales / exits AS chance_base", "1D AS steps", "1D AS steps_base"
-    )
+    nodes = states.selectExpr("*", "sales / exits AS chance_base", "1D AS steps", "1D AS steps_base")
     relative_change = F.max(F.col("chance_change") / F.greatest(F.abs("chance"), F.lit(1e-300)))
     converged = (F.max("steps_change") <= 0.5) & (relative_change * F.max("steps") <= tolerance / 2)
-    chances = solve(nodes, edges, ["chance", "steps"], converged)
-
-    return chances.join(states.select("node", "visits"), "node").select(
+    return solve(nodes, edges, ["chance", "steps"], converged).select(
         F.substring_index("node", ":", 1).alias("event_type"),
         F.substr("node", F.instr("node", ":") + 1).alias("product_id"),
         "visits",

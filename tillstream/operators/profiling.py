@@ -18,10 +18,8 @@ from tillstream.operators.events import categorized
 from tillstream.operators.reports import TOP_CATEGORIES
 from tillstream.plans.quantiles import describe_histogram, residue_of
 from tillstream.plans.ranking import highest_first, ranked, top_k, top_k_per_group
-from tillstream.plans.reshape import aggregate_into_rows, constant_frame, fan_out, row_total
-
-_DIGITS = r"\A[0-9]{1,19}\z"
-_LOW_DIGITS = 9
+from tillstream.plans.reshape import Record, aggregate_into_rows, constant_frame, fan_out, row_total
+from tillstream.schema import EVENT_COLUMNS, TEXT_COLUMNS
 
 
 def _is_text(field: StructField) -> bool:
@@ -125,39 +123,53 @@ def column_profile(frame: DataFrame) -> DataFrame:
 
 
 def describe_columns(events: DataFrame) -> DataFrame:
-    """Count, mean, spread and extremes of every column. Text of 1 to 19 digits is a number.
+    """Count, mean, spread and extremes of every column. Text of 1 to 19 digits is a number."""
+
+    def of_column(name: str) -> Record:
+        is_text = name in TEXT_COLUMNS
+        return {
+            "column_name": name,
+            "value_count": F.count(name),
+            "number_count": 0 if is_text else F.count(finite(name)),
+            "mean": None if is_text else F.avg(finite(name)),
+            "stddev": None if is_text else F.stddev_samp(finite(name)),
+            "min_text": F.min(name) if is_text else None,
+            "max_text": F.max(name) if is_text else None,
+            "min_price": None if is_text else F.min(finite(name)),
+            "max_price": None if is_text else F.max(finite(name)),
+        }
+
+    described = aggregate_into_rows(events, map(of_column, EVENT_COLUMNS))
+    of_digits = {n: F.coalesce(f"digits.{n}", n) for n in ("number_count", "mean", "stddev")}
+    joined = described.join(_digit_moments(events), "column_name", "left")
+    return joined.withColumns(of_digits).drop("digits")
+
+
+def _digit_moments(events: DataFrame) -> DataFrame:
+    """Per text column: the count, mean and spread of its values of 1 to 19 `digits`.
 
     Such a number does not fit a double, so it is taken as `high * 10^9 + low` and its variance
     is put together from the moments of the two parts.
     """
-    parts, rows = {}, []
-    scale = 10.0**_LOW_DIGITS
-    for field in events.schema:
-        value, high, low = named(field.name), f"{field.name}_high", f"{field.name}_low"
-        if _is_text(field):
-            digits = F.when(value.rlike(_DIGITS), F.lpad(value, 19, "0"))
-            parts[high] = F.substring(digits, 1, 19 - _LOW_DIGITS).cast("bigint")
-            parts[low] = F.substring(digits, -_LOW_DIGITS, _LOW_DIGITS).cast("bigint")
-            mean = F.avg(high) * scale + F.avg(low)
-            variance = (
-                F.var_samp(high) * scale**2 + F.covar_samp(high, low) * 2 * scale + F.var_samp(low)
-            )
-            extremes = (F.min(value), F.max(value), None, None)
-        else:
-            parts[low] = finite(value)
-            mean, variance = F.avg(low), F.var_samp(low)
-            extremes = (None, None, F.min(low), F.max(low))
-        rows.append(
-            {
-                "column_name": field.name,
-                "value_count": F.count(value),
-                "number_count": F.count(low),
-                "mean": mean,
-                "stddev": F.sqrt(F.abs(variance)),
-                **dict(zip(("min_text", "max_text", "min_price", "max_price"), extremes)),
-            }
-        )
-    return aggregate_into_rows(events.withColumns(parts), rows)
+    scale = 1e9
+    # The two comparisons spare most other text the pattern.
+    text = F.col("text")
+    is_number = (F.octet_length(text) <= 19) & (text < ":") & text.rlike(r"\A[0-9]+\z")
+    numbers = (
+        events.unpivot([], list(TEXT_COLUMNS), "column_name", "text")
+        .where(is_number)
+        .withColumn("high", F.lpad(text, 19, "0").substr(1, 10).cast("bigint"))
+        .withColumn("low", F.right(text, F.lit(9)).cast("bigint"))
+    )
+    variance = (
+        F.var_samp("high") * scale**2 + F.covar_samp("high", "low") * 2 * scale + F.var_samp("low")
+    )
+    moments = F.struct(
+        F.count("*").alias("number_count"),
+        (F.avg("high") * scale + F.avg("low")).alias("mean"),
+        F.sqrt(F.abs(variance)).alias("stddev"),
+    )
+    return numbers.groupBy("column_name").agg(moments.alias("digits"))
 
 
 def describe_numeric(frame: DataFrame) -> DataFrame:

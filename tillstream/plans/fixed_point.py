@@ -13,11 +13,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.plans.parallel import shuffle_width
 from tillstream.plans.scratch import cached, materialize
 
 _SWEEPS = 6
-_EDGES_PER_TASK = 100_000
+_EDGES_PER_TASK = 50_000
 _PAIRS = list(combinations_with_replacement(range(_SWEEPS), 2))
 
 
@@ -27,26 +26,25 @@ def solve(
     unknowns: Sequence[str],
     converged: Column,
     max_sweeps: int = 6000,
+    broadcast_limit: int = 100_000,
 ) -> DataFrame:
-    """Each `node` with the solved value of every unknown.
+    """`nodes`, one row per `node`, with the solved value of every unknown.
 
     For an unknown `x`, `nodes` holds a first guess `x` and the constant term `x_base`. An edge adds
     `weight` times its `source`'s value to its `target`. `converged` is an aggregate condition on
-    the columns `x` and `x_change`, the absolute change in the latest sweep. Both frames are read
-    more than once, so they should be cheap to compute.
+    the columns `x` and `x_change`, the absolute change in the latest sweep.
     """
-    # A loop edge hands each node its own earlier columns, which saves a second join per sweep.
-    loops = nodes.selectExpr("node AS source", "node AS target", "NULL AS weight")
-    links = edges.select("source", "target", "weight").union(loops)
-    width = min(shuffle_width(nodes.sparkSession), edges.count() // _EDGES_PER_TASK + 1)
+    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
+    links, strategy = _arrange(materialize(_links(nodes, edges)), broadcast_limit)
     bases = [f"{name}_base" for name in unknowns]
 
-    with cached(links.repartition(width, "source").sortWithinPartitions("source")) as links:
+    with cached(links):
+        # Once the cache is filled, the planner can rely on its partitioning.
         links.count()
-        state = nodes.select("node", *bases, *(F.col(x).alias(f"{x}_0") for x in unknowns))
+        state = nodes.selectExpr("id", *bases, *(f"{x} AS {x}_0" for x in unknowns))
         for _ in range(0, max_sweeps, _SWEEPS):
             for step in range(_SWEEPS):
-                state = _sweep(state, links, unknowns, step)
+                state = _sweep(state.hint(strategy), links, unknowns, step)
             state = materialize(state)
 
             latest = state.selectExpr(
@@ -56,18 +54,44 @@ def solve(
             )
             done, *products = latest.agg(converged, *map(_inner_products, unknowns)).first()
             if done is not False:
-                return latest.select("node", *unknowns)
-            state = state.select("node", *bases, *map(_extrapolated, unknowns, products))
+                solved = nodes.drop(*unknowns).join(latest.select("id", *unknowns), "id")
+                return materialize(solved.drop("id"))
+            state = state.select("id", *bases, *map(_extrapolated, unknowns, products))
     raise ArithmeticError(f"No convergence within {max_sweeps} sweeps.")
 
 
+def _links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The edges between numbered nodes, and a loop without a weight at each node.
+
+    The loop hands a node its own earlier columns, which saves a second join in every sweep.
+    """
+    links = edges.select("source", "target", "weight")
+    for end in ("source", "target"):
+        links = links.join(nodes.select("node", "id").toDF(end, f"{end}_id"), end)
+    loops = nodes.selectExpr("id AS source", "id AS target", "double(NULL) AS weight")
+    return loops.union(links.select("source_id", "target_id", "weight"))
+
+
+def _arrange(links: DataFrame, broadcast_limit: int) -> tuple[DataFrame, str]:
+    """Partition the links so that no sweep moves them, and choose how the values get to them.
+
+    Up to `broadcast_limit` nodes, of some 150 bytes each, are broadcast to links grouped by target.
+    More are shuffled to links grouped by source.
+    """
+    width = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    nodes, edges = links.agg(F.count_if(F.isnull("weight")), F.count("weight")).first()
+    if nodes <= broadcast_limit:
+        return links.repartition(min(width, edges // _EDGES_PER_TASK + 1), "target"), "broadcast"
+    return links.repartition(width, "source").sortWithinPartitions("source"), "merge"
+
+
 def _sweep(state: DataFrame, links: DataFrame, unknowns: Sequence[str], step: int) -> DataFrame:
     """Add the iterate `step + 1` of every unknown."""
-    kept = (f"sum(if(weight IS NULL, {name}, 0)) AS {name}" for name in state.columns[1:])
+    kept = (f"sum({name}) FILTER (WHERE weight IS NULL) AS {name}" for name in state.columns[1:])
     new = (f"sum(coalesce(weight * {x}_{step}, {x}_base)) AS {x}_{step + 1}" for x in unknowns)
     return (
-        links.join(state.hint("merge"), F.expr("source = node"))
-        .groupBy(F.expr("target AS node"))
+        links.join(state, F.expr("source = id"))
+        .groupBy(F.expr("target AS id"))
         .agg(*map(F.expr, (*kept, *new)))
     )
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tillstream.jobs import monitors, publishing, stream_events
 from tillstream.jobs.serving import upsert_event_counts
-from tillstream.jobs.stream_metrics import run_metrics
+from tillstream.jobs.stream_metrics import replay_metrics, run_metrics
 from tillstream.plans.scratch import scratch_folder
 from tillstream.sources.tables import event_topic, stored_event_counts
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming import live, patterns
-from tillstream.streaming.runner import period_cuts, replay
+from tillstream.streaming.runner import period_cuts
 from tillstream.streaming.windows import Windows, brand_audience
 
 # In the middle of a window, and of the midnight burst.
@@ -56,26 +56,17 @@ def stream_send_time_categories(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event counts when the topic arrives half hour by half hour, and closed windows stay closed."""
-    cuts = period_cuts(spark, event_topic(data_dir), patterns.HALF_HOUR)
-    return _metrics_in_deliveries(spark, data_dir, cuts, "event_counts", Windows())
+    messages = event_topic(data_dir).stored(spark)
+    return replay_metrics(messages, period_cuts(messages, patterns.HALF_HOUR), "event_counts")
 
 
 def stream_restart_job(
     spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT
 ) -> DataFrame:
     """Brand metrics by arrival time from a stream that stops at `restart_at` and is resumed."""
+    messages = event_topic(data_dir).stored(spark)
     cuts, windows = [int(restart_at.timestamp())], Windows(time_column="appended_at")
-    return brand_audience(_metrics_in_deliveries(spark, data_dir, cuts, "brand_audience", windows))
-
-
-def _metrics_in_deliveries(
-    spark: SparkSession, data_dir: str, cuts: list[int], name: str, windows: Windows
-) -> DataFrame:
-    """Run one output anew for each delivery, each time from the progress that the last saved."""
-    output = scratch_folder(spark, "replay")
-    for topic in replay(spark, event_topic(data_dir), FolderTopic(f"{output}/topic"), cuts):
-        tables = run_metrics(spark, topic, output, [name], windows, echo=False)
-    return tables[name].read()
+    return brand_audience(replay_metrics(messages, cuts, "brand_audience", windows))
 
 
 def event_counts_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.columns import ColumnOrName, as_column, computed_once
 from tillstream.functions.text import parse_number
 from tillstream.schema import EVENT_COLUMNS, LINE_SCHEMA
+from tillstream.sources.files import spread_if_small
 
 DIALECT = {"escape": '"'}
 
@@ -44,10 +45,14 @@ def read_events_by_file(spark: SparkSession, path: str) -> DataFrame:
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The `file_id` of each file of an export, without reading any line."""
     if is_line_table(path):
-        return read_lines(spark, path).select("file_id").distinct()
+        return _line_table(spark, path).select("file_id").distinct()
     return spark.read.format("binaryFile").load(path).select(_file_uri())
 
 
+def _line_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(LINE_SCHEMA).parquet(path)
+
+
 def _file_uri() -> Column:
     return F.col("_metadata.file_path").alias("file_id")
 
@@ -60,7 +65,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of an export. For CSV files, `file_id` is the file's URI."""
     if is_line_table(path):
-        return spark.read.schema(LINE_SCHEMA).parquet(path)
+        return spread_if_small(_line_table(spark, path), path, "line_no")
     return _number_lines(spark.read.text(path))
 
 
@@ -82,7 +87,7 @@ def _number_lines(text: DataFrame) -> DataFrame:
 
 def is_blank_line(line: ColumnOrName = "line_text") -> Column:
     """True for a line that is empty or holds only spaces and tabs."""
-    return F.btrim(line, F.lit(" \t")) == ""
+    return ~as_column(line).rlike(r"[^ \t]")
 
 
 def header_lines(lines: DataFrame) -> DataFrame:

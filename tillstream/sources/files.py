@@ -2,19 +2,41 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_BYTES_PER_CORE = 4 << 20
+
 
 def literal_pattern(path: str) -> str:
     """A glob pattern that matches just this path."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """A path's Hadoop file system, and the path as that takes it. PySpark has no API for this."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or [])
+    file_system, path = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+
+
+def spread_if_small(rows: DataFrame, path: str, *keys: str) -> DataFrame:
+    """Deal the rows read from `path` out to all cores, if it is too small to split that many ways.
+
+    Parsing costs far more than reading, so a few compressed megabytes would keep one task busy
+    while the rest of the cluster waits. A large input is never shuffled for this.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    file_system, located = _locate(rows.sparkSession, path)
+    if not file_system.exists(located):
+        return rows
+    is_small = file_system.getContentSummary(located).getLength() < cores * _BYTES_PER_CORE
+    return rows.repartition(cores, *keys) if is_small else rows
 
 
 def save_table(rows: DataFrame, root: str, name: str) -> DataFrame:

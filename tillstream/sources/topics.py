@@ -6,11 +6,12 @@ Both give rows of `MESSAGE_SCHEMA` and take rows of `msg_key` and `msg_value`.
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillstream.schema import MESSAGE_SCHEMA
-from tillstream.sources.files import literal_pattern
+from tillstream.sources.files import literal_pattern, spread_if_small
 
 _KAFKA_SCHEME = "kafka://"
 _ROWS_PER_TASK = 1 << 33
@@ -44,18 +45,25 @@ class KafkaTopic:
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The messages that arrive from now on, or since the stream's saved progress."""
-        return from_kafka(spark.readStream.format("kafka").options(**self.subscription()).load())
+        return self._load(spark, spark.readStream, self.subscription())
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the broker still holds."""
-        options = {**self.subscription(), "startingOffsets": "earliest"}
-        return from_kafka(spark.read.format("kafka").options(**options).load())
+        return self._load(spark, spark.read, {**self.subscription(), "startingOffsets": "earliest"})
 
     def publish(self, messages: DataFrame) -> None:
         """Send the messages, each at least once."""
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         records.write.format("kafka").options(**self.delivery()).save()
 
+    @staticmethod
+    def _load(
+        spark: SparkSession, reader: DataFrameReader | DataStreamReader, options: dict[str, str]
+    ) -> DataFrame:
+        # Most messages share one key, and so one partition. Its offsets are split over many tasks.
+        tasks = spark.sparkContext.defaultParallelism
+        return from_kafka(reader.format("kafka").options(**options, minPartitions=tasks).load())
+
 
 def from_kafka(records: DataFrame) -> DataFrame:
     """The Kafka connector's rows as messages."""
@@ -82,10 +90,14 @@ class FolderTopic:
             reader = reader.option("maxFilesPerTrigger", self.files_per_delivery)
         # As a pattern, the path may name a single file, or a folder that does not exist yet.
         parent, slash, name = literal_pattern(self.path.rstrip("/")).rpartition("/")
-        return reader.parquet(parent + slash + "{" + name.replace(",", r"\,") + "}")
+        return self._spread(reader.parquet(parent + slash + "{" + name.replace(",", r"\,") + "}"))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All messages."""
+        """All messages, spread over the cores for decoding."""
+        return self._spread(self.stored(spark))
+
+    def stored(self, spark: SparkSession) -> DataFrame:
+        """All messages as they lie in the files."""
         return spark.read.schema(MESSAGE_SCHEMA).parquet(literal_pattern(self.path))
 
     def publish(self, messages: DataFrame) -> None:
@@ -104,6 +116,9 @@ class FolderTopic:
         """Add messages of another topic with their partitions, offsets and times unchanged."""
         messages.select(*MESSAGE_SCHEMA.names).write.mode("append").parquet(self.path)
 
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        return spread_if_small(messages, self.path, "msg_offset")
+
 
 Topic = KafkaTopic | FolderTopic
 

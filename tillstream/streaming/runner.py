@@ -5,17 +5,19 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import pairwise
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.time import period_of
 from tillstream.plans.parallel import shuffle_width
-from tillstream.sources.topics import FolderTopic, Topic
+from tillstream.sources.topics import FolderTopic
 from tillstream.streaming.sinks import Output
 
 _STATE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_CLASSES = "org.apache.spark.sql.execution.streaming"
+_ROCKSDB = f"{_CLASSES}.state.RocksDBStateStoreProvider"
+_PLAIN_FILE_MANAGER = f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
 _POLL_SECONDS = 1
 
 _starting = threading.Lock()
@@ -42,23 +44,26 @@ def run_streams(spark: SparkSession, *outputs: Output, every: str | None = None)
 def start_stream(spark: SparkSession, output: Output, every: str | None = None) -> StreamingQuery:
     """Start one stream without waiting for it."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _starting, _settings(spark, _stream_settings(spark, output.mode)):
-        return output.writer.outputMode(output.mode).trigger(**trigger).start()
+    with _starting, _settings(spark, _stream_settings(spark, output)):
+        return output.writer.trigger(**trigger).start()
 
 
-def _stream_settings(spark: SparkSession, mode: str) -> dict[str, str]:
+def _stream_settings(spark: SparkSession, output: Output) -> dict[str, str]:
     # State lives outside the heap, unless the session has made its own choice.
     defaults = {
         f"{_STATE}.providerClass": _ROCKSDB,
         f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     }
+    if spark.sparkContext.master.startswith("local"):
+        # On a local disk the default manager starts a process for every file that it renames.
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_FILE_MANAGER
     settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
     settings["spark.sql.shuffle.partitions"] = str(shuffle_width(spark))
 
-    # Streams in append mode chain stateful steps, and emit when a batch without data moves time on.
-    # Those in update mode have one such step. It can refuse late events by the newest watermark
+    # A stream that waits for time may chain stateful steps, and needs batches without data to emit.
+    # The others have one such step at most. It can refuse late events by the newest watermark
     # instead of the one before, so a window is closed as soon as its allowance has passed.
-    waits_for_time = str(mode == "append").lower()
+    waits_for_time = str(output.waits_for_time).lower()
     settings["spark.sql.streaming.statefulOperator.allowMultiple"] = waits_for_time
     settings["spark.sql.streaming.noDataMicroBatches.enabled"] = waits_for_time
     return settings
@@ -80,15 +85,12 @@ def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
-def replay(
-    spark: SparkSession, recorded: Topic, target: FolderTopic, cuts: Iterable[int]
-) -> Iterator[FolderTopic]:
-    """Copy a recorded topic, unchanged, to `target`, pausing at each cut and at the end.
+def replay(messages: DataFrame, cuts: Iterable[int], target: FolderTopic, *outputs: Output) -> None:
+    """Feed recorded messages, unchanged, to streams that read `target`, in several deliveries.
 
-    Cuts are arrival times in seconds since 1970. A job that runs at every pause sees the messages
-    as it would have live, which shows what a lateness allowance or a restart does to them.
+    Cuts are arrival times in seconds since 1970. At each cut the streams finish what they have and
+    stop; they are then resumed. This shows what a lateness allowance or a restart does to a topic.
     """
-    messages = recorded.read(spark)
     for start, end in pairwise([None, *sorted(cuts), None]):
         delivery = messages
         if start is not None:
@@ -96,11 +98,11 @@ def replay(
         if end is not None:
             delivery = delivery.where(F.col("appended_at") < F.timestamp_seconds(F.lit(end)))
         target.append(delivery)
-        yield target
+        run_streams(messages.sparkSession, *outputs)
 
 
-def period_cuts(spark: SparkSession, recorded: Topic, seconds: int) -> list[int]:
+def period_cuts(messages: DataFrame, seconds: int) -> list[int]:
     """The cuts that give one delivery for each period of that length in which messages arrived."""
     period = period_of(F.unix_seconds("appended_at"), seconds)
-    periods = recorded.read(spark).select(period).distinct().collect()
+    periods = messages.select(period).distinct().collect()
     return sorted(number * seconds for (number,) in periods)[1:]

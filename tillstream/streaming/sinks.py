@@ -1,6 +1,6 @@
 """Where a stream goes. Each function returns an `Output`, which `runner.run_streams` starts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,24 +13,26 @@ PRINTED_ROWS = 20
 
 
 class Output(NamedTuple):
-    """A stream that is ready to start, and its output mode."""
+    """A stream that is ready to start. It `waits_for_time` if the watermark releases its rows."""
 
     writer: DataStreamWriter
-    mode: str
+    waits_for_time: bool = False
 
 
 def callback_sink(
-    rows: DataFrame, deliver: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "update"
+    rows: DataFrame, deliver: Callable[[DataFrame, int], None], checkpoint: str
 ) -> Output:
-    """Hand each delivery and its number to `deliver`. After a stop, the last may come again."""
-    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(deliver)
-    return Output(writer, mode)
+    """Hand each delivery's new and revised rows, and its number, to `deliver`.
+
+    After a stop, the last delivery may come again.
+    """
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return Output(writer.foreachBatch(deliver))
 
 
 def batch_sink(
     rows: DataFrame,
     table: AppendTable,
-    mode: str = "update",
     reduce: Callable[[DataFrame], DataFrame] | None = None,
     echo: bool = False,
 ) -> Output:
@@ -50,7 +52,7 @@ def batch_sink(
         if echo:
             _print_changes(table.delivered(delivery), table.path.rpartition("/")[2], number)
 
-    return callback_sink(rows, deliver, f"{table.path}/_progress", mode)
+    return callback_sink(rows, deliver, f"{table.path}/_progress")
 
 
 def console_sink(rows: DataFrame, name: str, checkpoint: str) -> Output:
@@ -63,10 +65,12 @@ def console_sink(rows: DataFrame, name: str, checkpoint: str) -> Output:
     return callback_sink(rows, deliver, checkpoint)
 
 
-def parquet_sink(rows: DataFrame, path: str, *partition_by: str) -> Output:
+def parquet_sink(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), waits_for_time: bool = False
+) -> Output:
     """Append final rows to a Parquet folder exactly once, through Spark's own file sink."""
     writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
-    return Output(writer.options(path=path, checkpointLocation=f"{path}/_progress"), "append")
+    return Output(writer.options(path=path, checkpointLocation=f"{path}/_progress"), waits_for_time)
 
 
 def _print_changes(rows: DataFrame, name: str, number: int) -> None:
