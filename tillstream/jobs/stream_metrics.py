@@ -38,7 +38,7 @@ def run_metrics(
     included. A failure of any output fails the job.
     """
     events = decode_events(topic.read_stream(spark))
-    tables, streams = zip(*(_prepare(events, output, name, windows, echo) for name in names))
+    tables, streams = zip(*(prepare_output(events, output, name, windows, echo) for name in names))
     run_streams(spark, *streams, every=every)
     return dict(zip(names, tables))
 
@@ -50,14 +50,15 @@ def replay_metrics(
     spark = messages.sparkSession
     folder = scratch_folder(spark, "replay")
     topic = FolderTopic(f"{folder}/topic")
-    table, stream = _prepare(decode_events(topic.read_stream(spark)), folder, name, windows, False)
+    table, stream = prepare_output(decode_events(topic.read_stream(spark)), folder, name, windows)
     replay(messages, cuts, topic, stream)
     return table.read()
 
 
-def _prepare(
-    events: DataFrame, output: str, name: str, windows: Windows, echo: bool
+def prepare_output(
+    events: DataFrame, output: str, name: str, windows: Windows = Windows(), echo: bool = False
 ) -> tuple[UpsertTable, Output]:
+    """The table of one of `OUTPUTS`, and the stream that will fill it once it is started."""
     transform, key = OUTPUTS[name]
     table = UpsertTable(events.sparkSession, f"{output}/{name}", ["window_start", *key])
     return table, batch_sink(transform(events, windows), table, echo=echo)

@@ -118,10 +118,12 @@ def _of_type(events: DataFrame, event_type: str) -> DataFrame:
     """Events of one type with a user and a product, under the watermark of the whole stream.
 
     Catalyst moves a filter below the watermark unless it mentions the watermarked column. Time
-    would then stand still, and no alert come out, for as long as nobody buys anything.
+    would then stand still, and no alert come out, for as long as nobody buys anything. Null keys
+    become empty, because a join would otherwise add such a filter for them.
     """
     wanted = is_type(event_type) & non_empty(*_PAIR)
-    return with_lateness(events).where(F.when(wanted, F.col("clock")) == F.col("clock"))
+    watermarked = with_lateness(events.fillna("", _PAIR))
+    return watermarked.where(F.when(wanted, F.col("clock")) == F.col("clock"))
 
 
 def _followed_within(
