@@ -31,7 +31,7 @@ _VALUES = {
         *[1.005, 0.01, 0.004, 0.0, -0.0, -2.675, 200.0, 500.0, 1000.0, 5000.0, 250000.75],
         *[NAN, INFINITY, -INFINITY, None],
     ],
-    "user_id": [f"700000000000000000{n}" for n in (1, 1, 1, 2, 3, 4, 5, 6, 7)] + ["guest", "", None],
+    "user_id": [f"700000000000000000{n}" for n in "111234567"] + ["guest", "", None],
     "user_session": ["robot"] * 20 + [f"s{n}" for n in range(60)] + ["x" * 5000, "", None],
 }
 _ODD_TIMES = [
@@ -160,6 +160,7 @@ def _tables() -> dict[str, pa.Table]:
     backfill = [*resent, *_events(rng, 100, [0, 40 * 48], [*_ODD_TIMES, *_OTHER_FORMATS])]
     counts = {"views": [5, None], "carts": [1, None], "purchases": [0, 2]}
     rates = {"view_to_cart_rate": [20.0, None], "view_to_purchase_rate": [0.0, None]}
+    windows = ["20240402_000000", "20200101_000000"]
     erased = ["7000000000000000001", "7000000000000000001", "guest ", "unknown", "", None]
     return {
         "shop_events": arrow_table(history, EVENT_SCHEMA),
@@ -167,7 +168,7 @@ def _tables() -> dict[str, pa.Table]:
         "event_csv_lines": arrow_table(_lines(rng), LINE_SCHEMA),
         "event_messages": arrow_table(_messages(rng), MESSAGE_SCHEMA),
         "stored_event_counts": pa.table(
-            {"row_key": ["20240402_000000", "20200101_000000"], **counts, "total_value": [1.5, None]}
+            {"row_key": windows, **counts, "total_value": [1.5, None]}
         ),
         "stored_brand_analytics": pa.table(
             {"brand": ["acme", "retired"], **counts, "revenue": [1.5, None], **rates}

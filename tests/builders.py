@@ -36,7 +36,9 @@ def event(event_type: str | None = "view", second: int = 0, **fields: object) ->
     }
 
 
-def message(offset: int, value: dict | bytes | None, arrival: float = 0, partition: int = 0) -> dict:
+def message(
+    offset: int, value: dict | bytes | None, arrival: float = 0, partition: int = 0
+) -> dict:
     """A topic message that arrived `arrival` seconds after `START`."""
     return {
         "partition_id": partition,
@@ -62,7 +64,8 @@ def messages_frame(spark: SparkSession, messages: list[dict]) -> DataFrame:
 def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     """A frame from tuples and a DDL schema."""
     struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(arrow_table([dict(zip(struct.names, row)) for row in rows], struct))
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(arrow_table(records, struct))
 
 
 def csv_line(fields: dict) -> str:

@@ -35,7 +35,7 @@ def holds_rank(ordered, value, fraction, error):
 
 
 def test_approximate_quartiles_are_prices_of_nearly_the_right_rank(spark, folder, sql):
-    prices = [price for (price,) in sql("SELECT amount FROM history WHERE amount NOT NULL ORDER BY 1")]
+    prices = sorted(price for (price,) in sql("SELECT amount FROM history WHERE amount NOT NULL"))
     [(count, mean, stddev, lowest, *_, highest)] = sql(statement("price_stats_exact"))
     stats = profiling.price_stats_approx(spark, folder).first()
     assert (*stats[:4], stats.max_price) == pytest.approx((count, mean, stddev, lowest, highest))
@@ -57,7 +57,9 @@ def test_cardinality_estimates(spark, folder, sql):
 def test_active_users_per_range(spark, folder, sql):
     exact = sql(
         """
-        WITH used AS (SELECT ts::DATE AS day, user_id FROM history WHERE user_id <> '' AND ts NOT NULL)
+        WITH used AS (
+            SELECT ts::DATE AS day, user_id FROM history WHERE user_id <> '' AND ts NOT NULL
+        )
         SELECT today, events, count(DISTINCT user_id) FILTER (today = day),
                count(DISTINCT user_id) FILTER (today - day < 7), count(DISTINCT user_id)
         FROM (SELECT day AS today, count(*) AS events FROM used GROUP BY day)

@@ -52,7 +52,8 @@ def sessions_of(folder):
             """
             SELECT user_session, event_type, product_id,
                    list_position(['view', 'cart', 'purchase'], event_type) AS step
-            FROM history WHERE user_session <> '' AND product_id <> '' AND ts NOT NULL AND step NOT NULL
+            FROM history
+            WHERE user_session <> '' AND product_id <> '' AND ts NOT NULL AND step NOT NULL
             ORDER BY user_session, ts, step, product_id
             """
         ).fetchall()
@@ -60,7 +61,7 @@ def sessions_of(folder):
 
 
 def test_navigation_rank_is_the_stationary_distribution(spark, folder):
-    paths = [[product for kind, product in steps if kind == "view"] for steps in sessions_of(folder)]
+    paths = [[p for kind, p in steps if kind == "view"] for steps in sessions_of(folder)]
     index = {product: n for n, product in enumerate({p for path in paths for p in path})}
     size = len(index)
     moves = np.zeros((size, size))
@@ -71,7 +72,7 @@ def test_navigation_rank_is_the_stationary_distribution(spark, folder):
     following = np.where(out > 0, moves / np.maximum(out, 1), 1 / size)
     scores = np.linalg.solve(np.eye(size) - 0.85 * following.T, np.full(size, 0.15 / size))
 
-    expected = [(p, int(moves[:, n].sum()), int(out[n, 0]), float(scores[n])) for p, n in index.items()]
+    expected = zip(index, map(int, moves.sum(axis=0)), map(int, out[:, 0]), scores.tolist())
     assert_rows(behaviour.product_navigation_rank(spark, folder), expected, tolerance=1e-3)
 
 

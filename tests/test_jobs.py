@@ -86,7 +86,7 @@ def test_reconciliation_notices_a_lost_message(spark, write_csv, output, monkeyp
 
 def test_an_export_that_swaps_values_fails_despite_equal_totals(spark, output, monkeypatch):
     read = export.read_format
-    monkeypatch.setattr(export, "read_format", lambda *a: read(*a).withColumn("brand", F.lit("emca")))
+    monkeypatch.setattr(export, "read_format", lambda *where: read(*where).replace("acme", "emca"))
     with pytest.raises(ReconciliationError, match="orc"):
         export.export_events(events_frame(spark, [event()]), output, ["orc"])
 

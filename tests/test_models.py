@@ -105,7 +105,8 @@ def test_cart_conversion_ignores_what_follows_the_first_cart(spark, data_dir, ou
 
     def probe(rows):
         events = shop_events(spark, data_dir).union(events_frame(spark, rows))
-        return predict_cart_conversion(events, CUTOFF, output).where("user_session = 'probe'").first()
+        scored = predict_cart_conversion(events, CUTOFF, output)
+        return scored.where("user_session = 'probe'").first()
 
     blind, informed = probe(known), probe(known + later)
     assert (blind.purchased, informed.purchased) == (False, True)
@@ -126,8 +127,9 @@ def test_recommendations(spark, folder, is_realistic):
     touched, later, audience = defaultdict(set), defaultdict(set), defaultdict(int)
     with duck(folder) as connection:
         pairs = connection.sql(
-            "SELECT DISTINCT user_id, product_id, ts < '2024-03-04' FROM history WHERE user_id <> '' "
-            "AND product_id <> '' AND ts NOT NULL AND event_type IN ('view', 'cart', 'purchase')"
+            "SELECT DISTINCT user_id, product_id, ts < '2024-03-04' FROM history "
+            "WHERE user_id <> '' AND product_id <> '' AND ts NOT NULL "
+            "AND event_type IN ('view', 'cart', 'purchase')"
         ).fetchall()
     for user, product, is_known in pairs:
         (touched if is_known else later)[user].add(product)
@@ -168,7 +170,8 @@ def test_clusters(spark, folder, is_realistic, output):
     assert (users.groupby(counts).cluster_id.nunique() == 1).all()
     points = np.log1p(users[counts])
     centres = points.groupby(users.cluster_id).mean()
-    saved = table(spark.read.parquet(f"{output}/user_clusters")).set_index("cluster_id").sort_index()
+    stored = spark.read.parquet(f"{output}/user_clusters")
+    saved = table(stored).set_index("cluster_id").sort_index()
     assert saved.users.to_dict() == users.cluster_id.value_counts().to_dict()
     assert np.allclose(saved.drop(columns="users"), centres)
     if is_realistic:
@@ -234,7 +237,8 @@ def test_category_assignment(spark, folder, is_realistic, output):
     products = table(result)
     known = products.dropna(subset="known_category")
     assert set(products.predicted_category) <= set(known.known_category)
-    assert spark.read.parquet(f"{output}/category_assignments").count() == len(products) - len(known)
+    stored = spark.read.parquet(f"{output}/category_assignments")
+    assert stored.count() == len(products) - len(known)
     if is_realistic:
         most_common = known.known_category.value_counts(normalize=True).max()
         assert (known.predicted_category == known.known_category).mean() >= most_common + 0.3
@@ -257,7 +261,11 @@ def test_price_proposals_follow_the_demand_curve(spark):
     proposals = propose_prices(events_frame(spark, events))
     assert_rows(
         proposals.select("product_id", "usual_price", "proposed_price", F.col("expected_gain") > 0),
-        [("elastic", 12.0, 10.0, True), ("inelastic", 10.0, 12.0, True), ("fixed", 10.0, 10.0, False)],
+        [
+            ("elastic", 12.0, 10.0, True),
+            ("inelastic", 10.0, 12.0, True),
+            ("fixed", 10.0, 10.0, False),
+        ],
     )
 
 

@@ -54,7 +54,8 @@ def test_views_are_counted_even_without_a_price(events):
 
 
 def test_categories_are_cut_at_the_first_dot(events):
-    assert rows_of(reports.category_report(events)) == [("home", 6, 4, 1, 1), ("garden", 3, 1, 0, 1)]
+    expected = [("home", 6, 4, 1, 1), ("garden", 3, 1, 0, 1)]
+    assert rows_of(reports.category_report(events)) == expected
     assert rows_of(profiling.category_distribution(events, n=1)) == [("home", 6)]
 
 
@@ -67,7 +68,7 @@ def test_price_bands_are_numbered_by_their_lower_edge(events):
 def test_conversion_and_quality(events):
     assert rows_of(funnel.conversion_rates(events)) == [(6, 1, 2, 16.67, 33.33, 200.0)]
     assert rows_of(profiling.quality_score(events)) == [(10, 9, 90, 4, 95.56, 60.0, 30.0)]
-    assert rows_of(funnel.conversion_rates(of_type(events, "VIEW"))) == [(0, 0, 0, None, None, None)]
+    assert funnel.conversion_rates(of_type(events, "VIEW")).first() == (0, 0, 0, None, None, None)
 
 
 def test_the_two_quartile_definitions(spark):

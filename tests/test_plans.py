@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of
+from tillstream.plans.joins import look_up
 from tillstream.plans.ordered import with_next, with_previous, with_running
 from tillstream.plans.parallel import in_parallel
 from tillstream.plans.ranking import with_rank
@@ -46,7 +47,7 @@ def test_running_measures_carry_across_blocks(rows, strictly_before):
     measures = {"sum": (F.sum, "value"), "min": (F.min, "value"), "max": (F.max, "value")}
     found = with_running(rows, ["key"], "position", block(), measures, strictly_before)
     so_far = whole_key().rowsBetween(Window.unboundedPreceding, -strictly_before)
-    expected = rows.select("*", *(fold(v).over(so_far).alias(n) for n, (fold, v) in measures.items()))
+    expected = rows.withColumns({n: fold(v).over(so_far) for n, (fold, v) in measures.items()})
     assert_rows(found, rows_of(expected.fillna({"sum": 0})))
 
 
@@ -58,6 +59,32 @@ def test_ranks_continue_across_ranges(rows, setting):
     assert_rows(with_rank(weighted, ["key"], ["position"], "value"), rows_of(expected))
 
 
+def largest_share_of_one_task(result):
+    sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.fixture
+def skewed(spark, setting):
+    """Half of the rows have one key, under thresholds that make this table count as large."""
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    return spark.range(100_000, numPartitions=8).selectExpr("id % 2 * id % 999 AS key", "id")
+
+
+def test_a_hot_key_is_scanned_in_many_tasks(skewed):
+    linked = with_previous(skewed.repartition("key"), ["key"], ["id"], F.expr("id DIV 500"), "id")
+    assert largest_share_of_one_task(linked.where("previous IS NOT NULL")) < 0.25
+
+
+def test_a_hot_key_is_looked_up_in_many_tasks(skewed):
+    joined = look_up(skewed, skewed.groupBy("key").agg(F.min("id").alias("first")), "key")
+    assert largest_share_of_one_task(joined.where("id >= first")) < 0.25
+
+
 def test_a_failure_among_parallel_actions_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, lambda: spark.range(3).count(), lambda: 1 / 0)
@@ -101,7 +128,7 @@ def test_top_k_does_not_sort_everything(plan_of, name):
     ("name", "parser"),
     [
         ("windowed_brand_metrics", "from_json("),
-        ("exported_events", "from_csv("),
+        ("read_events_csv", "from_csv("),
         ("cohort_retention", "RLIKE("),
     ],
 )

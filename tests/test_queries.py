@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.compare import assert_matches_sql
+from tillstream.plans.parallel import each_in_parallel
 from tillstream.queries.catalog import named_queries
 from tillstream.queries.statements import all_statements
 
@@ -13,14 +14,18 @@ STATEMENTS = all_statements()
 UNWANTED_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas"
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, request, capsys, name, tables):
-    folder = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, folder)
-    assert_matches_sql(result, STATEMENTS[name], folder)
-
-    result.explain()
+def test_query_matches_its_sql(spark, data_dir, awkward_dir, empty_dir, capsys, name):
+    def check(folder):
+        try:
+            result = QUERIES[name](spark.newSession(), folder)
+            assert_matches_sql(result, STATEMENTS[name], folder)
+        except Exception as error:
+            error.add_note(f"On the tables in {folder}")
+            raise
+        result.explain()
+
+    each_in_parallel(spark, check, [data_dir, awkward_dir, empty_dir])
     assert not re.findall(UNWANTED_OPERATORS, capsys.readouterr().out)
 
 

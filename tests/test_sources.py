@@ -13,7 +13,7 @@ from tests.compare import assert_rows, rows_of
 from tillstream.functions.prices import is_finite
 from tillstream.schema import EVENT_COLUMNS, MESSAGE_SCHEMA
 from tillstream.sources import tables
-from tillstream.sources.csv_export import list_files, read_events_csv, read_lines
+from tillstream.sources.csv_export import first_records, list_files, read_events_csv, read_lines
 from tillstream.sources.formats import FILE_FORMATS, read_format, write_format
 from tillstream.sources.messages import MESSAGE_FIELDS, decode_events, encode_events
 from tillstream.sources.serving import AppendTable, CounterTable, UpsertTable
@@ -23,7 +23,7 @@ from tillstream.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_
 @pytest.mark.parametrize("tables_at", ["data_dir", "awkward_dir"])
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_csv_files_read_like_the_table_of_their_lines(spark, request, tmp_path, tables_at, ending):
-    line_table = tables.csv_export(request.getfixturevalue(tables_at))
+    line_table = tables.export_path(request.getfixturevalue(tables_at))
     for file_id, lines in groupby(sorted(rows_of(read_lines(spark, line_table))), lambda r: r[0]):
         (tmp_path / f"{file_id}.csv").write_bytes("".join(r[2] + ending for r in lines).encode())
     assert_rows(read_events_csv(spark, str(tmp_path)), rows_of(read_events_csv(spark, line_table)))
@@ -42,6 +42,14 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, setting
     assert_rows(lines.select("file_id").distinct(), rows_of(list_files(spark, str(tmp_path))))
 
 
+def test_first_records_may_come_from_several_files(spark, tmp_path):
+    line = csv_line(event())
+    for name, text in {"a": "", "b": f"\n{line}\n", "c": f"{line}\n" * 9}.items():
+        (tmp_path / name).write_text(f"{HEADER}\n{text}")
+    found = first_records(spark, str(tmp_path), 3).selectExpr("right(file_id, 1)", "line_no")
+    assert_rows(found, [("b", 3), ("c", 2), ("c", 3)])
+
+
 def test_csv_fields_are_taken_by_position_not_by_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"x,y\n{csv_line(event())},extra\n \n{HEADER}\n")
     second_header = tuple(None if name == "price" else name for name in EVENT_COLUMNS)
@@ -125,7 +133,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, output, pairs):
     table = UpsertTable(spark, output, ["key"])
     table.write(pairs(("a", 1)))
     with pytest.raises(Exception, match="on purpose"):
-        table.write(pairs(("a", 2)).withColumn("n", F.raise_error("on purpose").cast("long")), "next")
+        table.write(pairs(("a", 2)).where(F.raise_error("on purpose").isNull()), "next")
     assert_rows(table.read(), [("a", 1)])
     table.write(pairs(("a", 2)), "next")
     assert_rows(table.read(), [("a", 2)])

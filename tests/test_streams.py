@@ -48,7 +48,7 @@ def views(*seconds):
     return [event(second=second) for second in seconds]
 
 
-def test_each_delivery_emits_its_changes_and_closed_windows_stay_closed(spark, send, counts, output):
+def test_deliveries_emit_changes_and_closed_windows_stay_closed(spark, send, counts, output):
     emitted = []
     sink = callback_sink(counts, lambda rows, _: emitted.append(sorted(rows_of(rows))), output)
     for seconds in [(0, 1), (1, 30), (31,), (1, 25)]:

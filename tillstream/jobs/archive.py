@@ -1,7 +1,6 @@
 """Event archives with one folder per UTC day: building, cleaning and backfilling them."""
 
 from collections.abc import Sequence
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,9 +53,14 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).parquet(f"{root}/{HISTORY}")
 
 
-def on_days(days: Sequence[date | None]) -> Column:
+def days_of(rows: DataFrame) -> list[str | None]:
+    """The days that occur, which the calendar keeps few. As text, since Python has no year 0."""
+    return [day for (day,) in rows.select(F.col("event_date").cast("string")).distinct().collect()]
+
+
+def on_days(days: Sequence[str | None]) -> Column:
     """A filter that opens only the folders of these days."""
-    day = F.col("event_date")
+    day = F.col("event_date").cast("string")
     listed = day.isin([known for known in days if known])
     return listed | day.isNull() if None in days else listed
 
@@ -74,8 +78,9 @@ def side_by_side(figures: Sequence[str], first: DataFrame, *others: DataFrame) -
 
 
 def build_clean_archive(events: DataFrame, output: str) -> Cleaned:
-    """Replace `<output>/clean_events`: no duplicates, times parsed, categories filled, prices flagged.
+    """Replace `<output>/clean_events`, a folder per day, by the cleaned events.
 
+    Duplicates are removed, times parsed, missing categories filled and prices flagged.
     Rows without a readable time go to `<output>/untimed_events`.
     """
     cleaned = (
@@ -114,7 +119,7 @@ def merge_backfill(delivery: DataFrame, root: str, name: str = "backfill") -> Da
     offered = timed(delivery, instant)
     days, before, _ = in_parallel(
         spark,
-        lambda: [day for (day,) in offered.select("event_date").distinct().collect()],
+        lambda: days_of(offered),
         lambda: materialize(rows_per_day(history, "rows_before")),
         lambda: save_table(delivery.where(instant.isNull()), f"{root}/quarantine", name),
     )

@@ -1,13 +1,19 @@
 """Deleting the events of users who asked for it from the stored history."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.measures import or_zero
-from tillstream.jobs.archive import HISTORY, on_days, read_history, rows_per_day, side_by_side
+from tillstream.jobs.archive import (
+    HISTORY,
+    days_of,
+    on_days,
+    read_history,
+    rows_per_day,
+    side_by_side,
+)
 from tillstream.operators.events import having
+from tillstream.plans.joins import look_up
 from tillstream.plans.parallel import in_parallel
 from tillstream.plans.scratch import materialize
 from tillstream.sources.files import gathered_by
@@ -37,14 +43,11 @@ def erase_users(requests: DataFrame, root: str) -> DataFrame:
         lambda: _write_receipts(requests, found, AppendTable(spark, f"{root}/{RECEIPTS}")),
     )
 
-    affected = days.where(F.col("erased") > 0).collect()
-    thinned = [day.event_date for day in affected if day.erased < day.rows_before]
-    if thinned:
-        kept = history.where(on_days(thinned)).join(users, "user_id", "anti")
+    if thinned := days_of(days.where("erased > 0 AND erased < rows_before")):
+        kept = look_up(history.where(on_days(thinned)), users, "user_id", "anti")
         _replace_days(kept.select(*history.columns), root)
-    for day in affected:
-        if day.erased == day.rows_before:
-            _empty_day(history, root, day.event_date)
+    for day in days_of(days.where("erased = rows_before")):
+        _empty_day(history, root, day)
 
     after = rows_per_day(read_history(spark, root), "rows_after")
     return side_by_side(("rows_before", "erased", "rows_after", "erased_users"), days, after)
@@ -66,7 +69,7 @@ def _replace_days(rows: DataFrame, root: str) -> None:
     writer.partitionBy("event_date").parquet(f"{root}/{HISTORY}", mode="overwrite")
 
 
-def _empty_day(history: DataFrame, root: str, day: date | None) -> None:
+def _empty_day(history: DataFrame, root: str, day: str | None) -> None:
     """A dynamic overwrite skips a day without remaining rows, so its partition is named."""
     spark, view = history.sparkSession, "history_under_erasure"
     spark.sql(

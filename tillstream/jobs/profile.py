@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.jobs.results import Saved, print_reports, write_reports
+from tillstream.jobs.results import Saved, print_reports
 from tillstream.operators import brands, funnel, prices, profiling
 from tillstream.operators.csv_checks import inferred_profile
-from tillstream.operators.events import first_records, sample_records
+from tillstream.operators.events import sample_records
 from tillstream.plans.parallel import each_in_parallel
 from tillstream.plans.scratch import cached
-from tillstream.sources.csv_export import read_events_csv, read_lines
+from tillstream.sources.csv_export import first_records, read_events_csv, read_lines
 from tillstream.sources.files import save_table
 
 SECTIONS = {
@@ -29,16 +29,20 @@ SECTIONS = {
 
 def profile(events: DataFrame, output: str, **further_sections: DataFrame) -> Saved:
     """Save all `SECTIONS` under `output`. The events are parsed once, cached and released."""
+
+    def save(name: str) -> DataFrame:
+        section = SECTIONS[name](events) if name in SECTIONS else further_sections[name]
+        return save_table(section, output, name)
+
+    names = [*SECTIONS, *further_sections]
     with cached(events):
         records = events.count()
-        built = each_in_parallel(events.sparkSession, lambda build: build(events), SECTIONS.values())
-        sections = dict(zip(SECTIONS, built), **further_sections)
-        return Saved(records, write_reports(sections, output))
+        return Saved(records, dict(zip(names, each_in_parallel(events.sparkSession, save, names))))
 
 
 def run_profile(spark: SparkSession, dataset: str, output: str) -> Saved:
     """Profile a CSV export, replace the sections under `output`, and print them as one report."""
-    first = first_records(read_lines(spark, dataset))
+    first = first_records(spark, dataset)
     saved = profile(read_events_csv(spark, dataset), output, first_records=first)
 
     reading_order = {

@@ -31,7 +31,9 @@ class Published(NamedTuple):
     rejected: int
 
 
-def publish_events(events: DataFrame, topic: Topic, output: str, key: str = "event_type") -> Published:
+def publish_events(
+    events: DataFrame, topic: Topic, output: str, key: str = "event_type"
+) -> Published:
     """Send every event with a finite price once, and keep the others in `<output>/rejected`."""
     is_priced = finite().isNotNull()
     counts = events.agg(F.count_if(is_priced), F.count_if(~is_priced)).first()

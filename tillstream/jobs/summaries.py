@@ -18,7 +18,9 @@ def report_active_users(events: DataFrame, output: str) -> DataFrame:
     return sketches.active_users(stored)
 
 
-def report_from_sample(events: DataFrame, output: str, one_in: int = 10, seed: int = 1) -> DataFrame:
+def report_from_sample(
+    events: DataFrame, output: str, one_in: int = 10, seed: int = 1
+) -> DataFrame:
     """Replace the Bernoulli sample in `<output>/event_sample`; return its brand funnel."""
     drawn = events.sample(withReplacement=False, fraction=1 / one_in, seed=seed)
     return sketches.brand_funnel_from_sample(save_table(drawn, output, "event_sample"), one_in)

@@ -73,15 +73,16 @@ def _first_carts(events: DataFrame) -> DataFrame:
         )
     )
     first = materialize(top_k_per_group(additions, ["user_session"], ["carted"], 1).drop("place"))
-    browsing = (
+    # Spark would not split a hot session in a join that is followed by a grouping on the session.
+    earlier_views = materialize(
         timed(of_type(in_sessions, VIEW))
         .groupBy("user_session", "second")
         .count()
         .join(first, "user_session")
         .where(F.col("second") < F.col("carted"))
-        .groupBy("user_session")
-        .agg(F.sum("count").alias("views_before"))
+        .select("user_session", "count")
     )
+    browsing = earlier_views.groupBy("user_session").agg(F.sum("count").alias("views_before"))
     shopping = (
         timed(of_type(having(events, "user_id"), CART, PURCHASE))
         .groupBy("user_id", "second")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.text import non_empty
 from tillstream.operators.events import categorized, having
+from tillstream.plans.joins import look_up
 from tillstream.plans.ranking import highest_first, top_k_per_group
 from tillstream.plans.reshape import fan_out
 from tillstream.plans.scratch import materialize, stage
@@ -28,19 +29,16 @@ def assign_categories(events: DataFrame, output: str) -> DataFrame:
     """
     rows = having(events, "product_id")
     carried = categorized(rows).groupBy("product_id", "top_category").count()
-    known = top_k_per_group(carried, ["product_id"], highest_first("count", "top_category"), 1)
+    usual = top_k_per_group(carried, ["product_id"], highest_first("count", "top_category"), 1)
+    known = usual.select("product_id", F.col("top_category").alias("known_category"))
 
     contexts = [
         {"votes": _SESSION_VOTES, "context": F.col("user_session")},
         {"votes": _BRAND_VOTES, "context": F.col("brand")},
         {"votes": _SHOP_VOTES, "context": "shop"},
     ]
-    members = stage(
-        rows.select("product_id", fan_out(contexts))
-        .where(non_empty("context"))
-        .distinct()
-        .join(known.selectExpr("product_id", "top_category AS known_category"), "product_id", "left")
-    )
+    company = rows.select("product_id", fan_out(contexts)).where(non_empty("context")).distinct()
+    members = stage(look_up(company, known, "product_id", "left"))
     products = members.where(F.col("votes") == _SHOP_VOTES).select("product_id", "known_category")
     # Only the sole product with a known category can be left without any vote.
     predicted = F.coalesce("category", "known_category").alias("predicted_category")
@@ -65,7 +63,7 @@ def _elect(members: DataFrame) -> DataFrame:
     in_favour = F.col("in_favour") - own.eqNullSafe(F.col("category")).cast("int")
     voters = F.col("voters") - own.isNotNull().cast("int")
     support = (
-        members.join(tallies, context)
+        look_up(members, tallies, context)
         .where(in_favour > 0)
         .groupBy("product_id", "category")
         .agg(F.sum(F.ceil(in_favour / voters * F.col("votes"))).alias("support"))

@@ -17,7 +17,7 @@ _SEEDS = (1, 2, 3)
 
 
 def cluster_users(events: DataFrame, output: str, k: int = 5) -> DataFrame:
-    """Give each user a `cluster_id` from the logarithms of their views, carts, purchases and sessions.
+    """Give each user a `cluster_id` by the logarithms of views, carts, purchases and sessions.
 
     Most users share their four counts with many others, so the fit runs on the distinct points,
     weighted by their users. Centres and sizes are saved in `<output>/user_clusters`.
@@ -41,7 +41,8 @@ def cluster_users(events: DataFrame, output: str, k: int = 5) -> DataFrame:
         assigned = best.transform(users.withColumn("features", point)).drop("features")
 
     centres = assigned.groupBy("cluster_id").agg(
-        F.count("*").alias("users"), *(F.avg(F.log1p(name)).alias(f"log_{name}") for name in _ACTIVITY)
+        F.count("*").alias("users"),
+        *(F.avg(F.log1p(name)).alias(f"log_{name}") for name in _ACTIVITY),
     )
     save_table(centres, output, "user_clusters")
     return assigned

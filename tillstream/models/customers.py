@@ -26,9 +26,8 @@ def predict_churn(
     events: DataFrame, cutoff: date, output: str, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """For users active within one horizon before `cutoff`: the chance of no event in the next."""
-    earlier, now = (
-        users.where(F.col("recent_events") > 0) for users in _snapshots(events, cutoff, horizon_days)
-    )
+    snapshots = _snapshots(events, cutoff, horizon_days)
+    earlier, now = (users.where(F.col("recent_events") > 0) for users in snapshots)
     scored = fit_and_predict(earlier, now, _activity(), F.col("churned"), f"{output}/churn_model")
     probability = F.col("prediction").alias("churn_probability")
     return scored.select("user_id", "recent_events", "last_seen_at", "churned", probability)
@@ -75,7 +74,7 @@ def _snapshots(events: DataFrame, cutoff: date, horizon_days: int) -> tuple[Data
 
 def _users_as_of(days: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     age = F.col("age")
-    past, coming = age > 0, age.between(1 - horizon_days, 0)
+    past, recent, coming = age > 0, age.between(1, horizon_days), age.between(1 - horizon_days, 0)
     weight = F.when(past, F.pow(0.5, age / _HALF_LIFE_DAYS))
     fading = ("event_count", "carts", "purchases", "spend")
     return (
@@ -84,7 +83,7 @@ def _users_as_of(days: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
         .agg(
             F.min(F.when(past, age)).alias("days_away"),
             F.max(F.when(past, F.col("last_seen_at"))).alias("last_seen_at"),
-            total(F.when(age.between(1, horizon_days), F.col("event_count"))).alias("recent_events"),
+            total(F.when(recent, F.col("event_count"))).alias("recent_events"),
             total(F.when(past, F.col("spend"))).alias("past_spend"),
             total(weight).alias("faded_days"),
             *(total(weight * F.col(name)).alias(f"faded_{name}") for name in fading),

@@ -41,7 +41,8 @@ def forecast_demand(
 
     category = Window.partitionBy("top_category")
     level = F.when(F.col("is_fitted"), F.try_divide(units, "factor"))
-    trend = F.regr_intercept(level, day).over(category) + F.regr_slope(level, day).over(category) * day
+    growth = F.regr_slope(level, day).over(category)
+    trend = F.regr_intercept(level, day).over(category) + growth * day
     forecast = F.coalesce(trend, F.avg(level).over(category)) * F.col("factor")
     same_weekday = Window.partitionBy("top_category", F.pmod(day, 7))
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.measures import step_counts, totals
 from tillstream.functions.prices import is_finite
 from tillstream.operators.events import categorized, having, of_type
+from tillstream.plans.joins import look_up
 from tillstream.plans.ranking import highest_first, top_k_per_group
 from tillstream.plans.scratch import materialize
 from tillstream.schema import CART, VIEW
@@ -48,11 +49,11 @@ def propose_prices(events: DataFrame) -> DataFrame:
     )
     relative_price = F.col("price") / F.col("usual_price")
     plausible = materialize(
-        cells.join(usual, _PRODUCT).where(
+        look_up(cells, usual, _PRODUCT).where(
             relative_price.between(1 / _PLAUSIBLE_FACTOR, _PLAUSIBLE_FACTOR)
         )
     )
-    # Carts are roughly Poisson, so an elasticity's estimate `xy / evidence` has precision `evidence`.
+    # Carts are roughly Poisson, so the elasticity `xy / evidence` has the precision `evidence`.
     products = materialize(
         _product_moments(plausible, "usual_price").withColumn("evidence", F.expr("xx * cart_rate"))
     )
@@ -71,12 +72,13 @@ def propose_prices(events: DataFrame) -> DataFrame:
     peak = F.when(elasticity < 0, F.exp(F.col("mean_log_price") - 1 / elasticity - 1))
     proposal = F.greatest("lowest_price", F.least(F.round(peak, 2), "highest_price"))
     pays = value_at("proposed_price") > value_at("usual_price")
+    better = F.when(pays, F.col("proposed_price")).otherwise(F.col("usual_price"))
     gain = F.try_divide(value_at("proposed_price"), value_at("usual_price")) - 1
     return (
         products.join(categories, "top_category")
         .withColumn("elasticity", own)
         .withColumn("proposed_price", proposal)
-        .withColumn("proposed_price", F.coalesce(F.when(pays, F.col("proposed_price")), "usual_price"))
+        .withColumn("proposed_price", better)
         .select(
             "product_id",
             "top_category",
@@ -114,7 +116,7 @@ def _product_moments(cells: DataFrame, *attributes: str) -> DataFrame:
     dx = F.when(F.col("cells") > 1, F.log("price") - F.col("mean_log_price")).otherwise(0.0)
     dy = F.col("carts") / views - F.col("cart_rate")
     return (
-        cells.join(means, _PRODUCT)
+        look_up(cells, means, _PRODUCT)
         .groupBy(*means.columns, *attributes)
         .agg(
             *totals("views"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.text import empty_as_null
 from tillstream.functions.time import day_start
 from tillstream.operators.events import having, of_type, timed
+from tillstream.plans.joins import look_up
 from tillstream.plans.parallel import shuffle_width
 from tillstream.plans.ranking import highest_first, top_k_per_group, with_rank
 from tillstream.plans.reshape import overall
@@ -69,7 +70,7 @@ def recommend(shelves: DataFrame, touched: DataFrame, k: int = 10) -> DataFrame:
     categories = shelves.where(F.col("shelf") != _WHOLE_SHOP).select("product_id", "shelf")
     on_shelves = F.explode(F.array_compact(F.array(F.lit(_WHOLE_SHOP), "shelf")))
     interests = (
-        touched.join(categories, "product_id", "left")
+        look_up(touched, categories, "product_id", "left")
         .select("user_id", on_shelves.alias("shelf"))
         .groupBy("user_id", "shelf")
         .agg(F.count("*").alias("interest"))

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.measures import or_zero
 from tillstream.operators.events import having, of_type
+from tillstream.plans.joins import TILE_SIZE, join_in_tiles, look_up, tile_count
 from tillstream.plans.ranking import highest_first, top_k, top_k_per_group
 from tillstream.plans.reshape import fan_out
 from tillstream.plans.scratch import stage
-from tillstream.plans.tiles import TILE_SIZE, join_in_tiles, tile_count
 from tillstream.schema import VIEW
 
 _MIN_SHARED_SESSIONS = 2
@@ -54,6 +54,7 @@ def also_viewed_products(
     if wide.isEmpty():
         return _closest(_count_pairs(tiled), products, k)
 
+    # From here on there are at most `list_length` wide sessions, few enough to broadcast.
     by_width = ("tiles", "user_session")
     wide = top_k(wide, list_length, *by_width).select(
         "user_session", F.row_number().over(Window.orderBy(*highest_first(*by_width))).alias("wide")
@@ -98,11 +99,13 @@ def _wide_candidates(lists: DataFrame, k: int, tile_size: int) -> DataFrame:
     least_viewed = top_k_per_group(lists, ["wide_sessions"], ["sessions", "product_id"], k + 1)
     seeking, offered = in_all_but_widest(lists), in_all_but_widest(least_viewed)
     tiles = offered.groupBy("wide").agg(tile_count(F.count("*"), tile_size))
+    sides = (side.join(F.broadcast(tiles), "wide") for side in (seeking, offered))
     a, b = F.col("a.product_id"), F.col("b.product_id")
     return (
-        join_in_tiles(seeking.join(tiles, "wide"), offered.join(tiles, "wide"), ["wide"], "product_id")
+        join_in_tiles(*sides, ["wide"], "product_id")
         .where(a != b)
-        .select(F.least(a, b).alias("low"), F.greatest(a, b).alias("high"), F.lit(0).alias("shared"))
+        .select(F.least(a, b), F.greatest(a, b), F.lit(0))
+        .toDF("low", "high", "shared")
     )
 
 
@@ -110,7 +113,7 @@ def _for_both(pairs: DataFrame, products: DataFrame, column: str, how: str) -> D
     """Attach a column of both products, as `low_<column>` and `high_<column>`."""
     for end in ("low", "high"):
         values = products.select("product_id", column).toDF(end, f"{end}_{column}")
-        pairs = pairs.join(values, end, how)
+        pairs = look_up(pairs, values, end, how)
     return pairs
 
 

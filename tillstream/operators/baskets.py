@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.measures import or_zero
 from tillstream.operators.events import having, of_type
+from tillstream.plans.joins import TILE_SIZE, join_in_tiles, look_up, tile_count
 from tillstream.plans.ranking import highest_first, top_k
 from tillstream.plans.scratch import stage
-from tillstream.plans.tiles import TILE_SIZE, join_in_tiles, tile_count
 from tillstream.schema import CART, PURCHASE
 
 _MASK_BITS = 64
@@ -67,11 +67,11 @@ def _frequent_items(
         .where(F.col("baskets") >= threshold)
     )
     prefix = F.array().cast("array<string>").alias("prefix")
+    proposing = look_up(marked.where(F.isnull("bit")), baskets.where(F.col("size") > 1), "basket")
     return stage(
-        marked.where(F.isnull("bit"))
-        .join(baskets.where(F.col("size") > 1), "basket")
-        .join(frequent, "product_id")
-        .select("basket", tile_count("size", tile_size), prefix, "product_id", "mask")
+        look_up(proposing, frequent, "product_id").select(
+            "basket", tile_count("size", tile_size), prefix, "product_id", "mask"
+        )
     )
 
 
@@ -93,7 +93,7 @@ def _extend(occurrences: DataFrame, threshold: int) -> DataFrame:
         .agg((F.count("*") + F.bit_count("mask")).alias("baskets"))
         .where(F.col("baskets") >= threshold)
     )
-    return candidates.join(frequent, _ITEMSET)
+    return look_up(candidates, frequent, _ITEMSET)
 
 
 def _can_extend(occurrences: DataFrame, set_size: int) -> bool:

@@ -3,15 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.measures import (
-    STEP_COLUMNS,
-    event_count,
-    price_of,
-    rate,
-    step_counts,
-)
+from tillstream.functions.measures import STEP_COLUMNS, event_count, price_of, rate, step_counts
 from tillstream.functions.prices import exact_sum, finite, in_cents
 from tillstream.operators.events import categorized, having
+from tillstream.plans.joins import look_up
 from tillstream.plans.ranking import highest_first, top_k, top_k_per_group, with_place
 from tillstream.plans.reshape import overall
 from tillstream.plans.scratch import materialize
@@ -89,10 +84,8 @@ def brand_category_affinity(events: DataFrame) -> DataFrame:
 
     observed, expected = F.col("event_count"), F.col("expected_count")
     margins = F.col("brand_rows").cast("decimal(18,0)") * F.col("category_rows")
-    pairs = (
-        cells.join(brands, "brand")
-        .join(categories, "top_category")
-        .withColumn("expected_count", margins.cast("double") / overall(cells, F.sum(observed)))
+    pairs = look_up(look_up(cells, brands, "brand"), categories, "top_category").withColumn(
+        "expected_count", margins.cast("double") / overall(cells, F.sum(observed))
     )
 
     # A pair that never occurs adds its expected count to chi-squared. Together, such pairs are

@@ -7,8 +7,9 @@ from tillstream.functions.measures import is_type, or_zero
 from tillstream.functions.prices import finite
 from tillstream.functions.text import empty_as_null, parse_number, parse_whole_number
 from tillstream.operators.events import with_timestamp
+from tillstream.plans.joins import look_up
 from tillstream.plans.quantiles import describe_histogram, residue_of
-from tillstream.plans.scratch import materialize
+from tillstream.plans.scratch import materialize, stage
 from tillstream.schema import EVENT_COLUMNS, FUNNEL_STEPS
 from tillstream.sources.csv_export import (
     header_lines,
@@ -25,7 +26,8 @@ _BIGINT, _DOUBLE, _STRING = range(len(_TYPES))
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Every line below a header, parsed, with a `verdict`: its first defect, or 'ok'."""
-    body = lines.where(F.col("line_no") != 1).join(header_lines(lines), "file_id", "left")
+    # Staged, the headers have a known size, so the lines are not shuffled to meet a few of them.
+    body = lines.where(F.col("line_no") != 1).join(stage(header_lines(lines)), "file_id", "left")
     verdict = (
         F.when(is_blank_line(), "blank")
         .when(F.col("line_text") == F.col("header"), "repeated_header")
@@ -63,7 +65,9 @@ def inferred_profile(lines: DataFrame) -> DataFrame:
         .withColumn("number", F.coalesce(F.col("whole").cast("double"), parse_number("text")))
     )
     kind = (
-        F.when(F.isnotnull("whole"), _BIGINT).when(F.isnotnull("number"), _DOUBLE).otherwise(_STRING)
+        F.when(F.isnotnull("whole"), _BIGINT)
+        .when(F.isnotnull("number"), _DOUBLE)
+        .otherwise(_STRING)
     )
     histogram = materialize(
         cells.groupBy(
@@ -74,7 +78,7 @@ def inferred_profile(lines: DataFrame) -> DataFrame:
         F.max("kind").alias("kind"), F.sum("weight").alias("filled")
     )
     is_numeric = F.col("kind") != _STRING
-    numbers = histogram.where(F.isnotnull("value")).join(kinds.where(is_numeric), column, "semi")
+    numbers = look_up(histogram.dropna(subset="value"), kinds.where(is_numeric), column, "semi")
     statistics = describe_histogram(numbers, column)
 
     names = header_lines(lines).select(

@@ -9,7 +9,6 @@ from tillstream.functions.text import non_empty, top_category
 from tillstream.functions.time import HOUR, parse_event_time, period_of, utc_date
 from tillstream.plans.reshape import row_total
 from tillstream.schema import EVENT_COLUMNS
-from tillstream.sources.csv_export import parse_lines, record_lines
 
 EVENTS_VIEW = "ecommerce_events"
 
@@ -57,15 +56,11 @@ def events_sql(events: DataFrame, statement: str) -> DataFrame:
     return events.sparkSession.sql(statement)
 
 
-def sample_records(frame: DataFrame, fraction: float = 0.01, n: int = 5, seed: int = 1) -> DataFrame:
+def sample_records(
+    frame: DataFrame, fraction: float = 0.01, n: int = 5, seed: int = 1
+) -> DataFrame:
     """`n` rows of a repeatable Bernoulli sample, with `sample_size`, the number of rows drawn."""
     drawn = frame.sample(withReplacement=False, fraction=fraction, seed=seed)
     columns = [named(name) for name in frame.columns]
     shown = drawn.orderBy(F.xxhash64(F.lit(seed), *columns), *columns).limit(n)
     return shown.withColumn("sample_size", row_total(drawn))
-
-
-def first_records(lines: DataFrame, n: int = 5) -> DataFrame:
-    """The first `n` events of a CSV export by file and line. Only those lines are parsed."""
-    first = record_lines(lines).orderBy("file_id", "line_no").limit(n)
-    return parse_lines(first).select("file_id", "line_no", *EVENT_COLUMNS)

@@ -7,6 +7,7 @@ from tillstream.functions.measures import is_type, total, totals
 from tillstream.operators.events import having, hour_block, of_type, timed
 from tillstream.plans.components import connected_components
 from tillstream.plans.fixed_point import solve
+from tillstream.plans.joins import look_up
 from tillstream.plans.ordered import with_next
 from tillstream.plans.reshape import fan_out, overall
 from tillstream.plans.scratch import materialize, stage
@@ -84,7 +85,9 @@ def journey_purchase_probability(events: DataFrame, tolerance: float = 1e-3) ->
     )
     # An error can be as many times the last change as a journey has steps left, so that number
     # is solved for as well.
-    nodes = states.selectExpr("*", "sales / exits AS chance_base", "1D AS steps", "1D AS steps_base")
+    nodes = states.selectExpr(
+        "*", "sales / exits AS chance_base", "1D AS steps", "1D AS steps_base"
+    )
     relative_change = F.max(F.col("chance_change") / F.greatest(F.abs("chance"), F.lit(1e-300)))
     converged = (F.max("steps_change") <= 0.5) & (relative_change * F.max("steps") <= tolerance / 2)
     return solve(nodes, edges, ["chance", "steps"], converged).select(
@@ -105,12 +108,13 @@ def _journey_transitions(events: DataFrame) -> DataFrame:
         timed(of_type(rows, PURCHASE)).groupBy("user_session").agg(F.min("second").alias("sold_at"))
     )
     state = F.concat_ws(":", "event_type", "product_id").alias("state")
-    steps = (
+    moments = (
         timed(of_type(rows, VIEW, CART))
         .groupBy("user_session", "second", is_type(CART).alias("is_cart"), state)
         .count()
-        .join(first_purchases, "user_session", "left")
-        .where(F.isnull("sold_at") | (F.col("second") <= F.col("sold_at")))
+    )
+    steps = look_up(moments, first_purchases, "user_session", "left").where(
+        F.isnull("sold_at") | (F.col("second") <= F.col("sold_at"))
     )
     return (
         with_next(steps, ["user_session"], ["second", "is_cart", "state"], hour_block(), "state")
@@ -136,13 +140,13 @@ def linked_user_groups(events: DataFrame) -> DataFrame:
         .where(F.col("users") > 1)
     )
     links = (
-        in_sessions.join(shared, "user_session")
+        look_up(in_sessions, shared, "user_session")
         .where(F.col("user_id") != F.col("parent"))
         .select(F.col("user_id").alias("node"), "parent")
     )
     followers = connected_components(links).toDF("user_id", "group_id")
     sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    members = followers.join(sizes, "group_id").unionByName(
+    members = look_up(followers, sizes, "group_id").unionByName(
         sizes.withColumn("user_id", F.col("group_id"))
     )
     return (

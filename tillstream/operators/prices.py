@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.measures import event_count
 from tillstream.functions.prices import BAND_EDGES, band_label, band_number, exact, is_finite
 from tillstream.operators.events import having, hour_block, timed
+from tillstream.plans.joins import look_up
 from tillstream.plans.ordered import with_next, with_previous
 from tillstream.plans.quantiles import QUARTILES, describe_histogram, value_at
 from tillstream.plans.ranking import with_rank
@@ -85,10 +86,9 @@ def price_outliers_by_category(events: DataFrame, reach: int = 3) -> DataFrame:
         beyond_fences(exact(price), exact(q1), exact(q3)), beyond_fences(price, q1, q3)
     )
     side = F.when(price < q1, "low").otherwise("high").alias("side")
+    offers = priced.groupBy("category_id", "product_id", "price").agg(event_count())
     return (
-        priced.groupBy("category_id", "product_id", "price")
-        .agg(event_count())
-        .join(quartiles, "category_id")
+        look_up(offers, quartiles, "category_id")
         .where(~price.between(q1, q3) & is_outlier)
         .select("category_id", "product_id", "price", side, "q1", "q3", "event_count")
     )

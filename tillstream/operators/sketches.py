@@ -80,8 +80,8 @@ def audience_overlap(events: DataFrame) -> DataFrame:
     )
     audiences = materialize(with_place(sketches, [], ["top_category"]))
     earlier_places = F.sequence(F.lit(1), F.col("place") - 1)
-    a = audiences.alias("a")
-    b = audiences.where(F.col("place") > 1).withColumn("place", F.explode(earlier_places)).alias("b")
+    later = audiences.where(F.col("place") > 1).withColumn("place", F.explode(earlier_places))
+    a, b = audiences.alias("a"), later.alias("b")
     shared = F.theta_sketch_estimate(F.theta_intersection("a.sketch", "b.sketch"))
     return a.join(b.hint("merge"), "place").select(
         F.col("a.top_category").alias("category_a"),

@@ -10,6 +10,7 @@ from tillstream.functions.measures import event_count, is_type, rate, step_count
 from tillstream.functions.prices import exact_sum, finite
 from tillstream.functions.time import HOUR, day_start, period_of, utc_week
 from tillstream.operators.events import having, hour_block, of_type, timed
+from tillstream.plans.joins import look_up
 from tillstream.plans.ordered import with_running
 from tillstream.plans.ranking import with_rank
 from tillstream.plans.reshape import fan_out, overall
@@ -92,12 +93,8 @@ def view_to_purchase_lag(events: DataFrame) -> DataFrame:
     pair = ["user_id", "product_id"]
     known = having(events, *pair)
     bought = of_type(known, PURCHASE).select(*pair).distinct()
-    moments = materialize(
-        timed(of_type(known, VIEW, PURCHASE).join(bought, pair, "semi"))
-        .groupBy(*pair, "second")
-        .agg(*step_counts())
-        .drop("carts")
-    )
+    per_second = timed(of_type(known, VIEW, PURCHASE)).groupBy(*pair, "second").agg(*step_counts())
+    moments = materialize(look_up(per_second.drop("carts"), bought, pair, "semi"))
     second = F.col("second")
     viewed_at = F.when(F.col("views") > 0, second)
     so_far = {
@@ -130,10 +127,10 @@ def burst_activity_users(
     )
     # A user's history is scanned block by block. The first seconds of a block are lent to the
     # block before it, so that spans across the boundary are complete.
-    length = max(HOUR, span_seconds)
+    length, reach = max(HOUR, span_seconds), span_seconds - 1
     own_block = period_of("second", length)
-    blocks = F.sequence(period_of(F.col("second") - (span_seconds - 1), length), own_block)
-    span = Window.partitionBy("user_id", "block").orderBy("second").rangeBetween(0, span_seconds - 1)
+    blocks = F.sequence(period_of(F.col("second") - reach, length), own_block)
+    span = Window.partitionBy("user_id", "block").orderBy("second").rangeBetween(0, reach)
     spans = (
         moments.withColumn("block", F.explode(blocks))
         .withColumns(

@@ -7,6 +7,7 @@ geometrically, and no step gathers a node's neighbours: each is a minimum and a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.plans.joins import look_up
 from tillstream.plans.reshape import fan_out
 from tillstream.plans.scratch import stage
 
@@ -30,13 +31,13 @@ def _skip_to_grandparent(edges: DataFrame) -> DataFrame:
     """Large star: point every edge at its parent's smallest parent, if there is one."""
     above = _smallest_parents(edges).withColumnRenamed("node", "parent")
     parent = F.coalesce("smallest", "parent").alias("parent")
-    return edges.join(above, "parent", "left").select("node", parent)
+    return look_up(edges, above, "parent", "left").select("node", parent)
 
 
 def _merge_parents(edges: DataFrame) -> DataFrame:
     """Small star: keep each node's smallest parent, and hang its other parents below that."""
     child = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    merged = edges.join(_smallest_parents(edges), "node")
+    merged = look_up(edges, _smallest_parents(edges), "node")
     return merged.select(child.alias("node"), F.col("smallest").alias("parent")).distinct()
 
 

@@ -1,4 +1,4 @@
-"""Matching members of a group in tiles, so that no task works on a whole large group."""
+"""Joins in which no task gets the whole of a hot key."""
 
 from collections.abc import Sequence
 
@@ -11,6 +11,17 @@ from tillstream.plans.parallel import shuffle_width
 TILE_SIZE = 256
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows`, in which a key may be hot, to a table with few rows per key.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. A table
+    that has just been grouped by the join's keys does not, so it is dealt out anew first.
+    """
+    return rows.join(table.hint("rebalance"), keys, how)
+
+
 def tile_count(group_size: ColumnOrName, tile_size: int = TILE_SIZE) -> Column:
     """`tiles`: into how many parts a group of that size is cut."""
     return F.ceil(as_column(group_size) / tile_size).cast("int").alias("tiles")

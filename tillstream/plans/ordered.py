@@ -38,6 +38,11 @@ def with_next(
     return _with_neighbour(rows, keys, [F.desc(name) for name in order], -block, fields, "next")
 
 
+def _by_block(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A window over blocks would make do with rows partitioned by the bare key, so insist."""
+    return rows.repartition(*keys, "_block")
+
+
 def _with_neighbour(
     rows: DataFrame,
     keys: Sequence[str],
@@ -48,7 +53,7 @@ def _with_neighbour(
 ) -> DataFrame:
     payload = F.struct(*fields)
     inside = Window.partitionBy(*keys, "_block").orderBy(*order)
-    linked = rows.withColumn("_block", block).withColumns(
+    linked = _by_block(rows.withColumn("_block", block), keys).withColumns(
         {name: F.lag(payload).over(inside), "_continues": F.lead(F.lit(True)).over(inside)}
     )
     # The first and last rows of all blocks meet in one group; inner rows stay with their block.
@@ -95,7 +100,8 @@ def with_running(
         name: _COMBINE[fold](F.col(f"_{name}"), fold(value).over(inside))
         for name, (fold, value) in measures.items()
     }
-    return blocked.join(carried, group).withColumns(running).select(*rows.columns, *measures)
+    joined = _by_block(blocked, keys).join(carried, group)
+    return joined.withColumns(running).select(*rows.columns, *measures)
 
 
 def spread_forward(periods: DataFrame, period: ColumnOrName, reach: int) -> DataFrame:

@@ -65,7 +65,7 @@ def archive_format_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_brand_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the history by day and brand, then add the CSV export in two runs."""
-    output, export = scratch_folder(spark, "daily-brands"), tables.csv_export(data_dir)
+    output, export = scratch_folder(spark, "daily-brands"), tables.export_path(data_dir)
     summary = DailyBrandSummary(spark, output)
     summary.add_history(shop_events(spark, data_dir))
     summary.add_next_files(export, 1)

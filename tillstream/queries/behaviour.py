@@ -66,7 +66,7 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def also_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every product, the five most often viewed in the same sessions, relative to popularity."""
+    """For every product, the five whose viewing sessions are most similar to its own."""
     return also_viewed.also_viewed_products(shop_events(spark, data_dir))
 
 

@@ -9,60 +9,60 @@ from tillstream.jobs.profile import run_inferred_profile, run_profile
 from tillstream.jobs.publishing import publish_export
 from tillstream.jobs.reconcile import reconcile_paths
 from tillstream.jobs.startup import run_startup
-from tillstream.operators import events
 from tillstream.plans.scratch import scratch_folder
 from tillstream.schema import EVENT_COLUMNS
-from tillstream.sources.csv_export import read_events_csv, read_lines
+from tillstream.sources import csv_export
 from tillstream.sources.messages import decode_messages
-from tillstream.sources.tables import csv_export
+from tillstream.sources.tables import export_path
 from tillstream.sources.topics import FolderTopic
 
 
-def exported_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the CSV export, as all jobs read them."""
-    return read_events_csv(spark, csv_export(data_dir))
+    return csv_export.read_events_csv(spark, export_path(data_dir))
 
 
 def first_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five events of the export."""
-    return events.first_records(read_lines(spark, csv_export(data_dir)))
+    return csv_export.first_records(spark, export_path(data_dir))
 
 
 def batch_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch analytics job, and return every figure of its five saved reports."""
-    saved = run_reports(spark, csv_export(data_dir), scratch_folder(spark, "reports"))
+    saved = run_reports(spark, export_path(data_dir), scratch_folder(spark, "reports"))
     return as_metric_rows(saved.tables)
 
 
 def profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the profiling job, and return its saved per-column section."""
-    saved = run_profile(spark, csv_export(data_dir), scratch_folder(spark, "profile"))
+    saved = run_profile(spark, export_path(data_dir), scratch_folder(spark, "profile"))
     return saved.tables["column_profile"]
 
 
 def inferred_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's inferred column types and numeric statistics."""
-    return run_inferred_profile(spark, csv_export(data_dir), scratch_folder(spark, "inferred"))
+    return run_inferred_profile(spark, export_path(data_dir), scratch_folder(spark, "inferred"))
 
 
 def startup_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the profile and then the reports, and count what they saved."""
-    return run_startup(spark, csv_export(data_dir), scratch_folder(spark, "startup"))
+    return run_startup(spark, export_path(data_dir), scratch_folder(spark, "startup"))
 
 
 def csv_validate_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sound lines, quarantine the others, and count the verdicts per file."""
-    return validate_and_load(spark, csv_export(data_dir), scratch_folder(spark, "load"))
+    return validate_and_load(spark, export_path(data_dir), scratch_folder(spark, "load"))
 
 
 def publish_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the export to a message folder, and return the messages as read back."""
     output = scratch_folder(spark, "publish")
     topic = FolderTopic(f"{output}/topic")
-    publish_export(spark, csv_export(data_dir), topic, output)
-    return decode_messages(topic.read(spark)).select(F.col("msg_key").cast("string"), *EVENT_COLUMNS)
+    publish_export(spark, export_path(data_dir), topic, output)
+    messages = decode_messages(topic.read(spark))
+    return messages.select(F.col("msg_key").cast("string"), *EVENT_COLUMNS)
 
 
 def csv_to_serving_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the export through topic and stream, and reconcile each brand with the batch path."""
-    return reconcile_paths(spark, csv_export(data_dir), scratch_folder(spark, "reconciliation"))
+    return reconcile_paths(spark, export_path(data_dir), scratch_folder(spark, "reconciliation"))

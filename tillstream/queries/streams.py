@@ -55,7 +55,7 @@ def stream_send_time_categories(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event counts when the topic arrives half hour by half hour, and closed windows stay closed."""
+    """Event counts when the topic arrives by the half hour, and closed windows stay closed."""
     messages = event_topic(data_dir).stored(spark)
     return replay_metrics(messages, period_cuts(messages, patterns.HALF_HOUR), "event_counts")
 
@@ -129,7 +129,8 @@ def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits, cut by half an hour of inactivity."""
     output = scratch_folder(spark, "visits")
-    return patterns.visits(stream_events.track_activity(spark, event_topic(data_dir), output).read())
+    activity = stream_events.track_activity(spark, event_topic(data_dir), output)
+    return patterns.visits(activity.read())
 
 
 def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:

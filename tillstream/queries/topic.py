@@ -1,16 +1,16 @@
-"""The recorded event topic read as a table: audits, and the stream's metrics recomputed in batch."""
+"""The recorded event topic as a table: audits, and the stream's metrics recomputed in batch."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators import topic_health
-from tillstream.sources.messages import decode_events
+from tillstream.sources import messages
 from tillstream.sources.tables import event_topic
 from tillstream.streaming import live, windows
 
 
-def topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the topic's messages carry, with their place in the topic."""
-    return decode_events(event_topic(data_dir).read(spark))
+    return messages.decode_events(event_topic(data_dir).read(spark))
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,27 +25,27 @@ def message_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def windowed_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and prices per 2-second window and event type."""
-    return windows.windowed_event_counts(topic_events(spark, data_dir))
+    return windows.windowed_event_counts(decode_events(spark, data_dir))
 
 
 def windowed_brand_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and prices per 2-second window, brand and event type."""
-    return windows.windowed_brand_metrics(topic_events(spark, data_dir))
+    return windows.windowed_brand_metrics(decode_events(spark, data_dir))
 
 
 def windowed_category_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, views and purchases per 2-second window and top category."""
-    return windows.windowed_category_metrics(topic_events(spark, data_dir))
+    return windows.windowed_category_metrics(decode_events(spark, data_dir))
 
 
 def event_counts_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the per-window serving table."""
-    return windows.event_counts_table(topic_events(spark, data_dir))
+    return windows.event_counts_table(decode_events(spark, data_dir))
 
 
 def live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, carts and purchases for every active second."""
-    return live.live_counts(topic_events(spark, data_dir))
+    return live.live_counts(decode_events(spark, data_dir))
 
 
 def recent_buckets(spark: SparkSession, data_dir: str) -> DataFrame:

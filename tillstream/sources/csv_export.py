@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.columns import ColumnOrName, as_column, computed_once
 from tillstream.functions.text import parse_number
+from tillstream.plans.scratch import stage
 from tillstream.schema import EVENT_COLUMNS, LINE_SCHEMA
 from tillstream.sources.files import spread_if_small
 
@@ -69,18 +70,42 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _number_lines(spark.read.text(path))
 
 
+def first_records(spark: SparkSession, path: str, n: int = 5) -> DataFrame:
+    """The first `n` events of an export by file and line. Only those lines are parsed."""
+    first = record_lines(_leading_lines(spark, path, n)).orderBy("file_id", "line_no").limit(n)
+    return parse_lines(first).select("file_id", "line_no", *EVENT_COLUMNS)
+
+
+def _leading_lines(spark: SparkSession, path: str, records: int) -> DataFrame:
+    """Numbered lines that include the first `records` events. Later CSV files are not opened."""
+    if is_line_table(path):
+        return _line_table(spark, path)
+    wanted = 1
+    while True:
+        files = [row.file_id for row in list_files(spark, path).orderBy("file_id").take(wanted)]
+        lines = _number_lines(spark.read.text(path).where(_file_uri().isin(files)))
+        if len(files) < wanted or record_lines(lines).limit(records).count() == records:
+            return lines
+        wanted *= 8
+
+
 def _number_lines(text: DataFrame) -> DataFrame:
-    """Number lines without shuffling them: each split counts on from the splits before it."""
+    """Number lines without sorting them: each split counts on from the splits before it.
+
+    Files are split by the size of the cluster, which can change, so they are read just once.
+    """
     split = ["file_id", "split_start"]
-    lines = text.select(
-        _file_uri(),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
+    lines = stage(
+        text.select(
+            _file_uri(),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line_text"),
+        )
     )
     sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split_start"))
-    shifts = sizes.select(*split, (lines_so_far - F.col("last")).alias("shift"))
+    shifts = stage(sizes.select(*split, (lines_so_far - F.col("last")).alias("shift")))
     line_no = (F.col("serial") + F.col("shift")).alias("line_no")
     return lines.join(shifts, split).select("file_id", line_no, "line_text")
 

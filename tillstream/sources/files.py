@@ -55,5 +55,5 @@ def save_partitioned(rows: DataFrame, root: str, name: str, column: str) -> Data
 
 
 def gathered_by(rows: DataFrame, column: str) -> DataFrame:
-    """Arrange rows for a partitioned write: few files per value, but several tasks for a big one."""
+    """Arrange rows for a partitioned write: few files per value, but many tasks for a big one."""
     return rows.hint("rebalance", column)

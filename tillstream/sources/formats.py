@@ -19,7 +19,9 @@ _LOSSLESS_CSV = {
 }
 
 
-def write_format(rows: DataFrame, root: str, file_format: str, compression: str | None = None) -> None:
+def write_format(
+    rows: DataFrame, root: str, file_format: str, compression: str | None = None
+) -> None:
     """Replace the folder `<root>/<file_format>`. In CSV, null is nothing and `""` is empty text."""
     writer = rows.write.mode("overwrite").format(file_format)
     if file_format == "csv":

@@ -49,7 +49,7 @@ def stored_brand_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "stored_brand_analytics", schema)
 
 
-def csv_export(data_dir: str) -> str:
+def export_path(data_dir: str) -> str:
     """The path of the CSV export, which is kept as a table of numbered lines."""
     return _path(data_dir, "event_csv_lines")
 

@@ -124,7 +124,7 @@ Topic = KafkaTopic | FolderTopic
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name`, or the message folder at any other path."""
+    """The topic at `kafka://host:port[,host:port]/name`, or else the message folder there."""
     if not address.startswith(_KAFKA_SCHEME):
         return FolderTopic(address)
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.measures import STEP_COLUMNS, event_count, or_zero, step_counts, total
-from tillstream.functions.time import HOUR, MINUTE, floor_time, parse_send_time, period_of, time_label
+from tillstream.functions.time import (
+    HOUR,
+    MINUTE,
+    floor_time,
+    parse_send_time,
+    period_of,
+    time_label,
+)
 from tillstream.operators.events import having, of_type
 from tillstream.plans.ordered import spread_forward, with_running
 from tillstream.plans.ranking import top_k_per_group
@@ -78,7 +85,8 @@ def rolling_totals(counts: DataFrame, n: int = RECENT_BUCKETS) -> DataFrame:
 
 def minute_counts(events: DataFrame) -> DataFrame:
     """Events per clock minute of arrival."""
-    return events.groupBy(floor_time("appended_at", MINUTE).alias("minute_start")).agg(event_count())
+    minute = floor_time("appended_at", MINUTE).alias("minute_start")
+    return events.groupBy(minute).agg(event_count())
 
 
 def traffic_spikes(

@@ -48,7 +48,7 @@ def window_bounds(windowed: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Windows:
-    """How events are cut into windows: their length, the allowance, and which of `CLOCKS` counts."""
+    """How events are cut into windows: by what length, allowance and column of `CLOCKS`."""
 
     seconds: int = 2
     lateness: str = LATENESS
@@ -61,9 +61,10 @@ class Windows:
         start = floor_time("event_timestamp", self.seconds)
         end = start + F.expr(f"INTERVAL {self.seconds} SECONDS")
         window = F.struct(start.alias("start"), end.alias("end")).alias("window")
+        # The state expires by the window on `clock`, which differs only for times before 1970.
         expiry = F.window("clock", f"{self.seconds} seconds").alias("expiry")
-        groups = with_lateness(events, self.lateness, self.time_column).groupBy(expiry, window, *keys)
-        return window_bounds(groups.agg(*measures).drop("expiry"))
+        rows = with_lateness(events, self.lateness, self.time_column)
+        return window_bounds(rows.groupBy(expiry, window, *keys).agg(*measures).drop("expiry"))
 
 
 def windowed_event_counts(events: DataFrame, windows: Windows = Windows()) -> DataFrame:
