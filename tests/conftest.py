@@ -9,11 +9,10 @@ from tillstream.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # No result may depend on the session's zone, so the tests run in an inconvenient one.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -5,6 +5,7 @@ from collections import defaultdict
 from datetime import date, datetime, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,13 @@ from tillstream.models.clusters import cluster_users
 from tillstream.models.customers import predict_churn, predict_spend
 from tillstream.models.demand import forecast_demand
 from tillstream.models.pricing import propose_prices
-from tillstream.models.recommendations import recommend_as_of
+from tillstream.models.recommendations import (
+    fit_shelves,
+    interactions,
+    recommend,
+    recommend_as_of,
+    touched_products,
+)
 from tillstream.queries import predictions
 from tillstream.queries.predictions import CUTOFF, FORECAST_TRAINING_DAYS
 from tillstream.sources.tables import shop_events
@@ -156,6 +163,20 @@ def test_recommendations(spark, folder, is_realistic):
         assert hits >= 1.5 * baseline_hits
 
 
+def test_recommendations_are_the_best_of_the_whole_catalogue(spark, data_dir):
+    touched = touched_products(interactions(shop_events(spark, data_dir)))
+    shelves = fit_shelves(touched)
+    model = table(shelves).sort_values("shelf").drop_duplicates("product_id", keep="last")
+    pairs = table(touched)
+    seen = pd.crosstab(pairs.user_id, pairs.product_id)[model.product_id]
+    interest = seen.values @ (model.shelf.values[:, None] == model.shelf.values).astype(float)
+    scores = interest * model.category_share.values + 10 * model.shop_share.values
+    best = -np.sort(-np.where(seen, -1, scores), axis=1)[:, :10]
+
+    found = table(recommend(shelves, touched)).pivot(index="user_id", columns="place")
+    assert np.allclose(found.score.loc[seen.index], best)
+
+
 def test_clusters(spark, folder, is_realistic, output):
     result = cluster_users(shop_events(spark, folder), output)
     facts = """

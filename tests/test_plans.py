@@ -91,7 +91,7 @@ def test_a_failure_among_parallel_actions_is_raised(spark):
 
 
 def test_scratch_lies_in_the_shared_folder(spark):
-    assert spark.conf.get(CHECKPOINT_SETTING) in scratch_folder(spark, "a")
+    assert spark.conf.get(CHECKPOINT_SETTING, "tillstream-") in scratch_folder(spark, "a")
     assert scratch_folder(spark, "a") != scratch_folder(spark, "a")
 
 

@@ -16,7 +16,7 @@ from tillstream.jobs.live_recommendations import refresh_recommendations
 from tillstream.jobs.profile import run_inferred_profile, run_profile
 from tillstream.jobs.reconcile import reconcile_paths
 from tillstream.jobs.startup import run_startup
-from tillstream.jobs.stream_metrics import OUTPUTS, STANDARD_OUTPUTS, run_metrics
+from tillstream.jobs.stream_metrics import run_metrics, track_audience
 from tillstream.operators.events import events_sql
 from tillstream.queries.catalog import named_queries
 from tillstream.schema import EVENT_SCHEMA
@@ -26,7 +26,7 @@ from tillstream.sources.files import save_table
 from tillstream.sources.formats import FILE_FORMATS
 from tillstream.sources.topics import open_topic
 from tillstream.streaming.live import dashboard_feed
-from tillstream.streaming.windows import CLOCKS, Windows
+from tillstream.streaming.windows import CLOCKS, METRICS, Windows
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -35,6 +35,7 @@ _WATCHES = {
     "spikes": monitors.count_minutes,
     "trends": monitors.track_demand,
     "latency": monitors.track_latency,
+    "audience": track_audience,
     "archive": stream_events.archive_messages,
     "dedupe": stream_events.dedupe_topic,
     "visits": stream_events.track_activity,
@@ -57,7 +58,7 @@ _ARGUMENTS = {
     "--output": {"default": "results", "help": "folder for results (default: %(default)s)"},
     "--every": {"help": "keep running at this interval, such as '2 seconds'; else drain and end"},
     "--key": {"default": "event_type", "help": "the message key (default: %(default)s)"},
-    "--outputs": {"nargs": "+", "choices": OUTPUTS, "default": STANDARD_OUTPUTS},
+    "--metrics": {"nargs": "+", "choices": METRICS, "default": tuple(METRICS)},
     "--window-seconds": {"type": int, "default": Windows.seconds},
     "--lateness": {"default": Windows.lateness},
     "--time-column": {"choices": CLOCKS, "default": Windows.time_column},
@@ -130,10 +131,10 @@ def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
     return reconcile_paths(spark, args.dataset, args.output)
 
 
-@_command("stream", "topic", "--outputs", *_WINDOW_OPTIONS)
+@_command("stream", "topic", "--metrics", *_WINDOW_OPTIONS)
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep windowed metrics by event type, brand and category up to date."""
-    run_metrics(spark, args.topic, args.output, args.outputs, _windows(args), args.every)
+    run_metrics(spark, args.topic, args.output, args.metrics, _windows(args), args.every)
 
 
 @_command("serve-counts", "topic", *_WINDOW_OPTIONS)

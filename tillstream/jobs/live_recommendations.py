@@ -9,7 +9,7 @@ from tillstream.sources.messages import decode_events
 from tillstream.sources.serving import CounterTable, UpsertTable
 from tillstream.sources.topics import Topic
 from tillstream.streaming.runner import run_streams
-from tillstream.streaming.sinks import callback_sink
+from tillstream.streaming.sinks import callback_sink, delivery_name
 
 
 def refresh_recommendations(
@@ -26,7 +26,7 @@ def refresh_recommendations(
     lists = UpsertTable(spark, f"{output}/live_recommendations", ["user_id"])
 
     def deliver(batch: DataFrame, number: int) -> None:
-        delivery = touches.write(batch.groupBy(*touches.key).count(), f"batch-{number}")
+        delivery = touches.write(batch.groupBy(*touches.key).count(), delivery_name(number))
         active = touches.delivered(delivery).select("user_id").distinct()
         best = recommend(shelves, touches.read().join(active, "user_id", "semi"), k)
         entries = F.sort_array(F.collect_list(F.struct("place", "product_id", "score")))

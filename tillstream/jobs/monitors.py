@@ -24,7 +24,7 @@ def count_seconds(
 ) -> CounterTable:
     """Keep the dashboard's counts per second in `<output>/live_counts`."""
     table = live_counts_table(spark, output)
-    events = decode_events(topic.read_stream(spark)).select("appended_at", "event_type")
+    events = decode_events(topic.read_stream(spark), ["event_type"])
     run_streams(spark, batch_sink(events, table, reduce=live.live_counts), every=every)
     return table
 
@@ -34,7 +34,7 @@ def count_minutes(
 ) -> CounterTable:
     """Keep the events per minute, from which spikes are read, in `<output>/minute_counts`."""
     table = CounterTable(spark, f"{output}/minute_counts", ["minute_start"])
-    events = decode_events(topic.read_stream(spark)).select("appended_at")
+    events = decode_events(topic.read_stream(spark), ["event_type"]).select("appended_at")
     run_streams(spark, batch_sink(events, table, reduce=live.minute_counts), every=every)
     return table
 
@@ -54,6 +54,6 @@ def track_latency(
 ) -> UpsertTable:
     """Keep throughput and latency percentiles per minute in `<output>/latency`."""
     table = UpsertTable(spark, f"{output}/latency", ["minute_start"])
-    minutes = live.latency_by_minute(decode_messages(topic.read_stream(spark)))
+    minutes = live.latency_by_minute(decode_messages(topic.read_stream(spark), ["produced_at"]))
     run_streams(spark, batch_sink(minutes, table), every=every)
     return table

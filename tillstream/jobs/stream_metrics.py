@@ -4,61 +4,64 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.plans.scratch import scratch_folder
 from tillstream.sources.messages import decode_events
 from tillstream.sources.serving import UpsertTable
-from tillstream.sources.topics import FolderTopic, Topic
-from tillstream.streaming import windows as metrics
-from tillstream.streaming.runner import replay, run_streams
-from tillstream.streaming.sinks import Output, batch_sink
-from tillstream.streaming.windows import Windows
-
-# Each output's transformation, and what its rows are keyed by within a window.
-OUTPUTS = {
-    "event_counts": (metrics.windowed_event_counts, ["event_type"]),
-    "brand_metrics": (metrics.windowed_brand_metrics, ["brand", "event_type"]),
-    "category_metrics": (metrics.windowed_category_metrics, ["top_category"]),
-    "brand_audience": (metrics.brand_audience_shards, ["brand", "event_type", "shard"]),
-}
-STANDARD_OUTPUTS = ("event_counts", "brand_metrics", "category_metrics")
+from tillstream.sources.topics import Topic
+from tillstream.streaming.runner import run_streams
+from tillstream.streaming.sinks import Output, batch_sink, split_sink
+from tillstream.streaming.windows import METRICS, Windows, brand_audience_shards, windowed_metrics
 
 
 def run_metrics(
     spark: SparkSession,
     topic: Topic,
     output: str,
-    names: Sequence[str] = STANDARD_OUTPUTS,
+    names: Sequence[str] = tuple(METRICS),
     windows: Windows = Windows(),
     every: str | None = None,
     echo: bool = True,
 ) -> dict[str, UpsertTable]:
-    """Keep one table per name under `output` up to date, printing changed rows if `echo`.
+    """Keep a table for each of the named `METRICS` up to date, printing changed rows if `echo`.
 
-    Undecodable messages are skipped. A later run resumes where this one stopped, open windows
-    included. A failure of any output fails the job.
+    The topic is read and decoded once for all of them, and undecodable messages are skipped. A
+    later run resumes where this one stopped, open windows included. Any failed write fails the job.
     """
     events = decode_events(topic.read_stream(spark))
-    tables, streams = zip(*(prepare_output(events, output, name, windows, echo) for name in names))
-    run_streams(spark, *streams, every=every)
-    return dict(zip(names, tables))
+    tables, stream = metrics_stream(events, output, names, windows, echo)
+    run_streams(spark, stream, every=every)
+    return tables
+
+
+def metrics_stream(
+    events: DataFrame,
+    output: str,
+    names: Sequence[str] = tuple(METRICS),
+    windows: Windows = Windows(),
+    echo: bool = False,
+) -> tuple[dict[str, UpsertTable], Output]:
+    """The tables under `<output>/metrics`, and the stream that fills them once it is started."""
+    folder = f"{output}/metrics"
+    tables = {
+        name: UpsertTable(events.sparkSession, f"{folder}/{name}", METRICS[name].row_key)
+        for name in names
+    }
+    routes = {tables[name]: METRICS[name].rows for name in names}
+    return tables, split_sink(windowed_metrics(events, names, windows), routes, folder, echo)
 
 
-def replay_metrics(
-    messages: DataFrame, cuts: Sequence[int], name: str, windows: Windows = Windows()
-) -> DataFrame:
-    """What one output would hold had it got recorded messages in deliveries, stopping at `cuts`."""
-    spark = messages.sparkSession
-    folder = scratch_folder(spark, "replay")
-    topic = FolderTopic(f"{folder}/topic")
-    table, stream = prepare_output(decode_events(topic.read_stream(spark)), folder, name, windows)
-    replay(messages, cuts, topic, stream)
-    return table.read()
+def track_audience(
+    spark: SparkSession, topic: Topic, output: str, every: str | None = None
+) -> UpsertTable:
+    """Keep brand metrics with exact distinct users, for `windows.brand_audience` to read."""
+    table, stream = audience_stream(decode_events(topic.read_stream(spark)), output)
+    run_streams(spark, stream, every=every)
+    return table
 
 
-def prepare_output(
-    events: DataFrame, output: str, name: str, windows: Windows = Windows(), echo: bool = False
+def audience_stream(
+    events: DataFrame, output: str, windows: Windows = Windows()
 ) -> tuple[UpsertTable, Output]:
-    """The table of one of `OUTPUTS`, and the stream that will fill it once it is started."""
-    transform, key = OUTPUTS[name]
-    table = UpsertTable(events.sparkSession, f"{output}/{name}", ["window_start", *key])
-    return table, batch_sink(transform(events, windows), table, echo=echo)
+    """The table `<output>/brand_audience`, and the stream that fills it once it is started."""
+    key = ["window_start", "brand", "event_type", "shard"]
+    table = UpsertTable(events.sparkSession, f"{output}/brand_audience", key)
+    return table, batch_sink(brand_audience_shards(events, windows), table)

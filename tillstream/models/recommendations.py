@@ -10,9 +10,10 @@ best `k` among its first `t + k`, and no user is ever compared with the whole ca
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.functions.measures import or_zero
 from tillstream.functions.text import empty_as_null
 from tillstream.functions.time import day_start
 from tillstream.operators.events import having, of_type, timed
@@ -27,6 +28,7 @@ from tillstream.sources.files import save_table
 _WHOLE_SHOP = ""
 # The whole shop's shelf weighs as much as this many touched products.
 _SHOP_WEIGHT = 10
+_PAGE_SIZE = 1000
 
 
 def interactions(events: DataFrame) -> DataFrame:
@@ -75,15 +77,22 @@ def recommend(shelves: DataFrame, touched: DataFrame, k: int = 10) -> DataFrame:
         .groupBy("user_id", "shelf")
         .agg(F.count("*").alias("interest"))
     )
-    # Slots are listed page by page, so that a crawler's long lists spread over many tasks.
-    page_size, depth = 1000, F.col("interest") + k
-    slots = F.sequence("page", F.least(F.col("page") + (page_size - 1), depth))
+    # Each shelf offers `k` untouched products down to `depth`. So the best score at that depth is a
+    # floor for the user's list, and candidates below it are dropped before they are shuffled.
+    depth = F.col("interest") + k
     score = F.col("interest") * F.col("category_share") + F.col("shop_share") * _SHOP_WEIGHT
+    floor = or_zero(F.max(score).over(Window.partitionBy("user_id"))).alias("floor")
+    deepest = interests.withColumn("slot", depth).join(shelves, ["shelf", "slot"], "left")
+
+    # Slots are listed page by page, so that a crawler's long lists spread over many tasks.
+    slots = F.sequence("page", F.least(F.col("page") + (_PAGE_SIZE - 1), depth))
     candidates = (
-        interests.withColumn("page", F.explode(F.sequence(F.lit(1), depth, F.lit(page_size))))
+        deepest.select(*interests.columns, floor)
+        .withColumn("page", F.explode(F.sequence(F.lit(1), depth, F.lit(_PAGE_SIZE))))
         .repartition(shuffle_width(touched.sparkSession), "user_id", "page")
         .withColumn("slot", F.explode(slots))
         .join(shelves, ["shelf", "slot"])
+        .where(score >= F.col("floor"))
         .groupBy("user_id", "product_id")
         .agg(F.max(score).alias("score"))
         .join(touched, ["user_id", "product_id"], "anti")

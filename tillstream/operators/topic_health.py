@@ -28,7 +28,7 @@ def offset_audit(messages: DataFrame) -> DataFrame:
     offset = F.col("msg_offset")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(offset, 64).cast("int"))
     words = (
-        decode_messages(messages)
+        decode_messages(messages, ["event_type"])
         .groupBy("partition_id", F.shiftright(offset, _WORD_BITS_LOG2).alias("word"))
         .agg(
             F.bit_or(bit).alias("bits"),
@@ -70,7 +70,7 @@ def lateness_profile(
     An event is as late as its time lies behind the latest event time appended before it.
     """
     arrivals = materialize(
-        timed(decode_events(messages))
+        timed(decode_events(messages, ["event_time", "event_type"]))
         .groupBy(F.unix_micros("appended_at").alias("arrived"), "second")
         .agg(event_count(), *step_counts())
         .drop("views", "carts")

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tillstream.jobs import monitors, publishing, stream_events
 from tillstream.jobs.serving import upsert_event_counts
-from tillstream.jobs.stream_metrics import replay_metrics, run_metrics
+from tillstream.jobs.stream_metrics import audience_stream, metrics_stream, run_metrics
 from tillstream.plans.scratch import scratch_folder
+from tillstream.sources.messages import decode_events
 from tillstream.sources.tables import event_topic, stored_event_counts
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming import live, patterns
-from tillstream.streaming.runner import period_cuts
+from tillstream.streaming.runner import period_cuts, replay
 from tillstream.streaming.windows import Windows, brand_audience
 
 # In the middle of a window, and of the midnight burst.
@@ -56,17 +57,24 @@ def stream_send_time_categories(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event counts when the topic arrives by the half hour, and closed windows stay closed."""
-    messages = event_topic(data_dir).stored(spark)
-    return replay_metrics(messages, period_cuts(messages, patterns.HALF_HOUR), "event_counts")
+    recorded, output = event_topic(data_dir).stored(spark), scratch_folder(spark, "late")
+    topic = FolderTopic(f"{output}/topic")
+    events = decode_events(topic.read_stream(spark))
+    tables, stream = metrics_stream(events, output, ["event_counts"])
+    replay(recorded, period_cuts(recorded, patterns.HALF_HOUR), topic, stream)
+    return tables["event_counts"].read()
 
 
 def stream_restart_job(
     spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT
 ) -> DataFrame:
     """Brand metrics by arrival time from a stream that stops at `restart_at` and is resumed."""
-    messages = event_topic(data_dir).stored(spark)
-    cuts, windows = [int(restart_at.timestamp())], Windows(time_column="appended_at")
-    return brand_audience(replay_metrics(messages, cuts, "brand_audience", windows))
+    recorded, output = event_topic(data_dir).stored(spark), scratch_folder(spark, "restart")
+    topic = FolderTopic(f"{output}/topic")
+    events = decode_events(topic.read_stream(spark))
+    shards, stream = audience_stream(events, output, Windows(time_column="appended_at"))
+    replay(recorded, [int(restart_at.timestamp())], topic, stream)
+    return brand_audience(shards.read())
 
 
 def event_counts_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:

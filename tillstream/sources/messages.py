@@ -1,5 +1,7 @@
 """Events as JSON messages: the nine event fields plus `produced_at`, the UTC send time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +12,6 @@ from tillstream.schema import EVENT_COLUMNS
 
 MESSAGE_FIELDS = (*EVENT_COLUMNS, "produced_at")
 
-# The price is read as a variant, which remembers whether the sender wrote a number or a text.
-_MEMBERS = ", ".join(f"{n} {'variant' if n == 'price' else 'string'}" for n in MESSAGE_FIELDS)
-
 
 def encode_events(events: DataFrame, key: str = "event_type") -> DataFrame:
     """One `msg_key` and `msg_value` per event. Null text travels as the empty string.
@@ -35,29 +34,32 @@ def json_bytes(record: Column) -> Column:
     return F.to_json(record, {"ignoreNullFields": "false", "timeZone": "UTC"}).cast("binary")
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add `decodable` and the ten message fields to every message of a table or a stream.
+def decode_messages(messages: DataFrame, fields: Sequence[str] = MESSAGE_FIELDS) -> DataFrame:
+    """Add `decodable` and the message `fields` to every message of a table or a stream.
 
     A message is decodable if its value is the UTF-8 text of exactly one JSON object; otherwise its
-    fields are null. A price that is not a JSON number is null and spoils no other field.
+    fields are null. A price that is not a JSON number is null and spoils no other field. Asking for
+    fewer fields makes decoding faster.
     """
+    # The price is read as a variant, which remembers whether the sender wrote a number or a text.
+    members = ", ".join(f"{name} {'variant' if name == 'price' else 'string'}" for name in fields)
     # `from_json` ignores whatever follows the first value. Inside `[<value>,null]` trailing text
     # is a syntax error or changes the length of the array.
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
     parsed = F.from_json(
         F.concat(F.lit("["), text, F.lit(",null]")),
-        f"array<struct<{_MEMBERS}>>",
+        f"array<struct<{members}>>",
         {"allowSingleQuotes": "false"},
     )
     is_single = (F.size("parsed") == 2) & F.get("parsed", 1).isNull()
-    fields = [
+    values = (
         _json_number(F.col("event.price")).alias(name) if name == "price" else f"event.{name}"
-        for name in MESSAGE_FIELDS
-    ]
+        for name in fields
+    )
     return (
         messages.withColumn("parsed", computed_once(parsed))
         .withColumn("event", F.when(is_single, F.get("parsed", 0)))
-        .select(*messages.columns, F.isnotnull("event").alias("decodable"), *fields)
+        .select(*messages.columns, F.isnotnull("event").alias("decodable"), *values)
     )
 
 
@@ -66,6 +68,7 @@ def _json_number(member: Column) -> Column:
     return F.when(is_number, member.try_cast("double"))
 
 
-def decode_events(messages: DataFrame) -> DataFrame:
+def decode_events(messages: DataFrame, fields: Sequence[str] = MESSAGE_FIELDS) -> DataFrame:
     """The events that the messages carry, with their place in the topic. Others are skipped."""
-    return decode_messages(messages).where("decodable").drop("decodable", "msg_key", "msg_value")
+    decoded = decode_messages(messages, fields)
+    return decoded.where("decodable").drop("decodable", "msg_key", "msg_value")

@@ -1,14 +1,18 @@
 """Where a stream goes. Each function returns an `Output`, which `runner.run_streams` starts."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillstream.plans.parallel import each_in_parallel
+from tillstream.plans.scratch import cached
 from tillstream.sources.serving import AppendTable
 
+Transform = Callable[[DataFrame], DataFrame]
+
 PRINTED_ROWS = 20
 
 
@@ -30,29 +34,37 @@ def callback_sink(
     return Output(writer.foreachBatch(deliver))
 
 
-def batch_sink(
-    rows: DataFrame,
-    table: AppendTable,
-    reduce: Callable[[DataFrame], DataFrame] | None = None,
-    echo: bool = False,
+def batch_sink(rows: DataFrame, table: AppendTable, reduce: Transform | None = None) -> Output:
+    """Write each delivery to a table exactly once, after `reduce` if one is given."""
+    return split_sink(rows, {table: reduce or (lambda batch: batch)}, table.path)
+
+
+def split_sink(
+    rows: DataFrame, routes: Mapping[AppendTable, Transform], folder: str, echo: bool = False
 ) -> Output:
-    """Write each delivery to a table exactly once, after `reduce` if one is given.
+    """Write each table's part of a delivery exactly once, and print its first rows if `echo`.
 
-    The stream's progress is kept inside the table's folder. Delivery numbers only mean something
-    together with that progress, so the two must be kept, moved or dropped together.
+    The stream's progress is kept in `folder`, which should hold the tables: delivery numbers only
+    mean something together with that progress, so all must be kept, moved or dropped together.
     """
 
     def deliver(batch: DataFrame, number: int) -> None:
-        delivery = f"batch-{number}"
-        if table.holds(delivery):
-            # The rows are stored already, but the stream's state advances only if they are read.
-            batch.write.format("noop").mode("append").save()
+        def write(table: AppendTable) -> None:
+            part = routes[table](batch)
+            table.write(part, delivery_name(number))
+            if echo:
+                _print_changes(part, table.path.rpartition("/")[2], number)
+
+        # Reading a delivery advances the stream's state, so it must be read once and only once.
+        pending = [table for table in routes if not table.holds(delivery_name(number))]
+        if len(pending) == 1 and not echo:
+            write(pending[0])
             return
-        table.write(reduce(batch) if reduce else batch, delivery)
-        if echo:
-            _print_changes(table.delivered(delivery), table.path.rpartition("/")[2], number)
+        with cached(batch):
+            batch.write.format("noop").mode("append").save()
+            each_in_parallel(batch.sparkSession, write, pending)
 
-    return callback_sink(rows, deliver, f"{table.path}/_progress")
+    return callback_sink(rows, deliver, f"{folder}/_progress")
 
 
 def console_sink(rows: DataFrame, name: str, checkpoint: str) -> Output:
@@ -73,6 +85,11 @@ def parquet_sink(
     return Output(writer.options(path=path, checkpointLocation=f"{path}/_progress"), waits_for_time)
 
 
+def delivery_name(number: int) -> str:
+    """The name under which a table records a stream's delivery."""
+    return f"batch-{number}"
+
+
 def _print_changes(rows: DataFrame, name: str, number: int) -> None:
     """The labels are columns, so that streams printing at the same time cannot be confused."""
     labels = (F.lit(name).alias("output"), F.lit(number).alias("delivery"))

@@ -5,8 +5,9 @@ run in update mode: a window's rows are revised until the lateness allowance has
 window is then forgotten.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 from tillstream.functions.columns import ColumnOrName
 from tillstream.functions.measures import STEP_COLUMNS, event_count, is_type, step_counts, total
 from tillstream.functions.prices import finite
+from tillstream.functions.text import top_category
 from tillstream.functions.time import floor_time, parse_event_time, parse_send_time, window_key
-from tillstream.operators.events import categorized, timed
+from tillstream.operators.events import timed
+from tillstream.plans.reshape import records
 from tillstream.schema import PURCHASE, VIEW
 
 LATENESS = "10 seconds"
@@ -58,48 +61,99 @@ class Windows:
         self, events: DataFrame, keys: Sequence[ColumnOrName], measures: Sequence[Column]
     ) -> DataFrame:
         """The `measures` per window and `keys`."""
+        return self.group(with_lateness(events, self.lateness, self.time_column), keys, measures)
+
+    def group(
+        self, rows: DataFrame, keys: Sequence[ColumnOrName], measures: Sequence[Column]
+    ) -> DataFrame:
+        """As `aggregate`, for rows that have been through `with_lateness` already."""
         start = floor_time("event_timestamp", self.seconds)
         end = start + F.expr(f"INTERVAL {self.seconds} SECONDS")
         window = F.struct(start.alias("start"), end.alias("end")).alias("window")
         # The state expires by the window on `clock`, which differs only for times before 1970.
         expiry = F.window("clock", f"{self.seconds} seconds").alias("expiry")
-        rows = with_lateness(events, self.lateness, self.time_column)
         return window_bounds(rows.groupBy(expiry, window, *keys).agg(*measures).drop("expiry"))
 
 
-def windowed_event_counts(events: DataFrame, windows: Windows = Windows()) -> DataFrame:
-    """Count, price sum and mean price per window and event type."""
+class Metrics(NamedTuple):
+    """One table of metrics: its keys within a window, and the measure in each of its columns."""
+
+    name: str
+    keys: tuple[str, ...]
+    columns: Mapping[str, str]
+
+    @property
+    def row_key(self) -> tuple[str, ...]:
+        """The columns that identify a row."""
+        return ("window_start", *self.keys)
+
+    def rows(self, metrics: DataFrame) -> DataFrame:
+        """This table's part of `windowed_metrics`."""
+        columns = (F.col(measure).alias(name) for name, measure in self.columns.items())
+        own = metrics.where(F.col("table") == self.name)
+        return own.select("window_start", "window_end", *self.keys, *columns)
+
+
+# Consumers rely on three misleading names: `revenue` sums prices whatever the type, and
+# `unique_interactions` and `view_count` count all events. `brand_audience` has distinct users.
+EVENT_COUNTS = Metrics(
+    "event_counts",
+    ("event_type",),
+    {"event_count": "count", "total_value": "sum", "avg_price": "mean"},
+)
+BRAND_METRICS = Metrics(
+    "brand_metrics",
+    ("brand", "event_type"),
+    {"event_count": "count", "revenue": "sum", "avg_price": "mean", "unique_interactions": "count"},
+)
+CATEGORY_METRICS = Metrics(
+    "category_metrics",
+    ("top_category",),
+    {"view_count": "count", "views": "views", "purchase_count": "purchases"},
+)
+METRICS = {table.name: table for table in (EVENT_COUNTS, BRAND_METRICS, CATEGORY_METRICS)}
+
+
+def windowed_metrics(events: DataFrame, names: Sequence[str], windows: Windows) -> DataFrame:
+    """The groups of several `METRICS` in one aggregation, told apart by `table`.
+
+    Events without a category have no group in a table by category.
+    """
+    keys = ("event_type", "brand", "top_category")
+    no_key = F.lit(None).cast("string")
+    groups = (
+        {"table": name, **{k: F.col(k) if k in METRICS[name].keys else no_key for k in keys}}
+        for name in names
+    )
+    copies = (
+        with_lateness(events, windows.lateness, windows.time_column)
+        .withColumn("top_category", top_category())
+        .withColumn("group", F.explode(records(groups)))
+        .where((F.col("group.table") != CATEGORY_METRICS.name) | F.isnotnull("top_category"))
+    )
     measures = [
-        event_count(),
-        F.sum(finite()).alias("total_value"),
-        F.avg(finite()).alias("avg_price"),
+        F.count("*").alias("count"),
+        F.sum(finite()).alias("sum"),
+        F.avg(finite()).alias("mean"),
+        F.count_if(is_type(VIEW)).alias("views"),
+        F.count_if(is_type(PURCHASE)).alias("purchases"),
     ]
-    return windows.aggregate(events, ["event_type"], measures)
+    return windows.group(copies, [f"group.{key}" for key in ("table", *keys)], measures)
 
 
-def windowed_brand_metrics(events: DataFrame, windows: Windows = Windows()) -> DataFrame:
-    """The same per brand and type.
+def windowed_event_counts(events: DataFrame, windows: Windows = Windows()) -> DataFrame:
+    """Count, price sum and mean price per window and event type."""
+    return EVENT_COUNTS.rows(windowed_metrics(events, [EVENT_COUNTS.name], windows))
 
-    Consumers rely on two misleading names: `revenue` sums prices whatever the type, and
-    `unique_interactions` counts events. `brand_audience` has the distinct users.
-    """
-    measures = [
-        event_count(),
-        F.sum(finite()).alias("revenue"),
-        F.avg(finite()).alias("avg_price"),
-        F.count("*").alias("unique_interactions"),
-    ]
-    return windows.aggregate(events, ["brand", "event_type"], measures)
+
+def windowed_brand_metrics(events: DataFrame, windows: Windows = Windows()) -> DataFrame:
+    """Count, price sum and mean price per window, brand and event type."""
+    return BRAND_METRICS.rows(windowed_metrics(events, [BRAND_METRICS.name], windows))
 
 
 def windowed_category_metrics(events: DataFrame, windows: Windows = Windows()) -> DataFrame:
-    """Per window and top category: `view_count` (all events), true `views`, and purchases."""
-    measures = [
-        F.count("*").alias("view_count"),
-        F.count_if(is_type(VIEW)).alias("views"),
-        F.count_if(is_type(PURCHASE)).alias("purchase_count"),
-    ]
-    return windows.aggregate(categorized(events), ["top_category"], measures)
+    """All events, views and purchases per window and top category."""
+    return CATEGORY_METRICS.rows(windowed_metrics(events, [CATEGORY_METRICS.name], windows))
 
 
 def event_counts_table(events: DataFrame, windows: Windows = Windows()) -> DataFrame:
