@@ -106,11 +106,30 @@ def test_solver_without_broadcasts(spark):
     assert_rows(solved.select("node", "x"), enumerate(expected), tolerance=1e-5)
 
 
+def test_solver_gets_past_a_nearly_closed_loop(spark):
+    size, keep = 9, 0.9999
+    starts = [(n, 0.0, float(n == 0)) for n in range(size)]
+    nodes = frame(spark, "node int, x double, x_base double", starts)
+    loop = [(n, (n + 1) % size, keep) for n in range(size)]
+    lingering = [(s, t, w / 2) for s, end, w in loop for t in (s, end)]
+    edges = frame(spark, "source int, target int, weight double", lingering)
+    solved = solve(nodes, edges, ["x"], F.max("x_change") < 1e-7)
+    assert solved.agg(F.sum("x")).first()[0] == pytest.approx(1 / (1 - keep), rel=1e-5)
+
+
+def test_solver_follows_a_long_chain_to_its_end(spark):
+    nodes = frame(spark, "node int, x double, x_base double", [(n, 0.0, 1.0) for n in range(36)])
+    chain = [(n, n + 1, 1.0) for n in range(35)]
+    edges = frame(spark, "source int, target int, weight double", chain)
+    solved = solve(nodes, edges, ["x"], F.max("x_change") < 1e-9)
+    assert_rows(solved.select("node", "x"), [(n, n + 1.0) for n in range(36)])
+
+
 def test_solver_fails_instead_of_returning_unsettled_values(spark):
     nodes = frame(spark, "node string, x double, x_base double", [("a", 0.0, 1.0)])
     edges = frame(spark, "source string, target string, weight double", [("a", "a", 1.0)])
     with pytest.raises(ArithmeticError):
-        solve(nodes, edges, ["x"], F.max("x_change") < 1e-6, max_sweeps=6)
+        solve(nodes, edges, ["x"], F.max("x_change") < 1e-6, max_cycles=1)
 
 
 def test_components_of_a_long_shuffled_chain_and_a_star(spark):

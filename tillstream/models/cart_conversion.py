@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.measures import or_zero, step_counts
+from tillstream.functions.measures import STEP_COLUMNS, is_type, or_zero, step_counts
 from tillstream.functions.prices import finite
 from tillstream.functions.text import empty_as_null
-from tillstream.functions.time import day_start
+from tillstream.functions.time import DAY, day_start, period_of
 from tillstream.models.fitting import fit_and_predict
 from tillstream.operators.events import having, hour_block, of_type, timed
 from tillstream.plans.ordered import with_running
@@ -21,7 +21,7 @@ def predict_cart_conversion(events: DataFrame, cutoff: date, output: str) -> Dat
     """Learn from the events before `cutoff`, and score the sessions that first cart from then on.
 
     A prediction uses only what is known at that moment: the first carts, the session's views before
-    them, and how often the user has carted and bought before.
+    them, and how often the user has viewed, carted and bought before.
     """
     start = day_start(cutoff)
     second, carted = F.col("second"), F.col("carted")
@@ -41,8 +41,7 @@ def predict_cart_conversion(events: DataFrame, cutoff: date, output: str) -> Dat
         F.log1p("items"),
         F.log1p("views_before"),
         F.isnull("views_before"),
-        F.log1p("earlier_carts"),
-        F.log1p("earlier_purchases"),
+        *(F.log1p(f"earlier_{name}") for name in STEP_COLUMNS),
         F.least((or_zero("earlier_purchases") + 1) / (or_zero("earlier_carts") + 2), F.lit(1)),
     ]
     scored = fit_and_predict(
@@ -62,9 +61,8 @@ def predict_cart_conversion(events: DataFrame, cutoff: date, output: str) -> Dat
 
 def _first_carts(events: DataFrame) -> DataFrame:
     """Each session's first cart addition, at the second `carted`, with what came before it."""
-    in_sessions = having(events, "user_session")
     additions = (
-        timed(of_type(in_sessions, CART))
+        timed(of_type(having(events, "user_session"), CART))
         .groupBy("user_session", F.col("second").alias("carted"))
         .agg(
             F.count("*").alias("items"),
@@ -73,23 +71,35 @@ def _first_carts(events: DataFrame) -> DataFrame:
         )
     )
     first = materialize(top_k_per_group(additions, ["user_session"], ["carted"], 1).drop("place"))
+    with_habits = first.join(_habits(events), ["user_id", "carted"], "left")
+    return with_habits.join(_browsing(events, first), "user_session", "left")
+
+
+def _browsing(events: DataFrame, first_carts: DataFrame) -> DataFrame:
+    """Each session's `views_before` its first cart addition."""
     # Spark would not split a hot session in a join that is followed by a grouping on the session.
     earlier_views = materialize(
-        timed(of_type(in_sessions, VIEW))
+        timed(of_type(having(events, "user_session"), VIEW))
         .groupBy("user_session", "second")
         .count()
-        .join(first, "user_session")
+        .join(first_carts, "user_session")
         .where(F.col("second") < F.col("carted"))
         .select("user_session", "count")
     )
-    browsing = earlier_views.groupBy("user_session").agg(F.sum("count").alias("views_before"))
-    shopping = (
-        timed(of_type(having(events, "user_id"), CART, PURCHASE))
-        .groupBy("user_id", "second")
-        .agg(*step_counts())
+    return earlier_views.groupBy("user_session").agg(F.sum("count").alias("views_before"))
+
+
+def _habits(events: DataFrame) -> DataFrame:
+    """For each second in which a user `carted`: their earlier views, carts and purchases.
+
+    Views are most of the data, so they are merged per day and count from the next day on.
+    """
+    end_of_day = (period_of("second", DAY) + 1) * DAY - 1
+    moment = F.when(is_type(VIEW), end_of_day).otherwise(F.col("second")).alias("second")
+    moments = timed(having(events, "user_id")).groupBy("user_id", moment).agg(*step_counts())
+    so_far = {f"earlier_{name}": (F.sum, name) for name in STEP_COLUMNS}
+    return (
+        with_running(moments, ["user_id"], "second", hour_block(), so_far, strictly_before=True)
+        .where(F.col("carts") > 0)
+        .select("user_id", F.col("second").alias("carted"), *so_far)
     )
-    so_far = {"earlier_carts": (F.sum, "carts"), "earlier_purchases": (F.sum, "purchases")}
-    habits = with_running(
-        shopping, ["user_id"], "second", hour_block(), so_far, strictly_before=True
-    ).select("user_id", F.col("second").alias("carted"), *so_far)
-    return first.join(habits, ["user_id", "carted"], "left").join(browsing, "user_session", "left")

@@ -51,8 +51,8 @@ def predict_spend(
 
 
 def _activity() -> list[Column]:
-    names = ("days_away", "faded_days", "faded_event_count", "faded_carts", "faded_purchases")
-    return [F.log1p(name) for name in names]
+    faded = ("faded_days", "faded_event_count", "faded_carts", "faded_purchases")
+    return [F.log1p(name) for name in ("days_away", "days_known", *faded)]
 
 
 def _snapshots(events: DataFrame, cutoff: date, horizon_days: int) -> tuple[DataFrame, DataFrame]:
@@ -82,6 +82,7 @@ def _users_as_of(days: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
         .groupBy("user_id")
         .agg(
             F.min(F.when(past, age)).alias("days_away"),
+            F.least(F.max(age), F.lit(horizon_days)).alias("days_known"),
             F.max(F.when(past, F.col("last_seen_at"))).alias("last_seen_at"),
             total(F.when(recent, F.col("event_count"))).alias("recent_events"),
             total(F.when(past, F.col("spend"))).alias("past_spend"),

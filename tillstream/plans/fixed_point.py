@@ -1,13 +1,14 @@
 """Solving `x = base + W x` for a sparse matrix W that is a table of weighted edges.
 
-A sweep is one join and one aggregation. After every few sweeps the iterates are mixed so that their
-changes cancel as far as possible (reduced rank extrapolation; Smith, Ford and Sidi, 1987). That
-halves the number of sweeps, and gets past near-closed cycles on which plain iteration stalls.
+A sweep is one join and one aggregation. Each cycle keeps a few iterates, and mixes them so that
+their changes cancel as far as possible (reduced rank extrapolation; Smith, Ford and Sidi, 1987).
+That halves the number of sweeps, and gets past the loops of robots, where plain iteration stalls.
 Only the small matrix of inner products between the changes leaves the cluster.
 """
 
+import math
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from itertools import chain, combinations_with_replacement, islice, repeat
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -15,9 +16,12 @@ from pyspark.sql import functions as F
 
 from tillstream.plans.scratch import cached, materialize
 
-_SWEEPS = 6
+_ITERATES = 6
+# Sweeps between two iterates, cycle by cycle. Ordinary data settles within the first five cycles.
+_STRIDES = (1, 1, 1, 1, 1, 2, 2, 4, 4, 8, 8, 16)
+_WORTHWHILE_REDUCTION = 0.1
 _EDGES_PER_TASK = 50_000
-_PAIRS = list(combinations_with_replacement(range(_SWEEPS), 2))
+_PAIRS = list(combinations_with_replacement(range(_ITERATES), 2))
 
 
 def solve(
@@ -25,14 +29,14 @@ def solve(
     edges: DataFrame,
     unknowns: Sequence[str],
     converged: Column,
-    max_sweeps: int = 6000,
+    max_cycles: int = 100,
     broadcast_limit: int = 100_000,
 ) -> DataFrame:
     """`nodes`, one row per `node`, with the solved value of every unknown.
 
     For an unknown `x`, `nodes` holds a first guess `x` and the constant term `x_base`. An edge adds
     `weight` times its `source`'s value to its `target`. `converged` is an aggregate condition on
-    the columns `x` and `x_change`, the absolute change in the latest sweep.
+    the columns `x` and `x_change`, the distance between the latest two iterates.
     """
     nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
     links, strategy = _arrange(materialize(_links(nodes, edges)), broadcast_limit)
@@ -42,22 +46,24 @@ def solve(
         # Once the cache is filled, the planner can rely on its partitioning.
         links.count()
         state = nodes.selectExpr("id", *bases, *(f"{x} AS {x}_0" for x in unknowns))
-        for _ in range(0, max_sweeps, _SWEEPS):
-            for step in range(_SWEEPS):
-                state = _sweep(state.hint(strategy), links, unknowns, step)
-            state = materialize(state)
+        for stride in islice(chain(_STRIDES, repeat(_STRIDES[-1])), max_cycles):
+            for sweep in range(_ITERATES * stride):
+                read, write = math.ceil(sweep / stride), sweep // stride + 1
+                state = _sweep(state.hint(strategy), links, unknowns, read, write)
+                if (sweep + 1) % _ITERATES == 0:
+                    state = materialize(state)
 
             latest = state.selectExpr(
                 "*",
-                *(f"{x}_{_SWEEPS} AS {x}" for x in unknowns),
-                *(f"abs({x}_{_SWEEPS} - {x}_{_SWEEPS - 1}) AS {x}_change" for x in unknowns),
+                *(f"{x}_{_ITERATES} AS {x}" for x in unknowns),
+                *(f"abs({x}_{_ITERATES} - {x}_{_ITERATES - 1}) AS {x}_change" for x in unknowns),
             )
             done, *products = latest.agg(converged, *map(_inner_products, unknowns)).first()
             if done is not False:
                 solved = nodes.drop(*unknowns).join(latest.select("id", *unknowns), "id")
                 return materialize(solved.drop("id"))
             state = state.select("id", *bases, *map(_extrapolated, unknowns, products))
-    raise ArithmeticError(f"No convergence within {max_sweeps} sweeps.")
+    raise ArithmeticError(f"No convergence within {max_cycles} cycles.")
 
 
 def _links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -85,37 +91,41 @@ def _arrange(links: DataFrame, broadcast_limit: int) -> tuple[DataFrame, str]:
     return links.repartition(width, "source").sortWithinPartitions("source"), "merge"
 
 
-def _sweep(state: DataFrame, links: DataFrame, unknowns: Sequence[str], step: int) -> DataFrame:
-    """Add the iterate `step + 1` of every unknown."""
-    kept = (f"sum({name}) FILTER (WHERE weight IS NULL) AS {name}" for name in state.columns[1:])
-    new = (f"sum(coalesce(weight * {x}_{step}, {x}_base)) AS {x}_{step + 1}" for x in unknowns)
+def _sweep(
+    state: DataFrame, links: DataFrame, unknowns: Sequence[str], read: int, write: int
+) -> DataFrame:
+    """Apply the equation to the iterate `read` of every unknown, giving its iterate `write`."""
+    kept = {name: f"sum({name}) FILTER (WHERE weight IS NULL)" for name in state.columns[1:]}
+    new = {f"{x}_{write}": f"sum(coalesce(weight * {x}_{read}, {x}_base))" for x in unknowns}
     return (
         links.join(state, F.expr("source = id"))
         .groupBy(F.expr("target AS id"))
-        .agg(*map(F.expr, (*kept, *new)))
+        .agg(*(F.expr(f"{value} AS {name}") for name, value in (kept | new).items()))
     )
 
 
 def _inner_products(x: str) -> Column:
-    """Aggregate: the inner products between the sweeps' changes, each relative to its value."""
-    size = f"greatest({', '.join(f'abs({x}_{step})' for step in range(_SWEEPS + 1))}, 1e-300)"
-    changes = [f"(({x}_{step + 1} - {x}_{step}) / {size})" for step in range(_SWEEPS)]
+    """Aggregate: the inner products between the iterates' changes, each relative to its value."""
+    size = f"greatest({', '.join(f'abs({x}_{step})' for step in range(_ITERATES + 1))}, 1e-300)"
+    changes = [f"(({x}_{step + 1} - {x}_{step}) / {size})" for step in range(_ITERATES)]
     return F.expr(f"array({', '.join(f'sum({changes[i]} * {changes[j]})' for i, j in _PAIRS)})")
 
 
 def _extrapolated(x: str, products: Sequence[float]) -> Column:
     """The next first guess: the mix of iterates, with weights summing to 1, that changes least."""
-    gram = np.zeros((_SWEEPS, _SWEEPS))
+    gram = np.zeros((_ITERATES, _ITERATES))
     for (i, j), product in zip(_PAIRS, products):
         gram[i, j] = gram[j, i] = product
     lengths = np.sqrt(np.diag(gram))
+    unmixed = F.col(f"{x}_{_ITERATES}").alias(f"{x}_0")
     if lengths.min() < 1e-12:
-        return F.col(f"{x}_{_SWEEPS}").alias(f"{x}_0")
-    cosines = gram / np.outer(lengths, lengths) + 1e-14 * np.eye(_SWEEPS)
+        return unmixed
+    cosines = gram / np.outer(lengths, lengths) + 1e-14 * np.eye(_ITERATES)
     weights = np.linalg.solve(cosines, 1 / lengths) / lengths
+    weights /= weights.sum()
+    # Along a chain, mixing only smears a change over several nodes and holds back its progress.
+    if weights @ gram @ weights > _WORTHWHILE_REDUCTION * gram[-1, -1]:
+        return unmixed
     # Written as corrections to the last iterate, so that a settled value stays exactly as it is.
-    terms = (
-        f"{weight:.17e} * ({x}_{step} - {x}_{_SWEEPS})"
-        for step, weight in enumerate(weights / weights.sum(), 1)
-    )
-    return F.expr(f"{x}_{_SWEEPS} + ({' + '.join(terms)}) AS {x}_0")
+    terms = (f"{w:.17e} * ({x}_{step} - {x}_{_ITERATES})" for step, w in enumerate(weights, 1))
+    return F.expr(f"{x}_{_ITERATES} + ({' + '.join(terms)}) AS {x}_0")
