@@ -66,6 +66,7 @@ _ODD_LINES = [
     " \t ",
     HEADER,
     ",,,,,,,,",
+    "," * 30_000,
     '"","view"',
     "#,view",
     '"2024-03-01 10:00:00 UTC","cart","1","2","a.b","x ""y""","1e2","u","s"',

@@ -19,7 +19,8 @@ from tillstream.plans.scratch import stage
 from tillstream.schema import EVENT_COLUMNS, LINE_SCHEMA
 from tillstream.sources.files import spread_if_small
 
-DIALECT = {"escape": '"'}
+# A file that has lost its line ends is one very wide line, which must not fail the job.
+DIALECT = {"escape": '"', "maxColumns": "1000000"}
 
 _FIELDS_AS_TEXT = ", ".join(f"{name} string" for name in EVENT_COLUMNS)
 _FIELD = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
