@@ -13,6 +13,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Lets the many short-lived sessions and streams share their compiled code.
+        "spark.sql.artifact.isolation.enabled": "false",
         # No result may depend on the session's zone, so the tests run in an inconvenient one.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

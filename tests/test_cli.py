@@ -65,3 +65,8 @@ def test_stream_commands(run):
     assert "total_purchases" in run("dashboard")
     assert "acme" in run("reconcile {csv}")
     assert "u1" in run("recommend {tables}/shop_events.parquet {tmp}/topic")
+
+
+def test_model_commands(run):
+    assert "churn_probability" in run("predict churn {csv} 2024-03-02 --csv")
+    assert "users_28d" in run("study active-users {csv} --csv")

@@ -48,7 +48,7 @@ def test_the_profile_saves_and_prints_every_section(spark, write_csv, output, ca
     run_profile(spark, write_csv(*(event(second=n) for n in range(9))), output)
     printed = capsys.readouterr().out
     for name in [*SECTIONS, "first_records"]:
-        assert f"\n{name}\n" in printed
+        assert f"\n{name}" in printed
         assert spark.read.parquet(f"{output}/{name}").columns
     first = spark.read.parquet(f"{output}/first_records")
     assert_rows(first.select("line_no"), [(n,) for n in range(2, 7)])
@@ -112,7 +112,7 @@ def test_merging_a_delivery_again_inserts_nothing(spark, output):
     delivery = events_frame(spark, [resent, event(), event(), event(event_time="2024-03-01")])
     assert_rows(archive.merge_backfill(delivery, output), [(DAY, 2, 3, 1, 3)])
     assert_rows(archive.merge_backfill(delivery, output), [(DAY, 3, 3, 0, 3)])
-    assert spark.read.parquet(f"{output}/quarantine/backfill").count() == 1
+    assert spark.read.parquet(f"{output}/backfill_quarantine/backfill").count() == 1
 
 
 def test_erasure_leaves_no_trace_touches_nothing_else_and_can_be_repeated(spark, output):
@@ -143,5 +143,6 @@ def test_the_daily_summary_reads_each_file_once(spark, write_csv, output):
     write_csv(name="only a header.csv")
     assert refresh(write_csv(event("purchase"))) == [(DAY, "acme", 2, 1, 0, 1, 10.0, 100.0)]
     write_csv(event(brand="never read again"))
-    assert refresh(write_csv(event(), name="b.csv")) == [(DAY, "acme", 3, 2, 0, 1, 10.0, 50.0)]
+    grown = write_csv(event(), name="b 100% ü.csv")
+    assert refresh(grown) == [(DAY, "acme", 3, 2, 0, 1, 10.0, 50.0)]
     assert DailyBrandSummary(spark, output).add_next_files(write_csv(), 10) == 0

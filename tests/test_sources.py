@@ -14,6 +14,7 @@ from tillstream.functions.prices import is_finite
 from tillstream.schema import EVENT_COLUMNS, MESSAGE_SCHEMA
 from tillstream.sources import tables
 from tillstream.sources.csv_export import first_records, list_files, read_events_csv, read_lines
+from tillstream.sources.files import save_table
 from tillstream.sources.formats import FILE_FORMATS, read_format, write_format
 from tillstream.sources.messages import MESSAGE_FIELDS, decode_events, encode_events
 from tillstream.sources.serving import AppendTable, CounterTable, UpsertTable
@@ -45,7 +46,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, setting
 def test_first_records_may_come_from_several_files(spark, tmp_path):
     line = csv_line(event())
     for name, text in {"a": "", "b": f"\n{line}\n", "c": f"{line}\n" * 9}.items():
-        (tmp_path / name).write_text(f"{HEADER}\n{text}")
+        (tmp_path / f"100% {name}").write_text(f"{HEADER}\n{text}")
     found = first_records(spark, str(tmp_path), 3).selectExpr("right(file_id, 1)", "line_no")
     assert_rows(found, [("b", 3), ("c", 2), ("c", 3)])
 
@@ -83,6 +84,12 @@ def test_file_formats_are_lossless(spark, awkward_dir, output, file_format):
     assert_rows(read_format(spark, output, file_format), rows_of(events), tolerance=0)
 
 
+@pytest.mark.parametrize("name", ["", "..", "../history", "a/b"])
+def test_a_table_name_cannot_lead_to_another_folder(spark, output, name):
+    with pytest.raises(ValueError, match="plain table name"):
+        save_table(spark.range(1), output, name)
+
+
 def test_topic_addresses():
     assert open_topic("kafka://a:1,b:2/events") == KafkaTopic("a:1,b:2", "events")
     assert open_topic("/data/topic") == FolderTopic("/data/topic")

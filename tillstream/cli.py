@@ -3,10 +3,11 @@
 import argparse
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.jobs import archive, monitors, publishing, serving, stream_events
+from tillstream.jobs import archive, monitors, publishing, serving, stream_events, summaries
 from tillstream.jobs.batch_reports import run_reports
 from tillstream.jobs.csv_load import validate_and_load
 from tillstream.jobs.daily_brands import DailyBrandSummary
@@ -17,6 +18,12 @@ from tillstream.jobs.profile import run_inferred_profile, run_profile
 from tillstream.jobs.reconcile import reconcile_paths
 from tillstream.jobs.startup import run_startup
 from tillstream.jobs.stream_metrics import run_metrics, track_audience
+from tillstream.models import customers
+from tillstream.models.anomalies import score_sessions
+from tillstream.models.cart_conversion import predict_cart_conversion
+from tillstream.models.categories import assign_categories
+from tillstream.models.clusters import cluster_users
+from tillstream.models.recommendations import recommend_as_of
 from tillstream.operators.events import events_sql
 from tillstream.queries.catalog import named_queries
 from tillstream.schema import EVENT_SCHEMA
@@ -43,6 +50,20 @@ _WATCHES = {
     "viewed-purchases": stream_events.link_purchases,
 }
 
+_PREDICTORS = {
+    "churn": customers.predict_churn,
+    "spend": customers.predict_spend,
+    "cart-conversion": predict_cart_conversion,
+    "products": recommend_as_of,
+}
+_STUDIES = {
+    "clusters": cluster_users,
+    "categories": assign_categories,
+    "anomalies": score_sessions,
+    "active-users": summaries.report_active_users,
+    "sampled-brands": summaries.report_from_sample,
+}
+
 _TOPIC = {"type": open_topic, "help": "kafka://host:port/name, or a message folder"}
 _ARGUMENTS = {
     "dataset": {"help": "CSV files with a header, or a .parquet table of their lines"},
@@ -52,11 +73,15 @@ _ARGUMENTS = {
     "metrics_topic": _TOPIC,
     "statement": {"help": "SQL over the view ecommerce_events"},
     "what": {"choices": _WATCHES},
+    "outcome": {"choices": _PREDICTORS},
+    "study": {"choices": _STUDIES},
+    "cutoff": {"type": date.fromisoformat, "help": "the first day to predict, as yyyy-mm-dd"},
     "name": {"choices": named_queries(), "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "the folder of the shop's Parquet tables"},
     "--csv": {"action": "store_true", "help": "the events are a CSV export"},
     "--output": {"default": "results", "help": "folder for results (default: %(default)s)"},
     "--every": {"help": "keep running at this interval, such as '2 seconds'; else drain and end"},
+    "--delivery": {"default": "backfill", "help": "the name of this delivery's quarantine"},
     "--key": {"default": "event_type", "help": "the message key (default: %(default)s)"},
     "--metrics": {"nargs": "+", "choices": METRICS, "default": tuple(METRICS)},
     "--window-seconds": {"type": int, "default": Windows.seconds},
@@ -188,10 +213,11 @@ def _store(spark: SparkSession, args: Namespace) -> None:
     archive.store_history(_events(spark, args), args.output)
 
 
-@_command("backfill", "events", "--csv")
+@_command("backfill", "events", "--csv", "--delivery")
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a late delivery into the stored history."""
-    return archive.merge_backfill(_events(spark, args), args.output).where("offered > 0")
+    days = archive.merge_backfill(_events(spark, args), args.output, args.delivery)
+    return days.where("offered > 0")
 
 
 @_command("erase", "requests")
@@ -215,6 +241,20 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     return summary.read().orderBy(["event_date", "revenue"], ascending=False)
 
 
+@_command("predict", "outcome", "events", "cutoff", "--csv")
+def _predict(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Learn from the events before a day, and save the model and its predictions."""
+    predictions = _PREDICTORS[args.outcome](_events(spark, args), args.cutoff, args.output)
+    return save_table(predictions, args.output, args.outcome)
+
+
+@_command("study", "study", "events", "--csv")
+def _study(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Build a model or summary of all events, and save it with its findings."""
+    findings = _STUDIES[args.study](_events(spark, args), args.output)
+    return save_table(findings, args.output, args.study)
+
+
 @_command("sql", "events", "statement", "--csv")
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a SQL statement over events, and save its result."""

@@ -17,8 +17,9 @@ from tillstream.plans.parallel import in_parallel
 from tillstream.plans.reshape import row_total
 from tillstream.plans.scratch import materialize
 from tillstream.schema import EVENT_COLUMNS, EVENT_SCHEMA
-from tillstream.sources.files import gathered_by, save_partitioned, save_table
+from tillstream.sources.files import save_table, write_partitioned
 
+CLEAN_EVENTS = "clean_events"
 HISTORY = "history"
 HISTORY_SCHEMA = StructType(
     [
@@ -44,8 +45,7 @@ class Cleaned(NamedTuple):
 def store_history(events: DataFrame, root: str) -> None:
     """Replace `<root>/history` by these events, unchanged. Untimed ones have a null day."""
     rows = with_timestamp(events.select(*EVENT_COLUMNS)).withColumn("event_date", utc_date())
-    writer = gathered_by(rows, "event_date").write.option("partitionOverwriteMode", "static")
-    writer.partitionBy("event_date").parquet(f"{root}/{HISTORY}", mode="overwrite")
+    write_partitioned(rows, root, HISTORY, "event_date", replace="all")
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
@@ -89,12 +89,13 @@ def build_clean_archive(events: DataFrame, output: str) -> Cleaned:
         .select("event_date", "event_timestamp", *_APART_FROM_TIME, "price_flag")
     )
     untimed = dedupe_events(events.where(parse_event_time().isNull()))
-    by_day = gathered_by(cleaned, "event_date")
-    archive, quarantine = in_parallel(
+    _, quarantine = in_parallel(
         events.sparkSession,
-        lambda: save_partitioned(by_day, output, "clean_events", "event_date"),
+        lambda: write_partitioned(cleaned, output, CLEAN_EVENTS, "event_date", replace="all"),
         lambda: save_table(untimed, output, "untimed_events"),
     )
+    stored = events.sparkSession.read.schema(cleaned.schema).parquet(f"{output}/{CLEAN_EVENTS}")
+    archive = stored.select(*cleaned.columns)
     counts = events.agg(F.count("*")).select("*", row_total(quarantine), row_total(archive))
     read, quarantined, archived = counts.first()
     removed = read - quarantined - archived
@@ -111,7 +112,7 @@ def merge_backfill(delivery: DataFrame, root: str, name: str = "backfill") -> Da
     Events are the same if their instants, however written, and all other columns are equal. Only
     the days that the delivery touches are read, and no stored file changes. Merging again, also
     after a stop, adds only what is still missing. Rows with a time in no known format are kept
-    in `<root>/quarantine/<name>`.
+    in `<root>/backfill_quarantine/<name>`.
     """
     spark = delivery.sparkSession
     history = read_history(spark, root)
@@ -121,11 +122,12 @@ def merge_backfill(delivery: DataFrame, root: str, name: str = "backfill") -> Da
         spark,
         lambda: days_of(offered),
         lambda: materialize(rows_per_day(history, "rows_before")),
-        lambda: save_table(delivery.where(instant.isNull()), f"{root}/quarantine", name),
+        lambda: save_table(delivery.where(instant.isNull()), f"{root}/backfill_quarantine", name),
     )
 
     # Grouping matches null with null and NaN with NaN, and merges copies before the shuffle.
     identity = ["event_date", "event_timestamp", *_APART_FROM_TIME]
+    # Only offered rows keep their time text, which is how the two kinds are told apart.
     stored = history.where(on_days(days)).select(*identity, F.lit(None).alias("event_time"))
     events = materialize(
         offered.select(*identity, "event_time")
@@ -138,8 +140,8 @@ def merge_backfill(delivery: DataFrame, root: str, name: str = "backfill") -> Da
         )
         .where(F.col("offered") > 0)
     )
-    new = gathered_by(events.where("inserted = 1").select(*HISTORY_SCHEMA.names), "event_date")
-    new.write.partitionBy("event_date").parquet(f"{root}/{HISTORY}", mode="append")
+    new = events.where("inserted = 1").select(*HISTORY_SCHEMA.names)
+    write_partitioned(new, root, HISTORY, "event_date", replace="nothing")
 
     return side_by_side(
         ("rows_before", "offered", "inserted", "rows_after"),

@@ -16,7 +16,7 @@ from tillstream.operators.events import having
 from tillstream.plans.joins import look_up
 from tillstream.plans.parallel import in_parallel
 from tillstream.plans.scratch import materialize
-from tillstream.sources.files import gathered_by
+from tillstream.sources.files import write_partitioned
 from tillstream.sources.serving import AppendTable
 
 RECEIPTS = "erasure_receipts"
@@ -45,7 +45,8 @@ def erase_users(requests: DataFrame, root: str) -> DataFrame:
 
     if thinned := days_of(days.where("erased > 0 AND erased < rows_before")):
         kept = look_up(history.where(on_days(thinned)), users, "user_id", "anti")
-        _replace_days(kept.select(*history.columns), root)
+        # Spark stages the new files, and swaps them in only after every task has succeeded.
+        write_partitioned(kept.to(history.schema), root, HISTORY, "event_date", replace="same")
     for day in days_of(days.where("erased = rows_before")):
         _empty_day(history, root, day)
 
@@ -63,12 +64,6 @@ def _write_receipts(requests: DataFrame, found: DataFrame, receipts: AppendTable
     receipts.write(counted.select(*requests.columns, or_zero("events").alias("events_erased")))
 
 
-def _replace_days(rows: DataFrame, root: str) -> None:
-    """Spark stages the new files, and swaps them in only after every task has succeeded."""
-    writer = gathered_by(rows, "event_date").write.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("event_date").parquet(f"{root}/{HISTORY}", mode="overwrite")
-
-
 def _empty_day(history: DataFrame, root: str, day: str | None) -> None:
     """A dynamic overwrite skips a day without remaining rows, so its partition is named."""
     spark, view = history.sparkSession, "history_under_erasure"

@@ -21,7 +21,8 @@ def refresh_recommendations(
     only the users that occur in it, and replaces their whole list.
     """
     spark = history.sparkSession
-    shelves = save_table(fit_shelves(touched_products(interactions(history))), output, "shelves")
+    model = fit_shelves(touched_products(interactions(history)))
+    shelves = save_table(model, output, "live_shelves")
     touches = CounterTable(spark, f"{output}/live_touches", ["user_id", "product_id"])
     lists = UpsertTable(spark, f"{output}/live_recommendations", ["user_id"])
 

@@ -8,6 +8,7 @@ from tillstream.operators import brands, funnel, prices, profiling
 from tillstream.operators.csv_checks import inferred_profile
 from tillstream.operators.events import sample_records
 from tillstream.plans.parallel import each_in_parallel
+from tillstream.plans.ranking import highest_first
 from tillstream.plans.scratch import cached
 from tillstream.sources.csv_export import first_records, read_events_csv, read_lines
 from tillstream.sources.files import save_table
@@ -44,18 +45,29 @@ def run_profile(spark: SparkSession, dataset: str, output: str) -> Saved:
     """Profile a CSV export, replace the sections under `output`, and print them as one report."""
     first = first_records(spark, dataset)
     saved = profile(read_events_csv(spark, dataset), output, first_records=first)
+    print_reports(f"Profile of {dataset}", _for_reading(saved.tables))
+    return saved
+
 
-    reading_order = {
+def _for_reading(sections: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Sort the sections, and give each distribution a table of its own so that none is cut off."""
+    orders = {
         "column_profile": ["column_no"],
-        "value_distributions": [F.desc("dimension"), F.desc("event_count"), "label"],
+        "value_distributions": highest_first("event_count", "label"),
         "price_distribution": ["band_no"],
         "type_brand_counts": ["place"],
         "funnel_summary": ["event_type"],
         "first_records": ["file_id", "line_no"],
     }
-    sorted_sections = {name: saved.tables[name].orderBy(*by) for name, by in reading_order.items()}
-    print_reports(f"Profile of {dataset}", {**saved.tables, **sorted_sections})
-    return saved
+    tables = {}
+    for name, section in sections.items():
+        rows = section.orderBy(*orders[name]) if name in orders else section
+        if name == "value_distributions":
+            for dimension in profiling.DIMENSIONS:
+                tables[f"{name}: {dimension}"] = rows.where(F.col("dimension") == dimension)
+        else:
+            tables[name] = rows
+    return tables
 
 
 def run_inferred_profile(spark: SparkSession, dataset: str, output: str) -> DataFrame:

@@ -34,4 +34,4 @@ def print_reports(title: str, reports: Mapping[str, DataFrame]) -> None:
     print(title)
     for name, report in reports.items():
         print(f"\n{name}")
-        report.show(PRINTED_ROWS, truncate=60)
+        report.show(PRINTED_ROWS, truncate=120)

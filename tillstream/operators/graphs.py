@@ -1,5 +1,7 @@
 """Analyses of the graphs that sessions draw between products and between users."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,11 +51,15 @@ def product_navigation_rank(
     )
 
     # Jumps reach all products alike, so they only scale the solution: let each product receive 1
-    # and normalise afterwards. The largest change then bounds the relative error of every rank.
+    # and normalise afterwards.
     usual_moves_in = F.greatest(overall(products, F.avg("moves_in")), F.lit(1))
     guess = 1 + F.col("moves_in") / usual_moves_in * (damping / (1 - damping))
     nodes = products.withColumns({"rank": guess, "rank_base": F.lit(1.0)})
-    ranks = solve(nodes, edges, ["rank"], F.max("rank_change") <= tolerance / 2)
+    # An error is at most the last change times the length of the walks that make up a rank, and
+    # damping bounds that length.
+    walk_length = F.log(F.count("*")) / -math.log(damping) + (1 - damping) ** -2
+    relative_change = F.max(F.col("rank_change") / F.greatest("rank", F.lit(1.0)))
+    ranks = solve(nodes, edges, ["rank"], relative_change * walk_length <= tolerance / 2)
 
     score = (F.col("rank") / overall(ranks, F.sum("rank"))).alias("score")
     return ranks.select(F.col("node").alias("product_id"), "moves_in", "moves_out", score)

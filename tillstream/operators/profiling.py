@@ -21,6 +21,8 @@ from tillstream.plans.ranking import highest_first, ranked, top_k, top_k_per_gro
 from tillstream.plans.reshape import Record, aggregate_into_rows, constant_frame, fan_out, row_total
 from tillstream.schema import EVENT_COLUMNS, TEXT_COLUMNS
 
+DIMENSIONS = ("event_type", "brand", "top_category")
+
 
 def _is_text(field: StructField) -> bool:
     return isinstance(field.dataType, StringType)
@@ -212,7 +214,7 @@ def value_distributions(events: DataFrame, n: int = TOP_CATEGORIES) -> DataFrame
     cells = events.groupBy("event_type", "brand", top_category().alias("top_category")).count()
     is_category = F.col("dimension") == "top_category"
     counts = (
-        cells.unpivot("count", ["event_type", "brand", "top_category"], "dimension", "label")
+        cells.unpivot("count", list(DIMENSIONS), "dimension", "label")
         .where(~is_category | F.isnotnull("label"))
         .groupBy("dimension", "label")
         .agg(F.sum("count").alias("event_count"))

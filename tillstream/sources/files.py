@@ -1,6 +1,7 @@
 """Listing and writing folders on whichever file system Spark is set up for."""
 
 import re
+from typing import Literal
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -39,21 +40,28 @@ def spread_if_small(rows: DataFrame, path: str, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if is_small else rows
 
 
+def table_path(root: str, name: str) -> str:
+    """The folder of a table. Tables get overwritten, so a name must not lead anywhere else."""
+    if not root or not re.fullmatch(r"[\w-]+", name):
+        raise ValueError(f"Expected a folder and a plain table name, got {root!r} and {name!r}")
+    return f"{root}/{name}"
+
+
 def save_table(rows: DataFrame, root: str, name: str) -> DataFrame:
     """Write `rows` as the Parquet table `<root>/<name>`, replacing it, and read it back."""
-    path = f"{root}/{name}"
+    path = table_path(root, name)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def save_partitioned(rows: DataFrame, root: str, name: str, column: str) -> DataFrame:
-    """Like `save_table`, with one folder per value of `column` that can be read alone."""
-    path = f"{root}/{name}"
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(column).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+def write_partitioned(
+    rows: DataFrame, root: str, name: str, column: str, replace: Literal["all", "same", "nothing"]
+) -> None:
+    """Write the Parquet table `<root>/<name>` with one folder per value of `column`.
 
-
-def gathered_by(rows: DataFrame, column: str) -> DataFrame:
-    """Arrange rows for a partitioned write: few files per value, but many tasks for a big one."""
-    return rows.hint("rebalance", column)
+    The rows `replace` all folders, those with the same values, or nothing. They are rebalanced
+    first, which gives few files per value, yet many tasks for a large one.
+    """
+    writer = rows.hint("rebalance", column).write.partitionBy(column)
+    writer = writer.option("partitionOverwriteMode", "dynamic" if replace == "same" else "static")
+    writer.mode("append" if replace == "nothing" else "overwrite").parquet(table_path(root, name))

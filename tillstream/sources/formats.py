@@ -3,9 +3,9 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tillstream.schema import EVENT_SCHEMA
+from tillstream.sources.files import table_path
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
@@ -22,22 +22,24 @@ _LOSSLESS_CSV = {
 def write_format(
     rows: DataFrame, root: str, file_format: str, compression: str | None = None
 ) -> None:
-    """Replace the folder `<root>/<file_format>`. In CSV, null is nothing and `""` is empty text."""
+    """Replace `<root>/events_as_<file_format>`. In CSV, null is nothing and `""` is empty text."""
     writer = rows.write.mode("overwrite").format(file_format)
     if file_format == "csv":
         writer = writer.options(**_LOSSLESS_CSV)
     if compression:
         writer = writer.option("compression", compression)
-    writer.save(f"{root}/{file_format}")
+    writer.save(_folder(root, file_format))
 
 
-def read_format(
-    spark: SparkSession, root: str, file_format: str, schema: StructType = EVENT_SCHEMA
-) -> DataFrame:
+def read_format(spark: SparkSession, root: str, file_format: str) -> DataFrame:
     """Read what `write_format` wrote."""
-    reader = spark.read.schema(schema).format(file_format)
+    reader = spark.read.schema(EVENT_SCHEMA).format(file_format)
     if file_format == "csv":
         # Spark turns every field equal to `nullValue` into null, by default also `""`. With a
         # marker that occurs nowhere, only a field with nothing in it is null.
         reader = reader.options(**_LOSSLESS_CSV, multiLine="true", nullValue=uuid.uuid4().hex)
-    return reader.load(f"{root}/{file_format}")
+    return reader.load(_folder(root, file_format))
+
+
+def _folder(root: str, file_format: str) -> str:
+    return table_path(root, f"events_as_{file_format}")

@@ -5,6 +5,7 @@ merge the revisions. A revision counts once Spark has marked it complete, so a f
 the table as it was. Nothing is ever deleted here. A table has one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -53,6 +54,8 @@ class AppendTable:
     def write(self, rows: DataFrame, delivery: str | None = None) -> str:
         """Add a delivery, unless the table holds one of that name, and return the name."""
         delivery = delivery or uuid.uuid4().hex[:8]
+        if not re.fullmatch(r"[\w-]+", delivery):
+            raise ValueError(f"Expected a plain delivery name, got {delivery!r}")
         self._schema = rows.schema
         if not self.holds(delivery):
             self._commit(rows, 0, delivery)
