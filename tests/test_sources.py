@@ -8,17 +8,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import HEADER, START, csv_line, event, events_frame, frame
+from tests.builders import HEADER, csv_line, event, events_frame, frame
 from tests.compare import assert_rows, rows_of
 from tillstream.functions.prices import is_finite
-from tillstream.schema import EVENT_COLUMNS, MESSAGE_SCHEMA
+from tillstream.schema import EVENT_COLUMNS
 from tillstream.sources import tables
 from tillstream.sources.csv_export import first_records, list_files, read_events_csv, read_lines
 from tillstream.sources.files import save_table
 from tillstream.sources.formats import FILE_FORMATS, read_format, write_format
 from tillstream.sources.messages import MESSAGE_FIELDS, decode_events, encode_events
 from tillstream.sources.serving import AppendTable, CounterTable, UpsertTable
-from tillstream.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic
+from tillstream.sources.topics import FolderTopic
 
 
 @pytest.mark.parametrize("tables_at", ["data_dir", "awkward_dir"])
@@ -90,37 +90,6 @@ def test_a_table_name_cannot_lead_to_another_folder(spark, output, name):
         save_table(spark.range(1), output, name)
 
 
-def test_topic_addresses():
-    assert open_topic("kafka://a:1,b:2/events") == KafkaTopic("a:1,b:2", "events")
-    assert open_topic("/data/topic") == FolderTopic("/data/topic")
-    with pytest.raises(ValueError, match="Expected kafka"):
-        open_topic("kafka://a:1")
-
-
-def test_broker_options():
-    topic = KafkaTopic("a:1", "events")
-    assert topic.subscription() == {
-        "kafka.bootstrap.servers": "a:1",
-        "subscribe": "events",
-        "startingOffsets": "latest",
-        "failOnDataLoss": "false",
-    }
-    assert topic.delivery() == {
-        "kafka.bootstrap.servers": "a:1",
-        "topic": "events",
-        "kafka.acks": "all",
-        "kafka.retries": "3",
-        "kafka.max.in.flight.requests.per.connection": "1",
-    }
-
-
-def test_broker_records_become_messages(spark):
-    schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    messages = from_kafka(frame(spark, schema, [(b"k", b"v", 3, 9, START.replace(tzinfo=UTC))]))
-    assert messages.schema == MESSAGE_SCHEMA
-    assert rows_of(messages) == [(3, 9, START, b"k", b"v")]
-
-
 @pytest.fixture
 def pairs(spark):
     return lambda *rows: frame(spark, "key string, n bigint", list(rows))

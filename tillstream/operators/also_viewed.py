@@ -52,7 +52,7 @@ def also_viewed_products(
 
     wide = long_sessions.where(F.col("tiles") > _TILES_OF_A_WIDE_SESSION)
     if wide.isEmpty():
-        return _closest(_count_pairs(tiled), products, k)
+        return _closest(_per_pair(_meetings(tiled)), products, k)
 
     # From here on there are at most `list_length` wide sessions, few enough to broadcast.
     by_width = ("tiles", "user_session")
@@ -65,12 +65,8 @@ def also_viewed_products(
         .agg(F.sort_array(F.collect_list("wide")).alias("wide_sessions"))
         .join(products, "product_id")
     )
-    candidates = (
-        _count_pairs(tiled.join(F.broadcast(wide), "user_session", "anti"))
-        .union(_wide_candidates(lists, k, tile_size))
-        .groupBy("low", "high")
-        .agg(F.sum("shared").alias("shared"))
-    )
+    ordinary = tiled.join(F.broadcast(wide), "user_session", "anti")
+    candidates = _per_pair(_meetings(ordinary).union(_wide_candidates(lists, k, tile_size)))
     in_wide = or_zero(F.array_size(F.array_intersect("low_wide_sessions", "high_wide_sessions")))
     pairs = _for_both(candidates, lists, "wide_sessions", "left").select(
         "low", "high", (F.col("shared") + in_wide).alias("shared")
@@ -78,14 +74,17 @@ def also_viewed_products(
     return _closest(pairs, products, k)
 
 
-def _count_pairs(views: DataFrame) -> DataFrame:
-    """The number of sessions `shared` by each two products, `low` and `high` by id."""
+def _per_pair(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy("low", "high").agg(F.sum("shared").alias("shared"))
+
+
+def _meetings(views: DataFrame) -> DataFrame:
+    """A row for each session `shared` by two products, `low` and `high` by id."""
     low, high = F.col("a.product_id"), F.col("b.product_id")
     return (
         join_in_tiles(views, views, ["user_session"], "product_id")
         .where(low < high)
-        .groupBy(low.alias("low"), high.alias("high"))
-        .agg(F.count("*").alias("shared"))
+        .select(low.alias("low"), high.alias("high"), F.lit(1).alias("shared"))
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.text import parse_whole_number
-from tillstream.operators import events, prices, profiling, sketches
+from tillstream.operators import events, prices, profiling, quality_rules, sketches
 from tillstream.sources.tables import backfill_events, shop_events
 
 
@@ -68,6 +68,11 @@ def quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.quality_score(shop_events(spark, data_dir))
 
 
+def daily_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day and standard quality rule: the violations, and whether they are tolerable."""
+    return quality_rules.check_rules(shop_events(spark, data_dir))
+
+
 def event_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency and share of every event type."""
     return profiling.value_distribution(shop_events(spark, data_dir), "event_type")

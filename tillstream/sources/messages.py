@@ -44,21 +44,23 @@ def decode_messages(messages: DataFrame, fields: Sequence[str] = MESSAGE_FIELDS)
     # The price is read as a variant, which remembers whether the sender wrote a number or a text.
     members = ", ".join(f"{name} {'variant' if name == 'price' else 'string'}" for name in fields)
     # `from_json` ignores whatever follows the first value. Inside `[<value>,null]` trailing text
-    # is a syntax error or changes the length of the array.
+    # is a syntax error or changes the length of the array. The object around that makes it report
+    # errors within a single member, from which it would otherwise recover silently.
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
     parsed = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",null]")),
-        f"array<struct<{members}>>",
-        {"allowSingleQuotes": "false"},
+        F.concat(F.lit('{"items":['), text, F.lit(",null]}")),
+        f"items array<struct<{members}>>, damage string",
+        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"},
     )
-    is_single = (F.size("parsed") == 2) & F.get("parsed", 1).isNull()
+    is_single = (F.size("parsed.items") == 2) & F.get("parsed.items", 1).isNull()
+    event = F.when(is_single & F.isnull("parsed.damage"), F.get("parsed.items", 0))
     values = (
         _json_number(F.col("event.price")).alias(name) if name == "price" else f"event.{name}"
         for name in fields
     )
     return (
         messages.withColumn("parsed", computed_once(parsed))
-        .withColumn("event", F.when(is_single, F.get("parsed", 0)))
+        .withColumn("event", computed_once(event))
         .select(*messages.columns, F.isnotnull("event").alias("decodable"), *values)
     )
 

@@ -13,6 +13,8 @@ from pyspark.sql.streaming import DataStreamReader
 from tillstream.schema import MESSAGE_SCHEMA
 from tillstream.sources.files import literal_pattern, spread_if_small
 
+CONNECTOR = "kafka"
+
 _KAFKA_SCHEME = "kafka://"
 _ROWS_PER_TASK = 1 << 33
 
@@ -54,7 +56,7 @@ class KafkaTopic:
     def publish(self, messages: DataFrame) -> None:
         """Send the messages, each at least once."""
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        records.write.format("kafka").options(**self.delivery()).save()
+        records.write.format(CONNECTOR).options(**self.delivery()).mode("append").save()
 
     @staticmethod
     def _load(
@@ -62,7 +64,7 @@ class KafkaTopic:
     ) -> DataFrame:
         # Most messages share one key, and so one partition. Its offsets are split over many tasks.
         tasks = spark.sparkContext.defaultParallelism
-        return from_kafka(reader.format("kafka").options(**options, minPartitions=tasks).load())
+        return from_kafka(reader.format(CONNECTOR).options(**options, minPartitions=tasks).load())
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
