@@ -36,12 +36,13 @@ def publish_events(
 ) -> Published:
     """Send every event with a finite price once, and keep the others in `<output>/rejected`."""
     is_priced = finite().isNotNull()
-    counts = events.agg(F.count_if(is_priced), F.count_if(~is_priced)).first()
-    in_parallel(
+    counts, _ = in_parallel(
         events.sparkSession,
-        lambda: topic.publish(encode_events(events.where(is_priced), key)),
+        lambda: events.agg(F.count_if(is_priced), F.count_if(~is_priced)).first(),
         lambda: save_table(events.where(~is_priced), output, "rejected"),
     )
+    # Sending comes last, because it is the one step that cannot be repeated harmlessly.
+    topic.publish(encode_events(events.where(is_priced), key))
     return Published(*counts)
 
 
