@@ -59,8 +59,8 @@ def test_categories_are_cut_at_the_first_dot(events):
     assert rows_of(profiling.category_distribution(events, n=1)) == [("home", 6)]
 
 
-def test_price_bands_are_numbered_by_their_lower_edge(events):
-    found = rows_of(prices.price_distribution(events).orderBy("band_no").drop("band_no"))
+def test_price_bands_are_sorted_by_their_lower_edge(events):
+    found = rows_of(prices.price_distribution(events).drop("band_no"))
     others = [(band, 1) for band in ("100-200", "200-500", "500-1000", "1000+", "unknown")]
     assert found == [("0-50", 3), ("50-100", 2), *others]
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.measures import total
 from tillstream.jobs.results import ReconciliationError, write_reports
-from tillstream.operators.csv_checks import judge_lines, verdict_counts
+from tillstream.operators.csv_checks import validate_lines, verdict_counts
 from tillstream.plans.reshape import row_total
 from tillstream.plans.scratch import cached
 from tillstream.schema import EVENT_COLUMNS
@@ -15,15 +15,15 @@ from tillstream.sources.csv_export import read_lines
 def validate_and_load(spark: SparkSession, dataset: str, output: str) -> DataFrame:
     """Replace the tables `events`, `quarantine` and `verdicts` under `output`; return the last."""
     is_sound = F.col("verdict") == "ok"
-    judged = judge_lines(read_lines(spark, dataset)).withColumn(
+    checked = validate_lines(read_lines(spark, dataset)).withColumn(
         "line_text", F.when(~is_sound, F.col("line_text"))
     )
-    with cached(judged):
-        rejected = judged.where(~is_sound)
+    with cached(checked):
+        rejected = checked.where(~is_sound)
         tables = {
-            "events": judged.where(is_sound).select(*EVENT_COLUMNS, "event_timestamp"),
+            "events": checked.where(is_sound).select(*EVENT_COLUMNS, "event_timestamp"),
             "quarantine": rejected.select("file_id", "line_no", "line_text", "verdict"),
-            "verdicts": verdict_counts(judged),
+            "verdicts": verdict_counts(checked),
         }
         saved = write_reports(tables, output)
 

@@ -113,5 +113,5 @@ def recommend_as_of(events: DataFrame, cutoff: date, output: str, k: int = 10) -
     stored = save_table(recommend(shelves, touched, k), output, "recommendations")
 
     later = rows.where(~is_known).select("user_id", "product_id", F.lit(True).alias("is_hit"))
-    judged = stored.join(later.distinct(), ["user_id", "product_id"], "left")
-    return judged.select(*stored.columns, F.isnotnull("is_hit").alias("is_hit"))
+    checked = stored.join(later.distinct(), ["user_id", "product_id"], "left")
+    return checked.select(*stored.columns, F.isnotnull("is_hit").alias("is_hit"))

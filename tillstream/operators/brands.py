@@ -22,7 +22,7 @@ def _mean_in_cents(price: Column) -> Column:
 
 
 def brand_stats(events: DataFrame) -> DataFrame:
-    """Per non-null brand: events that have a type, and mean and sum of prices to the cent."""
+    """Per non-null brand, busiest first: its typed events, and price mean and sum to the cent."""
     return (
         events.where(F.isnotnull("brand"))
         .withColumn("price", finite())
@@ -32,12 +32,14 @@ def brand_stats(events: DataFrame) -> DataFrame:
             _mean_in_cents(F.col("price")).alias("avg_price"),
             _sum_in_cents(F.col("price")).alias("total_value"),
         )
+        .orderBy(*highest_first("total_events", "brand"))
     )
 
 
 def brand_event_counts(events: DataFrame, n: int = 10) -> DataFrame:
     """The data of the brand chart: the funnel counts of the `n` most viewed brands."""
     counts = having(events, "brand").groupBy("brand").agg(*step_counts())
+    # This window sees only the `n` rows that remain after the limit.
     place = F.row_number().over(Window.orderBy(*highest_first("views", "brand")))
     return top_k(counts, n, "views", "brand").select("brand", place.alias("place"), *STEP_COLUMNS)
 

@@ -24,7 +24,7 @@ _TYPES = ("bigint", "double", "string")
 _BIGINT, _DOUBLE, _STRING = range(len(_TYPES))
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def validate_lines(lines: DataFrame) -> DataFrame:
     """Every line below a header, parsed, with a `verdict`: its first defect, or 'ok'."""
     # Staged, the headers have a known size, so the lines are not shuffled to meet a few of them.
     body = lines.where(F.col("line_no") != 1).join(stage(header_lines(lines)), "file_id", "left")
@@ -43,9 +43,9 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def verdict_counts(judged: DataFrame) -> DataFrame:
+def verdict_counts(checked: DataFrame) -> DataFrame:
     """Per file and verdict: the number of lines, and where to find the first."""
-    return judged.groupBy("file_id", "verdict").agg(
+    return checked.groupBy("file_id", "verdict").agg(
         F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no")
     )
 

@@ -31,11 +31,12 @@ def _distinct_users() -> Column:
 
 def funnel_summary(events: DataFrame) -> DataFrame:
     """Volume, reach and value of every event type, also of those outside the funnel."""
-    return events.groupBy("event_type").agg(
+    steps = events.groupBy("event_type").agg(
         event_count(),
         F.count_distinct("user_id").alias("unique_users"),
         F.sum(finite()).alias("total_value"),
     )
+    return steps.orderBy(F.asc_nulls_last("event_type"))
 
 
 def conversion_rates(events: DataFrame) -> DataFrame:

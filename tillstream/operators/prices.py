@@ -63,7 +63,8 @@ def price_summary(events: DataFrame) -> DataFrame:
 def price_distribution(events: DataFrame, edges: Sequence[float] = BAND_EDGES) -> DataFrame:
     """Events per price band. Missing prices form the last band; empty bands are absent."""
     bands = events.groupBy(band_number(edges=edges).alias("band_no")).agg(event_count())
-    return bands.select(band_label("band_no", edges).alias("price_range"), "band_no", "event_count")
+    label = band_label("band_no", edges).alias("price_range")
+    return bands.select(label, "band_no", "event_count").orderBy("band_no")
 
 
 def price_outliers_by_category(events: DataFrame, reach: int = 3) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The models, learned from the event history. Those with a cutoff are judged on what came after."""
+"""The models, learned from the event history. Those with a cutoff are tested on what came after."""
 
 from datetime import date
 
