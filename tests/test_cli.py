@@ -62,7 +62,7 @@ def test_stream_commands(run):
     run("serve-counts {tmp}/topic")
     run("publish-metrics {tmp}/topic {tmp}/metrics")
     run("watch dashboard {tmp}/topic")
-    assert "total_purchases" in run("dashboard")
+    assert "total_purchases" in run("show dashboard")
     assert "acme" in run("reconcile {csv}")
     assert "u1" in run("recommend {tables}/shop_events.parquet {tmp}/topic")
 

@@ -15,7 +15,7 @@ from tillstream.jobs.stream_metrics import run_metrics
 from tillstream.sources.messages import decode_events
 from tillstream.sources.serving import UpsertTable
 from tillstream.sources.topics import FolderTopic
-from tillstream.streaming import live, patterns
+from tillstream.streaming import live
 from tillstream.streaming.runner import run_streams, start_stream
 from tillstream.streaming.sinks import batch_sink, callback_sink, console_sink
 from tillstream.streaming.windows import windowed_event_counts
@@ -125,12 +125,21 @@ def test_live_counts_do_not_depend_on_the_cuts(spark, topic, send, output):
     send(event(), arrival=0.9)
     send({}, arrival=3)
     file_by_file = FolderTopic(topic.path, files_per_delivery=1)
-    buckets = monitors.count_seconds(spark, file_by_file, output).read()
+    monitors.DASHBOARD.run(spark, file_by_file, output)
+    buckets = monitors.DASHBOARD.table(spark, output).read()
     assert_rows(buckets, [(at(0), 2, 0, 0), (at(3), 0, 0, 0), (at(9000), 0, 1, 0)])
     assert live.live_totals(buckets, n=2).first() == (0, 1, 0)
     assert live.live_totals(buckets, n=None).first() == (2, 1, 0)
 
 
+def test_a_topic_without_any_file_gives_empty_views(spark, topic, output):
+    assert monitors.DASHBOARD.run(spark, topic, output).count() == 0
+    assert run_metrics(spark, topic, output)["brand_metrics"].read().count() == 0
+    assert stream_events.link_purchases(spark, topic, output).count() == 0
+    with pytest.raises(FileNotFoundError):
+        monitors.TRENDS.table(spark, output).read()
+
+
 def test_serving_rows_are_revised_and_not_added_to(spark, topic, send, output):
     stale = spark.sql(
         "SELECT '20240301_100000' row_key, 9L views, 9L carts, 9L purchases, 9D total_value"
@@ -162,15 +171,15 @@ def test_the_archive_stores_each_message_once_and_keeps_rejected_bytes(spark, to
 def test_no_duplicate_passes_a_restart_or_outlives_its_state(spark, topic, send, output):
     for seconds in [(0, 0), (0, 1), (100,), (0, 100)]:
         send(*views(*seconds))
-        table = stream_events.dedupe_topic(spark, topic, output)
-    assert_rows(table.read(), [tuple(view.values()) for view in views(0, 1, 100)])
+        passed = monitors.DISTINCT_EVENTS.run(spark, topic, output)
+    assert_rows(passed, [tuple(view.values()) for view in views(0, 1, 100)])
 
 
 def test_a_visit_grows_across_deliveries(spark, topic, send, output):
     for seconds in [(100,), (1900, 3701)]:
         send(*views(*seconds))
-        table = stream_events.track_activity(spark, topic, output)
-    found = patterns.visits(table.read()).select("visit_start", "visit_end", "event_count")
+        visits = monitors.VISITS.run(spark, topic, output)
+    found = visits.select("visit_start", "visit_end", "event_count")
     assert_rows(found, [(at(100), at(1900), 2), (at(3701), at(3701), 1)])
 
 

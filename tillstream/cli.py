@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.jobs import archive, monitors, publishing, serving, stream_events, summaries
 from tillstream.jobs.batch_reports import run_reports
@@ -17,7 +18,7 @@ from tillstream.jobs.live_recommendations import refresh_recommendations
 from tillstream.jobs.profile import run_inferred_profile, run_profile
 from tillstream.jobs.reconcile import reconcile_paths
 from tillstream.jobs.startup import run_startup
-from tillstream.jobs.stream_metrics import run_metrics, track_audience
+from tillstream.jobs.stream_metrics import run_metrics
 from tillstream.models import customers
 from tillstream.models.anomalies import score_sessions
 from tillstream.models.cart_conversion import predict_cart_conversion
@@ -32,20 +33,22 @@ from tillstream.sources.csv_export import read_events_csv
 from tillstream.sources.files import save_table
 from tillstream.sources.formats import FILE_FORMATS
 from tillstream.sources.topics import open_topic
-from tillstream.streaming.live import dashboard_feed
 from tillstream.streaming.windows import CLOCKS, METRICS, Windows
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
+_MONITORS = {
+    "dashboard": monitors.DASHBOARD,
+    "spikes": monitors.SPIKES,
+    "trends": monitors.TRENDS,
+    "latency": monitors.LATENCY,
+    "audience": monitors.AUDIENCE,
+    "visits": monitors.VISITS,
+    "distinct-events": monitors.DISTINCT_EVENTS,
+}
 _WATCHES = {
-    "dashboard": monitors.count_seconds,
-    "spikes": monitors.count_minutes,
-    "trends": monitors.track_demand,
-    "latency": monitors.track_latency,
-    "audience": track_audience,
+    **{name: monitor.run for name, monitor in _MONITORS.items()},
     "archive": stream_events.archive_messages,
-    "dedupe": stream_events.dedupe_topic,
-    "visits": stream_events.track_activity,
     "abandoned-carts": stream_events.alert_abandoned_carts,
     "viewed-purchases": stream_events.link_purchases,
 }
@@ -72,6 +75,7 @@ _ARGUMENTS = {
     "topic": _TOPIC,
     "metrics_topic": _TOPIC,
     "statement": {"help": "SQL over the view ecommerce_events"},
+    "monitor": {"choices": _MONITORS},
     "what": {"choices": _WATCHES},
     "outcome": {"choices": _PREDICTORS},
     "study": {"choices": _STUDIES},
@@ -183,16 +187,18 @@ def _publish_metrics(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command("watch", "what", "topic", "--every")
-def _watch(spark: SparkSession, args: Namespace) -> None:
+def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the monitoring or pattern streams."""
-    _WATCHES[args.what](spark, args.topic, args.output, args.every)
+    return _WATCHES[args.what](spark, args.topic, args.output, args.every)
 
 
-@_command("dashboard")
-def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Print the latest live counters that `watch dashboard` has stored."""
-    counts = monitors.live_counts_table(spark, args.output).read()
-    return dashboard_feed(counts).orderBy("bucket", ascending=False)
+@_command("show", "monitor")
+def _show(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Print the newest rows of a monitor, while `watch` keeps it up to date."""
+    monitor = _MONITORS[args.monitor]
+    view = monitor.read(monitor.table(spark, args.output))
+    times = [name for name, kind in view.dtypes if kind == "timestamp"]
+    return view.orderBy(*map(F.desc, times), *view.columns)
 
 
 @_command("recommend", "events", "topic", "--csv", "--every")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream.models.recommendations import fit_shelves, interactions, recommend, touched_products
 from tillstream.sources.files import save_table
@@ -11,6 +12,8 @@ from tillstream.sources.topics import Topic
 from tillstream.streaming.runner import run_streams
 from tillstream.streaming.sinks import callback_sink, delivery_name
 
+_LIST_COLUMNS = "user_id string, entries array<struct<place int, product_id string, score double>>"
+
 
 def refresh_recommendations(
     history: DataFrame, topic: Topic, output: str, k: int = 10, every: str | None = None
@@ -25,6 +28,7 @@ def refresh_recommendations(
     shelves = save_table(model, output, "live_shelves")
     touches = CounterTable(spark, f"{output}/live_touches", ["user_id", "product_id"])
     lists = UpsertTable(spark, f"{output}/live_recommendations", ["user_id"])
+    lists.schema = StructType.fromDDL(_LIST_COLUMNS)
 
     def deliver(batch: DataFrame, number: int) -> None:
         delivery = touches.write(batch.groupBy(*touches.key).count(), delivery_name(number))

@@ -1,59 +1,98 @@
-"""Streams that feed the dashboard and the monitors. `streaming.live` reads their tables.
+"""Streams that each keep one table up to date, from which a live view is read."""
 
-Plain counts by arrival keep no state: each delivery's counts are added to a table. So they need no
-lateness allowance, and come out the same however the stream is cut into deliveries.
-"""
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.sources.messages import decode_events, decode_messages
-from tillstream.sources.serving import CounterTable, UpsertTable
+from tillstream.sources.serving import AppendTable, CounterTable, UpsertTable
 from tillstream.sources.topics import Topic
-from tillstream.streaming import live
+from tillstream.streaming import live, patterns, windows
 from tillstream.streaming.runner import run_streams
-from tillstream.streaming.sinks import batch_sink
-
-
-def live_counts_table(spark: SparkSession, output: str) -> CounterTable:
-    """The dashboard's counts per second. Any session can read them while the stream runs."""
-    return CounterTable(spark, f"{output}/live_counts", ["bucket"])
-
-
-def count_seconds(
-    spark: SparkSession, topic: Topic, output: str, every: str | None = None
-) -> CounterTable:
-    """Keep the dashboard's counts per second in `<output>/live_counts`."""
-    table = live_counts_table(spark, output)
-    events = decode_events(topic.read_stream(spark), ["event_type"])
-    run_streams(spark, batch_sink(events, table, reduce=live.live_counts), every=every)
-    return table
-
-
-def count_minutes(
-    spark: SparkSession, topic: Topic, output: str, every: str | None = None
-) -> CounterTable:
-    """Keep the events per minute, from which spikes are read, in `<output>/minute_counts`."""
-    table = CounterTable(spark, f"{output}/minute_counts", ["minute_start"])
-    events = decode_events(topic.read_stream(spark), ["event_type"]).select("appended_at")
-    run_streams(spark, batch_sink(events, table, reduce=live.minute_counts), every=every)
-    return table
-
-
-def track_demand(
-    spark: SparkSession, topic: Topic, output: str, every: str | None = None
-) -> UpsertTable:
-    """Keep the demand per product, from which trends are read, in `<output>/product_demand`."""
-    table = UpsertTable(spark, f"{output}/product_demand", ["window_start", "product_id"])
-    demand = live.product_demand(decode_events(topic.read_stream(spark)))
-    run_streams(spark, batch_sink(demand, table), every=every)
-    return table
-
-
-def track_latency(
-    spark: SparkSession, topic: Topic, output: str, every: str | None = None
-) -> UpsertTable:
-    """Keep throughput and latency percentiles per minute in `<output>/latency`."""
-    table = UpsertTable(spark, f"{output}/latency", ["minute_start"])
-    minutes = live.latency_by_minute(decode_messages(topic.read_stream(spark), ["produced_at"]))
-    run_streams(spark, batch_sink(minutes, table), every=every)
-    return table
+from tillstream.streaming.sinks import Output, Transform, batch_sink
+
+
+@dataclass(frozen=True)
+class Monitor:
+    """How messages become the table `<output>/<name>`, and how that table is read.
+
+    `on_stream` transforms the messages and may keep state. `per_delivery` then reduces each
+    delivery by itself. `view` does what a stream cannot, such as ranking the stored rows.
+    """
+
+    name: str
+    open_table: Callable[[SparkSession, str], AppendTable]
+    on_stream: Transform
+    per_delivery: Transform | None = None
+    view: Transform | None = None
+
+    def table(self, spark: SparkSession, output: str) -> AppendTable:
+        """The stored table."""
+        return self.open_table(spark, f"{output}/{self.name}")
+
+    def stream(self, topic: Topic, table: AppendTable) -> Output:
+        """The stream that fills the table once it is started."""
+        return batch_sink(self.on_stream(topic.read_stream(table.spark)), table, self.per_delivery)
+
+    def run(
+        self, spark: SparkSession, topic: Topic, output: str, every: str | None = None
+    ) -> DataFrame:
+        """Run the stream from where it last stopped, and then `read`."""
+        table = self.table(spark, output)
+        run_streams(spark, self.stream(topic, table), every=every)
+        return self.read(table)
+
+    def read(self, table: AppendTable) -> DataFrame:
+        """The view as of now. Any session can read it while the stream runs."""
+        return self.view(table.read()) if self.view else table.read()
+
+
+# Plain counts by arrival keep no state: each delivery's counts are added to the table. So they
+# need no lateness allowance, and come out the same however the stream is cut into deliveries.
+DASHBOARD = Monitor(
+    "live_counts",
+    partial(CounterTable, key=["bucket"]),
+    on_stream=lambda messages: decode_events(messages, ["event_type"]),
+    per_delivery=live.live_counts,
+    view=live.dashboard_feed,
+)
+SPIKES = Monitor(
+    "minute_counts",
+    partial(CounterTable, key=["minute_start"]),
+    on_stream=lambda messages: decode_events(messages, ["event_type"]),
+    per_delivery=live.minute_counts,
+    view=live.traffic_spikes,
+)
+
+TRENDS = Monitor(
+    "product_demand",
+    partial(UpsertTable, key=["window_start", "product_id"]),
+    on_stream=lambda messages: live.product_demand(decode_events(messages)),
+    view=live.trending_products,
+)
+LATENCY = Monitor(
+    "latency",
+    partial(UpsertTable, key=["minute_start"]),
+    on_stream=lambda messages: live.latency_by_minute(decode_messages(messages, ["produced_at"])),
+)
+AUDIENCE = Monitor(
+    "brand_audience",
+    partial(UpsertTable, key=["window_start", "brand", "event_type", "shard"]),
+    on_stream=lambda messages: windows.brand_audience_shards(
+        decode_events(messages), windows.Windows(time_column="appended_at")
+    ),
+    view=windows.brand_audience,
+)
+VISITS = Monitor(
+    "activity",
+    partial(UpsertTable, key=["window_start", "user_id"]),
+    on_stream=lambda messages: patterns.activity_slices(decode_events(messages)),
+    view=patterns.visits,
+)
+DISTINCT_EVENTS = Monitor(
+    "distinct_events",
+    AppendTable,
+    on_stream=lambda messages: patterns.first_sightings(decode_events(messages)),
+)

@@ -1,15 +1,14 @@
-"""Streams that keep single events, or the patterns between them. All resume after a stop."""
+"""Streams that append final rows: messages, alerts and links. Each once, also after a stop."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.events import with_timestamp
 from tillstream.sources.messages import MESSAGE_FIELDS, decode_events, decode_messages
-from tillstream.sources.serving import AppendTable, UpsertTable
 from tillstream.sources.topics import Topic
 from tillstream.streaming import patterns
 from tillstream.streaming.runner import run_streams
-from tillstream.streaming.sinks import batch_sink, parquet_sink
+from tillstream.streaming.sinks import parquet_sink
 
 
 def archive_messages(
@@ -39,26 +38,6 @@ def archive_messages(
     return _append(rows, f"{output}/messages", every, partition_by=["status"])
 
 
-def dedupe_topic(
-    spark: SparkSession, topic: Topic, output: str, every: str | None = None
-) -> AppendTable:
-    """Append each distinct event once to `<output>/distinct_events`."""
-    table = AppendTable(spark, f"{output}/distinct_events")
-    events = patterns.first_sightings(decode_events(topic.read_stream(spark)))
-    run_streams(spark, batch_sink(events, table), every=every)
-    return table
-
-
-def track_activity(
-    spark: SparkSession, topic: Topic, output: str, every: str | None = None
-) -> UpsertTable:
-    """Keep users' activity in `<output>/activity`, from which `patterns.visits` reads visits."""
-    table = UpsertTable(spark, f"{output}/activity", ["window_start", "user_id"])
-    slices = patterns.activity_slices(decode_events(topic.read_stream(spark)))
-    run_streams(spark, batch_sink(slices, table), every=every)
-    return table
-
-
 def alert_abandoned_carts(
     spark: SparkSession, topic: Topic, output: str, every: str | None = None
 ) -> DataFrame:

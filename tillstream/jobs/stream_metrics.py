@@ -8,8 +8,8 @@ from tillstream.sources.messages import decode_events
 from tillstream.sources.serving import UpsertTable
 from tillstream.sources.topics import Topic
 from tillstream.streaming.runner import run_streams
-from tillstream.streaming.sinks import Output, batch_sink, split_sink
-from tillstream.streaming.windows import METRICS, Windows, brand_audience_shards, windowed_metrics
+from tillstream.streaming.sinks import Output, split_sink
+from tillstream.streaming.windows import METRICS, Windows, windowed_metrics
 
 
 def run_metrics(
@@ -47,21 +47,3 @@ def metrics_stream(
     }
     routes = {tables[name]: METRICS[name].rows for name in names}
     return tables, split_sink(windowed_metrics(events, names, windows), routes, folder, echo)
-
-
-def track_audience(
-    spark: SparkSession, topic: Topic, output: str, every: str | None = None
-) -> UpsertTable:
-    """Keep brand metrics with exact distinct users, for `windows.brand_audience` to read."""
-    table, stream = audience_stream(decode_events(topic.read_stream(spark)), output)
-    run_streams(spark, stream, every=every)
-    return table
-
-
-def audience_stream(
-    events: DataFrame, output: str, windows: Windows = Windows()
-) -> tuple[UpsertTable, Output]:
-    """The table `<output>/brand_audience`, and the stream that fills it once it is started."""
-    key = ["window_start", "brand", "event_type", "shard"]
-    table = UpsertTable(events.sparkSession, f"{output}/brand_audience", key)
-    return table, batch_sink(brand_audience_shards(events, windows), table)

@@ -1,5 +1,6 @@
 """The streaming jobs, run over the recorded event topic until it is drained."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -8,14 +9,14 @@ from pyspark.sql import functions as F
 
 from tillstream.jobs import monitors, publishing, stream_events
 from tillstream.jobs.serving import upsert_event_counts
-from tillstream.jobs.stream_metrics import audience_stream, metrics_stream, run_metrics
+from tillstream.jobs.stream_metrics import metrics_stream, run_metrics
 from tillstream.plans.scratch import scratch_folder
 from tillstream.sources.messages import decode_events
 from tillstream.sources.tables import event_topic, stored_event_counts
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming import live, patterns
 from tillstream.streaming.runner import period_cuts, replay
-from tillstream.streaming.windows import Windows, brand_audience
+from tillstream.streaming.windows import Windows
 
 # In the middle of a window, and of the midnight burst.
 RESTART_AT = datetime(2024, 4, 2, 0, 0, 1, tzinfo=UTC)
@@ -71,10 +72,9 @@ def stream_restart_job(
     """Brand metrics by arrival time from a stream that stops at `restart_at` and is resumed."""
     recorded, output = event_topic(data_dir).stored(spark), scratch_folder(spark, "restart")
     topic = FolderTopic(f"{output}/topic")
-    events = decode_events(topic.read_stream(spark))
-    shards, stream = audience_stream(events, output, Windows(time_column="appended_at"))
-    replay(recorded, [int(restart_at.timestamp())], topic, stream)
-    return brand_audience(shards.read())
+    table = monitors.AUDIENCE.table(spark, output)
+    replay(recorded, [int(restart_at.timestamp())], topic, monitors.AUDIENCE.stream(topic, table))
+    return monitors.AUDIENCE.read(table)
 
 
 def event_counts_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,32 +93,27 @@ def publish_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's feed: the latest 100 active seconds and their totals."""
-    counts = monitors.count_seconds(spark, event_topic(data_dir), scratch_folder(spark, "live"))
-    return live.dashboard_feed(counts.read())
+    return _drain(monitors.DASHBOARD, spark, data_dir)
 
 
 def live_rolling_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of the dashboard's counters, for every active second."""
-    counts = monitors.count_seconds(spark, event_topic(data_dir), scratch_folder(spark, "live"))
-    return live.rolling_totals(counts.read())
+    return _drain(replace(monitors.DASHBOARD, view=live.rolling_totals), spark, data_dir)
 
 
 def stream_traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute's traffic against the ten minutes before it."""
-    counts = monitors.count_minutes(spark, event_topic(data_dir), scratch_folder(spark, "spikes"))
-    return live.traffic_spikes(counts.read())
+    return _drain(monitors.SPIKES, spark, data_dir)
 
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every five minutes, the ten products most in demand over the last ten."""
-    demand = monitors.track_demand(spark, event_topic(data_dir), scratch_folder(spark, "trends"))
-    return live.trending_products(demand.read())
+    return _drain(monitors.TRENDS, spark, data_dir)
 
 
 def stream_latency_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throughput and sender-to-broker latency percentiles per minute."""
-    output = scratch_folder(spark, "latency")
-    return monitors.track_latency(spark, event_topic(data_dir), output).read()
+    return _drain(monitors.LATENCY, spark, data_dir)
 
 
 def stream_archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,15 +125,12 @@ def stream_archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event of the topic once, although senders retry and replay."""
-    output = scratch_folder(spark, "dedupe")
-    return stream_events.dedupe_topic(spark, event_topic(data_dir), output).read()
+    return _drain(monitors.DISTINCT_EVENTS, spark, data_dir)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits, cut by half an hour of inactivity."""
-    output = scratch_folder(spark, "visits")
-    activity = stream_events.track_activity(spark, event_topic(data_dir), output)
-    return patterns.visits(activity.read())
+    return _drain(monitors.VISITS, spark, data_dir)
 
 
 def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,3 +143,7 @@ def stream_view_purchase_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with the buyer's views of the product in the half hour before."""
     output = scratch_folder(spark, "viewed-purchases")
     return stream_events.link_purchases(spark, event_topic(data_dir), output)
+
+
+def _drain(monitor: monitors.Monitor, spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitor.run(spark, event_topic(data_dir), scratch_folder(spark, monitor.name))

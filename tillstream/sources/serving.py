@@ -42,13 +42,16 @@ class AppendTable:
 
     Whenever `fold_after` revisions of one level have piled up, they are merged into one of the next
     level. So readers open few folders, and a row is rewritten only a logarithmic number of times.
+
+    Once `schema` is known, from a write or by being set, reading does not have to infer it,
+    and a table without any delivery reads as empty.
     """
 
     def __init__(self, spark: SparkSession, path: str, fold_after: int = 16):
         self.spark = spark
         self.path = path
         self._fold_after = fold_after
-        self._schema: StructType | None = None
+        self.schema: StructType | None = None
         self._written: list[Revision] | None = None
 
     def write(self, rows: DataFrame, delivery: str | None = None) -> str:
@@ -56,7 +59,7 @@ class AppendTable:
         delivery = delivery or uuid.uuid4().hex[:8]
         if not re.fullmatch(r"[\w-]+", delivery):
             raise ValueError(f"Expected a plain delivery name, got {delivery!r}")
-        self._schema = rows.schema
+        self.schema = rows.schema
         if not self.holds(delivery):
             self._commit(rows, 0, delivery)
         while len(pile := self._newest_level()) >= self._fold_after:
@@ -77,10 +80,11 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The table as of now. Later writes do not change the returned frame."""
-        current = _current(self._list())
-        if not current:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return self._read(current)
+        if current := _current(self._list()):
+            return self._read(current)
+        if self.schema:
+            return self.spark.read.schema(self.schema).parquet()
+        raise FileNotFoundError(f"Nothing has been written to {self.path}")
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to expire."""
@@ -116,8 +120,8 @@ class AppendTable:
 
     def _read(self, revisions: Sequence[Revision]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)
-        if self._schema:
-            reader = reader.schema(self._schema)
+        if self.schema:
+            reader = reader.schema(self.schema)
         rows = reader.parquet(*(literal_pattern(f"{self.path}/{r.folder}") for r in revisions))
         columns = [name for name in rows.columns if name != "revision"]
         return (self._merge(rows) if len(revisions) > 1 else rows).select(*columns)

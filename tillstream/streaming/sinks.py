@@ -47,6 +47,8 @@ def split_sink(
     The stream's progress is kept in `folder`, which should hold the tables: delivery numbers only
     mean something together with that progress, so all must be kept, moved or dropped together.
     """
+    for table, route in routes.items():
+        table.schema = route(rows).schema
 
     def deliver(batch: DataFrame, number: int) -> None:
         def write(table: AppendTable) -> None:
