@@ -89,6 +89,14 @@ def test_a_stop_between_writing_and_saving_progress_is_harmless(spark, send, cou
     assert_rows(table.read(), [(at(0), 3)])
 
 
+def test_a_table_that_missed_deliveries_is_refused(spark, topic, send, output):
+    send(event())
+    run_metrics(spark, topic, output, ["event_counts"])
+    send(event())
+    with pytest.raises(StreamingQueryException, match="out of step"):
+        run_metrics(spark, topic, output, ["event_counts", "brand_metrics"])
+
+
 def test_one_failing_output_stops_all(spark, send, counts, output):
     send(*views(0))
     healthy = console_sink(counts, "healthy", f"{output}/a")

@@ -1,7 +1,7 @@
 """Each product's closest companions by the Jaccard similarity of their viewing sessions.
 
 The result is exact, and no session is left out. But a crawler's session can hold most of the
-catalogue, and listing its pairs would square that. So *wide* sessions are never expanded:
+catalogue, and listing its pairs would square that. So the *wide* sessions are not expanded:
 
 * Each product carries the short list of wide sessions that it occurs in. Intersecting two such
   lists gives what the wide sessions add to a pair that was found elsewhere.

@@ -60,15 +60,15 @@ class AppendTable:
         if not re.fullmatch(r"[\w-]+", delivery):
             raise ValueError(f"Expected a plain delivery name, got {delivery!r}")
         self.schema = rows.schema
-        if not self.holds(delivery):
+        if delivery not in self.deliveries():
             self._commit(rows, 0, delivery)
         while len(pile := self._newest_level()) >= self._fold_after:
             self._commit(self._read(pile), pile[-1].level + 1, "merged")
         return delivery
 
-    def holds(self, delivery: str) -> bool:
-        """Whether a delivery of that name has been written."""
-        return any(revision.delivery == delivery for revision in self._history())
+    def deliveries(self) -> list[str]:
+        """The names of the deliveries that have been written, in order."""
+        return [revision.delivery for revision in self._history() if revision.level == 0]
 
     def delivered(self, delivery: str) -> DataFrame:
         """The rows that one delivery brought."""

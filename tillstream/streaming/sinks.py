@@ -15,6 +15,8 @@ Transform = Callable[[DataFrame], DataFrame]
 
 PRINTED_ROWS = 20
 
+_DELIVERY_PREFIX = "batch-"
+
 
 class Output(NamedTuple):
     """A stream that is ready to start. It `waits_for_time` if the watermark releases its rows."""
@@ -58,7 +60,7 @@ def split_sink(
                 _print_changes(part, table.path.rpartition("/")[2], number)
 
         # Reading a delivery advances the stream's state, so it must be read once and only once.
-        pending = [table for table in routes if not table.holds(delivery_name(number))]
+        pending = [table for table in routes if _awaits(table, number)]
         if len(pending) == 1 and not echo:
             write(pending[0])
             return
@@ -89,10 +91,19 @@ def parquet_sink(
 
 def delivery_name(number: int) -> str:
     """The name under which a table records a stream's delivery."""
-    return f"batch-{number}"
+    return f"{_DELIVERY_PREFIX}{number}"
+
+
+def _awaits(table: AppendTable, number: int) -> bool:
+    """Whether a table still needs this delivery. Out of step, it would lose or repeat rows."""
+    names = (name for name in reversed(table.deliveries()) if name.startswith(_DELIVERY_PREFIX))
+    latest = next(names, delivery_name(-1))
+    if latest not in (delivery_name(number - 1), delivery_name(number)):
+        raise RuntimeError(f"{table.path} is out of step with its stream, now at delivery {number}")
+    return latest != delivery_name(number)
 
 
 def _print_changes(rows: DataFrame, name: str, number: int) -> None:
-    """The labels are columns, so that streams printing at the same time cannot be confused."""
+    """Print rows with their origin as columns, since several outputs may print at once."""
     labels = (F.lit(name).alias("output"), F.lit(number).alias("delivery"))
     rows.select(*labels, "*").show(PRINTED_ROWS, truncate=False)
