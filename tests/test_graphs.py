@@ -28,7 +28,7 @@ def as_table(folder, events):
 
 @pytest.fixture
 def robot_dir(tmp_path):
-    """A robot flips between two products so often that plain iteration would never settle."""
+    """Plain iteration would stall on a robot that flips between two products, and on a crawler."""
     robot = [event(second=n, product_id="ab"[n % 2], user_session="robot") for n in range(40_000)]
     people = [
         event(event_type, second, product_id=product, user_session=f"s{n}")
@@ -37,7 +37,9 @@ def robot_dir(tmp_path):
             [("view", "c"), ("view", "ab"[n % 2]), ("cart", "c"), ("purchase", "c")][: 2 + n % 3]
         )
     ]
-    return as_table(tmp_path, robot + people)
+    crawl = [*map(str, range(3000)), "c"]
+    crawler = [event(second=n, product_id=p, user_session="crawler") for n, p in enumerate(crawl)]
+    return as_table(tmp_path, robot + crawler + people)
 
 
 @pytest.fixture(params=["data_dir", "awkward_dir", "robot_dir"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.measures import is_type, total, totals
 from tillstream.operators.events import having, hour_block, of_type, timed
-from tillstream.plans.components import connected_components
+from tillstream.plans.components import connected_components, roots_of_forest
 from tillstream.plans.fixed_point import solve
 from tillstream.plans.joins import look_up
 from tillstream.plans.ordered import with_next
@@ -83,12 +83,7 @@ def journey_purchase_probability(events: DataFrame, tolerance: float = 1e-3) ->
             (total(sold) / F.sum("count")).alias("chance"),
         )
     )
-    # Probability flows backwards, from the next state to the one before it.
-    edges = (
-        transitions.where(F.col("source") != F.col("target"))
-        .join(states, F.col("source") == F.col("node"))
-        .selectExpr("target AS source", "source AS target", "count / exits AS weight")
-    )
+    edges = _backward_edges(transitions, states)
     # An error can be as many times the last change as a journey has steps left, so that number
     # is solved for as well.
     nodes = states.selectExpr(
@@ -104,6 +99,24 @@ def journey_purchase_probability(events: DataFrame, tolerance: float = 1e-3) ->
     )
 
 
+def _backward_edges(transitions: DataFrame, states: DataFrame) -> DataFrame:
+    """The edges along which probability flows: from a state to those that lead to it.
+
+    A crawler leaves long chains of states with a single exit. Each of those is linked straight to
+    the end of its chain, which would otherwise take one sweep per state to cross.
+    """
+    steps = materialize(
+        transitions.where(F.col("source") != F.col("target"))
+        .groupBy(F.col("source").alias("node"), F.col("target").alias("parent"))
+        .agg(*totals("count"))
+        .join(states, "node")
+        .selectExpr("node", "parent", "count / exits AS weight")
+    )
+    certain = roots_of_forest(steps.where("weight = 1").drop("weight"))
+    shortened = steps.where("weight < 1").unionByName(certain.withColumn("weight", F.lit(1.0)))
+    return shortened.withColumnsRenamed({"parent": "source", "node": "target"})
+
+
 def _journey_transitions(events: DataFrame) -> DataFrame:
     """How often one state (`type:product`) leads to another, or to the end (no `target`).
 

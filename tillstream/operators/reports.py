@@ -24,6 +24,7 @@ from tillstream.plans.ranking import highest_first, top_k
 from tillstream.plans.scratch import materialize
 from tillstream.schema import CART, FUNNEL_STEPS, PURCHASE, VIEW
 
+# How many top categories a report lists.
 TOP_CATEGORIES = 10
 
 # What each step's report calls its count, mean price and price sum.
@@ -33,6 +34,7 @@ _STEP_METRICS = {
     PURCHASE: ("purchase_count", "avg_order_value", "total_revenue"),
 }
 
+# Each report is read by this measure descending, ties by this label.
 REPORT_ORDER = {
     "views_per_brand": ("view_count", "brand"),
     "cart_per_brand": ("cart_count", "brand"),
@@ -41,6 +43,7 @@ REPORT_ORDER = {
     "category_report": ("event_count", "top_category"),
 }
 
+# The brand funnel as Spark SQL, a starting point for analysts' own statements.
 BRAND_FUNNEL_STATEMENT = """
 WITH funnel AS (
     SELECT brand,

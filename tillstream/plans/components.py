@@ -1,7 +1,6 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Following edges from `node` to `parent` to their end.
 
-See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Chains shrink
-geometrically, and no step gathers a node's neighbours: each is a minimum and a join.
+Chains shrink geometrically, and no step gathers a node's neighbours: each is a minimum or a join.
 """
 
 from pyspark.sql import DataFrame
@@ -12,10 +11,23 @@ from tillstream.plans.reshape import fan_out
 from tillstream.plans.scratch import stage
 
 
+def roots_of_forest(edges: DataFrame) -> DataFrame:
+    """Give each `node` its root as `parent`. A node has one edge at most, and there is no cycle."""
+    while True:
+        edges = stage(edges)
+        above = edges.select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
+        if edges.join(above, "parent", "semi").isEmpty():
+            return edges
+        parent = F.coalesce("grandparent", "parent").alias("parent")
+        edges = edges.join(above, "parent", "left").select("node", parent)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` its component's smallest node as `parent`.
 
     `edges` has the same two columns, with `parent < node`. The smallest nodes get no row.
+    Large-star and small-star steps alternate, as in Kiveris et al., "Connected Components in
+    MapReduce and Beyond" (2014).
     """
     edges = stage(edges.distinct())
     while not _is_star_forest(edges):

@@ -23,6 +23,7 @@ from tillstream.plans.reshape import overall
 from tillstream.schema import CART, PURCHASE
 from tillstream.streaming.windows import Windows
 
+# How many active seconds the dashboard shows and totals.
 RECENT_BUCKETS = 100
 TREND_STEP_SECONDS = 5 * MINUTE
 

@@ -21,7 +21,11 @@ from tillstream.operators.events import timed
 from tillstream.plans.reshape import records
 from tillstream.schema import PURCHASE, VIEW
 
+# The standard window length, and how far behind the newest event another may still be counted.
+WINDOW_SECONDS = 2
 LATENESS = "10 seconds"
+
+# The columns that can serve as an event's time, and how each is read.
 CLOCKS = {"event_time": parse_event_time, "produced_at": parse_send_time, "appended_at": F.col}
 
 _USER_SHARDS = 64
@@ -53,7 +57,7 @@ def window_bounds(windowed: DataFrame) -> DataFrame:
 class Windows:
     """How events are cut into windows: by what length, allowance and column of `CLOCKS`."""
 
-    seconds: int = 2
+    seconds: int = WINDOW_SECONDS
     lateness: str = LATENESS
     time_column: str = "event_time"
 
