@@ -96,7 +96,9 @@ def _habits(events: DataFrame) -> DataFrame:
     """
     end_of_day = (period_of("second", DAY) + 1) * DAY - 1
     moment = F.when(is_type(VIEW), end_of_day).otherwise(F.col("second")).alias("second")
-    moments = timed(having(events, "user_id")).groupBy("user_id", moment).agg(*step_counts())
+    moments = materialize(
+        timed(having(events, "user_id")).groupBy("user_id", moment).agg(*step_counts())
+    )
     so_far = {f"earlier_{name}": (F.sum, name) for name in STEP_COLUMNS}
     return (
         with_running(moments, ["user_id"], "second", hour_block(), so_far, strictly_before=True)

@@ -18,6 +18,7 @@ from tillstream.functions.text import empty_as_null, filled_category
 from tillstream.operators.events import categorized, having, of_type
 from tillstream.plans.ranking import top_k_per_group
 from tillstream.plans.reshape import row_total
+from tillstream.plans.scratch import materialize
 from tillstream.schema import PURCHASE, VIEW
 
 
@@ -51,14 +52,14 @@ def category_drilldown(events: DataFrame) -> DataFrame:
 def top_products_per_category(events: DataFrame, k: int = 5) -> DataFrame:
     """Each top category's `k` best sellers, with their share of the category's purchases."""
     rows = categorized(having(events, "product_id"))
-    sellers = (
+    sellers = materialize(
         of_type(rows, VIEW, PURCHASE)
         .groupBy("top_category", "product_id")
         .agg(*step_counts(), revenue())
         .where(F.col("purchases") > 0)
     )
     order = [F.desc("purchases"), F.desc("views"), F.asc("product_id")]
-    sold = of_type(rows, PURCHASE).groupBy("top_category").agg(F.count("*").alias("sold"))
+    sold = sellers.groupBy("top_category").agg(F.sum("purchases").alias("sold"))
     share = (F.col("purchases") / F.col("sold")).alias("purchase_share")
     return (
         top_k_per_group(sellers, ["top_category"], order, k)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.measures import event_count
+from tillstream.functions.measures import event_count, totals
 from tillstream.functions.prices import BAND_EDGES, band_label, band_number, exact, is_finite
 from tillstream.operators.events import having, hour_block, timed
 from tillstream.plans.joins import look_up
@@ -13,6 +13,7 @@ from tillstream.plans.ordered import with_next, with_previous
 from tillstream.plans.quantiles import QUARTILES, describe_histogram, value_at
 from tillstream.plans.ranking import with_rank
 from tillstream.plans.reshape import fan_out
+from tillstream.plans.scratch import materialize
 
 # The rows of `price_summary`, and the columns of the price statistics that they come from.
 _SUMMARY_ROWS = {
@@ -45,8 +46,8 @@ def price_stats_approx(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def price_stats_exact(events: DataFrame) -> DataFrame:
     """As `price_stats_approx`, with exact quartiles interpolated between neighbouring prices."""
-    stats = describe_histogram(_histogram(events.where(is_finite())), [])
-    return stats.withColumnsRenamed(
+    histogram = events.where(is_finite()).groupBy("price").count().toDF("value", "weight")
+    return describe_histogram(histogram, []).withColumnsRenamed(
         {"value_count": "price_count", "min_value": "min_price", "max_value": "max_price"}
     )
 
@@ -70,9 +71,11 @@ def price_distribution(events: DataFrame, edges: Sequence[float] = BAND_EDGES) -
 def price_outliers_by_category(events: DataFrame, reach: int = 3) -> DataFrame:
     """Prices more than `reach` interquartile ranges outside their own category's quartiles."""
     priced = having(events, "category_id").where(is_finite())
+    offers = materialize(priced.groupBy("category_id", "product_id", "price").agg(event_count()))
+    histogram = offers.groupBy("category_id", F.expr("price AS value")).agg(*totals("event_count"))
     n = F.col("overall")
     quartiles = (
-        with_rank(_histogram(priced, "category_id"), ["category_id"], ["value"], "weight")
+        with_rank(histogram, ["category_id"], ["value"], "event_count")
         .groupBy("category_id")
         .agg(value_at(F.ceil(n / 4) - 1).alias("q1"), value_at(F.ceil(n * 3 / 4) - 1).alias("q3"))
     )
@@ -87,7 +90,6 @@ def price_outliers_by_category(events: DataFrame, reach: int = 3) -> DataFrame:
         beyond_fences(exact(price), exact(q1), exact(q3)), beyond_fences(price, q1, q3)
     )
     side = F.when(price < q1, "low").otherwise("high").alias("side")
-    offers = priced.groupBy("category_id", "product_id", "price").agg(event_count())
     return (
         look_up(offers, quartiles, "category_id")
         .where(~price.between(q1, q3) & is_outlier)
@@ -110,7 +112,3 @@ def product_price_history(events: DataFrame) -> DataFrame:
         "price",
         F.col("previous.price").alias("previous_price"),
     )
-
-
-def _histogram(events: DataFrame, *keys: str) -> DataFrame:
-    return events.groupBy(*keys, F.col("price").alias("value")).agg(F.count("*").alias("weight"))
