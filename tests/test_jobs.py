@@ -1,6 +1,7 @@
 """What the batch jobs store, and that running them again is safe."""
 
 from datetime import UTC, date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -115,6 +116,14 @@ def test_merging_a_delivery_again_inserts_nothing(spark, output):
     assert spark.read.parquet(f"{output}/backfill_quarantine/backfill").count() == 1
 
 
+def test_only_the_folders_of_the_named_days_are_opened(spark, output):
+    archive.store_history(events_frame(spark, [event(), event(second=86400), {}]), output)
+    # Made up for the test: a file that would fail any scan that opened it.
+    Path(output, f"history/event_date={NEXT_DAY}/damaged.parquet").write_text("not Parquet")
+    history = archive.read_history(spark, output)
+    assert len(history.where(archive.on_days([str(DAY), None])).collect()) == 2
+
+
 def test_erasure_leaves_no_trace_touches_nothing_else_and_can_be_repeated(spark, output):
     kept = [event(user_id="stays"), event(user_id="stays", second=2 * 86400)]
     erased = [event(), event(second=86400), event(event_time=None)]

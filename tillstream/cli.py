@@ -80,7 +80,7 @@ _ARGUMENTS = {
     "outcome": {"choices": _PREDICTORS},
     "study": {"choices": _STUDIES},
     "cutoff": {"type": date.fromisoformat, "help": "the first day to predict, as yyyy-mm-dd"},
-    "name": {"choices": named_queries(), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": named_queries(), "metavar": "name", "help": "a query listed below"},
     "data_dir": {"help": "the folder of the shop's Parquet tables"},
     "--csv": {"action": "store_true", "help": "the events are a CSV export"},
     "--output": {"default": "results", "help": "folder for results (default: %(default)s)"},
@@ -282,6 +282,10 @@ def build_parser() -> argparse.ArgumentParser:
         subcommand.set_defaults(run=run)
         for argument in arguments:
             subcommand.add_argument(argument, **_ARGUMENTS[argument])
+
+    listing = subcommands.choices["query"]
+    listing.formatter_class = argparse.RawDescriptionHelpFormatter
+    listing.epilog = "\n".join(f"{name:30}{run.__doc__}" for name, run in named_queries().items())
     return parser
 
 

@@ -1,5 +1,7 @@
 """Streams that append final rows: messages, alerts and links. Each once, also after a stop."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +56,7 @@ def link_purchases(
     return _append(links, f"{output}/viewed_purchases", every)
 
 
-def _append(rows: DataFrame, path: str, every: str | None, **sink_options) -> DataFrame:
+def _append(rows: DataFrame, path: str, every: str | None, **sink_options: Any) -> DataFrame:
     spark = rows.sparkSession
     run_streams(spark, parquet_sink(rows, path, **sink_options), every=every)
     return spark.read.schema(rows.schema.toDDL()).parquet(path).select(*rows.columns)
