@@ -1,11 +1,11 @@
 """Every ready-made query against the SQL that states its result."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.compare import assert_matches_sql
-from tillstream.plans.parallel import each_in_parallel
 from tillstream.queries.catalog import named_queries
 from tillstream.queries.statements import all_statements
 
@@ -13,23 +13,38 @@ QUERIES = named_queries()
 STATEMENTS = all_statements()
 UNWANTED_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas"
 
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, awkward_dir, empty_dir, capsys, name):
-    def check(folder):
-        try:
-            result = QUERIES[name](spark.newSession(), folder)
-            assert_matches_sql(result, STATEMENTS[name], folder)
-        except Exception as error:
-            error.add_note(f"On the tables in {folder}")
-            raise
-        result.explain()
-
-    each_in_parallel(spark, check, [data_dir, awkward_dir, empty_dir])
-    assert not re.findall(UNWANTED_OPERATORS, capsys.readouterr().out)
-
-
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
-def test_query_without_sql_accepts_empty_tables(spark, empty_dir, name):
-    fixed_rows = {"price_summary": 8, "price_stats_approx": 1, "approx_cardinality": 9}
-    assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
+# Queries without SQL have tests of their own. Here they only have to cope with empty tables.
+CASES = [
+    (name, tables)
+    for name in QUERIES
+    for tables in ("data_dir", "awkward_dir", "empty_dir")
+    if name in STATEMENTS or tables == "empty_dir"
+]
+ROWS_WITHOUT_INPUT = {"price_summary": 8, "price_stats_approx": 1, "approx_cardinality": 9}
+
+
+def check(spark, name, folder):
+    result = QUERIES[name](spark.newSession(), folder)
+    assert not re.findall(UNWANTED_OPERATORS, result._jdf.queryExecution().simpleString())
+    if name in STATEMENTS:
+        assert_matches_sql(result, STATEMENTS[name], folder)
+    else:
+        assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """The selected cases, run several at a time, because one small query leaves most cores idle."""
+    tests = (item for item in request.session.items if item.parent is request.node)
+    selected = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, tables): pool.submit(check, spark, name, request.getfixturevalue(tables))
+        for name, tables in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query(outcomes, name, tables):
+    outcomes[name, tables].result()
