@@ -15,6 +15,8 @@ from tillstream.llm.arrays import distinct, offsets_of, pieces, spans
 from tillstream.llm.optimizer import Adam, Weights, sum_by_row
 from tillstream.llm.words import Words, plain_words
 
+_TEXTS_OF_A_COMMON_WORD = 200
+
 
 @dataclass(frozen=True)
 class CnnSettings:
@@ -93,7 +95,7 @@ class TextCnn:
 
     def _responses(self, vectors: np.ndarray) -> np.ndarray:
         """Per filter and word, the response to the words from there on."""
-        first, *later = self.weights["filters"]
+        first, *later = self.weights["filters"] * _filter_reach(self.settings)[:, :, None]
         responses = first @ vectors.T + self.weights["filter_bias"][:, None]
         for offset, filters in enumerate(later, 1):
             responses[:, :-offset] += filters @ vectors[offset:].T
@@ -135,16 +137,19 @@ def _untrained(examples: pa.Table, settings: CnnSettings, random: np.random.Gene
     """A network whose first dimension, and first filter of each width, start from word evidence.
 
     Pooling passes a gradient to one place per text. From a random start that is seldom a telling
-    word, and the network would learn its examples by heart.
+    word, and the network would learn its examples by heart. So the other dimensions start random
+    only for common words, which lets the wider filters learn phrases of them.
     """
-    hashes, evidence = _evidence(examples, settings)
+    hashes, evidence, texts = _evidence(examples, settings)
     by_strength = np.argsort(-np.abs(evidence), kind="stable")
     buckets = _bucket(hashes[by_strength], settings.hash_buckets)
     buckets, strongest = np.unique(buckets, return_index=True)
-    owners = np.zeros(settings.hash_buckets, np.uint64)
-    owners[buckets] = hashes[by_strength[strongest]]
+    chosen, owners = by_strength[strongest], np.zeros(settings.hash_buckets, np.uint64)
+    owners[buckets] = hashes[chosen]
     embeddings = np.zeros((settings.hash_buckets + 1, settings.dimensions))
-    embeddings[buckets, 0] = np.maximum(evidence[by_strength[strongest]], 0)
+    spread = texts[chosen, None] / (texts[chosen, None] + _TEXTS_OF_A_COMMON_WORD)
+    embeddings[buckets] = random.normal(0, spread / 2, (len(chosen), settings.dimensions))
+    embeddings[buckets, 0] = np.maximum(evidence[chosen], 0)
     reach = _filter_reach(settings)
     filters = random.normal(0, 0.1, (*reach.shape, settings.dimensions)) * reach[:, :, None]
     filters[0, :: settings.filters_per_width, 0] = 1
@@ -159,8 +164,8 @@ def _untrained(examples: pa.Table, settings: CnnSettings, random: np.random.Gene
     return TextCnn(settings, owners, {name: np.float32(array) for name, array in weights.items()})
 
 
-def _evidence(examples: pa.Table, settings: CnnSettings) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes that several texts have, with their log odds ratio, shrunk where it is unsure."""
+def _evidence(examples: pa.Table, settings: CnnSettings) -> tuple[np.ndarray, ...]:
+    """The hashes that several texts have, their cautious log odds ratios, and their text counts."""
     found = [[np.empty(0, np.uint64)], [np.empty(0, np.uint64)]]
     for piece in pieces(examples.to_batches()):
         words = plain_words(piece["text"])
@@ -174,7 +179,8 @@ def _evidence(examples: pa.Table, settings: CnnSettings) -> tuple[np.ndarray, np
     clean, marked = (own.searchsorted(hashes, "right") - own.searchsorted(hashes) for own in found)
     share = (len(found[1]) + 1) / (len(found[0]) + len(found[1]) + 2)
     ratio = np.log((marked / share + 2) / (clean / (1 - share) + 2))
-    return hashes, ratio * (clean + marked) / (clean + marked + 5)
+    texts = clean + marked
+    return hashes, ratio * texts / (texts + 5), texts
 
 
 def _word_hashes(words: Words, settings: CnnSettings) -> list[np.ndarray]:
