@@ -20,6 +20,8 @@ BOUNDARY = 0
 # Logits are clipped to this, so that their exponentials are finite and positive in 32 bits.
 _LOGIT_LIMIT = 40
 _WINDOWS_PER_BATCH = 512
+# At the full rate, attention fixes on one position before the rest has learned what to look for.
+_PACE = {"query": 0.1, "key": 0.1}
 
 
 @dataclass(frozen=True)
@@ -131,7 +133,7 @@ class AttentionModel:
     def trained(self, windows: Windows, rate: float, seed: int) -> "AttentionModel":
         """A copy after one pass over the windows, in which the learning rate falls from `rate`."""
         model = self.with_flat_weights(self.flat_weights())
-        optimizer, size = Adam(model.weights), self.settings.windows_per_step
+        optimizer, size = Adam(model.weights, _PACE), self.settings.windows_per_step
         order = np.random.default_rng(seed).permutation(len(windows.symbols))
         for start in range(0, len(order), size):
             batch = order[start : start + size]

@@ -1,16 +1,23 @@
 """Gradient descent for the small networks that are trained in NumPy."""
 
+from collections.abc import Mapping
+
 import numpy as np
 
 Weights = dict[str, np.ndarray]
 
+_DECAY = 0.9, 0.99
+
 
 class Adam:
-    """Updates named arrays in place, as in Kingma and Ba, "Adam" (2015)."""
+    """Updates named arrays in place, as in Kingma and Ba, "Adam" (2015).
+
+    `pace` scales the learning rate of the arrays that it names.
+    """
 
-    def __init__(self, weights: Weights, decay: tuple[float, float] = (0.9, 0.99)):
+    def __init__(self, weights: Weights, pace: Mapping[str, float] | None = None):
         self._weights = weights
-        self._decay = decay
+        self._pace = pace or {}
         self._means = {name: np.zeros_like(array) for name, array in weights.items()}
         self._squares = {name: np.zeros_like(array) for name, array in weights.items()}
         self._steps = 0
@@ -18,13 +25,13 @@ class Adam:
     def step(self, gradients: Weights, rate: float) -> None:
         """Move every weight against its gradient, by about `rate` at most."""
         self._steps += 1
-        first, second = self._decay
+        first, second = _DECAY
         rate *= (1 - second**self._steps) ** 0.5 / (1 - first**self._steps)
         for name, gradient in gradients.items():
             mean, square = self._means[name], self._squares[name]
             mean += (1 - first) * (gradient - mean)
             square += (1 - second) * (gradient * gradient - square)
-            self._weights[name] -= rate * mean / (np.sqrt(square) + 1e-6)
+            self._weights[name] -= rate * self._pace.get(name, 1) * mean / (np.sqrt(square) + 1e-6)
 
 
 def sum_by_row(rows: np.ndarray, values: np.ndarray, height: int) -> np.ndarray:
