@@ -17,7 +17,6 @@ LOWEST_PRICE = 0.01
 HIGHEST_PRICE = 5000.0
 
 _EXACT = "decimal(34,18)"
-_LARGEST_EXACT = 1e16
 _LARGEST_IN_CENTS = 100_000
 
 
@@ -72,15 +71,16 @@ def price_flag(
 
 
 def exact(price: ColumnOrName) -> Column:
-    """A price as the decimal it is written as, to 18 places; null from 1e16 on."""
-    return as_column(price).try_cast(_EXACT)
+    """A price as the decimal it is written as; null if 16 digits and 18 places cannot hold it."""
+    decimal = as_column(price).try_cast(_EXACT)
+    return F.when(decimal.cast("double") == as_column(price), decimal)
 
 
 def exact_sum(price: ColumnOrName = "price") -> Column:
     """Aggregate: the sum of the finite prices as a decimal, whatever the order of the rows.
 
     Converting a double to a decimal is slow, so prices in whole cents are summed as integers and
-    only the others are converted. The sum is 0 without prices, and null if it is out of range.
+    only the others are converted. The sum is 0 without prices, and null unless it is exact.
     """
     price = as_column(price)
     cents = F.rint(price * 100)
@@ -90,7 +90,7 @@ def exact_sum(price: ColumnOrName = "price") -> Column:
     cents_sum = F.try_sum(F.when(in_cents, cents.try_cast("bigint")).otherwise(0))
     other_sum = F.when(F.count(other) == 0, 0).otherwise(F.try_sum(exact(other)))
     total = F.try_add(cents_sum.cast("decimal(19,0)") * F.expr("0.01BD"), other_sum)
-    return F.when(F.count_if(F.abs(other) >= _LARGEST_EXACT) == 0, total)
+    return F.when(F.count(exact(other)) == F.count(other), total)
 
 
 def in_cents(exact_value: Column, approximate_value: Column) -> Column:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.measures import FUNNEL_COLUMNS, funnel_measures, or_zero, totals
 from tillstream.functions.text import empty_as_null
-from tillstream.functions.time import MINUTE
-from tillstream.operators.events import having, with_timestamp
+from tillstream.functions.time import MINUTE, period_of
+from tillstream.operators.events import having, timed
 from tillstream.plans.reshape import fan_out, overall, records
 from tillstream.plans.scratch import materialize
 from tillstream.sources.files import save_table
@@ -26,6 +26,7 @@ _BINS_PER_DOUBLING = 3
 def score_sessions(events: DataFrame, output: str) -> DataFrame:
     """Each session's `TRAITS`, its `anomaly_score` and the `main_reason` for it.
 
+    `events_per_minute` counts the session's busiest minute, which no stray timestamp can dilute.
     `unseen_purchases` are those of products that the session neither viewed nor carted. The model
     is saved in `<output>/session_norms`.
     """
@@ -56,21 +57,18 @@ def _bin(trait: str) -> Column:
 
 
 def _session_traits(events: DataFrame) -> DataFrame:
-    second = F.unix_seconds("event_timestamp")
-    products = (
-        with_timestamp(having(events, "user_session"))
-        .groupBy("user_session", "user_id", "product_id")
-        .agg(*funnel_measures(), F.min(second).alias("started"), F.max(second).alias("ended"))
-    )
+    rows = having(events, "user_session")
+    products = rows.groupBy("user_session", "user_id", "product_id").agg(*funnel_measures())
     unseen = F.when(F.col("views") + F.col("carts") == 0, F.col("purchases"))
-    minutes = F.greatest((F.max("ended") - F.min("started")) / MINUTE, F.lit(1))
     sessions = products.groupBy("user_session").agg(
         *totals(*FUNNEL_COLUMNS),
-        (F.sum("event_count") / minutes).alias("events_per_minute"),
         F.count_distinct(empty_as_null("user_id")).alias("users"),
         or_zero(F.sum(unseen)).alias("unseen_purchases"),
     )
-    return sessions.select("user_session", *TRAITS)
+    minutes = timed(rows).groupBy("user_session", period_of("second", MINUTE)).count()
+    busiest = minutes.groupBy("user_session").agg(F.max("count").alias("events_per_minute"))
+    paced = sessions.join(busiest, "user_session", "left").fillna({"events_per_minute": 0})
+    return paced.select("user_session", *TRAITS)
 
 
 def _fit_norms(sessions: DataFrame) -> DataFrame:

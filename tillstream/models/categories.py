@@ -4,22 +4,21 @@ Products that share a session or a brand with a product vote for their own categ
 own vote is taken out of every tally again, so predictions for known products are a fair test.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import non_empty
 from tillstream.operators.events import categorized, having
 from tillstream.plans.joins import look_up
-from tillstream.plans.ranking import highest_first, top_k_per_group
-from tillstream.plans.reshape import fan_out
+from tillstream.plans.ranking import highest_first, top_k, top_k_per_group
+from tillstream.plans.reshape import fan_out, records
 from tillstream.plans.scratch import materialize, stage
 from tillstream.sources.files import save_table
 
 # The votes that one context hands out. They are whole numbers, so that ties do not depend on the
-# order of summation. The whole shop only decides for products that have no other company.
+# order of summation.
 _SESSION_VOTES = 10**9
 _BRAND_VOTES = 2 * 10**9
-_SHOP_VOTES = 10**5
 
 
 def assign_categories(events: DataFrame, output: str) -> DataFrame:
@@ -30,18 +29,16 @@ def assign_categories(events: DataFrame, output: str) -> DataFrame:
     rows = having(events, "product_id")
     carried = categorized(rows).groupBy("product_id", "top_category").count()
     usual = top_k_per_group(carried, ["product_id"], highest_first("count", "top_category"), 1)
-    known = usual.select("product_id", F.col("top_category").alias("known_category"))
+    known = stage(usual.select("product_id", F.col("top_category").alias("known_category")))
 
     contexts = [
         {"votes": _SESSION_VOTES, "context": F.col("user_session")},
         {"votes": _BRAND_VOTES, "context": F.col("brand")},
-        {"votes": _SHOP_VOTES, "context": "shop"},
     ]
     company = rows.select("product_id", fan_out(contexts)).where(non_empty("context")).distinct()
     members = stage(look_up(company, known, "product_id", "left"))
-    products = members.where(F.col("votes") == _SHOP_VOTES).select("product_id", "known_category")
-    # Only the sole product with a known category can be left without any vote.
-    predicted = F.coalesce("category", "known_category").alias("predicted_category")
+    products = rows.select("product_id").distinct().join(known, "product_id", "left")
+    predicted = F.coalesce("category", _most_common_other(known)).alias("predicted_category")
     assigned = materialize(
         products.join(_elect(members), "product_id", "left").select(*products.columns, predicted)
     )
@@ -50,6 +47,18 @@ def assign_categories(events: DataFrame, output: str) -> DataFrame:
     return assigned
 
 
+def _most_common_other(known: DataFrame) -> Column:
+    """For a product without company: the most common category among all other products."""
+    counts = known.groupBy("known_category").count()
+    leaders = top_k(counts, 2, "count", "known_category").collect() or [(None, 0)]
+    own = F.col("known_category")
+    standings = records(
+        {"deficit": own.eqNullSafe(category).cast("bigint") - count, "category": category}
+        for category, count in leaders
+    )
+    return F.array_min(standings)["category"]
+
+
 def _elect(members: DataFrame) -> DataFrame:
     """Each product's winning `category`. Members meet a context's tally, never each other."""
     context = ["votes", "context"]

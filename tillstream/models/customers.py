@@ -9,17 +9,18 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.measures import event_count, price_of, step_counts, total
+from tillstream.functions.measures import event_count, or_zero, price_of, step_counts, total
 from tillstream.models.fitting import fit_and_predict
 from tillstream.operators.events import having, timed
+from tillstream.plans.reshape import overall
 from tillstream.plans.scratch import materialize
 from tillstream.schema import PURCHASE
+from tillstream.sources.files import save_table
 
 HORIZON_DAYS = 28
 
 # Old activity fades, so that features mean the same however long the history is.
 _HALF_LIFE_DAYS = 21
-_SPEND_CEILING = 10_000.0
 
 
 def predict_churn(
@@ -38,18 +39,40 @@ def predict_spend(
 ) -> DataFrame:
     """For all users known before `cutoff`: what they will spend within one horizon.
 
-    Spend is modelled as a fraction of a ceiling. Predictions then add up to the actual total
-    although most users buy nothing, and neither a mistyped price nor a robot makes them run away.
+    A prediction is the chance of buying times the amount that such a user spends if they do. The
+    unit of the prices does not matter, and no amount is capped.
     """
-    earlier, now = _snapshots(events, cutoff, horizon_days)
-    ceiling = F.lit(_SPEND_CEILING)
-    features = [*_activity(), F.log1p(F.least("faded_spend", ceiling))]
-    outcome = F.least("actual_spend", ceiling) / ceiling
-    scored = fit_and_predict(earlier, now, features, outcome, f"{output}/spend_model")
-    prediction = (F.col("prediction") * ceiling).alias("predicted_spend")
+    earlier, now = map(materialize, _snapshots(events, cutoff, horizon_days))
+    buys = F.col("actual_spend") > 0
+    scored = fit_and_predict(earlier, now, _activity(), buys, f"{output}/spend_model")
+    curve = save_table(_fit_amounts(earlier.where(buys)), output, "spend_amounts").first()
+    amount = curve.base * F.exp(curve.power * _affluence(F.lit(curve.typical)))
+    prediction = (F.col("prediction") * amount).alias("predicted_spend")
     return scored.select("user_id", "past_spend", "actual_spend", prediction)
 
 
+def _affluence(typical_spend: Column) -> Column:
+    return F.log1p(F.col("faded_spend") / typical_spend)
+
+
+def _fit_amounts(buyers: DataFrame) -> DataFrame:
+    """One row: a buyer spends `base * (1 + faded_spend / typical) ^ power`.
+
+    The power is fitted between logarithms, where a robot or a mistyped price weighs little. The
+    base then makes the amounts add up to what the buyers spent.
+    """
+    log_spend, count = F.log("actual_spend"), F.count("*")
+    typical = overall(buyers, F.exp(F.avg(log_spend)))
+    buyers = materialize(buyers.withColumn("affluence", _affluence(typical)))
+    ridge = count * F.covar_pop("affluence", log_spend) / (count * F.var_pop("affluence") + 1)
+    power = buyers.agg(or_zero(ridge)).first()[0]
+    return buyers.agg(
+        F.exp(or_zero(F.avg(log_spend))).alias("typical"),
+        F.lit(power).alias("power"),
+        or_zero(F.sum("actual_spend") / F.sum(F.exp(power * F.col("affluence")))).alias("base"),
+    )
+
+
 def _activity() -> list[Column]:
     faded = ("faded_days", "faded_event_count", "faded_carts", "faded_purchases")
     return [F.log1p(name) for name in ("days_away", "days_known", *faded)]

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.measures import or_zero
@@ -10,17 +10,17 @@ from tillstream.operators.events import categorized, of_type, timed
 from tillstream.plans.scratch import materialize
 from tillstream.schema import PURCHASE
 
-# A day that sells this many times its week's level is taken for a promotion, and not fitted.
-_PROMOTION_LIFT = 1.4
-
 
 def forecast_demand(
-    events: DataFrame, first_day: date, last_day: date, horizon_days: int = 14
+    events: DataFrame, first_day: date, last_day: date, horizon_days: int = 14, swing: float = 0.2
 ) -> DataFrame:
     """Fit on `first_day` to `last_day`, and forecast each of the following `horizon_days`.
 
     A forecast is the category's own linear trend times a weekday factor that the whole shop shares.
     Beside it stand the actual units and a baseline: the same weekday of the last training week.
+
+    All days are fitted. One weighs less the further the shop's sales stray from their week's level,
+    beyond the ordinary relative `swing`, so a promotion or an outage hardly bends the trend.
     """
     day, units = F.col("day"), F.col("units")
     sold = (
@@ -39,14 +39,17 @@ def forecast_demand(
         .withColumn("units", or_zero(units))
     )
 
-    category = Window.partitionBy("top_category")
-    level = F.when(F.col("is_fitted"), F.try_divide(units, "factor"))
-    growth = F.regr_slope(level, day).over(category)
-    trend = F.regr_intercept(level, day).over(category) + growth * day
-    forecast = F.coalesce(trend, F.avg(level).over(category)) * F.col("factor")
+    def mean(value: Column) -> Column:
+        weight, category = F.col("weight"), Window.partitionBy("top_category")
+        return F.sum(weight * value).over(category) / F.sum(weight).over(category)
+
+    level = units / F.col("factor")
+    covariance = mean(level * day) - mean(level) * mean(day)
+    growth = or_zero(F.try_divide(covariance, mean(day * day) - mean(day) * mean(day)))
+    forecast = (mean(level) + growth * (day - mean(day))) * F.col("factor")
     same_weekday = Window.partitionBy("top_category", F.pmod(day, 7))
     return (
-        series.join(F.broadcast(_day_factors(series)), "day")
+        series.join(F.broadcast(_day_factors(series, swing)), "day")
         .select(
             "top_category",
             F.date_add(F.lit(last_day), day).alias("forecast_date"),
@@ -58,8 +61,8 @@ def forecast_demand(
     )
 
 
-def _day_factors(series: DataFrame) -> DataFrame:
-    """One row per day of the calendar: its weekday's `factor`, and whether it `is_fitted`.
+def _day_factors(series: DataFrame, swing: float) -> DataFrame:
+    """One row per day of the calendar: its weekday's `factor`, and a training day's `weight`.
 
     The factor is the median over the training weeks, so one promotion does not shift a weekday.
     """
@@ -67,7 +70,8 @@ def _day_factors(series: DataFrame) -> DataFrame:
     week, weekday = Window.partitionBy(F.ceil(day / 7)), Window.partitionBy(F.pmod(day, 7))
     # One extra unit a day keeps the factors near 1 for a shop that sells little.
     known_units = (F.sum(F.when(day <= 0, F.col("units"))) + 1).alias("units")
-    units, level = F.col("units"), F.col("level")
+    units, level, usual = F.col("units"), F.col("level"), F.col("usual")
+    strayed = (level - usual) / (usual * swing + F.sqrt(usual) * 2)
     return (
         series.groupBy("day")
         .agg(known_units)
@@ -75,9 +79,5 @@ def _day_factors(series: DataFrame) -> DataFrame:
         .withColumn("factor", F.coalesce(F.median("relative").over(weekday), F.lit(1.0)))
         .withColumn("level", units / F.col("factor"))
         .withColumn("usual", F.median(level).over(week))
-        .select(
-            "day",
-            "factor",
-            (level <= F.col("usual") * _PROMOTION_LIFT + F.sqrt("usual") * 3).alias("is_fitted"),
-        )
+        .select("day", "factor", (1 / (1 + F.pow(strayed, 4))).alias("weight"))
     )

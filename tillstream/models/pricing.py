@@ -4,29 +4,31 @@ Both models regress carts per view on the logarithm of the price, weighted by vi
 intercept per product. So only price changes count, not differences between products.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.measures import step_counts, totals
+from tillstream.functions.measures import or_zero, step_counts, totals
 from tillstream.functions.prices import is_finite
-from tillstream.operators.events import categorized, having, of_type
+from tillstream.functions.text import top_category
+from tillstream.operators.events import having, of_type
 from tillstream.plans.joins import look_up
 from tillstream.plans.ranking import highest_first, top_k_per_group
+from tillstream.plans.reshape import overall
 from tillstream.plans.scratch import materialize
 from tillstream.schema import CART, VIEW
 
-_PRODUCT = ["top_category", "product_id"]
-
-# A price this many times above or below a product's usual one is taken for a typing error.
-_PLAUSIBLE_FACTOR = 3
 # The spread of products' elasticities around their category's that is assumed before any data.
 _ELASTICITY_SPREAD = 0.5
 
 
 def price_sensitivity(events: DataFrame) -> DataFrame:
     """Per top category: the `slope` of the cart rate, null if no product was ever repriced."""
+    cells = _price_cells(having(events, "category_code")).where("views > 0")
+    cells = materialize(cells.withColumn("trust", F.lit(1)))
     return (
-        _product_moments(materialize(_price_cells(events)))
+        _product_moments(cells, ["top_category", "product_id"])
         .groupBy("top_category")
         .agg(
             *totals("cells", "views"),
@@ -37,92 +39,90 @@ def price_sensitivity(events: DataFrame) -> DataFrame:
 
 
 def propose_prices(events: DataFrame) -> DataFrame:
-    """For each product: the price, within those it has had, with the most cart value per view.
+    """For each viewed product: the price, of those it has had, with the most cart value per view.
 
-    A product's `elasticity` is its own estimate, drawn towards its category's the less data it has.
-    `expected_gain` is the relative change in value against the usual (most viewed) price.
+    A product's `elasticity` is its own estimate, drawn towards its category's the less data it has,
+    or towards the whole shop's if it has no category. `expected_gain` is the relative change in
+    value against the usual (most viewed) price. Every price counts, but less the further it lies
+    from the usual one: a third at twice or half of it, and next to nothing at a mistyped tenfold.
     """
-    cells = materialize(_price_cells(events))
-    order = highest_first("views", "top_category", "price")
-    usual = top_k_per_group(cells, ["product_id"], order, 1).select(
-        *_PRODUCT, F.col("price").alias("usual_price")
-    )
-    relative_price = F.col("price") / F.col("usual_price")
-    plausible = materialize(
-        look_up(cells, usual, _PRODUCT).where(
-            relative_price.between(1 / _PLAUSIBLE_FACTOR, _PLAUSIBLE_FACTOR)
-        )
-    )
-    # Carts are roughly Poisson, so the elasticity `xy / evidence` has the precision `evidence`.
-    products = materialize(
-        _product_moments(plausible, "usual_price").withColumn("evidence", F.expr("xx * cart_rate"))
+    sightings = materialize(_price_cells(events))
+    categories = _most_viewed(sightings.where(F.isnotnull("top_category")), "top_category")
+    cells = sightings.groupBy("product_id", "price").agg(*totals("views", "carts"))
+    usual = _most_viewed(cells, "price").withColumnRenamed("price", "usual_price")
+    trust = F.exp(-F.pow(F.log2("price") - F.log2("usual_price"), 2))
+    cells = materialize(
+        look_up(cells.where("views > 0"), usual, "product_id").withColumn("trust", trust)
     )
-    prior = _ELASTICITY_SPREAD**-2
-    # Without evidence a category's elasticity is -1, at which no price change pays.
-    pooled = (F.sum("xy") - prior) / (F.sum("evidence") + prior)
-    categories = products.groupBy("top_category").agg(pooled.alias("pooled"))
-    own = (F.col("xy") + F.col("pooled") * prior) / (F.col("evidence") + prior)
-
-    elasticity = F.col("elasticity")
+    products = _product_moments(cells, ["product_id"]).join(categories, "product_id", "left")
 
     def value_at(price: str) -> Column:
-        response = 1 + elasticity * (F.log(price) - F.col("mean_log_price"))
+        response = 1 + F.col("elasticity") * (F.log(price) - F.col("mean_log_price"))
         return F.col(price) * F.greatest(response, F.lit(0.0))
 
-    peak = F.when(elasticity < 0, F.exp(F.col("mean_log_price") - 1 / elasticity - 1))
-    proposal = F.greatest("lowest_price", F.least(F.round(peak, 2), "highest_price"))
-    pays = value_at("proposed_price") > value_at("usual_price")
-    better = F.when(pays, F.col("proposed_price")).otherwise(F.col("usual_price"))
-    gain = F.try_divide(value_at("proposed_price"), value_at("usual_price")) - 1
-    return (
-        products.join(categories, "top_category")
-        .withColumn("elasticity", own)
-        .withColumn("proposed_price", proposal)
-        .withColumn("proposed_price", better)
-        .select(
-            "product_id",
-            "top_category",
-            "views",
-            "usual_price",
-            "lowest_price",
-            "highest_price",
-            "elasticity",
-            "proposed_price",
-            gain.alias("expected_gain"),
-        )
+    gain = F.try_divide(value_at("price"), value_at("usual_price")) - 1
+    offers = look_up(cells.drop("views"), _with_elasticity(products), "product_id")
+    order = [F.desc(or_zero(gain) * F.col("trust")), F.desc("trust"), "price"]
+    return top_k_per_group(offers, ["product_id"], order, 1).select(
+        "product_id",
+        "top_category",
+        "views",
+        "usual_price",
+        "lowest_price",
+        "highest_price",
+        "elasticity",
+        F.col("price").alias("proposed_price"),
+        gain.alias("expected_gain"),
     )
 
 
 def _price_cells(events: DataFrame) -> DataFrame:
-    """Views and carts per category, product and price at which it was viewed."""
+    """Views and carts per category, product and price."""
     priced = having(events, "product_id").where(is_finite() & (F.col("price") > 0))
     return (
-        categorized(of_type(priced, VIEW, CART))
-        .groupBy(*_PRODUCT, "price")
+        of_type(priced, VIEW, CART)
+        .groupBy(top_category().alias("top_category"), "product_id", "price")
         .agg(*step_counts())
-        .where(F.col("views") > 0)
         .drop("purchases")
     )
 
 
-def _product_moments(cells: DataFrame, *attributes: str) -> DataFrame:
+def _most_viewed(cells: DataFrame, column: str) -> DataFrame:
+    views = cells.groupBy("product_id", column).agg(*totals("views"))
+    best = top_k_per_group(views, ["product_id"], highest_first("views", column), 1)
+    return best.select("product_id", column)
+
+
+def _with_elasticity(products: DataFrame) -> DataFrame:
+    # Carts are roughly Poisson, so the elasticity `xy / evidence` has the precision `evidence`.
+    products = materialize(products.withColumn("evidence", F.expr("xx * cart_rate")))
+    prior = _ELASTICITY_SPREAD**-2
+    # Without evidence an elasticity is -1, at which no price change pays.
+    pooled = (F.sum("xy") - prior) / (F.sum("evidence") + prior)
+    categories = products.groupBy("top_category").agg(pooled.alias("pooled"))
+    expected = F.coalesce("pooled", overall(products, pooled))
+    own = (F.col("xy") + expected * prior) / (F.col("evidence") + prior)
+    return look_up(products, categories, "top_category", "left").withColumn("elasticity", own)
+
+
+def _product_moments(cells: DataFrame, product: Sequence[str]) -> DataFrame:
     """Per product: its means, and the weighted sums `xx` and `xy` of the deviations from them."""
-    views = F.col("views")
-    means = cells.groupBy(*_PRODUCT).agg(
-        (F.sum(views * F.log("price")) / F.sum(views)).alias("mean_log_price"),
-        (F.sum("carts") / F.sum(views)).alias("cart_rate"),
+    weight = F.col("views") * F.col("trust")
+    means = cells.groupBy(*product).agg(
+        (F.sum(weight * F.log("price")) / F.sum(weight)).alias("mean_log_price"),
+        (F.sum(F.col("carts") * F.col("trust")) / F.sum(weight)).alias("cart_rate"),
         F.count("*").alias("cells"),
     )
     dx = F.when(F.col("cells") > 1, F.log("price") - F.col("mean_log_price")).otherwise(0.0)
-    dy = F.col("carts") / views - F.col("cart_rate")
+    dy = F.col("carts") / F.col("views") - F.col("cart_rate")
     return (
-        look_up(cells, means, _PRODUCT)
-        .groupBy(*means.columns, *attributes)
+        look_up(cells, means, list(product))
+        .groupBy(*means.columns)
         .agg(
             *totals("views"),
             F.min("price").alias("lowest_price"),
             F.max("price").alias("highest_price"),
-            F.sum(views * dx * dx).alias("xx"),
-            F.sum(views * dx * dy).alias("xy"),
+            F.sum(weight * dx * dx).alias("xx"),
+            F.sum(weight * dx * dy).alias("xy"),
         )
     )

@@ -25,6 +25,8 @@ from tillstream.plans.scratch import materialize, stage
 from tillstream.schema import FUNNEL_STEPS
 from tillstream.sources.files import save_table
 
+RECOMMENDATIONS = "recommendations"
+
 _WHOLE_SHOP = ""
 # The whole shop's shelf weighs as much as this many touched products.
 _SHOP_WEIGHT = 10
@@ -110,7 +112,7 @@ def recommend_as_of(events: DataFrame, cutoff: date, output: str, k: int = 10) -
     is_known = F.col("second") < day_start(cutoff)
     touched = stage(touched_products(rows.where(is_known)))
     shelves = save_table(fit_shelves(touched), output, "shelves")
-    stored = save_table(recommend(shelves, touched, k), output, "recommendations")
+    stored = save_table(recommend(shelves, touched, k), output, RECOMMENDATIONS)
 
     later = rows.where(~is_known).select("user_id", "product_id", F.lit(True).alias("is_hit"))
     checked = stored.join(later.distinct(), ["user_id", "product_id"], "left")
