@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import arrow_table, event, frame
 from tests.compare import assert_matches_sql, assert_rows, duck
+from tillstream.operators import also_viewed, baskets
 from tillstream.operators.also_viewed import also_viewed_products
 from tillstream.operators.baskets import frequent_baskets
+from tillstream.plans import fixed_point
 from tillstream.plans.components import connected_components
 from tillstream.plans.fixed_point import solve
 from tillstream.queries import behaviour
@@ -150,13 +152,14 @@ def sessions_with(event_type, contents):
     ]
 
 
-@pytest.mark.parametrize("list_length", [1024, 2])
-def test_also_viewed_is_exact_with_wide_sessions(spark, tmp_path, list_length):
+@pytest.mark.parametrize("further", [0, 1100])
+def test_also_viewed_is_exact_with_wide_sessions(spark, tmp_path, further):
     rng = random.Random(5)
     crawls = [range(120), range(120), range(40, 140), *(rng.sample(range(150), 45) for _ in "ab")]
+    crawls += [rng.sample(range(100, 200), 17) for _ in range(further)]
     ordinary = [rng.sample(range(0, 150, 2), rng.randint(1, 9)) for _ in range(60)]
     folder = as_table(tmp_path, sessions_with("view", crawls + ordinary))
-    found = also_viewed_products(shop_events(spark, folder), tile_size=4, list_length=list_length)
+    found = also_viewed_products(shop_events(spark, folder), tile_size=4)
     assert_matches_sql(found, statement("also_viewed_products"), folder)
 
 
@@ -175,3 +178,49 @@ def test_baskets_are_exact_with_huge_baskets(spark, tmp_path):
     folder = as_table(tmp_path, sessions_with("cart", huge + ordinary))
     found = frequent_baskets(shop_events(spark, folder), tile_size=3)
     assert_matches_sql(found, statement("frequent_baskets"), folder)
+
+
+@pytest.fixture
+def results_of(monkeypatch):
+    """Keep what an inner step returns, to measure its work."""
+
+    def watch(module, name):
+        step, results = getattr(module, name), []
+
+        def watched(*given):
+            results.append(step(*given))
+            return results[-1]
+
+        monkeypatch.setattr(module, name, watched)
+        return results
+
+    return watch
+
+
+def test_crawlers_with_different_subsets_bring_few_of_their_pairs(spark, tmp_path, results_of):
+    rng, companions = random.Random(6), results_of(also_viewed, "_wide_companions")
+    crawls = [rng.sample(range(400), 200) for _ in range(30)]
+    folder = as_table(tmp_path, sessions_with("view", crawls))
+    found = also_viewed_products(shop_events(spark, folder), tile_size=40)
+    assert_matches_sql(found, statement("also_viewed_products"), folder)
+    assert companions[0].count() < 0.03 * 30 * 200 * 199
+
+
+def test_two_hundred_robot_baskets_propose_no_pairs(spark, tmp_path, results_of):
+    candidates = results_of(baskets, "_candidates")
+    contents = [*[range(100)] * 200, [1, 2], *([n] for n in range(100))]
+    events = shop_events(spark, as_table(tmp_path, sessions_with("cart", contents)))
+    found = frequent_baskets(events, min_baskets=201, tile_size=10)
+    assert_rows(found.select("products", "baskets"), [(["1", "2"], 201)])
+    assert [level.count() for level in candidates] == [1]
+
+
+def test_a_node_with_a_third_of_the_edges_is_spread_over_many_keys(spark, results_of):
+    arranged, size = results_of(fixed_point, "_arrange"), 40_000
+    nodes = spark.range(size).selectExpr("id AS node", "0D AS x", "1D AS x_base")
+    ends = ["explode(array(0, 1 + id % 50, 51 + id % 49)) AS source", "id AS target"]
+    edges = spark.range(100, size).selectExpr(*ends, "0.5D AS weight")
+    solved = solve(nodes, edges, ["x"], F.max("x_change") < 1e-9, broadcast_limit=0)
+    assert dict(solved.groupBy("x").count().collect()) == {1.0: 100, 2.5: size - 100}
+    links, _ = arranged[0]
+    assert links.groupBy("source", "salt").count().agg(F.max("count")).first()[0] < size / 15

@@ -3,35 +3,35 @@
 The result is exact, and no session is left out. But a crawler's session can hold most of the
 catalogue, and listing its pairs would square that. So the *wide* sessions are not expanded:
 
-* Each product carries the short list of wide sessions that it occurs in. Intersecting two such
-  lists gives what the wide sessions add to a pair that was found elsewhere.
-* Pairs that meet in wide sessions only are found by two exact filters. A pair needs two shared
-  sessions, so each product's widest can be skipped. And among products with the same list the
-  least viewed are the most similar to anything, so only `k + 1` of them need to be offered.
+* Each product carries the list of the wide sessions that it occurs in. Intersecting two such lists
+  gives what the wide sessions add to a pair that was found elsewhere.
+* Pairs from ordinary sessions, and among products with neighbouring lists, give each product a
+  floor: the similarity that a further companion has to reach.
+* Pairs that meet in wide sessions only are found by exact filters. The floor says how many sessions
+  a pair must share, and all but one of that many can be skipped. Among products with the same list
+  the least viewed are the most similar to anything, so only `k + 1` of them need to be offered.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.measures import or_zero
 from tillstream.operators.events import having, of_type
 from tillstream.plans.joins import TILE_SIZE, join_in_tiles, look_up, tile_count
-from tillstream.plans.ranking import highest_first, top_k, top_k_per_group
+from tillstream.plans.ranking import highest_first, top_k_per_group, with_place
 from tillstream.plans.reshape import fan_out
 from tillstream.plans.scratch import stage
 from tillstream.schema import VIEW
 
 _MIN_SHARED_SESSIONS = 2
 _TILES_OF_A_WIDE_SESSION = 4
+_NEIGHBOURS_PER_PLACE = 3
 
 
-def also_viewed_products(
-    events: DataFrame, k: int = 5, tile_size: int = TILE_SIZE, list_length: int = 1024
-) -> DataFrame:
+def also_viewed_products(events: DataFrame, k: int = 5, tile_size: int = TILE_SIZE) -> DataFrame:
     """For each product, the `k` most similar ones with which it shares two or more sessions.
 
-    The other arguments affect only speed. `list_length` bounds the per-product lists; any further
-    wide sessions are matched in tiles like the ordinary ones.
+    `tile_size` affects only speed.
     """
     views = stage(
         of_type(having(events, "user_session", "product_id"), VIEW)
@@ -49,62 +49,84 @@ def also_viewed_products(
         .where(F.col("sessions") >= _MIN_SHARED_SESSIONS)
     )
     tiled = views.join(long_sessions, "user_session", "left").fillna({"tiles": 1})
+    is_wide = F.col("tiles") > _TILES_OF_A_WIDE_SESSION
+    meetings = _meetings(tiled.where(~is_wide), "user_session", shared=1)
+    if long_sessions.where(is_wide).isEmpty():
+        return _closest(_scored(_per_pair(meetings), products), k)
 
-    wide = long_sessions.where(F.col("tiles") > _TILES_OF_A_WIDE_SESSION)
-    if wide.isEmpty():
-        return _closest(_per_pair(_meetings(tiled)), products, k)
-
-    # From here on there are at most `list_length` wide sessions, few enough to broadcast.
-    by_width = ("tiles", "user_session")
-    wide = top_k(wide, list_length, *by_width).select(
-        "user_session", F.row_number().over(Window.orderBy(*highest_first(*by_width))).alias("wide")
-    )
+    wide = with_place(long_sessions.where(is_wide), [], highest_first("tiles", "user_session"))
     lists = stage(
-        views.join(F.broadcast(wide), "user_session")
+        look_up(views, wide, "user_session")
         .groupBy("product_id")
-        .agg(F.sort_array(F.collect_list("wide")).alias("wide_sessions"))
+        .agg(F.sort_array(F.collect_list("place")).alias("wide_sessions"))
         .join(products, "product_id")
     )
-    ordinary = tiled.join(F.broadcast(wide), "user_session", "anti")
-    candidates = _per_pair(_meetings(ordinary).union(_wide_candidates(lists, k, tile_size)))
+    run = F.floor(F.col("place") / (_NEIGHBOURS_PER_PLACE * k)).alias("run")
+    runs = with_place(lists, [], ["wide_sessions", "sessions", "product_id"])
+    runs = stage(runs.select("product_id", run, F.lit(1).alias("tiles")))
+    candidates = _per_pair(meetings.union(_meetings(runs, "run", shared=0)))
     in_wide = or_zero(F.array_size(F.array_intersect("low_wide_sessions", "high_wide_sessions")))
     pairs = _for_both(candidates, lists, "wide_sessions", "left").select(
         "low", "high", (F.col("shared") + in_wide).alias("shared")
     )
-    return _closest(pairs, products, k)
+    known = stage(_closest(_scored(pairs, products), k))
+    further = _closest(_wide_companions(lists, known, k, tile_size), k)
+    # Where a pair is in both, `known` has all of its sessions and so the larger figures.
+    best = (F.max(name).alias(name) for name in ("shared_sessions", "similarity"))
+    return _closest(known.union(further).groupBy("product_id", "other_product_id").agg(*best), k)
 
 
 def _per_pair(meetings: DataFrame) -> DataFrame:
     return meetings.groupBy("low", "high").agg(F.sum("shared").alias("shared"))
 
 
-def _meetings(views: DataFrame) -> DataFrame:
-    """A row for each session `shared` by two products, `low` and `high` by id."""
+def _meetings(views: DataFrame, group: str, shared: int) -> DataFrame:
+    """A row for every two products of a group, `low` and `high` by id, that counts as `shared`."""
     low, high = F.col("a.product_id"), F.col("b.product_id")
     return (
-        join_in_tiles(views, views, ["user_session"], "product_id")
+        join_in_tiles(views, views, [group], "product_id")
         .where(low < high)
-        .select(low.alias("low"), high.alias("high"), F.lit(1).alias("shared"))
+        .select(low.alias("low"), high.alias("high"), F.lit(shared).alias("shared"))
     )
 
 
-def _wide_candidates(lists: DataFrame, k: int, tile_size: int) -> DataFrame:
-    """The pairs that can reach a top `k` through wide sessions alone."""
+def _wide_companions(lists: DataFrame, known: DataFrame, k: int, tile_size: int) -> DataFrame:
+    """The companions that beat a product's `k`-th known one by their wide sessions alone."""
+
+    def in_all_but_widest(products: DataFrame, needed: Column) -> DataFrame:
+        others = F.slice("wide_sessions", needed.cast("int"), F.size("wide_sessions"))
+        return products.withColumn("wide", F.explode(others))
+
+    def similarity(shared: Column) -> Column:
+        return shared / (F.col("a.sessions") + F.col("b.sessions") - shared)
 
-    def in_all_but_widest(products: DataFrame) -> DataFrame:
-        others = F.slice("wide_sessions", 2, F.size("wide_sessions"))
-        return products.select("product_id", F.explode(others).alias("wide"))
+    def beats_floor(shared: Column) -> Column:
+        wins_tie = (similarity(shared) == floor) & (F.col("b.product_id") < F.col("rival"))
+        return (similarity(shared) > floor) | wins_tie
 
-    least_viewed = top_k_per_group(lists, ["wide_sessions"], ["sessions", "product_id"], k + 1)
-    seeking, offered = in_all_but_widest(lists), in_all_but_widest(least_viewed)
+    floor, least = F.col("floor"), F.lit(_MIN_SHARED_SESSIONS)
+    floors = known.where(F.col("place") == k).select("product_id", "similarity", "other_product_id")
+    seeking = lists.join(floors.toDF("product_id", "floor", "rival"), "product_id", "left")
+    needed = F.greatest(F.ceil(floor * F.col("sessions") * (1 - 1e-12)), least)
+    seeking = in_all_but_widest(seeking.fillna({"floor": 0.0}), needed)
+    offered = top_k_per_group(lists, ["wide_sessions"], ["sessions", "product_id"], k + 1)
+    offered = in_all_but_widest(offered, least)
     tiles = offered.groupBy("wide").agg(tile_count(F.count("*"), tile_size))
-    sides = (side.join(F.broadcast(tiles), "wide") for side in (seeking, offered))
-    a, b = F.col("a.product_id"), F.col("b.product_id")
+    sides = (look_up(side, tiles, "wide") for side in (seeking, offered))
+
+    common = F.array_intersect("a.wide_sessions", "b.wide_sessions")
+    at_most, shared = F.least(F.size("a.wide_sessions"), F.size("b.wide_sessions")), F.size(common)
     return (
         join_in_tiles(*sides, ["wide"], "product_id")
-        .where(a != b)
-        .select(F.least(a, b), F.greatest(a, b), F.lit(0))
-        .toDF("low", "high", "shared")
+        .where((F.col("a.product_id") != F.col("b.product_id")) & beats_floor(at_most))
+        # A pair is kept only in the narrowest session that it shares.
+        .where((F.array_max(common) == F.col("wide")) & (shared >= least) & beats_floor(shared))
+        .select(
+            "a.product_id",
+            F.col("b.product_id").alias("other_product_id"),
+            shared.cast("bigint").alias("shared_sessions"),
+            similarity(shared).alias("similarity"),
+        )
     )
 
 
@@ -116,18 +138,21 @@ def _for_both(pairs: DataFrame, products: DataFrame, column: str, how: str) -> D
     return pairs
 
 
-def _closest(pairs: DataFrame, products: DataFrame, k: int) -> DataFrame:
+def _scored(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """Every pair in both directions, with its similarity."""
     shared = F.col("shared")
     either = F.col("low_sessions") + F.col("high_sessions") - shared
     directions = [
         {"product_id": F.col("low"), "other_product_id": F.col("high")},
         {"product_id": F.col("high"), "other_product_id": F.col("low")},
     ]
-    scored = _for_both(
-        pairs.where(shared >= _MIN_SHARED_SESSIONS), products, "sessions", "inner"
-    ).select(
+    counted = _for_both(pairs.where(shared >= _MIN_SHARED_SESSIONS), products, "sessions", "inner")
+    return counted.select(
         fan_out(directions), shared.alias("shared_sessions"), (shared / either).alias("similarity")
     )
+
+
+def _closest(scored: DataFrame, k: int) -> DataFrame:
     order = highest_first("similarity", "other_product_id")
     return top_k_per_group(scored, ["product_id"], order, k).select(
         "product_id", "place", "other_product_id", "shared_sessions", "similarity"

@@ -4,25 +4,23 @@ Sets grow one product at a time, and only by joining two frequent sets that diff
 product (Apriori; Agrawal and Srikant, 1994). No basket is ever gathered into an array.
 
 A robot's basket could still offer nearly every combination. Fewer baskets than the threshold can
-never make a set frequent alone, so up to that many of the largest propose nothing. Each becomes
-one bit in a mask per product instead, and a set's support gains the bits its products share.
+never make a set frequent alone, so up to that many of the largest propose nothing. Each set lists
+those of them that hold it instead, and its support gains the length of that list.
 """
 
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.measures import or_zero
 from tillstream.operators.events import having, of_type
 from tillstream.plans.joins import TILE_SIZE, join_in_tiles, look_up, tile_count
 from tillstream.plans.ranking import highest_first, top_k
 from tillstream.plans.scratch import stage
 from tillstream.schema import CART, PURCHASE
 
-_MASK_BITS = 64
-_ITEMSET = ["prefix", "product_id", "mask"]
+_ITEMSET = ["prefix", "product_id"]
 
 
 def frequent_baskets(
@@ -38,64 +36,67 @@ def frequent_baskets(
     basket_count = baskets.count()
     threshold = max(min_baskets, math.ceil(basket_count / one_in))
 
-    levels = [stage(_extend(_frequent_items(items, baskets, threshold, tile_size), threshold))]
-    while _can_extend(levels[-1], len(levels) + 1):
-        levels.append(stage(_extend(levels[-1], threshold)))
-
-    itemsets = reduce(DataFrame.union, levels).select("prefix", "product_id", "baskets").distinct()
-    return itemsets.select(
-        F.array_append("prefix", F.col("product_id")).alias("products"),
+    singles, occurrences = _frequent_items(items, baskets, threshold, tile_size)
+    levels = [singles]
+    while True:
+        candidates = stage(_candidates(stage(occurrences)))
+        levels.append(stage(_frequent_sets(candidates, levels[-1], singles, threshold)))
+        # A larger frequent set would have more frequent subsets of this size than they have items.
+        if len(levels[-1].select("baskets").take(len(levels) + 1)) <= len(levels):
+            break
+        occurrences = candidates.join(levels[-1], _ITEMSET, "semi")
+
+    return reduce(DataFrame.union, levels[1:]).select(
+        _products().alias("products"),
         (F.size("prefix") + 1).alias("set_size"),
         "baskets",
         (F.col("baskets") / basket_count).alias("support"),
     )
 
 
+def _products() -> Column:
+    return F.array_append("prefix", F.col("product_id"))
+
+
 def _frequent_items(
     items: DataFrame, baskets: DataFrame, threshold: int, tile_size: int
-) -> DataFrame:
-    """Where the frequent single products occur, among the baskets that may propose sets."""
-    largest = top_k(
-        baskets.where(F.col("size") > tile_size), min(threshold - 1, _MASK_BITS), "size", "basket"
-    )
-    place = F.row_number().over(Window.orderBy(*highest_first("size", "basket")))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place - 1).alias("bit")
-    marked = items.join(F.broadcast(largest.select("basket", bit)), "basket", "left")
-    frequent = (
-        marked.groupBy("product_id")
-        .agg(F.count("*").alias("baskets"), or_zero(F.bit_or("bit")).alias("mask"))
+) -> tuple[DataFrame, DataFrame]:
+    """The frequent products with their `large` baskets, and where they occur in the others."""
+    largest = top_k(baskets.where(F.col("size") > tile_size), threshold - 1, "size", "basket")
+    number = F.row_number().over(Window.orderBy(*highest_first("size", "basket"))).alias("number")
+    marked = look_up(items, largest.select("basket", number), "basket", "left")
+    singles = stage(
+        marked.groupBy(F.array().cast("array<string>").alias("prefix"), "product_id")
+        .agg(F.collect_list("number").alias("large"), F.count("*").alias("baskets"))
         .where(F.col("baskets") >= threshold)
     )
-    prefix = F.array().cast("array<string>").alias("prefix")
-    proposing = look_up(marked.where(F.isnull("bit")), baskets.where(F.col("size") > 1), "basket")
-    return stage(
-        look_up(proposing, frequent, "product_id").select(
-            "basket", tile_count("size", tile_size), prefix, "product_id", "mask"
-        )
-    )
+    proposing = look_up(marked.where(F.isnull("number")), baskets.where("size > 1"), "basket")
+    tiles = tile_count("size", tile_size)
+    return singles, proposing.join(singles, "product_id").select("basket", tiles, *_ITEMSET)
 
 
-def _extend(occurrences: DataFrame, threshold: int) -> DataFrame:
-    """From where the frequent sets of one size occur, where those of the next size do."""
-    candidates = (
+def _candidates(occurrences: DataFrame) -> DataFrame:
+    """From where the frequent sets of one size occur, where sets of the next size do."""
+    prefix = F.array_append("prefix", F.col("a.product_id")).alias("prefix")
+    return (
         join_in_tiles(occurrences, occurrences, ["basket", "prefix"], "product_id")
         .where(F.col("a.product_id") < F.col("b.product_id"))
-        .select(
-            "basket",
-            "a.tiles",
-            F.array_append("prefix", F.col("a.product_id")).alias("prefix"),
-            "b.product_id",
-            F.col("a.mask").bitwiseAND(F.col("b.mask")).alias("mask"),
-        )
+        .select("basket", "a.tiles", prefix, "b.product_id")
     )
-    frequent = (
+
+
+def _frequent_sets(
+    candidates: DataFrame, smaller: DataFrame, singles: DataFrame, threshold: int
+) -> DataFrame:
+    """A set's large baskets are those that hold both its prefix and its last product."""
+    prefixes = smaller.select(_products().alias("prefix"), F.col("large").alias("of_prefix"))
+    return (
         candidates.groupBy(*_ITEMSET)
-        .agg((F.count("*") + F.bit_count("mask")).alias("baskets"))
+        .count()
+        .join(singles.select("product_id", "large"), "product_id")
+        .where(F.col("count") + F.size("large") >= threshold)
+        .join(prefixes, "prefix")
+        .withColumn("large", F.array_intersect("large", "of_prefix"))
+        .select(*_ITEMSET, "large", (F.col("count") + F.size("large")).alias("baskets"))
         .where(F.col("baskets") >= threshold)
     )
-    return look_up(candidates, frequent, _ITEMSET)
-
-
-def _can_extend(occurrences: DataFrame, set_size: int) -> bool:
-    """A larger frequent set would have `set_size + 1` frequent subsets of this size."""
-    return len(occurrences.select("tiles").take(set_size + 1)) > set_size

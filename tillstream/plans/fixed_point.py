@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.plans.joins import look_up
 from tillstream.plans.scratch import cached, materialize
 
 _ITERATES = 6
@@ -21,6 +22,7 @@ _ITERATES = 6
 _STRIDES = (1, 1, 1, 1, 1, 2, 2, 4, 4, 8, 8, 16)
 _WORTHWHILE_REDUCTION = 0.1
 _EDGES_PER_TASK = 50_000
+_EDGES_PER_SALT = 2_000
 _PAIRS = list(combinations_with_replacement(range(_ITERATES), 2))
 
 
@@ -39,17 +41,20 @@ def solve(
     the columns `x` and `x_change`, the distance between the latest two iterates.
     """
     nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
-    links, strategy = _arrange(materialize(_links(nodes, edges)), broadcast_limit)
-    bases = [f"{name}_base" for name in unknowns]
+    links = materialize(_links(nodes, edges))
+    salts = links.groupBy("source").agg(F.ceil(F.count("*") / _EDGES_PER_SALT).alias("salts"))
+    links, strategy = _arrange(links, salts, broadcast_limit)
+    bases = ["salts", *(f"{name}_base" for name in unknowns)]
 
     with cached(links):
         # Once the cache is filled, the planner can rely on its partitioning.
         links.count()
-        state = nodes.selectExpr("id", *bases, *(f"{x} AS {x}_0" for x in unknowns))
+        state = nodes.join(salts.toDF("id", "salts"), "id")
+        state = state.selectExpr("id", *bases, *(f"{x} AS {x}_0" for x in unknowns))
         for stride in islice(chain(_STRIDES, repeat(_STRIDES[-1])), max_cycles):
             for sweep in range(_ITERATES * stride):
                 read, write = math.ceil(sweep / stride), sweep // stride + 1
-                state = _sweep(state.hint(strategy), links, unknowns, read, write)
+                state = _sweep(state, links, strategy, unknowns, read, write)
                 if (sweep + 1) % _ITERATES == 0:
                     state = materialize(state)
 
@@ -78,27 +83,32 @@ def _links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return loops.union(links.select("source_id", "target_id", "weight"))
 
 
-def _arrange(links: DataFrame, broadcast_limit: int) -> tuple[DataFrame, str]:
+def _arrange(links: DataFrame, salts: DataFrame, broadcast_limit: int) -> tuple[DataFrame, str]:
     """Partition the links so that no sweep moves them, and choose how the values get to them.
 
-    Up to `broadcast_limit` nodes, of some 150 bytes each, are broadcast to links grouped by target.
-    More are shuffled to links grouped by source.
+    A source's links are split over its `salts`, which grow with its degree, and its values are
+    copied to each. Up to `broadcast_limit` such copies, of some 150 bytes each, are broadcast to
+    links grouped by target. More are shuffled to links grouped by source and salt.
     """
     width = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     nodes, edges = links.agg(F.count_if(F.isnull("weight")), F.count("weight")).first()
-    if nodes <= broadcast_limit:
+    salt = F.pmod(F.hash("target"), "salts").alias("salt")
+    links = look_up(links, salts, "source").select(*links.columns, salt)
+    if nodes + edges // _EDGES_PER_SALT <= broadcast_limit:
         return links.repartition(min(width, edges // _EDGES_PER_TASK + 1), "target"), "broadcast"
-    return links.repartition(width, "source").sortWithinPartitions("source"), "merge"
+    key = ("source", "salt")
+    return links.repartition(width, *key).sortWithinPartitions(*key), "merge"
 
 
 def _sweep(
-    state: DataFrame, links: DataFrame, unknowns: Sequence[str], read: int, write: int
+    state: DataFrame, links: DataFrame, how: str, unknowns: Sequence[str], read: int, write: int
 ) -> DataFrame:
     """Apply the equation to the iterate `read` of every unknown, giving its iterate `write`."""
     kept = {name: f"sum({name}) FILTER (WHERE weight IS NULL)" for name in state.columns[1:]}
     new = {f"{x}_{write}": f"sum(coalesce(weight * {x}_{read}, {x}_base))" for x in unknowns}
+    copies = state.selectExpr("*", "explode(sequence(0, salts - 1)) AS copy")
     return (
-        links.join(state, F.expr("source = id"))
+        links.join(copies.hint(how), F.expr("source = id AND salt = copy"))
         .groupBy(F.expr("target AS id"))
         .agg(*(F.expr(f"{value} AS {name}") for name, value in (kept | new).items()))
     )
