@@ -1,11 +1,14 @@
 """The Spark session and the table folders that the tests share."""
 
+import itertools
 import os
 
 import pytest
 
 from tests import awkward
+from tests.builders import message, messages_frame
 from tillstream.session import build_session
+from tillstream.sources.topics import FolderTopic
 
 
 @pytest.fixture(scope="session")
@@ -54,9 +57,29 @@ def setting(spark):
     before = {}
 
     def change(name, value):
-        before.setdefault(name, spark.conf.get(name))
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def topic(tmp_path, setting):
+    setting("spark.sql.shuffle.partitions", "2")
+    return FolderTopic(str(tmp_path / "topic"))
+
+
+@pytest.fixture
+def send(spark, topic):
+    offsets = itertools.count()
+
+    def deliver(*values, arrival=0):
+        messages = [message(next(offsets), value, arrival) for value in values]
+        topic.append(messages_frame(spark, messages).coalesce(1))
+
+    return deliver

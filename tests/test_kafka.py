@@ -51,6 +51,7 @@ def session(spark, tmp_path, monkeypatch):
 
 def test_topic_addresses():
     assert open_topic("kafka://a:1,b:2/events") == TOPIC
+    assert open_topic("kafka://a:1/e?messages_per_delivery=50") == KafkaTopic("a:1", "e", 50)
     assert open_topic("/data/topic") == FolderTopic("/data/topic")
     with pytest.raises(ValueError, match="Expected kafka"):
         open_topic("kafka://a:1")

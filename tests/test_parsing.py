@@ -80,3 +80,17 @@ def test_json_messages(spark):
     messages = messages_frame(spark, [message(n, text.encode()) for n, text in enumerate(texts)])
     found = decode_messages(messages).selectExpr("string(msg_value)", "decodable", "brand", "price")
     assert_rows(found, [(text, *expected(text)) for text in texts])
+
+
+def test_the_verdict_on_a_message_does_not_depend_on_the_fields_asked_for(spark):
+    # Made up for the test: attempts to close the decoder's wrapper, and a price no variant holds.
+    verdicts = {
+        b'{"event_type":"view"},null]} junk': None,
+        b'{"event_type":"view"}],"x":[1': None,
+        b'{"event_type":"view"},{}': None,
+        b'{"event_type":"view","price":{"a":1,"a":2}}': "view",
+    }
+    messages = messages_frame(spark, [message(n, value) for n, value in enumerate(verdicts)])
+    for fields in (["event_type"], ["event_type", "price"]):
+        found = decode_messages(messages, fields).select("msg_value", "decodable", "event_type")
+        assert_rows(found, [(value, bool(kind), kind) for value, kind in verdicts.items()])

@@ -133,9 +133,14 @@ def test_top_k_does_not_sort_everything(plan_of, name):
     ],
 )
 def test_text_is_parsed_once(plan_of, name, parser):
-    assert plan_of(name).count(parser) == 1
+    # Only a message that has failed its first reading gets another.
+    plan = re.sub(r"CASE WHEN isnull\(first_try#\d+\) THEN from_json\(", "", plan_of(name), count=1)
+    assert plan.count(parser) == 1
 
 
-@pytest.mark.parametrize("name", ["null_counts", "quality_score", "session_durations"])
+@pytest.mark.parametrize(
+    "name",
+    ["null_counts", "quality_score", "session_durations", "column_profile", "describe_columns"],
+)
 def test_measures_share_one_scan(plan_of, name):
     assert len(re.findall(r"\(\d+\) Scan parquet", plan_of(name))) == 1

@@ -57,6 +57,22 @@ def test_csv_fields_are_taken_by_position_not_by_header(spark, tmp_path):
     assert_rows(read_events_csv(spark, str(tmp_path)), [tuple(event().values()), second_header])
 
 
+def test_after_a_blank_first_line_every_other_line_is_an_event(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "300")
+    events = [event(second=n) for n in range(20)]
+    lines = "\n".join(map(csv_line, events))
+    for name, first in {"blank": " \n", "usual": HEADER}.items():
+        (tmp_path / name).write_text(f"{first}\n{lines}")
+    assert_rows(read_events_csv(spark, str(tmp_path)), [tuple(row.values()) for row in events] * 2)
+
+
+def test_each_message_is_stamped_when_it_is_sent(spark, data_dir, output):
+    topic = FolderTopic(output)
+    topic.publish(encode_events(tables.shop_events(spark, data_dir)))
+    stamps = map(F.count_distinct, ("produced_at", "appended_at"))
+    assert min(decode_events(topic.read(spark)).agg(*stamps).first()) > 10
+
+
 def test_a_message_is_plain_json_keyed_by_type(spark):
     events = events_frame(spark, [event(category_code=None), event(None)])
     typed, untyped = encode_events(events).collect()
@@ -132,3 +148,17 @@ def test_folding_revisions_changes_no_row(spark, output, pairs, kind, hot):
     superseded = {Path(folder).name for folder in table.superseded()}
     assert len(in_use) == 3
     assert superseded == {folder.name for folder in Path(output).iterdir()} - in_use
+
+
+def test_a_writer_releases_only_its_own_merged_revisions(spark, output, pairs, monkeypatch):
+    CounterTable(spark, output, ["key"]).write(pairs(("hot", 100)), "earlier")
+    table = CounterTable(spark, output, ["key"], fold_after=2)
+    for n in range(9):
+        table.write(pairs(("hot", 1)), f"d{n}")
+        table.release()
+    assert len(table.deliveries()) == 10
+    monkeypatch.setattr("tillstream.sources.serving.READER_GRACE_SECONDS", 0)
+    table.release()
+    assert table.deliveries() == CounterTable(spark, output, ["key"]).deliveries()
+    assert table.deliveries() == ["earlier", "d7", "d8"]
+    assert_rows(table.read(), [("hot", 109)])

@@ -17,14 +17,18 @@ def is_type(*event_types: str) -> Column:
     return F.col("event_type").isin(*event_types)
 
 
-def event_count() -> Column:
-    """Aggregate `event_count`: the number of rows."""
-    return F.count("*").alias("event_count")
+def event_count(weight: Column | None = None) -> Column:
+    """Aggregate `event_count`. A row is one event, or as many as its `weight` in a tally."""
+    return (F.count("*") if weight is None else total(weight)).alias("event_count")
 
 
-def step_counts() -> list[Column]:
-    """Aggregates `views`, `carts` and `purchases`."""
-    return [F.count_if(is_type(step)).alias(name) for step, name in STEP_COUNTS.items()]
+def step_counts(weight: Column | None = None) -> list[Column]:
+    """Aggregates `views`, `carts` and `purchases`, with `weight` as in `event_count`."""
+
+    def count(is_step: Column) -> Column:
+        return F.count_if(is_step) if weight is None else total(F.when(is_step, weight))
+
+    return [count(is_type(step)).alias(name) for step, name in STEP_COUNTS.items()]
 
 
 def price_of(event_type: str) -> Column:

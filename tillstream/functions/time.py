@@ -92,6 +92,12 @@ def time_format_of(text: ColumnOrName, formats: Sequence[TimeFormat] = EXPORT_FO
     return F.coalesce(*names, F.lit("unreadable"))
 
 
+def wall_clock() -> Column:
+    """The instant at which a row is processed. `current_timestamp` is one for a whole query."""
+    milliseconds = F.reflect(F.lit("java.lang.System"), F.lit("currentTimeMillis"))
+    return F.timestamp_millis(milliseconds.cast("bigint"))
+
+
 def day_start(day: date) -> int:
     """Midnight UTC of a day, in seconds since 1970."""
     return (day - date(1970, 1, 1)).days * DAY

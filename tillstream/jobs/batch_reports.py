@@ -10,13 +10,14 @@ from tillstream.operators.reports import in_report_order, standard_reports
 from tillstream.sources.csv_export import read_events_csv
 
 
-def run_reports(spark: SparkSession, dataset: str, output: str) -> Saved:
-    """Scan the export once, replace the reports under `output`, and print them."""
+def run_reports(spark: SparkSession, dataset: str, output: str, limit: int | None = None) -> Saved:
+    """Replace the reports under `output` from one parse, and print them, up to any row `limit`."""
     records, reports = standard_reports(read_events_csv(spark, dataset))
     saved = write_reports(reports, output)
     print_reports(
         f"Loaded {records:,} records from {dataset}",
         {name: in_report_order(report, name) for name, report in saved.items()},
+        limit,
     )
     return Saved(records, saved)
 

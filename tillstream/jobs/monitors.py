@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.sources.messages import decode_events, decode_messages
-from tillstream.sources.serving import AppendTable, CounterTable, UpsertTable
+from tillstream.sources.serving import AppendTable, CounterTable, SummaryTable, UpsertTable
 from tillstream.sources.topics import Topic
 from tillstream.streaming import live, patterns, windows
 from tillstream.streaming.runner import run_streams
@@ -49,7 +49,7 @@ class Monitor:
         return self.view(table.read()) if self.view else table.read()
 
 
-# Plain counts by arrival keep no state: each delivery's counts are added to the table. So they
+# Figures by arrival time keep no state: each delivery's figures are added to the table. So they
 # need no lateness allowance, and come out the same however the stream is cut into deliveries.
 DASHBOARD = Monitor(
     "live_counts",
@@ -65,6 +65,13 @@ SPIKES = Monitor(
     per_delivery=live.minute_counts,
     view=live.traffic_spikes,
 )
+LATENCY = Monitor(
+    "latency",
+    partial(SummaryTable, merge=live.merge_latencies),
+    on_stream=lambda messages: decode_messages(messages, ["produced_at"]),
+    per_delivery=live.latency_summaries,
+    view=live.latency_by_minute,
+)
 
 TRENDS = Monitor(
     "product_demand",
@@ -72,11 +79,6 @@ TRENDS = Monitor(
     on_stream=lambda messages: live.product_demand(decode_events(messages)),
     view=live.trending_products,
 )
-LATENCY = Monitor(
-    "latency",
-    partial(UpsertTable, key=["minute_start"]),
-    on_stream=lambda messages: live.latency_by_minute(decode_messages(messages, ["produced_at"])),
-)
 AUDIENCE = Monitor(
     "brand_audience",
     partial(UpsertTable, key=["window_start", "brand", "event_type", "shard"]),

@@ -6,10 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tillstream.plans.parallel import each_in_parallel
+from tillstream.sources.console import print_rows
 from tillstream.sources.files import save_table
 
-PRINTED_ROWS = 20
-
 
 class Saved(NamedTuple):
     """What a batch job leaves: how many events it read, and its tables as read back."""
@@ -29,9 +28,9 @@ def write_reports(reports: Mapping[str, DataFrame], root: str) -> dict[str, Data
     return dict(zip(reports, saved))
 
 
-def print_reports(title: str, reports: Mapping[str, DataFrame]) -> None:
-    """Print the leading rows of each report under its name."""
+def print_reports(title: str, reports: Mapping[str, DataFrame], limit: int | None = None) -> None:
+    """Print each report under its name: whole, or its first `limit` rows."""
     print(title)
     for name, report in reports.items():
         print(f"\n{name}")
-        report.show(PRINTED_ROWS, truncate=120)
+        print_rows(report, limit)

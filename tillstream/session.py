@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterations and micro-batches repeat their plans, and should not have to compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Also the smallest split. Parsing costs far more than reading, so small files should split too.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression triples the time to build a plan.

@@ -17,10 +17,10 @@ from tillstream.functions.columns import ColumnOrName, as_column, computed_once
 from tillstream.functions.text import parse_number
 from tillstream.plans.scratch import stage
 from tillstream.schema import EVENT_COLUMNS, LINE_SCHEMA
-from tillstream.sources.files import spread_if_small
 
 # A file that has lost its line ends is one very wide line, which must not fail the job.
 DIALECT = {"escape": '"', "maxColumns": "1000000"}
+LINE_KEY = ("file_id", "line_no")
 
 _FIELDS_AS_TEXT = ", ".join(f"{name} string" for name in EVENT_COLUMNS)
 _FIELD = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
@@ -39,9 +39,31 @@ def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_events_by_file(spark: SparkSession, path: str) -> DataFrame:
     """The events with their `file_id`. A filter on it keeps the other files from being read."""
     if is_line_table(path):
-        return parse_lines(record_lines(read_lines(spark, path))).select("file_id", *EVENT_COLUMNS)
+        return read_numbered_events(spark, path).drop("line_no")
     fields = spark.read.schema(_FIELDS_AS_TEXT).options(**DIALECT).csv(path, header=True)
-    return fields.select(_file_uri(), "*").withColumn("price", parse_number("price"))
+    events = fields.select(_file_uri(), "*").withColumn("price", parse_number("price"))
+    return events.union(parse_lines(_taken_for_headers(spark, path)).select(events.columns))
+
+
+def read_numbered_events(spark: SparkSession, path: str) -> DataFrame:
+    """The events with `file_id` and `line_no`, which identify them however the files are split."""
+    parsed = parse_lines(record_lines(read_lines(spark, path)))
+    return parsed.select(*LINE_KEY, *EVENT_COLUMNS)
+
+
+def _taken_for_headers(spark: SparkSession, path: str) -> DataFrame:
+    """Spark skips a file's first line that is not blank. After a blank line 1, that is a record."""
+    lines = spark.read.text(path).select(
+        _file_uri(),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.when(F.col("value").rlike(r"[^\x00- ]"), F.col("value")).alias("filled"),
+    )
+    first_filled = F.min_by("filled", F.when(F.isnotnull("filled"), F.col("place")))
+    return (
+        lines.groupBy("file_id")
+        .agg(F.min_by("filled", "place").alias("header"), first_filled.alias("line_text"))
+        .where(F.isnull("header") & F.isnotnull("line_text"))
+    )
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -67,7 +89,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of an export. For CSV files, `file_id` is the file's URI."""
     if is_line_table(path):
-        return spread_if_small(_line_table(spark, path), path, "line_no")
+        return _line_table(spark, path)
     return _number_lines(spark.read.text(path))
 
 

@@ -1,12 +1,13 @@
 """Listing and writing folders on whichever file system Spark is set up for."""
 
 import re
+from collections.abc import Callable
 from typing import Literal
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-_BYTES_PER_CORE = 4 << 20
+SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def literal_pattern(path: str) -> str:
@@ -26,18 +27,24 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
-def spread_if_small(rows: DataFrame, path: str, *keys: str) -> DataFrame:
-    """Deal the rows read from `path` out to all cores, if it is too small to split that many ways.
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at this path."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
 
-    Parsing costs far more than reading, so a few compressed megabytes would keep one task busy
-    while the rest of the cluster waits. A large input is never shuffled for this.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    file_system, located = _locate(rows.sparkSession, path)
-    if not file_system.exists(located):
-        return rows
-    is_small = file_system.getContentSummary(located).getLength() < cores * _BYTES_PER_CORE
-    return rows.repartition(cores, *keys) if is_small else rows
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path, so that all its files appear there at once."""
+    file_system, located = _locate(spark, target)
+    file_system.mkdirs(located.getParent())
+    if not file_system.rename(_locate(spark, source)[1], located):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has itself written during this run."""
+    file_system, located = _locate(spark, path)
+    file_system.delete(located, True)
 
 
 def table_path(root: str, name: str) -> str:
@@ -54,6 +61,16 @@ def save_table(rows: DataFrame, root: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def save_once(
+    spark: SparkSession, compute: Callable[[], DataFrame], root: str, name: str
+) -> DataFrame:
+    """The table `<root>/<name>`. It is computed and saved only if no earlier run completed it."""
+    path = table_path(root, name)
+    if not exists(spark, f"{path}/_SUCCESS"):
+        compute().write.mode("overwrite").option(SUCCESS_MARKER, "true").parquet(path)
+    return spark.read.parquet(path)
+
+
 def write_partitioned(
     rows: DataFrame, root: str, name: str, column: str, replace: Literal["all", "same", "nothing"]
 ) -> None:

@@ -41,5 +41,10 @@ def read_format(spark: SparkSession, root: str, file_format: str) -> DataFrame:
     return reader.load(_folder(root, file_format))
 
 
+def export_name(file_format: str) -> str:
+    """The name of the folder that holds the export in this format."""
+    return f"events_as_{file_format}"
+
+
 def _folder(root: str, file_format: str) -> str:
-    return table_path(root, f"events_as_{file_format}")
+    return table_path(root, export_name(file_format))

@@ -1,5 +1,6 @@
 """Events as JSON messages: the nine event fields plus `produced_at`, the UTC send time."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,11 +8,14 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.columns import computed_once
 from tillstream.functions.text import empty_as_null
-from tillstream.functions.time import send_time_text
+from tillstream.functions.time import send_time_text, wall_clock
 from tillstream.schema import EVENT_COLUMNS
 
 MESSAGE_FIELDS = (*EVENT_COLUMNS, "produced_at")
 
+# A member name that no sender can know, and so cannot use to break out of `_parsed`'s wrapper.
+_MARKER = f"m{uuid.uuid4().hex}"
+
 
 def encode_events(events: DataFrame, key: str = "event_type") -> DataFrame:
     """One `msg_key` and `msg_value` per event. Null text travels as the empty string.
@@ -23,7 +27,7 @@ def encode_events(events: DataFrame, key: str = "event_type") -> DataFrame:
         F.col(name) if name == "price" else F.coalesce(name, F.lit("")).alias(name)
         for name in EVENT_COLUMNS
     ]
-    body = F.struct(*members, send_time_text(F.current_timestamp()).alias("produced_at"))
+    body = F.struct(*members, send_time_text(wall_clock()).alias("produced_at"))
     return events.select(
         empty_as_null(key).cast("binary").alias("msg_key"), json_bytes(body).alias("msg_value")
     )
@@ -42,29 +46,48 @@ def decode_messages(messages: DataFrame, fields: Sequence[str] = MESSAGE_FIELDS)
     fewer fields makes decoding faster.
     """
     # The price is read as a variant, which remembers whether the sender wrote a number or a text.
-    members = ", ".join(f"{name} {'variant' if name == 'price' else 'string'}" for name in fields)
-    # `from_json` ignores whatever follows the first value. Inside `[<value>,null]` trailing text
-    # is a syntax error or changes the length of the array. The object around that makes it report
-    # errors within a single member, from which it would otherwise recover silently.
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    parsed = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit(",null]}")),
-        f"items array<struct<{members}>>, damage string",
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"},
-    )
-    is_single = (F.size("parsed.items") == 2) & F.get("parsed.items", 1).isNull()
-    event = F.when(is_single & F.isnull("parsed.damage"), F.get("parsed.items", 0))
+    # Not all JSON fits a variant, so a message that fails with it is read again without.
+    again = F.when(F.isnull("first_try"), _parsed(fields, "string"))
     values = (
-        _json_number(F.col("event.price")).alias(name) if name == "price" else f"event.{name}"
+        _json_number(F.col("first_try.price"))
+        if name == "price"
+        else F.coalesce(f"first_try.{name}", f"second_try.{name}")
         for name in fields
     )
     return (
-        messages.withColumn("parsed", computed_once(parsed))
-        .withColumn("event", computed_once(event))
-        .select(*messages.columns, F.isnotnull("event").alias("decodable"), *values)
+        messages.withColumn("parsed", computed_once(_parsed(fields, "variant")))
+        .withColumn("first_try", computed_once(_single_object(F.col("parsed"))))
+        .withColumn("parsed", computed_once(again))
+        .withColumn("second_try", computed_once(_single_object(F.col("parsed"))))
+        .select(
+            *messages.columns,
+            (F.isnotnull("first_try") | F.isnotnull("second_try")).alias("decodable"),
+            *(value.alias(name) for name, value in zip(fields, values)),
+        )
     )
 
 
+def _parsed(fields: Sequence[str], price_type: str) -> Column:
+    """The value, read as the first item of `{"<marker>": [<value>, {"<marker>": true}]}`.
+
+    `from_json` ignores whatever follows the first value. In the wrapper, trailing text is a syntax
+    error or displaces the marker. The outer object makes it report errors within a single member,
+    from which it would otherwise recover silently.
+    """
+    members = (f"{name} {price_type if name == 'price' else 'string'}" for name in fields)
+    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    return F.from_json(
+        F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":true}}]}}')),
+        f"{_MARKER} array<struct<{', '.join(members)}, {_MARKER} boolean>>, damage string",
+        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"},
+    )
+
+
+def _single_object(parsed: Column) -> Column:
+    items = parsed[_MARKER]
+    return F.when(F.get(items, 1)[_MARKER] & parsed["damage"].isNull(), F.get(items, 0))
+
+
 def _json_number(member: Column) -> Column:
     is_number = ~F.schema_of_variant(member).isin("STRING", "BOOLEAN")
     return F.when(is_number, member.try_cast("double"))

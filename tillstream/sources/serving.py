@@ -2,12 +2,14 @@
 
 Parquet cannot update a row, so each delivery is written as a new folder, a *revision*, and readers
 merge the revisions. A revision counts once Spark has marked it complete, so a failed write leaves
-the table as it was. Nothing is ever deleted here. A table has one writer at a time.
+the table as it was. A table has one writer at a time.
 """
 
 import re
+import time
 import uuid
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.plans.ranking import top_k_per_group
-from tillstream.sources.files import literal_pattern, matching_paths
+from tillstream.sources.files import (
+    SUCCESS_MARKER,
+    literal_pattern,
+    matching_paths,
+    remove_own_folder,
+)
+
+# How long a reader may go on using the revisions that it has listed.
+READER_GRACE_SECONDS = 900
 
 
 class Revision(NamedTuple):
@@ -53,6 +63,8 @@ class AppendTable:
         self._fold_after = fold_after
         self.schema: StructType | None = None
         self._written: list[Revision] | None = None
+        self._own: set[Revision] = set()
+        self._absorbed: deque[tuple[float, list[Revision]]] = deque()
 
     def write(self, rows: DataFrame, delivery: str | None = None) -> str:
         """Add a delivery, unless the table holds one of that name, and return the name."""
@@ -64,8 +76,24 @@ class AppendTable:
             self._commit(rows, 0, delivery)
         while len(pile := self._newest_level()) >= self._fold_after:
             self._commit(self._read(pile), pile[-1].level + 1, "merged")
+            self._absorbed.append((time.monotonic(), [old for old in pile if old in self._own]))
         return delivery
 
+    def release(self) -> None:
+        """Remove the revisions that this writer wrote and merged before the readers' grace period.
+
+        A stream calls this after each delivery, so that neither the folder nor the writer's list
+        grows with its age. The table forgets those deliveries' names, but never the latest.
+        """
+        latest = self.deliveries()[-1:]
+        while self._absorbed and self._absorbed[0][0] + READER_GRACE_SECONDS <= time.monotonic():
+            if any(revision.delivery in latest for revision in self._absorbed[0][1]):
+                return
+            for revision in self._absorbed.popleft()[1]:
+                remove_own_folder(self.spark, f"{self.path}/{revision.folder}")
+                self._own.remove(revision)
+                self._history().remove(revision)
+
     def deliveries(self) -> list[str]:
         """The names of the deliveries that have been written, in order."""
         return [revision.delivery for revision in self._history() if revision.level == 0]
@@ -87,7 +115,7 @@ class AppendTable:
         raise FileNotFoundError(f"Nothing has been written to {self.path}")
 
     def superseded(self) -> list[str]:
-        """The folders that new readers no longer need, for a retention policy to expire."""
+        """The folders that new readers no longer need. A retention policy may expire them."""
         revisions = self._list()
         # The latest delivery is the one that a restarted stream may offer again.
         latest_delivery = [revision for revision in revisions if revision.level == 0][-1:]
@@ -114,9 +142,10 @@ class AppendTable:
     def _commit(self, rows: DataFrame, level: int, delivery: str) -> None:
         history = self._history()
         revision = Revision(history[-1].number + 1 if history else 0, level, delivery)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write.option(SUCCESS_MARKER, "true")
         writer.mode("overwrite").parquet(f"{self.path}/{revision.folder}")
         history.append(revision)
+        self._own.add(revision)
 
     def _read(self, revisions: Sequence[Revision]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)
@@ -158,3 +187,14 @@ class CounterTable(_KeyedTable):
     def _merge(self, rows: DataFrame) -> DataFrame:
         figures = [name for name in rows.columns if name not in (*self.key, "revision")]
         return rows.groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in figures))
+
+
+class SummaryTable(AppendTable):
+    """Delivered summaries are combined with the stored ones by the function `merge`."""
+
+    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, path)
+        self._combine = merge
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return self._combine(rows)

@@ -18,6 +18,11 @@ def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType | s
     return spark.read.schema(schema).parquet(_path(data_dir, table))
 
 
+def any_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table of the folder, with whatever schema it has."""
+    return spark.read.parquet(_path(data_dir, table))
+
+
 def shop_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event history: one row per user action, without a key or an order."""
     return _read(spark, data_dir, "shop_events", EVENT_SCHEMA)

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillstream.functions.time import wall_clock
 from tillstream.schema import MESSAGE_SCHEMA
-from tillstream.sources.files import literal_pattern, spread_if_small
+from tillstream.sources.files import literal_pattern
 
 CONNECTOR = "kafka"
 
@@ -21,10 +22,14 @@ _ROWS_PER_TASK = 1 << 33
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a broker. Needs Spark's Kafka connector on the class path."""
+    """A topic on a broker. Needs Spark's Kafka connector on the class path.
+
+    `messages_per_delivery` bounds the size of a micro-batch, so a backlog is worked off in parts.
+    """
 
     servers: str
     name: str
+    messages_per_delivery: int = 10_000_000
 
     def subscription(self) -> dict[str, str]:
         """Reader options: a new consumer starts at the end, and lost offsets do not stop it."""
@@ -47,7 +52,8 @@ class KafkaTopic:
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The messages that arrive from now on, or since the stream's saved progress."""
-        return self._load(spark, spark.readStream, self.subscription())
+        paced = {**self.subscription(), "maxOffsetsPerTrigger": str(self.messages_per_delivery)}
+        return self._load(spark, spark.readStream, paced)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the broker still holds."""
@@ -87,20 +93,17 @@ class FolderTopic:
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The messages of all files that the stream has not read yet."""
-        reader = spark.readStream.schema(MESSAGE_SCHEMA)
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
         if self.files_per_delivery:
             reader = reader.option("maxFilesPerTrigger", self.files_per_delivery)
         # As a pattern, the path may name a single file, or a folder that does not exist yet.
         parent, slash, name = literal_pattern(self.path.rstrip("/")).rpartition("/")
-        return self._spread(reader.parquet(parent + slash + "{" + name.replace(",", r"\,") + "}"))
+        return reader.parquet(parent + slash + "{" + name.replace(",", r"\,") + "}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All messages, spread over the cores for decoding."""
-        return self._spread(self.stored(spark))
-
-    def stored(self, spark: SparkSession) -> DataFrame:
-        """All messages as they lie in the files."""
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(literal_pattern(self.path))
+        """All messages."""
+        reader = spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
+        return reader.parquet(literal_pattern(self.path))
 
     def publish(self, messages: DataFrame) -> None:
         """Add new messages. Each writing task starts a topic partition of its own."""
@@ -109,7 +112,7 @@ class FolderTopic:
                 {
                     "partition_id": F.xxhash64(F.lit(uuid.uuid4().hex), F.spark_partition_id()),
                     "msg_offset": F.monotonically_increasing_id() % _ROWS_PER_TASK,
-                    "appended_at": F.current_timestamp(),
+                    "appended_at": wall_clock(),
                 }
             )
         )
@@ -118,18 +121,19 @@ class FolderTopic:
         """Add messages of another topic with their partitions, offsets and times unchanged."""
         messages.select(*MESSAGE_SCHEMA.names).write.mode("append").parquet(self.path)
 
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        return spread_if_small(messages, self.path, "msg_offset")
-
 
 Topic = KafkaTopic | FolderTopic
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name`, or else the message folder there."""
+    """The topic at `kafka://host:port[,host:port]/name`, or else the message folder there.
+
+    A Kafka address may end in `?messages_per_delivery=<number>`.
+    """
     if not address.startswith(_KAFKA_SCHEME):
         return FolderTopic(address)
+    address, _, most = address.partition("?messages_per_delivery=")
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"Expected kafka://host:port/topic, got {address}")
-    return KafkaTopic(servers, name)
+    return KafkaTopic(servers, name, int(most or KafkaTopic.messages_per_delivery))

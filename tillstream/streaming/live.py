@@ -7,7 +7,14 @@ stores. The second reads the stored buckets, since a stream cannot sort or look
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.measures import STEP_COLUMNS, event_count, or_zero, step_counts, total
+from tillstream.functions.measures import (
+    STEP_COLUMNS,
+    event_count,
+    or_zero,
+    step_counts,
+    total,
+    totals,
+)
 from tillstream.functions.time import (
     HOUR,
     MINUTE,
@@ -26,8 +33,10 @@ from tillstream.streaming.windows import Windows
 # How many active seconds the dashboard shows and totals.
 RECENT_BUCKETS = 100
 TREND_STEP_SECONDS = 5 * MINUTE
+SLOW_MICROSECONDS = 2_000_000
 
-_SLOW_MICROSECONDS = 2_000_000
+_SKETCH_SIZE = 1600
+_LATENCY_COUNTS = ("messages", "measured", "over_two_seconds")
 _LATENCY_PERCENTILES = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
 
 
@@ -142,22 +151,39 @@ def trending_products(
     )
 
 
-def latency_by_minute(decoded_messages: DataFrame, partition_lag: str = "1 hour") -> DataFrame:
+def latency_summaries(decoded_messages: DataFrame) -> DataFrame:
     """Messages per minute of arrival, and the microseconds from their sending to their arrival.
 
-    A minute stays open for `partition_lag`, for partitions that are read later than others.
-    Its percentiles come from a sketch of bounded size with a rank error of 0.1%.
+    The `sketch` of a minute's latencies has a bounded size and a rank error of about 0.2%.
     """
     latency = F.unix_micros("appended_at") - F.unix_micros(parse_send_time())
-    percentiles = F.percentile_approx("latency", list(_LATENCY_PERCENTILES.values()), 1000)
-    measures = [
-        F.count("*").alias("messages"),
-        F.count("latency").alias("measured"),
-        F.count_if(F.col("latency") > _SLOW_MICROSECONDS).alias("over_two_seconds"),
-        *(percentiles[index].alias(name) for index, name in enumerate(_LATENCY_PERCENTILES)),
-        F.max("latency").alias("max_latency_us"),
-    ]
-    minutes = Windows(MINUTE, partition_lag, "appended_at").aggregate(
-        decoded_messages.withColumn("latency", latency), [], measures
+    return (
+        decoded_messages.withColumn("latency", latency)
+        .groupBy(floor_time("appended_at", MINUTE).alias("minute_start"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.count("latency").alias("measured"),
+            F.count_if(F.col("latency") > SLOW_MICROSECONDS).alias("over_two_seconds"),
+            F.kll_sketch_agg_bigint("latency", _SKETCH_SIZE).alias("sketch"),
+            F.max("latency").alias("max_latency_us"),
+        )
+    )
+
+
+def merge_latencies(summaries: DataFrame) -> DataFrame:
+    """One summary per minute, from any number of them."""
+    return summaries.groupBy("minute_start").agg(
+        *totals(*_LATENCY_COUNTS),
+        F.kll_merge_agg_bigint("sketch", _SKETCH_SIZE).alias("sketch"),
+        F.max("max_latency_us").alias("max_latency_us"),
+    )
+
+
+def latency_by_minute(summaries: DataFrame) -> DataFrame:
+    """Each minute's summary, with percentiles in place of its sketch."""
+    percentiles = (
+        F.when(F.col("measured") > 0, F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)))
+        for rank in _LATENCY_PERCENTILES.values()
     )
-    return minutes.drop("window_end").withColumnRenamed("window_start", "minute_start")
+    columns = (value.alias(name) for name, value in zip(_LATENCY_PERCENTILES, percentiles))
+    return summaries.select("minute_start", *_LATENCY_COUNTS, *columns, "max_latency_us")

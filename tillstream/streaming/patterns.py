@@ -15,6 +15,7 @@ from tillstream.schema import CART, EVENT_COLUMNS, PURCHASE, VIEW
 from tillstream.streaming.windows import LATENESS, Windows, with_lateness
 
 HALF_HOUR = 30 * MINUTE
+SHARDS = 4
 
 _PAIR = ["user_id", "product_id"]
 
@@ -89,7 +90,7 @@ def abandoned_carts(events: DataFrame, patience_seconds: int = HALF_HOUR) -> Dat
 
 
 def viewed_purchases(
-    events: DataFrame, reach_seconds: int = HALF_HOUR, shards: int = 4
+    events: DataFrame, reach_seconds: int = HALF_HOUR, shards: int = SHARDS
 ) -> DataFrame:
     """Each purchase message with the buyer's views of the product shortly before. Append mode.
 

@@ -1,5 +1,6 @@
 """Starting streams side by side, and replaying a recorded topic in deliveries."""
 
+import logging
 import threading
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -11,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.time import period_of
 from tillstream.plans.parallel import shuffle_width
+from tillstream.plans.scratch import scratch_folder
+from tillstream.sources.files import literal_pattern, matching_paths, move_folder, write_partitioned
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming.sinks import Output
 
@@ -21,26 +24,39 @@ _PLAIN_FILE_MANAGER = f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileMa
 _POLL_SECONDS = 1
 
 _starting = threading.Lock()
+_log = logging.getLogger(__name__)
 
 
 def run_streams(spark: SparkSession, *outputs: Output, every: str | None = None) -> None:
     """Run streams side by side. If one fails, all stop and its error is raised.
 
     Without `every` they take what has arrived since their last run, and end. With an interval such
-    as '2 seconds' they go on until they are interrupted.
+    as '2 seconds' they go on until they are interrupted. Rows that a watermark refuses as too late
+    are reported in a warning.
     """
     running: list[StreamingQuery] = []
     try:
         for output in outputs:
             running.append(start_stream(spark, output, every))
-        waiting = running
+        waiting, reported = running, [-1] * len(running)
         while waiting:
             waiting = [query for query in waiting if not query.awaitTermination(_POLL_SECONDS)]
+            reported = list(map(_report_late_rows, running, reported))
     finally:
         for query in running:
             query.stop()
 
 
+def _report_late_rows(query: StreamingQuery, reported: int) -> int:
+    """Warn of the deliveries after the `reported` one, and return the number of the latest."""
+    for progress in query.recentProgress:
+        dropped = sum(step.numRowsDroppedByWatermark for step in progress.stateOperators)
+        if dropped and progress.batchId > reported:
+            reported = progress.batchId
+            _log.warning("Delivery %d dropped %d late rows or groups of rows", reported, dropped)
+    return reported
+
+
 def start_stream(spark: SparkSession, output: Output, every: str | None = None) -> StreamingQuery:
     """Start one stream without waiting for it."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -89,7 +105,7 @@ def replay(messages: DataFrame, cuts: Iterable[int], target: FolderTopic, *outpu
     """Feed recorded messages, unchanged, to streams that read `target`, in several deliveries.
 
     Cuts are arrival times in seconds since 1970. At each cut the streams finish what they have and
-    stop; they are then resumed. This shows what a lateness allowance or a restart does to a topic.
+    stop; they are then resumed. This shows what a restart does to a topic.
     """
     for start, end in pairwise([None, *sorted(cuts), None]):
         delivery = messages
@@ -101,8 +117,25 @@ def replay(messages: DataFrame, cuts: Iterable[int], target: FolderTopic, *outpu
         run_streams(messages.sparkSession, *outputs)
 
 
-def period_cuts(messages: DataFrame, seconds: int) -> list[int]:
-    """The cuts that give one delivery for each period of that length in which messages arrived."""
-    period = period_of(F.unix_seconds("appended_at"), seconds)
-    periods = messages.select(period).distinct().collect()
-    return sorted(number * seconds for (number,) in periods)[1:]
+def replay_by_period(
+    messages: DataFrame, seconds: int, target: FolderTopic, output: Output
+) -> None:
+    """Feed recorded messages, unchanged, to one running stream: a delivery per period of arrival.
+
+    The messages are read once, and written to a folder per period. Each folder then enters `target`
+    whole, which must be on the file system of the shared storage.
+    """
+    spark, waiting = messages.sparkSession, scratch_folder(messages.sparkSession, "periods")
+    periods = messages.withColumn("period", period_of(F.unix_seconds("appended_at"), seconds))
+    write_partitioned(periods, waiting, "messages", "period", replace="all")
+    folders = matching_paths(spark, f"{literal_pattern(waiting)}/messages/period=*")
+    query, reported = start_stream(spark, output, every="0 seconds"), -1
+    try:
+        for period, folder in sorted((int(path.rpartition("=")[2]), path) for path in folders):
+            move_folder(spark, folder, f"{target.path}/period-{period}")
+            # The first wait may be ended by a look at the topic that began before the move.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            reported = _report_late_rows(query, reported)
+    finally:
+        query.stop()

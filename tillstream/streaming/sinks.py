@@ -9,12 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillstream.plans.parallel import each_in_parallel
 from tillstream.plans.scratch import cached
+from tillstream.sources.console import print_rows
 from tillstream.sources.serving import AppendTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
-PRINTED_ROWS = 20
-
 _DELIVERY_PREFIX = "batch-"
 
 
@@ -44,7 +43,7 @@ def batch_sink(rows: DataFrame, table: AppendTable, reduce: Transform | None = N
 def split_sink(
     rows: DataFrame, routes: Mapping[AppendTable, Transform], folder: str, echo: bool = False
 ) -> Output:
-    """Write each table's part of a delivery exactly once, and print its first rows if `echo`.
+    """Write each table's part of a delivery exactly once, and print its rows if `echo`.
 
     The stream's progress is kept in `folder`, which should hold the tables: delivery numbers only
     mean something together with that progress, so all must be kept, moved or dropped together.
@@ -56,11 +55,12 @@ def split_sink(
         def write(table: AppendTable) -> None:
             part = routes[table](batch)
             table.write(part, delivery_name(number))
+            table.release()
             if echo:
-                _print_changes(part, table.path.rpartition("/")[2], number)
+                _print_changes(part.hint("rebalance"), table.path.rpartition("/")[2], number)
 
         # Reading a delivery advances the stream's state, so it must be read once and only once.
-        pending = [table for table in routes if _awaits(table, number)]
+        pending = [table for table in routes if awaits(table, number)]
         if len(pending) == 1 and not echo:
             write(pending[0])
             return
@@ -72,11 +72,11 @@ def split_sink(
 
 
 def console_sink(rows: DataFrame, name: str, checkpoint: str) -> Output:
-    """Only print each delivery's first changed rows, untruncated."""
+    """Only print each delivery's changed rows, untruncated."""
 
     def deliver(batch: DataFrame, number: int) -> None:
-        # Sorting reads every partition, which the state needs, yet fetches only the printed rows.
-        _print_changes(batch.orderBy(*batch.columns), name, number)
+        # The shuffle lets all partitions of the state advance at once, not one by one as printed.
+        _print_changes(batch.hint("rebalance"), name, number)
 
     return callback_sink(rows, deliver, checkpoint)
 
@@ -94,7 +94,7 @@ def delivery_name(number: int) -> str:
     return f"{_DELIVERY_PREFIX}{number}"
 
 
-def _awaits(table: AppendTable, number: int) -> bool:
+def awaits(table: AppendTable, number: int) -> bool:
     """Whether a table still needs this delivery. Out of step, it would lose or repeat rows."""
     names = (name for name in reversed(table.deliveries()) if name.startswith(_DELIVERY_PREFIX))
     latest = next(names, delivery_name(-1))
@@ -106,4 +106,4 @@ def _awaits(table: AppendTable, number: int) -> bool:
 def _print_changes(rows: DataFrame, name: str, number: int) -> None:
     """Print rows with their origin as columns, since several outputs may print at once."""
     labels = (F.lit(name).alias("output"), F.lit(number).alias("delivery"))
-    rows.select(*labels, "*").show(PRINTED_ROWS, truncate=False)
+    print_rows(rows.select(*labels, "*"))

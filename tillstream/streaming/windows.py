@@ -23,7 +23,8 @@ from tillstream.schema import PURCHASE, VIEW
 
 # The standard window length, and how far behind the newest event another may still be counted.
 WINDOW_SECONDS = 2
-LATENESS = "10 seconds"
+LATENESS_SECONDS = 10
+LATENESS = f"{LATENESS_SECONDS} seconds"
 
 # The columns that can serve as an event's time, and how each is read.
 CLOCKS = {"event_time": parse_event_time, "produced_at": parse_send_time, "appended_at": F.col}
@@ -32,15 +33,24 @@ _USER_SHARDS = 64
 
 
 def with_lateness(
-    events: DataFrame, allowance: str = LATENESS, time_column: str = "event_time"
+    events: DataFrame,
+    allowance: str = LATENESS,
+    time_column: str = "event_time",
+    max_lead_seconds: int | None = None,
 ) -> DataFrame:
     """The events with a readable time, under a watermark on the new column `clock`.
 
     A watermark starts at 1970, and would refuse an event from an unset device clock even in the
     first delivery. So `clock` is `event_timestamp`, but at least one second after that.
+
+    A watermark follows the latest time seen, so one event dated years ahead would close all windows
+    until then. With `max_lead_seconds`, events dated further after their arrival are not counted.
     """
     clock = F.greatest("event_timestamp", F.timestamp_seconds(F.lit(1)))
     readable = timed(events, CLOCKS[time_column](time_column))
+    if max_lead_seconds is not None:
+        lead = F.col("second") - F.unix_seconds("appended_at")
+        readable = readable.where(lead <= max_lead_seconds)
     return readable.withColumn("clock", clock).withWatermark("clock", allowance)
 
 
@@ -55,22 +65,27 @@ def window_bounds(windowed: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Windows:
-    """How events are cut into windows: by what length, allowance and column of `CLOCKS`."""
+    """How events are cut into windows: by what length, and by which rules of `with_lateness`."""
 
     seconds: int = WINDOW_SECONDS
     lateness: str = LATENESS
     time_column: str = "event_time"
+    max_lead_seconds: int | None = None
+
+    def watermarked(self, events: DataFrame) -> DataFrame:
+        """The events as `with_lateness` gives them under these rules."""
+        return with_lateness(events, self.lateness, self.time_column, self.max_lead_seconds)
 
     def aggregate(
         self, events: DataFrame, keys: Sequence[ColumnOrName], measures: Sequence[Column]
     ) -> DataFrame:
         """The `measures` per window and `keys`."""
-        return self.group(with_lateness(events, self.lateness, self.time_column), keys, measures)
+        return self.group(self.watermarked(events), keys, measures)
 
     def group(
         self, rows: DataFrame, keys: Sequence[ColumnOrName], measures: Sequence[Column]
     ) -> DataFrame:
-        """As `aggregate`, for rows that have been through `with_lateness` already."""
+        """As `aggregate`, for rows that are `watermarked` already."""
         start = floor_time("event_timestamp", self.seconds)
         end = start + F.expr(f"INTERVAL {self.seconds} SECONDS")
         window = F.struct(start.alias("start"), end.alias("end")).alias("window")
@@ -130,7 +145,7 @@ def windowed_metrics(events: DataFrame, names: Sequence[str], windows: Windows)
         for name in names
     )
     copies = (
-        with_lateness(events, windows.lateness, windows.time_column)
+        windows.watermarked(events)
         .withColumn("top_category", top_category())
         .withColumn("group", F.explode(records(groups)))
         .where((F.col("group.table") != CATEGORY_METRICS.name) | F.isnotnull("top_category"))
