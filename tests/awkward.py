@@ -174,6 +174,8 @@ def _tables() -> dict[str, pa.Table]:
         "stored_brand_analytics": pa.table(
             {"brand": ["acme", "retired"], **counts, "revenue": [1.5, None], **rates}
         ),
+        "orders": pa.table({"a.b": [None, "", "10", "9"], "day": [START.date(), None] * 2}),
+        "lineitem": pa.table({"whole": [1, None, 4, 4], "real": [NAN, INFINITY, None, -0.5]}),
         "erasure_requests": pa.table(
             {
                 "request_id": range(len(erased)),

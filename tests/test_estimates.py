@@ -4,11 +4,13 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duck, rows_of
 from tillstream.operators import sketches
+from tillstream.operators.events import bernoulli_sample
 from tillstream.queries import behaviour, profiling, reports, streams
 from tillstream.queries.statements import statement
 
@@ -119,6 +121,22 @@ def test_sample_is_repeatable_and_made_of_input_rows(spark, folder, sql):
     assert repr(rows_of(profiling.sample_records(spark, folder, seed=99))) != repr(shown)
 
 
+def test_samples_do_not_depend_on_the_split_size(spark, data_dir, tmp_path, setting):
+    events = pq.read_table(f"{data_dir}/shop_events.parquet")
+    pq.write_table(events, tmp_path / "shop_events.parquet", row_group_size=1000)
+    drawn = []
+    for split in ("20k", "128m"):
+        setting("spark.sql.files.maxPartitionBytes", split)
+        queries = profiling.sample_records, reports.sampled_brand_report
+        drawn.append([sorted(map(repr, rows_of(query(spark, str(tmp_path))))) for query in queries])
+    assert drawn[0] == drawn[1]
+
+
+def test_identical_rows_are_drawn_separately(spark, output):
+    spark.range(10_000).selectExpr("'same' AS value").write.parquet(output)
+    assert 850 < bernoulli_sample(spark.read.parquet(output), 0.1, seed=1).count() < 1150
+
+
 def test_sampled_brand_report(spark, folder, sql):
     exact = {row[0]: row[1:4] for row in sql(statement("brand_report"))}
     found = {row[0]: row for row in rows_of(reports.sampled_brand_report(spark, folder))}

@@ -1,73 +1,110 @@
 """The profiling jobs: everything worth knowing about a CSV export before it is used."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.jobs.results import Saved, print_reports
+from tillstream.functions.prices import band_number
+from tillstream.functions.text import top_category
+from tillstream.jobs.results import Saved, print_reports, write_reports
 from tillstream.operators import brands, funnel, prices, profiling
 from tillstream.operators.csv_checks import inferred_profile
 from tillstream.operators.events import sample_records
-from tillstream.plans.parallel import each_in_parallel
-from tillstream.plans.ranking import highest_first
-from tillstream.plans.scratch import cached
-from tillstream.sources.csv_export import first_records, read_events_csv, read_lines
+from tillstream.plans.parallel import each_in_parallel, in_parallel
+from tillstream.plans.reshape import constant_frame
+from tillstream.plans.scratch import stage
+from tillstream.schema import EVENT_COLUMNS
+from tillstream.sources.csv_export import LINE_KEY, first_records, read_lines, read_numbered_events
 from tillstream.sources.files import save_table
 
+# The sections of a profile, each with the order in which its rows are printed.
 SECTIONS = {
-    "dataset_overview": profiling.dataset_overview,
-    "column_profile": profiling.column_profile,
-    "describe_columns": profiling.describe_columns,
-    "value_distributions": profiling.value_distributions,
-    "price_stats_approx": prices.price_stats_approx,
-    "price_distribution": prices.price_distribution,
-    "type_brand_counts": brands.type_brand_counts,
-    "funnel_summary": funnel.funnel_summary,
-    "conversion_rates": funnel.conversion_rates,
-    "quality_score": profiling.quality_score,
-    "sample_records": sample_records,
+    "dataset_overview": (),
+    "column_profile": ("column_no",),
+    "describe_columns": (),
+    "exact_statistics": ("column_no",),
+    "value_distributions": ("dimension", "-event_count", "label"),
+    "price_stats_approx": (),
+    "price_distribution": ("band_no",),
+    "type_brand_counts": ("place",),
+    "funnel_summary": ("event_type",),
+    "conversion_rates": (),
+    "quality_score": (),
+    "sample_records": (),
+    "first_records": LINE_KEY,
 }
 
 
-def profile(events: DataFrame, output: str, **further_sections: DataFrame) -> Saved:
-    """Save all `SECTIONS` under `output`. The events are parsed once, cached and released."""
+def profile(spark: SparkSession, dataset: str, output: str) -> Saved:
+    """Save all `SECTIONS` of a CSV export's profile under `output`.
 
-    def save(name: str) -> DataFrame:
-        section = SECTIONS[name](events) if name in SECTIONS else further_sections[name]
-        return save_table(section, output, name)
+    The export is parsed once, into a columnar table. Half of the sections read just the columns
+    they need from it. The others follow from those sections, and from one small tally.
+    """
+    numbered = stage(read_numbered_events(spark, dataset))
+    events = numbered.select(*EVENT_COLUMNS)
+    scanned = {
+        "column_profile": profiling.column_profile(events),
+        "describe_columns": profiling.describe_events(events),
+        "price_stats_approx": prices.price_stats_approx(events),
+        "funnel_summary": funnel.funnel_summary(events),
+        "sample_records": sample_records(numbered, identity=LINE_KEY).drop(*LINE_KEY),
+        "first_records": first_records(spark, dataset),
+    }
+    saved, tally = in_parallel(
+        spark, lambda: write_reports(scanned, output), lambda: _tally(events)
+    )
 
-    names = [*SECTIONS, *further_sections]
-    with cached(events):
-        records = events.count()
-        return Saved(records, dict(zip(names, each_in_parallel(events.sparkSession, save, names))))
+    columns, count = saved["column_profile"], F.col("count")
+    records = columns.first().total_rows
+    size = F.lit(records).cast("bigint")
+    names = {"total_columns": len(EVENT_COLUMNS), "column_names": ", ".join(EVENT_COLUMNS)}
+    ranges = saved["describe_columns"].select("column_name", "min_text", "max_text")
+    ranged = columns.join(ranges, "column_name")
+    derived = {
+        "dataset_overview": constant_frame(spark, [{"total_rows": size, **names}]),
+        "exact_statistics": profiling.with_exact_statistics(ranged, events),
+        "value_distributions": profiling.distributions_of(tally, size),
+        "price_distribution": prices.price_distribution(tally, weight=count),
+        "type_brand_counts": brands.type_brand_counts(tally, count),
+        "conversion_rates": funnel.conversion_rates(tally, count),
+        "quality_score": profiling.quality_score_of(columns),
+    }
+    saved |= write_reports(derived, output)
+    return Saved(records, {name: saved[name] for name in SECTIONS})
 
 
-def run_profile(spark: SparkSession, dataset: str, output: str) -> Saved:
-    """Profile a CSV export, replace the sections under `output`, and print them as one report."""
-    first = first_records(spark, dataset)
-    saved = profile(read_events_csv(spark, dataset), output, first_records=first)
-    print_reports(f"Profile of {dataset}", _for_reading(saved.tables))
-    return saved
+def _tally(events: DataFrame) -> DataFrame:
+    """Events by type, brand, top category and price band. Any `price` of a band stands for it."""
+    labelled = events.withColumns({"top_category": top_category(), "band": band_number()})
+    cells = labelled.groupBy(*profiling.DIMENSIONS, "band")
+    return stage(cells.agg(F.count("*").alias("count"), F.min("price").alias("price")))
 
 
-def _for_reading(sections: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Sort the sections, and give each distribution a table of its own so that none is cut off."""
-    orders = {
-        "column_profile": ["column_no"],
-        "value_distributions": highest_first("event_count", "label"),
-        "price_distribution": ["band_no"],
-        "type_brand_counts": ["place"],
-        "funnel_summary": ["event_type"],
-        "first_records": ["file_id", "line_no"],
+def run_profile(spark: SparkSession, dataset: str, output: str, limit: int | None = None) -> Saved:
+    """Save the `profile` of a CSV export, and print it as one report, up to any row `limit`."""
+    saved = profile(spark, dataset, output)
+    in_order = {
+        name: section.orderBy(*map(F.expr, SECTIONS[name])) if SECTIONS[name] else section
+        for name, section in saved.tables.items()
     }
-    tables = {}
-    for name, section in sections.items():
-        rows = section.orderBy(*orders[name]) if name in orders else section
-        if name == "value_distributions":
-            for dimension in profiling.DIMENSIONS:
-                tables[f"{name}: {dimension}"] = rows.where(F.col("dimension") == dimension)
-        else:
-            tables[name] = rows
-    return tables
+    print_reports(f"Profile of {dataset}", in_order, limit)
+    return saved
+
+
+def describe_tables(tables: Mapping[str, DataFrame], output: str) -> DataFrame:
+    """Describe every column of any named tables, in `<output>/table_statistics` and in print."""
+
+    def describe(name: str) -> DataFrame:
+        return profiling.describe_table(tables[name]).select(F.lit(name).alias("table_name"), "*")
+
+    described = each_in_parallel(next(iter(tables.values())).sparkSession, describe, tables)
+    saved = save_table(reduce(DataFrame.union, described), output, "table_statistics")
+    in_order = saved.orderBy("table_name", "column_no")
+    print_reports(f"Described {len(tables)} tables", {"table_statistics": in_order})
+    return saved
 
 
 def run_inferred_profile(spark: SparkSession, dataset: str, output: str) -> DataFrame:

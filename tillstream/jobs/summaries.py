@@ -1,11 +1,17 @@
 """Jobs that store a compact stand-in for the history, and answer from it alone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tillstream.operators import sketches
+from tillstream.operators.events import PARQUET_ROW, bernoulli_sample
 from tillstream.operators.funnel import filter_cube
+from tillstream.schema import EVENT_COLUMNS
 from tillstream.sources.files import save_table
 
+SAMPLE = "event_sample"
+
 
 def store_filter_cube(events: DataFrame, output: str) -> DataFrame:
     """Replace `<output>/filter_cube`, from which the dashboard answers any of its filters."""
@@ -19,8 +25,12 @@ def report_active_users(events: DataFrame, output: str) -> DataFrame:
 
 
 def report_from_sample(
-    events: DataFrame, output: str, one_in: int = 10, seed: int = 1
+    events: DataFrame,
+    output: str,
+    one_in: int = 10,
+    seed: int = 1,
+    identity: Sequence[str] = PARQUET_ROW,
 ) -> DataFrame:
-    """Replace the Bernoulli sample in `<output>/event_sample`; return its brand funnel."""
-    drawn = events.sample(withReplacement=False, fraction=1 / one_in, seed=seed)
-    return sketches.brand_funnel_from_sample(save_table(drawn, output, "event_sample"), one_in)
+    """Replace the `bernoulli_sample` in `<output>/event_sample`; return its brand funnel."""
+    drawn = bernoulli_sample(events, 1 / one_in, seed, identity).select(*EVENT_COLUMNS)
+    return sketches.brand_funnel_from_sample(save_table(drawn, output, SAMPLE), one_in)

@@ -70,9 +70,9 @@ def brand_leaders(events: DataFrame, k: int = 3, min_views: int = 50) -> DataFra
     return leaders.select("measure", "place", "brand", "measure_value")
 
 
-def type_brand_counts(events: DataFrame) -> DataFrame:
+def type_brand_counts(events: DataFrame, weight: Column | None = None) -> DataFrame:
     """Events per pair of type and brand, with each pair's `place` by volume."""
-    counts = events.groupBy("event_type", "brand").agg(event_count())
+    counts = events.groupBy("event_type", "brand").agg(event_count(weight))
     return with_place(counts, [], highest_first("event_count", "event_type", "brand"))
 
 

@@ -1,5 +1,7 @@
 """Selecting events: by type, category, time, chance or SQL text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tillstream.plans.reshape import row_total
 from tillstream.schema import EVENT_COLUMNS
 
 EVENTS_VIEW = "ecommerce_events"
+PARQUET_ROW = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
 
 
 def of_type(events: DataFrame, *event_types: str) -> DataFrame:
@@ -56,11 +59,27 @@ def events_sql(events: DataFrame, statement: str) -> DataFrame:
     return events.sparkSession.sql(statement)
 
 
+def bernoulli_sample(
+    frame: DataFrame, fraction: float, seed: int, identity: Sequence[str] = PARQUET_ROW
+) -> DataFrame:
+    """Each row with the chance `fraction`, decided by a hash of the seed and the row's `identity`.
+
+    So the sample does not depend on how the input is split, and needs no shuffle. The default
+    identity suits any frame that is read from Parquet, and tells identical rows apart.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / 2**53
+    return frame.where(lot < fraction)
+
+
 def sample_records(
-    frame: DataFrame, fraction: float = 0.01, n: int = 5, seed: int = 1
+    frame: DataFrame,
+    fraction: float = 0.01,
+    n: int = 5,
+    seed: int = 1,
+    identity: Sequence[str] = PARQUET_ROW,
 ) -> DataFrame:
-    """`n` rows of a repeatable Bernoulli sample, with `sample_size`, the number of rows drawn."""
-    drawn = frame.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """`n` rows of a `bernoulli_sample`, with `sample_size`, the number of rows drawn."""
+    drawn = bernoulli_sample(frame, fraction, seed, identity)
     columns = [named(name) for name in frame.columns]
     shown = drawn.orderBy(F.xxhash64(F.lit(seed), *columns), *columns).limit(n)
     return shown.withColumn("sample_size", row_total(drawn))

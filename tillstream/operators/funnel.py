@@ -39,10 +39,10 @@ def funnel_summary(events: DataFrame) -> DataFrame:
     return steps.orderBy(F.asc_nulls_last("event_type"))
 
 
-def conversion_rates(events: DataFrame) -> DataFrame:
+def conversion_rates(events: DataFrame, weight: Column | None = None) -> DataFrame:
     """One row with the three step counts and the rates between them."""
     cart_to_purchase = rate("purchases", "carts").alias("cart_to_purchase_rate")
-    return events.agg(*step_counts()).select(*STEP_COLUMNS, *view_rates(), cart_to_purchase)
+    return events.agg(*step_counts(weight)).select(*STEP_COLUMNS, *view_rates(), cart_to_purchase)
 
 
 def price_band_conversion(events: DataFrame) -> DataFrame:

@@ -61,9 +61,11 @@ def price_summary(events: DataFrame) -> DataFrame:
     return price_stats_approx(events).select(fan_out(rows))
 
 
-def price_distribution(events: DataFrame, edges: Sequence[float] = BAND_EDGES) -> DataFrame:
+def price_distribution(
+    events: DataFrame, edges: Sequence[float] = BAND_EDGES, weight: Column | None = None
+) -> DataFrame:
     """Events per price band. Missing prices form the last band; empty bands are absent."""
-    bands = events.groupBy(band_number(edges=edges).alias("band_no")).agg(event_count())
+    bands = events.groupBy(band_number(edges=edges).alias("band_no")).agg(event_count(weight))
     label = band_label("band_no", edges).alias("price_range")
     return bands.select(label, "band_no", "event_count").orderBy("band_no")
 

@@ -3,7 +3,9 @@
 Functions that take a `frame` work on any table; those that take `events` need the event columns.
 """
 
+from collections.abc import Callable
 from functools import reduce
+from itertools import starmap
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -19,10 +21,11 @@ from tillstream.operators.reports import TOP_CATEGORIES
 from tillstream.plans.quantiles import describe_histogram, residue_of
 from tillstream.plans.ranking import highest_first, ranked, top_k, top_k_per_group
 from tillstream.plans.reshape import Record, aggregate_into_rows, constant_frame, fan_out, row_total
-from tillstream.schema import EVENT_COLUMNS, TEXT_COLUMNS
 
 DIMENSIONS = ("event_type", "brand", "top_category")
 
+_HIGH_UNIT = 1e9
+
 
 def _is_text(field: StructField) -> bool:
     return isinstance(field.dataType, StringType)
@@ -47,16 +50,16 @@ def dataset_overview(frame: DataFrame) -> DataFrame:
 
 def schema_report(frame: DataFrame) -> DataFrame:
     """Each column's name, place, type and whether it may be null."""
-    rows = (
-        {
-            "column_name": field.name,
-            "column_no": number,
-            "data_type": field.dataType.simpleString(),
-            "nullable": field.nullable,
-        }
-        for number, field in enumerate(frame.schema, 1)
-    )
-    return constant_frame(frame.sparkSession, rows)
+    return constant_frame(frame.sparkSession, starmap(_declaration, enumerate(frame.schema, 1)))
+
+
+def _declaration(number: int, field: StructField) -> Record:
+    return {
+        "column_name": field.name,
+        "column_no": number,
+        "data_type": field.dataType.simpleString(),
+        "nullable": field.nullable,
+    }
 
 
 def missing_values(frame: DataFrame) -> DataFrame:
@@ -65,24 +68,20 @@ def missing_values(frame: DataFrame) -> DataFrame:
     `null_count` includes NaN. `blank_count`, for text columns only, counts null and the empty
     string. `completeness_pct` is the share that is not null, so NaN and `''` are present there.
     """
-    rows = (
-        {
-            "column_name": field.name,
-            "total_rows": F.count("*"),
-            "null_count": _missing_count(field),
-            "blank_count": F.count_if(is_blank(named(field.name))) if _is_text(field) else None,
-            "present": F.count(named(field.name)),
-        }
-        for field in frame.schema
-    )
-    return aggregate_into_rows(frame, rows).select(
-        "column_name",
-        "total_rows",
-        "null_count",
-        percent("null_count", "total_rows").alias("null_pct"),
-        F.col("blank_count").cast("bigint"),
-        percent("present", "total_rows").alias("completeness_pct"),
-    )
+    rows = ({"column_name": field.name, **_missing_measures(field)} for field in frame.schema)
+    return aggregate_into_rows(frame, rows)
+
+
+def _missing_measures(field: StructField) -> Record:
+    value, rows = named(field.name), F.count("*")
+    blanks = F.count_if(is_blank(value)) if _is_text(field) else F.lit(None).cast("bigint")
+    return {
+        "total_rows": rows,
+        "null_count": _missing_count(field),
+        "null_pct": percent(_missing_count(field), rows),
+        "blank_count": blanks,
+        "completeness_pct": percent(F.count(value), rows),
+    }
 
 
 def null_counts(frame: DataFrame) -> DataFrame:
@@ -107,71 +106,114 @@ def completeness(frame: DataFrame) -> DataFrame:
 
 def cardinality(frame: DataFrame) -> DataFrame:
     """Each column's exact number of distinct non-null values. `sketches` has a cheaper estimate."""
-    rows = (
-        {"column_name": name, "distinct_count": F.count_distinct(named(name)), "rows": F.count("*")}
-        for name in frame.columns
-    )
-    share = percent("distinct_count", "rows").alias("distinct_pct")
-    return aggregate_into_rows(frame, rows).select("column_name", "distinct_count", share)
+    rows = ({"column_name": field.name, **_distinct_measures(field)} for field in frame.schema)
+    return aggregate_into_rows(frame, rows)
+
+
+def _distinct_measures(field: StructField) -> Record:
+    count = F.count_distinct(named(field.name))
+    return {"distinct_count": count, "distinct_pct": percent(count, F.count("*"))}
 
 
 def column_profile(frame: DataFrame) -> DataFrame:
-    """Schema, missing values and cardinality of each column, side by side."""
-    return (
-        schema_report(frame)
-        .join(missing_values(frame), "column_name")
-        .join(cardinality(frame), "column_name")
+    """Schema, missing values and cardinality of each column, side by side, from one scan."""
+    rows = (
+        {**_declaration(number, field), **_missing_measures(field), **_distinct_measures(field)}
+        for number, field in enumerate(frame.schema, 1)
     )
+    return aggregate_into_rows(frame, rows)
 
 
-def describe_columns(events: DataFrame) -> DataFrame:
-    """Count, mean, spread and extremes of every column. Text of 1 to 19 digits is a number."""
+def describe_columns(frame: DataFrame) -> DataFrame:
+    """Count, mean, spread and extremes of every column of any table, from one scan.
 
-    def of_column(name: str) -> Record:
-        is_text = name in TEXT_COLUMNS
+    A column's numbers are its finite values, or its texts of 1 to 19 digits. `min_value` and
+    `max_value` are for numeric columns. Columns of other types than these two are only counted.
+    """
+    parts = {
+        f"cell_{number}": F.struct(named(field.name).alias("value"), *_number_parts(field))
+        for number, field in enumerate(frame.schema)
+    }
+
+    def of_column(field: StructField, cell: Column) -> Record:
+        high, low = cell["high"], cell["low"]
+        mean, variance = F.avg(low), F.var_samp(low)
+        if _is_text(field):
+            mean += F.avg(high) * _HIGH_UNIT
+            variance += (F.var_samp(high) * _HIGH_UNIT + F.covar_samp(high, low) * 2) * _HIGH_UNIT
+        number = low if _is_numeric(field) else F.lit(None).cast("double")
         return {
-            "column_name": name,
-            "value_count": F.count(name),
-            "number_count": 0 if is_text else F.count(finite(name)),
-            "mean": None if is_text else F.avg(finite(name)),
-            "stddev": None if is_text else F.stddev_samp(finite(name)),
-            "min_text": F.min(name) if is_text else None,
-            "max_text": F.max(name) if is_text else None,
-            "min_price": None if is_text else F.min(finite(name)),
-            "max_price": None if is_text else F.max(finite(name)),
+            "column_name": field.name,
+            "value_count": F.count(cell["value"]),
+            "number_count": F.count(low),
+            "mean": mean,
+            "stddev": F.sqrt(F.abs(variance)),
+            **_text_range(field, cell["value"]),
+            "min_value": F.min(number),
+            "max_value": F.max(number),
         }
 
-    described = aggregate_into_rows(events, map(of_column, EVENT_COLUMNS))
-    of_digits = {n: F.coalesce(f"digits.{n}", n) for n in ("number_count", "mean", "stddev")}
-    joined = described.join(_digit_moments(events), "column_name", "left")
-    return joined.withColumns(of_digits).drop("digits")
+    # As the output of a generator, a cell is parsed once and not by each aggregate.
+    cells = frame.select(fan_out([parts]))
+    return aggregate_into_rows(cells, map(of_column, frame.schema, map(F.col, parts)))
 
 
-def _digit_moments(events: DataFrame) -> DataFrame:
-    """Per text column: the count, mean and spread of its values of 1 to 19 `digits`.
+def describe_events(events: DataFrame) -> DataFrame:
+    """`describe_columns` of events, whose only numeric extremes are `min_price` and `max_price`."""
+    names = {"min_value": "min_price", "max_value": "max_price"}
+    return describe_columns(events).withColumnsRenamed(names)
 
-    Such a number does not fit a double, so it is taken as `high * 10^9 + low` and its variance
-    is put together from the moments of the two parts.
-    """
-    scale = 1e9
+
+def _number_parts(field: StructField) -> list[Column]:
+    """A cell's number as `low`. Nineteen digits do not fit a double, so text also has `high`."""
+    value = named(field.name)
+    if not _is_text(field):
+        number = finite(value.cast("double")) if _is_numeric(field) else F.lit(None).cast("double")
+        return [number.alias("low")]
     # The two comparisons spare most other text the pattern.
-    text = F.col("text")
-    is_number = (F.octet_length(text) <= 19) & (text < ":") & text.rlike(r"\A[0-9]+\z")
-    numbers = (
-        events.unpivot([], list(TEXT_COLUMNS), "column_name", "text")
-        .where(is_number)
-        .withColumn("high", F.lpad(text, 19, "0").substr(1, 10).cast("bigint"))
-        .withColumn("low", F.right(text, F.lit(9)).cast("bigint"))
-    )
-    variance = (
-        F.var_samp("high") * scale**2 + F.covar_samp("high", "low") * 2 * scale + F.var_samp("low")
+    is_number = (F.octet_length(value) <= 19) & (value < ":") & value.rlike(r"\A[0-9]+\z")
+    digits = F.when(is_number, F.lpad(value, 19, "0"))
+    high, low = digits.substr(1, 10), digits.substr(11, 9)
+    return [high.cast("bigint").alias("high"), low.cast("bigint").alias("low")]
+
+
+def _text_range(field: StructField, value: Column) -> Record:
+    text = value if _is_text(field) else F.lit(None).cast("string")
+    return {"min_text": F.min(text), "max_text": F.max(text)}
+
+
+def describe_table(frame: DataFrame) -> DataFrame:
+    """Counts, text ranges and exact numeric statistics for every column of any table.
+
+    Statistics that do not apply to a column's type, or that have no values, are null.
+    """
+    rows = (
+        {
+            "column_name": field.name,
+            "column_no": number,
+            "total_rows": F.count("*"),
+            "null_count": _missing_count(field),
+            **_text_range(field, named(field.name)),
+        }
+        for number, field in enumerate(frame.schema, 1)
     )
-    moments = F.struct(
-        F.count("*").alias("number_count"),
-        (F.avg("high") * scale + F.avg("low")).alias("mean"),
-        F.sqrt(F.abs(variance)).alias("stddev"),
+    return with_exact_statistics(aggregate_into_rows(frame, rows), frame)
+
+
+def with_exact_statistics(columns: DataFrame, frame: DataFrame) -> DataFrame:
+    """`describe_table` of a frame whose `columns` have been counted and ranged already."""
+    if not any(map(_is_numeric, frame.schema)):
+        frame = frame.sparkSession.range(0)
+    numbers = describe_numeric(frame).drop("value_count")
+    return columns.join(numbers, "column_name", "left").select(
+        "column_name",
+        "column_no",
+        F.col("total_rows").alias("row_count"),
+        "null_count",
+        *numbers.columns[1:],
+        "min_text",
+        "max_text",
     )
-    return numbers.groupBy("column_name").agg(moments.alias("digits"))
 
 
 def describe_numeric(frame: DataFrame) -> DataFrame:
@@ -212,6 +254,11 @@ def category_distribution(events: DataFrame, n: int = TOP_CATEGORIES) -> DataFra
 def value_distributions(events: DataFrame, n: int = TOP_CATEGORIES) -> DataFrame:
     """The shares of all event types, all brands and the `n` leading top categories, in one scan."""
     cells = events.groupBy("event_type", "brand", top_category().alias("top_category")).count()
+    return distributions_of(cells, row_total(events), n)
+
+
+def distributions_of(cells: DataFrame, all_events: Column, n: int = TOP_CATEGORIES) -> DataFrame:
+    """`value_distributions` from a `count` of events by all `DIMENSIONS`."""
     is_category = F.col("dimension") == "top_category"
     counts = (
         cells.unpivot("count", list(DIMENSIONS), "dimension", "label")
@@ -222,35 +269,50 @@ def value_distributions(events: DataFrame, n: int = TOP_CATEGORIES) -> DataFrame
         .withColumn("contest", F.when(~is_category, F.col("label")))
     )
     order = highest_first("event_count", "label")
-    share = percent("event_count", row_total(events)).alias("percentage")
+    share = percent("event_count", all_events).alias("percentage")
     kept = top_k_per_group(counts, ["dimension", "contest"], order, n)
     return kept.select("dimension", "label", "event_count", share)
 
 
-def _uniqueness() -> list[Column]:
+def _uniqueness(rows: Column, distinct: Callable[[str], Column]) -> list[Column]:
     return [
-        rate(F.count_distinct("user_session"), F.count("*")).alias("session_uniqueness_pct"),
-        rate(F.count_distinct("user_id"), F.count("*")).alias("user_uniqueness_pct"),
+        rate(distinct("user_session"), rows).alias("session_uniqueness_pct"),
+        rate(distinct("user_id"), rows).alias("user_uniqueness_pct"),
     ]
 
 
 def key_uniqueness(events: DataFrame) -> DataFrame:
     """Distinct sessions and users as percentages of the rows."""
-    return events.agg(*_uniqueness())
+    return events.agg(*_uniqueness(F.count("*"), F.count_distinct))
 
 
 def quality_score(events: DataFrame) -> DataFrame:
     """The scorecard: size, percentage of cells that are neither null nor NaN, and uniqueness."""
-    cells = F.count("*") * len(events.columns)
-    null_cells = reduce(add, map(_missing_count, events.schema))
-    return events.agg(
-        F.count("*").alias("total_rows"),
-        F.lit(len(events.columns)).alias("total_columns"),
+    rows, null_cells = F.count("*"), reduce(add, map(_missing_count, events.schema))
+    filled = _filled_cells(rows, F.lit(len(events.columns)), null_cells)
+    return events.agg(*filled, *_uniqueness(rows, F.count_distinct))
+
+
+def quality_score_of(profile: DataFrame) -> DataFrame:
+    """`quality_score` from the events' `column_profile`."""
+
+    def distinct(name: str) -> Column:
+        return F.max(F.when(F.col("column_name") == name, F.col("distinct_count")))
+
+    rows = F.max("total_rows")
+    filled = _filled_cells(rows, F.count("*").cast("int"), F.sum("null_count"))
+    return profile.agg(*filled, *_uniqueness(rows, distinct))
+
+
+def _filled_cells(rows: Column, columns: Column, null_cells: Column) -> list[Column]:
+    cells = rows * columns
+    return [
+        rows.alias("total_rows"),
+        columns.alias("total_columns"),
         cells.alias("total_cells"),
         null_cells.alias("null_cells"),
         rate(cells - null_cells, cells).alias("completeness_score"),
-        *_uniqueness(),
-    )
+    ]
 
 
 def profile_drift(base: DataFrame, new: DataFrame) -> DataFrame:

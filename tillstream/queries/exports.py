@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.jobs.batch_reports import as_metric_rows, run_reports
 from tillstream.jobs.csv_load import validate_and_load
-from tillstream.jobs.profile import run_inferred_profile, run_profile
+from tillstream.jobs.profile import describe_tables, run_inferred_profile, run_profile
 from tillstream.jobs.publishing import publish_export
 from tillstream.jobs.reconcile import reconcile_paths
 from tillstream.jobs.startup import run_startup
@@ -13,7 +13,7 @@ from tillstream.plans.scratch import scratch_folder
 from tillstream.schema import EVENT_COLUMNS
 from tillstream.sources import csv_export
 from tillstream.sources.messages import decode_messages
-from tillstream.sources.tables import export_path
+from tillstream.sources.tables import any_table, export_path
 from tillstream.sources.topics import FolderTopic
 
 
@@ -44,6 +44,14 @@ def inferred_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_inferred_profile(spark, export_path(data_dir), scratch_folder(spark, "inferred"))
 
 
+def describe_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, ranges and exact statistics for all columns of the export and four other tables."""
+    names = ("event_messages", "stored_brand_analytics", "orders", "lineitem")
+    tables = {name: any_table(spark, data_dir, name) for name in names}
+    tables["csv_events"] = read_events_csv(spark, data_dir)
+    return describe_tables(tables, scratch_folder(spark, "described"))
+
+
 def startup_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the profile and then the reports, and count what they saved."""
     return run_startup(spark, export_path(data_dir), scratch_folder(spark, "startup"))

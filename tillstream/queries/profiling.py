@@ -19,7 +19,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of every column, text included."""
-    return profiling.describe_columns(shop_events(spark, data_dir))
+    return profiling.describe_events(shop_events(spark, data_dir))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
