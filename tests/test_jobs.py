@@ -3,7 +3,11 @@
 from datetime import UTC, date
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyarrow import orc
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -13,13 +17,22 @@ from tillstream.jobs import archive, erasure, export, reconcile
 from tillstream.jobs.batch_reports import run_reports
 from tillstream.jobs.csv_load import validate_and_load
 from tillstream.jobs.daily_brands import DailyBrandSummary
-from tillstream.jobs.profile import SECTIONS, run_profile
+from tillstream.jobs.profile import SECTIONS, profile, run_profile
 from tillstream.jobs.publishing import publish_export
 from tillstream.jobs.results import ReconciliationError
 from tillstream.jobs.serving import upsert_brand_analytics
 from tillstream.jobs.startup import run_startup
+from tillstream.jobs.stream_events import archive_messages
+from tillstream.jobs.summaries import report_from_sample
+from tillstream.models.recommendations import recommend_as_of
+from tillstream.operators import brands, funnel, prices, profiling
+from tillstream.queries import exports
 from tillstream.schema import EVENT_COLUMNS
+from tillstream.sources import stores
+from tillstream.sources.csv_export import read_events_csv
+from tillstream.sources.files import save_table
 from tillstream.sources.serving import AppendTable
+from tillstream.sources.tables import export_path
 from tillstream.sources.topics import FolderTopic
 
 DAY, NEXT_DAY = date(2024, 3, 1), date(2024, 3, 2)
@@ -55,6 +68,57 @@ def test_the_profile_saves_and_prints_every_section(spark, write_csv, output, ca
     assert_rows(first.select("line_no"), [(n,) for n in range(2, 7)])
 
 
+def test_a_report_prints_all_its_rows_unless_limited(spark, write_csv, output, capsys):
+    dataset = write_csv(*(event("cart", brand=f"brand {n} {'x' * 200}") for n in range(50)))
+    for limit, printed in [(None, 50), (3, 3)]:
+        run_reports(spark, dataset, output, limit)
+        assert capsys.readouterr().out.count("x" * 200) == 2 * printed
+
+
+def test_derived_profile_sections_equal_their_own_operators(spark, awkward_dir, output):
+    events = read_events_csv(spark, export_path(awkward_dir))
+    sections = run_profile(spark, export_path(awkward_dir), output, limit=0).tables
+    operators = {
+        "dataset_overview": profiling.dataset_overview,
+        "exact_statistics": profiling.describe_table,
+        "value_distributions": profiling.value_distributions,
+        "price_distribution": prices.price_distribution,
+        "type_brand_counts": brands.type_brand_counts,
+        "conversion_rates": funnel.conversion_rates,
+        "quality_score": profiling.quality_score,
+    }
+    for name, operator in operators.items():
+        assert sections[name].dtypes == operator(events).dtypes
+        assert_rows(sections[name], rows_of(operator(events)))
+
+
+def test_the_profile_samples_alike_under_any_split_size(spark, write_csv, output, setting):
+    dataset, samples = write_csv(*(event(second=n) for n in range(1500))), []
+    for split in ("9k", "128m"):
+        setting("spark.sql.files.maxPartitionBytes", split)
+        samples.append(sorted(rows_of(profile(spark, dataset, output).tables["sample_records"])))
+    assert samples[0] == samples[1] and len(samples[0]) == 5
+
+
+@pytest.mark.parametrize("tables_at", ["data_dir", "awkward_dir"])
+def test_any_table_is_described_as_pandas_describes_it(spark, request, tables_at):
+    folder = request.getfixturevalue(tables_at)
+    described, expected = exports.describe_tables_job(spark, folder), []
+    for table in ("event_messages", "stored_brand_analytics", "orders", "lineitem"):
+        rows = pq.read_table(f"{folder}/{table}.parquet")
+        for number, (field, column) in enumerate(zip(rows.schema, rows.columns), 1):
+            cells, numbers, texts = column.to_pandas(), [None] * 7, []
+            if pa.types.is_integer(field.type) or pa.types.is_floating(field.type):
+                summary = cells[np.isfinite(cells)].describe().iloc[1:]
+                numbers = [None if np.isnan(value) else value for value in summary]
+            elif pa.types.is_string(field.type) or pa.types.is_large_string(field.type):
+                texts = cells.dropna().tolist()
+            counts = len(cells), int(cells.isna().sum())
+            ends = min(texts, default=None), max(texts, default=None)
+            expected.append((table, field.name, number, *counts, *numbers, *ends))
+    assert_rows(described.where("table_name != 'csv_events'"), expected)
+
+
 def test_a_failed_profile_stops_the_start_up_run(spark, tmp_path):
     with pytest.raises(AnalysisException):
         run_startup(spark, str(tmp_path / "absent.csv"), str(tmp_path))
@@ -142,6 +206,51 @@ def test_erasure_leaves_no_trace_touches_nothing_else_and_can_be_repeated(spark,
         assert_rows(receipts.select("request_id", "events_erased"), [(0, 3), (1, 3), (2, 0)])
 
 
+def test_a_stop_while_files_are_swapped_loses_no_row(spark, output, monkeypatch):
+    kept = [event(user_id="stays"), event(user_id="stays", event_time=None)]
+    archive.store_history(events_frame(spark, [*kept, event(), event(event_time=None)]), output)
+    requests = frame(spark, "request_id bigint, user_id string", [(1, "u1")])
+    write = stores.write_partitioned
+
+    def stop_after_deleting(rows, root, name, column, replace):
+        write(rows.limit(0), root, name, column, replace="all")
+        raise OSError("stopped on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        patch.setattr(stores, "write_partitioned", stop_after_deleting)
+        erasure.erase_users(requests, output)
+    erasure.erase_users(requests, output)
+    history = archive.read_history(spark, output).select(*EVENT_COLUMNS)
+    assert_rows(history, [tuple(row.values()) for row in kept])
+
+
+def test_no_file_of_any_derived_store_keeps_an_erased_user(spark, topic, send, output):
+    def content(path):
+        read = {".parquet": pq.read_table, ".orc": orc.read_table}.get(path.suffix)
+        return str(read(path).to_pylist()) if read else path.read_text()
+
+    def times_on_disk(user):
+        return sum(content(path).count(user) for path in Path(output).rglob("part-*"))
+
+    users, times = ["first-to-go", "next-to-go", "stays"], [{}, {"event_time": None}]
+    rows = [event(user_id=user, product_id=user[0], **time) for user in users for time in times]
+    events = save_table(events_frame(spark, rows), f"{output}-input", "events")
+    archive.build_clean_archive(events, output)
+    export.export_events(events, output)
+    report_from_sample(events, output, one_in=1)
+    recommend_as_of(events, NEXT_DAY, output)
+    for delivery in (rows[:2], rows[2:]):
+        send(*delivery)
+        archive_messages(spark, topic, output)
+
+    staying = times_on_disk("stays")
+    for user, stores_with_rows in [("first-to-go", 10), ("next-to-go", 10), ("next-to-go", 0)]:
+        report = erasure.erase_from_stores(frame(spark, "user_id string", [(user,)]), output)
+        assert report.where("erased > 0").count() == stores_with_rows
+        assert report.where("rows_after != rows_before - erased").isEmpty()
+        assert (times_on_disk(user), times_on_disk("stays")) == (0, staying)
+
+
 def test_the_daily_summary_reads_each_file_once(spark, write_csv, output):
     def refresh(dataset):
         summary = DailyBrandSummary(spark, output)

@@ -20,6 +20,7 @@ from tillstream.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from tillstream.sources.files import save_table, write_partitioned
 
 CLEAN_EVENTS = "clean_events"
+UNTIMED_EVENTS = "untimed_events"
 HISTORY = "history"
 HISTORY_SCHEMA = StructType(
     [
@@ -92,7 +93,7 @@ def build_clean_archive(events: DataFrame, output: str) -> Cleaned:
     _, quarantine = in_parallel(
         events.sparkSession,
         lambda: write_partitioned(cleaned, output, CLEAN_EVENTS, "event_date", replace="all"),
-        lambda: save_table(untimed, output, "untimed_events"),
+        lambda: save_table(untimed, output, UNTIMED_EVENTS),
     )
     stored = events.sparkSession.read.schema(cleaned.schema).parquet(f"{output}/{CLEAN_EVENTS}")
     archive = stored.select(*cleaned.columns)

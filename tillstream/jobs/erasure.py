@@ -1,26 +1,43 @@
-"""Deleting the events of users who asked for it from the stored history."""
+"""Deleting the rows of users who asked for it, from the history and the stores derived from it.
 
-from pyspark.sql import DataFrame
+A stop at any point loses no other row, and running the job again finishes the erasure. The jobs
+that write a store must not run at the same time.
+"""
+
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.measures import or_zero
-from tillstream.jobs.archive import (
-    HISTORY,
-    days_of,
-    on_days,
-    read_history,
-    rows_per_day,
-    side_by_side,
-)
+from tillstream.functions.measures import or_zero, total
+from tillstream.jobs import archive
+from tillstream.jobs.archive import read_history, rows_per_day, side_by_side
+from tillstream.jobs.stream_events import MESSAGES, REJECTED_MESSAGES
+from tillstream.jobs.summaries import SAMPLE
+from tillstream.models.recommendations import RECOMMENDATIONS
 from tillstream.operators.events import having
-from tillstream.plans.joins import look_up
-from tillstream.plans.parallel import in_parallel
-from tillstream.plans.scratch import materialize
-from tillstream.sources.files import write_partitioned
+from tillstream.plans.parallel import each_in_parallel, in_parallel
+from tillstream.plans.reshape import constant_frame
+from tillstream.plans.scratch import materialize, stage
+from tillstream.sources.formats import FILE_FORMATS, export_name
 from tillstream.sources.serving import AppendTable
+from tillstream.sources.stores import Store
 
 RECEIPTS = "erasure_receipts"
 
+HISTORY = Store(archive.HISTORY, partition="event_date")
+DERIVED_STORES = {
+    "clean_archive": Store(archive.CLEAN_EVENTS, partition="event_date"),
+    "clean_quarantine": Store(archive.UNTIMED_EVENTS),
+    **{f"export_{kind}": Store(export_name(kind), file_format=kind) for kind in FILE_FORMATS},
+    "topic_archive": Store(MESSAGES, partition="delivery", partition_type="bigint"),
+    "topic_rejects": Store(REJECTED_MESSAGES, partition="delivery", partition_type="bigint"),
+    "recommendations": Store(RECOMMENDATIONS),
+    "sample": Store(SAMPLE),
+}
+_FIGURES = ("rows_before", "erased", "erased_users", "rows_after")
+
 
 def erase_users(requests: DataFrame, root: str) -> DataFrame:
     """Remove the requesting users' events from `<root>/history`, and account for each day.
@@ -28,32 +45,73 @@ def erase_users(requests: DataFrame, root: str) -> DataFrame:
     Only days that hold such an event are rewritten. Each request gets one receipt in
     `<root>/erasure_receipts`, written first so that its count survives a stop and a rerun.
     """
-    spark = requests.sparkSession
+    spark, users = requests.sparkSession, _requesting_users(requests)
+    HISTORY.finish_replacing(spark, root)
     history = read_history(spark, root)
-    users = having(requests, "user_id").select("user_id").distinct()
-    found = materialize(history.groupBy("user_id", "event_date").count().join(users, "user_id"))
+    found = _rows_of_users(HISTORY, history, users)
 
     erased = found.groupBy("event_date").agg(
         F.sum("count").alias("erased"), F.count("*").alias("erased_users")
     )
-    figures = ("rows_before", "erased", "erased_users")
+    before = rows_per_day(history, "rows_before")
     days, _ = in_parallel(
         spark,
-        lambda: materialize(side_by_side(figures, rows_per_day(history, "rows_before"), erased)),
+        lambda: materialize(side_by_side(_FIGURES[:3], before, erased)),
         lambda: _write_receipts(requests, found, AppendTable(spark, f"{root}/{RECEIPTS}")),
     )
-
-    if thinned := days_of(days.where("erased > 0 AND erased < rows_before")):
-        kept = look_up(history.where(on_days(thinned)), users, "user_id", "anti")
-        # Spark stages the new files, and swaps them in only after every task has succeeded.
-        write_partitioned(kept.to(history.schema), root, HISTORY, "event_date", replace="same")
-    for day in days_of(days.where("erased = rows_before")):
-        _empty_day(history, root, day)
+    _remove(HISTORY, root, history, users, found)
 
     after = rows_per_day(read_history(spark, root), "rows_after")
     return side_by_side(("rows_before", "erased", "rows_after", "erased_users"), days, after)
 
 
+def erase_from_stores(
+    requests: DataFrame, root: str, stores: Mapping[str, Store] = DERIVED_STORES
+) -> DataFrame:
+    """Remove the requesting users' rows from the stores under `root`, and account for each store.
+
+    A store that was never written counts as empty. Undecodable messages name no user, and stay.
+    """
+    spark, users = requests.sparkSession, _requesting_users(requests)
+
+    def erase(name: str) -> DataFrame:
+        store, figures = stores[name], [0] * len(_FIGURES)
+        store.finish_replacing(spark, root)
+        if store.has_files(spark, root):
+            rows = store.read(spark, root)
+            found = _rows_of_users(store, rows, users)
+            before, erased = rows.count(), found.agg(total("count"), F.count_distinct("user_id"))
+            _remove(store, root, rows, users, found)
+            figures = [before, *erased.first(), store.read(spark, root).count()]
+        counts = {figure: F.lit(count).cast("bigint") for figure, count in zip(_FIGURES, figures)}
+        return constant_frame(spark, [{"store_name": name, **counts}])
+
+    return reduce(DataFrame.union, each_in_parallel(spark, erase, stores))
+
+
+def _requesting_users(requests: DataFrame) -> DataFrame:
+    return stage(having(requests, "user_id").select("user_id").distinct())
+
+
+def _part(store: Store) -> Column:
+    return (F.col(store.partition) if store.partition else F.lit(None)).cast("string")
+
+
+def _rows_of_users(store: Store, rows: DataFrame, users: DataFrame) -> DataFrame:
+    """The `count` of each requesting user's rows, per partition of the store."""
+    keys = filter(None, ["user_id", store.partition])
+    return materialize(rows.join(users, "user_id", "semi").groupBy(*keys).count())
+
+
+def _remove(store: Store, root: str, rows: DataFrame, users: DataFrame, found: DataFrame) -> None:
+    part = _part(store)
+    affected = found.select(part).distinct()
+    if parts := [name for (name,) in affected.collect()]:
+        is_affected = part.isin(parts) | (part.isNull() & F.lit(None in parts))
+        kept = rows.where(is_affected).join(users, "user_id", "anti")
+        store.replace(root, kept.select(*rows.columns), affected)
+
+
 def _write_receipts(requests: DataFrame, found: DataFrame, receipts: AppendTable) -> None:
     if receipts.exists():
         requests = requests.join(receipts.read(), "request_id", "anti")
@@ -62,19 +120,3 @@ def _write_receipts(requests: DataFrame, found: DataFrame, receipts: AppendTable
     per_user = found.groupBy("user_id").agg(F.sum("count").alias("events"))
     counted = requests.join(per_user, "user_id", "left")
     receipts.write(counted.select(*requests.columns, or_zero("events").alias("events_erased")))
-
-
-def _empty_day(history: DataFrame, root: str, day: str | None) -> None:
-    """A dynamic overwrite skips a day without remaining rows, so its partition is named."""
-    spark, view = history.sparkSession, "history_under_erasure"
-    spark.sql(
-        f"CREATE OR REPLACE TEMP VIEW {view} ({history.schema.toDDL()}) "
-        "USING parquet OPTIONS (path :path, partitionOverwriteMode 'static')",
-        {"path": f"{root}/{HISTORY}"},
-    )
-    value = f"DATE '{day}'" if day else "NULL"
-    spark.sql(
-        f"INSERT OVERWRITE {view} PARTITION (event_date = {value}) "
-        f"SELECT {', '.join(['NULL'] * (len(history.columns) - 1))} WHERE false"
-    )
-    spark.catalog.dropTempView(view)

@@ -6,19 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.events import with_timestamp
+from tillstream.plans.parallel import each_in_parallel
+from tillstream.plans.reshape import constant_frame
+from tillstream.plans.scratch import cached
+from tillstream.sources.files import exists, save_once, table_path
 from tillstream.sources.messages import MESSAGE_FIELDS, decode_events, decode_messages
 from tillstream.sources.topics import Topic
 from tillstream.streaming import patterns
 from tillstream.streaming.runner import run_streams
-from tillstream.streaming.sinks import parquet_sink
+from tillstream.streaming.sinks import callback_sink, parquet_sink
+
+MESSAGES, REJECTED_MESSAGES = "messages", "rejected_messages"
 
 
 def archive_messages(
     spark: SparkSession, topic: Topic, output: str, every: str | None = None
 ) -> DataFrame:
-    """Store every message once in `<output>/messages`, in a folder per `status`.
+    """Store every message once, in a folder per delivery, and return all with their `status`.
 
-    'ok' is the typed archive. 'undecodable' and 'bad_time' also keep the original bytes.
+    `<output>/messages` is the typed archive of those that are 'ok'. `<output>/rejected_messages`
+    has those that are 'undecodable' or have a 'bad_time', with their original bytes. Both are
+    plain Parquet, from which rows can be erased.
     """
     status = (
         F.when(~F.col("decodable"), "undecodable")
@@ -37,7 +45,24 @@ def archive_messages(
         "event_timestamp",
         *originals,
     )
-    return _append(rows, f"{output}/messages", every, partition_by=["status"])
+    routes = {
+        table_path(output, MESSAGES): "status = 'ok'",
+        table_path(output, REJECTED_MESSAGES): "status != 'ok'",
+    }
+
+    def deliver(batch: DataFrame, number: int) -> None:
+        def write(path: str) -> None:
+            batch.where(routes[path]).write.mode("overwrite").parquet(f"{path}/delivery={number}")
+
+        with cached(batch):
+            each_in_parallel(batch.sparkSession, write, routes)
+
+    progress = f"{output}/messages_progress"
+    if not exists(spark, progress) and any(exists(spark, path) for path in routes):
+        raise RuntimeError(f"The archive in {output} has lost its stream's progress")
+    run_streams(spark, callback_sink(rows, deliver, progress), every=every)
+    reader = spark.read.schema(rows.schema.toDDL()).option("recursiveFileLookup", True)
+    return reader.parquet(*(path for path in routes if exists(spark, path)))
 
 
 def alert_abandoned_carts(
@@ -49,10 +74,21 @@ def alert_abandoned_carts(
 
 
 def link_purchases(
-    spark: SparkSession, topic: Topic, output: str, every: str | None = None
+    spark: SparkSession,
+    topic: Topic,
+    output: str,
+    every: str | None = None,
+    shards: int = patterns.SHARDS,
 ) -> DataFrame:
-    """Append each purchase with the views that led to it to `<output>/viewed_purchases`."""
-    links = patterns.viewed_purchases(decode_events(topic.read_stream(spark)))
+    """Append each purchase with the views that led to it to `<output>/viewed_purchases`.
+
+    One user's views of one product spread over `shards` tasks. The stream's state is laid out by
+    that number, so the first run's is saved and applies to all later ones.
+    """
+    wanted = constant_frame(spark, [{"shards": shards}])
+    layout = save_once(spark, lambda: wanted, output, "viewed_purchases_layout")
+    events = decode_events(topic.read_stream(spark))
+    links = patterns.viewed_purchases(events, shards=layout.first().shards)
     return _append(links, f"{output}/viewed_purchases", every)
 
 

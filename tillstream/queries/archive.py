@@ -7,8 +7,13 @@ from tillstream.jobs import archive, erasure
 from tillstream.jobs.daily_brands import DailyBrandSummary
 from tillstream.jobs.export import export_events
 from tillstream.jobs.serving import upsert_brand_analytics
+from tillstream.jobs.stream_events import archive_messages
+from tillstream.jobs.summaries import report_from_sample
+from tillstream.models.recommendations import recommend_as_of
 from tillstream.operators import cleaning
+from tillstream.plans.parallel import in_parallel
 from tillstream.plans.scratch import scratch_folder
+from tillstream.queries.predictions import CUTOFF
 from tillstream.sources import tables
 from tillstream.sources.tables import backfill_events, shop_events
 
@@ -58,6 +63,22 @@ def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return erasure.erase_users(tables.erasure_requests(spark, data_dir), root)
 
 
+def erasure_cascade_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the stores derived from the events, erase users from all, and account for them."""
+    events, root = shop_events(spark, data_dir), scratch_folder(spark, "cascade")
+    in_parallel(
+        spark,
+        lambda: archive.build_clean_archive(events, root),
+        lambda: export_events(events, root),
+        lambda: archive_messages(spark, tables.event_topic(data_dir), root),
+        lambda: recommend_as_of(events, CUTOFF, root),
+        lambda: report_from_sample(events, root),
+    )
+    accounts = erasure.erase_from_stores(tables.erasure_requests(spark, data_dir), root)
+    # The sample is erased from as well, but its counts depend on the draw.
+    return accounts.where("store_name != 'sample'")
+
+
 def archive_format_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the history as Parquet, ORC, JSON and CSV, and return the totals read back."""
     return export_events(shop_events(spark, data_dir), scratch_folder(spark, "export"))
