@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import event, events_frame
 from tests.compare import assert_matches_sql, assert_rows, duck, rows_of
 from tillstream.functions.time import day_start, parse_event_time
+from tillstream.jobs.live_recommendations import refresh_recommendations
 from tillstream.models.anomalies import score_sessions
 from tillstream.models.cart_conversion import predict_cart_conversion
 from tillstream.models.categories import assign_categories
@@ -28,7 +29,9 @@ from tillstream.models.recommendations import (
 )
 from tillstream.queries import predictions
 from tillstream.queries.predictions import CUTOFF, FORECAST_TRAINING_DAYS
+from tillstream.sources.messages import encode_events
 from tillstream.sources.tables import shop_events
+from tillstream.sources.topics import FolderTopic
 
 
 @pytest.fixture(params=["large_data_dir", "awkward_dir"])
@@ -88,6 +91,17 @@ def test_spend(spark, folder, is_realistic):
         assert 0.5 * spent <= users.predicted_spend.sum() <= 2 * spent
 
 
+def test_spend_does_not_depend_on_the_unit_of_the_prices(spark, data_dir, output):
+    def predictions_at(unit):
+        events = shop_events(spark, data_dir).withColumn("price", F.col("price") * unit)
+        predicted = predict_spend(events, CUTOFF, output)
+        return predicted.select("user_id", F.col("predicted_spend") / unit)
+
+    plain = rows_of(predictions_at(1))
+    for unit in (100, 0.01):
+        assert_rows(predictions_at(unit), plain, tolerance=1e-6)
+
+
 def test_cart_conversion(spark, folder, is_realistic):
     result = predictions.cart_conversion_model(spark, folder)
     facts = """
@@ -294,7 +308,7 @@ def test_price_proposals_stay_within_tried_prices(spark, folder):
     result = predictions.price_optimization(spark, folder)
     viewed = """
         SELECT DISTINCT product_id FROM history
-        WHERE event_type = 'view' AND product_id <> '' AND amount > 0 AND top_category NOT NULL
+        WHERE event_type = 'view' AND product_id <> '' AND amount > 0
     """
     assert_matches_sql(result.select("product_id"), viewed, folder)
     products = table(result)
@@ -317,3 +331,36 @@ def test_a_card_tester_reaches_the_top_of_the_queue(spark, data_dir, output):
     events = shop_events(spark, data_dir).union(events_frame(spark, tester))
     queue = score_sessions(events, output).orderBy(F.desc("anomaly_score")).take(3)
     assert "tester" in [row.user_session for row in queue]
+
+
+def test_a_stray_timestamp_does_not_slow_a_robot_down(spark, output):
+    robot = [event(second=n // 5, product_id=str(n)) for n in range(300)]
+    events = events_frame(spark, [*robot, event(event_time="1970-01-01 00:00:00 UTC")])
+    assert score_sessions(events, output).first().events_per_minute == 300
+
+
+def test_a_product_without_company_gets_the_most_common_category_of_the_others(spark, output):
+    known = {"1": "home", "2": "home", "3": "garden", "4": None}
+    alone = {"brand": None, "user_session": None}
+    events = [event(product_id=p, category_code=code, **alone) for p, code in known.items()]
+    assigned = assign_categories(events_frame(spark, events), output).drop("known_category")
+    assert_rows(assigned, [("1", "garden"), ("2", "garden"), ("3", "home"), ("4", "home")])
+
+
+def test_live_recommendations_are_new_and_beat_popularity(spark, large_data_dir, output):
+    events, topic = shop_events(spark, large_data_dir), FolderTopic(f"{output}/topic")
+    live_from = CUTOFF - timedelta(14)
+    known = before(events, CUTOFF)
+    is_live = F.unix_seconds(parse_event_time()) >= day_start(live_from)
+    topic.publish(encode_events(known.where(is_live)))
+    lists = table(refresh_recommendations(before(events, live_from), topic, output))
+    seen, ever = (table(touched_products(interactions(rows))) for rows in (known, events))
+    popular = seen.product_id.value_counts().index.tolist()
+    seen, ever = (pairs.groupby("user_id").product_id.agg(set) for pairs in (seen, ever))
+    hits = baseline_hits = 0
+    for user, products in lists.groupby("user_id").product_id.agg(set).items():
+        assert not products & seen[user]
+        untouched = [p for p in popular[: len(seen[user]) + 10] if p not in seen[user]]
+        hits += len(products & ever[user])
+        baseline_hits += len(ever[user].intersection(untouched[:10]))
+    assert hits >= 1.3 * baseline_hits > 0

@@ -1,12 +1,11 @@
 """Streams over several deliveries: lateness, revisions, restarts and failures."""
 
-import itertools
 import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import at, event, events_frame, message, messages_frame
+from tests.builders import at, event, events_frame
 from tests.compare import assert_rows, rows_of
 from tillstream.jobs import monitors, publishing, stream_events
 from tillstream.jobs.live_recommendations import refresh_recommendations
@@ -18,24 +17,7 @@ from tillstream.sources.topics import FolderTopic
 from tillstream.streaming import live
 from tillstream.streaming.runner import run_streams, start_stream
 from tillstream.streaming.sinks import batch_sink, callback_sink, console_sink
-from tillstream.streaming.windows import windowed_event_counts
-
-
-@pytest.fixture
-def topic(tmp_path, setting):
-    setting("spark.sql.shuffle.partitions", "2")
-    return FolderTopic(str(tmp_path / "topic"))
-
-
-@pytest.fixture
-def send(spark, topic):
-    offsets = itertools.count()
-
-    def deliver(*values, arrival=0):
-        messages = [message(next(offsets), value, arrival) for value in values]
-        topic.append(messages_frame(spark, messages).coalesce(1))
-
-    return deliver
+from tillstream.streaming.windows import Windows, windowed_event_counts
 
 
 @pytest.fixture
@@ -224,3 +206,31 @@ def test_recommendations_follow_what_a_user_touches(spark, topic, send, output):
     assert lists_after(event(product_id="1"), other) == [("u1", "2"), ("u2", "1")]
     assert lists_after(event(product_id="2")) == [("u1", "3"), ("u2", "1")]
     assert lists_after(event(product_id="3")) == [("u2", "1")]
+
+
+def test_a_partition_two_hours_behind_still_counts_for_latency(spark, topic, send, output):
+    for arrival, sent in [(10, 9), (7210, 7210), (20, 17)]:
+        send({"produced_at": at(sent).isoformat()}, arrival=arrival)
+        minutes = monitors.LATENCY.run(spark, topic, output)
+    first = (at(0), 2, 2, 1, 1_000_000, 3_000_000, 3_000_000, 3_000_000)
+    assert_rows(minutes, [first, (at(7200), 1, 1, 0, 0, 0, 0, 0)])
+
+
+@pytest.mark.parametrize(("max_lead", "counted"), [(None, 0), (60, 50)])
+def test_an_event_from_the_future_is_reported_or_set_aside(
+    spark, topic, send, output, caplog, capsys, max_lead, counted
+):
+    windows = Windows(max_lead_seconds=max_lead)
+    for events in ([event(event_time="2037-01-01 00:00:00 UTC")], views(*range(-100, 0, 2))):
+        send(*events)
+        tables = run_metrics(spark, topic, output, ["event_counts"], windows)
+    assert tables["event_counts"].read().where("year(window_start) = 2024").count() == counted
+    assert capsys.readouterr().out.count("event_counts | 1 ") == counted
+    assert ("dropped 50 late rows" in caplog.text) == (max_lead is None)
+
+
+def test_a_join_keeps_the_shards_it_started_with(spark, topic, send, output):
+    for events, shards in [(views(*range(20)), 7), ([event("purchase", 20)], 2)]:
+        send(*events)
+        links = stream_events.link_purchases(spark, topic, output, shards=shards)
+    assert links.count() == 20

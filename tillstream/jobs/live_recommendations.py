@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.models.recommendations import fit_shelves, interactions, recommend, touched_products
-from tillstream.sources.files import save_table
+from tillstream.plans.scratch import materialize
+from tillstream.sources.files import save_once, table_path
 from tillstream.sources.messages import decode_events
-from tillstream.sources.serving import CounterTable, UpsertTable
+from tillstream.sources.serving import UpsertTable
 from tillstream.sources.topics import Topic
 from tillstream.streaming.runner import run_streams
 from tillstream.streaming.sinks import callback_sink, delivery_name
 
 _LIST_COLUMNS = "user_id string, entries array<struct<place int, product_id string, score double>>"
+_PAST_TOUCHES = "past_touches"
+_SHARDS = 4
 
 
 def refresh_recommendations(
@@ -20,25 +23,48 @@ def refresh_recommendations(
 ) -> DataFrame:
     """Learn the model from `history`, then keep `<output>/live_recommendations` up to date.
 
-    A user's interests are all products they have touched in the stream. Each delivery rescores
-    only the users that occur in it, and replaces their whole list.
+    A user's interests are all products they have touched, in the history or in the stream, and none
+    of those is recommended. Each delivery rescores only the users that occur in it, and replaces
+    their whole list. A restart loads the saved model and does not read `history` again.
     """
     spark = history.sparkSession
-    model = fit_shelves(touched_products(interactions(history)))
-    shelves = save_table(model, output, "live_shelves")
-    touches = CounterTable(spark, f"{output}/live_touches", ["user_id", "product_id"])
+    past = save_once(spark, lambda: touched_products(interactions(history)), output, _PAST_TOUCHES)
+    shelves = save_once(spark, lambda: fit_shelves(past), output, "live_shelves")
     lists = UpsertTable(spark, f"{output}/live_recommendations", ["user_id"])
     lists.schema = StructType.fromDDL(_LIST_COLUMNS)
 
     def deliver(batch: DataFrame, number: int) -> None:
-        delivery = touches.write(batch.groupBy(*touches.key).count(), delivery_name(number))
-        active = touches.delivered(delivery).select("user_id").distinct()
-        best = recommend(shelves, touches.read().join(active, "user_id", "semi"), k)
+        touched = materialize(batch)
         entries = F.sort_array(F.collect_list(F.struct("place", "product_id", "score")))
-        per_user = best.groupBy("user_id").agg(entries.alias("entries"))
+        per_user = recommend(shelves, touched, k).groupBy("user_id").agg(entries.alias("entries"))
         # A user for whom nothing is left gets a row too, which clears their earlier list.
-        lists.write(active.join(per_user, "user_id", "left"), delivery)
+        active = touched.select("user_id").distinct()
+        lists.write(active.join(per_user, "user_id", "left"), delivery_name(number))
+        lists.release()
 
-    arriving = interactions(decode_events(topic.read_stream(spark))).select(*touches.key)
-    run_streams(spark, callback_sink(arriving, deliver, f"{lists.path}/_progress"), every=every)
+    earlier = spark.readStream.schema(past.schema).parquet(table_path(output, _PAST_TOUCHES))
+    arriving = interactions(decode_events(topic.read_stream(spark)))
+    touches = _touches_of_active_users(earlier, arriving)
+    run_streams(spark, callback_sink(touches, deliver, f"{lists.path}/_progress"), every=every)
     return lists.read().select("user_id", F.inline("entries"))
+
+
+def _touches_of_active_users(earlier: DataFrame, arriving: DataFrame) -> DataFrame:
+    """Per delivery, all products ever touched by the users in it. They are looked up in state.
+
+    The history enters that state once. A user's products are spread over shards, and each arriving
+    event wakes all shards of its user.
+    """
+    own_shard = F.pmod(F.hash("product_id"), F.lit(_SHARDS))
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(_SHARDS - 1)))
+    earlier = earlier.select("user_id", "product_id", own_shard, F.lit(False))
+    arriving = arriving.select("user_id", "product_id", every_shard, F.lit(True))
+    products = F.collect_set(F.when(F.col("shard") == own_shard, F.col("product_id")))
+    return (
+        earlier.union(arriving)
+        .toDF("user_id", "product_id", "shard", "is_live")
+        .groupBy("user_id", "shard")
+        .agg(products.alias("products"), F.bool_or("is_live").alias("is_live"))
+        .where("is_live")
+        .select("user_id", F.explode("products").alias("product_id"))
+    )
