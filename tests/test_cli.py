@@ -46,6 +46,8 @@ def test_batch_commands(run):
     assert "inserted" in run("serve-brands {csv} --csv")
     assert "acme" in run("refresh {tmp}/out/events {csv}")
     assert "acme" in run("query brand_chart {tables}")
+    assert "median" in run("describe {tables}/lineitem.parquet")
+    assert "trial" in run("experiment {csv} 2024-03-01 trial --csv")
 
 
 def test_archive_commands(run):
@@ -54,6 +56,7 @@ def test_archive_commands(run):
     run("store {csv} --csv")
     assert "2024-03-01" in run("backfill {tables}/backfill_events.parquet")
     assert "2024-03-01" in run("erase {tables}/erasure_requests.parquet")
+    assert "export_orc" in run("erase-derived {tables}/erasure_requests.parquet")
 
 
 def test_stream_commands(run):
@@ -64,9 +67,14 @@ def test_stream_commands(run):
     run("watch dashboard {tmp}/topic")
     assert "total_purchases" in run("show dashboard")
     assert "acme" in run("reconcile {csv}")
+    assert "raised" in run("watch health {tmp}/topic")
+    assert "acme" in run("serve-funnel {csv} {tmp}/topic --csv")
+    assert "acme" in run("take-over {tmp}/topic 2100-01-01T00:00Z")
     assert "u1" in run("recommend {tables}/shop_events.parquet {tmp}/topic")
 
 
 def test_model_commands(run):
     assert "churn_probability" in run("predict churn {csv} 2024-03-02 --csv")
     assert "users_28d" in run("study active-users {csv} --csv")
+    for events in ("{csv} --csv", "{tables}/shop_events.parquet"):
+        assert "views_margin" in run(f"study sampled-brands {events}")

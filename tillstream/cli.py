@@ -3,7 +3,7 @@
 import argparse
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +12,17 @@ from tillstream.jobs import archive, monitors, publishing, serving, stream_event
 from tillstream.jobs.batch_reports import run_reports
 from tillstream.jobs.csv_load import validate_and_load
 from tillstream.jobs.daily_brands import DailyBrandSummary
-from tillstream.jobs.erasure import erase_users
+from tillstream.jobs.erasure import erase_from_stores, erase_users
+from tillstream.jobs.experiments import run_experiments
 from tillstream.jobs.export import export_events
+from tillstream.jobs.fraud_alerts import alert_fraud
+from tillstream.jobs.health_alerts import watch_health
+from tillstream.jobs.layered_funnel import LayeredFunnel
 from tillstream.jobs.live_recommendations import refresh_recommendations
-from tillstream.jobs.profile import run_inferred_profile, run_profile
+from tillstream.jobs.profile import describe_tables, run_inferred_profile, run_profile
 from tillstream.jobs.reconcile import reconcile_paths
 from tillstream.jobs.startup import run_startup
+from tillstream.jobs.stock_signals import PROMOTION_FEED, STOCK_FEED, signal_stock
 from tillstream.jobs.stream_metrics import run_metrics
 from tillstream.models import customers
 from tillstream.models.anomalies import score_sessions
@@ -29,9 +34,11 @@ from tillstream.operators.events import events_sql
 from tillstream.queries.catalog import named_queries
 from tillstream.schema import EVENT_SCHEMA
 from tillstream.session import build_session
-from tillstream.sources.csv_export import read_events_csv
+from tillstream.sources.console import print_rows
+from tillstream.sources.csv_export import LINE_KEY, read_events_csv, read_numbered_events
 from tillstream.sources.files import save_table
 from tillstream.sources.formats import FILE_FORMATS
+from tillstream.sources.messages import decode_events
 from tillstream.sources.topics import open_topic
 from tillstream.streaming.windows import CLOCKS, METRICS, Windows
 
@@ -51,6 +58,8 @@ _WATCHES = {
     "archive": stream_events.archive_messages,
     "abandoned-carts": stream_events.alert_abandoned_carts,
     "viewed-purchases": stream_events.link_purchases,
+    "fraud": alert_fraud,
+    "health": watch_health,
 }
 
 _PREDICTORS = {
@@ -82,6 +91,15 @@ _ARGUMENTS = {
     "cutoff": {"type": date.fromisoformat, "help": "the first day to predict, as yyyy-mm-dd"},
     "name": {"choices": named_queries(), "metavar": "name", "help": "a query listed below"},
     "data_dir": {"help": "the folder of the shop's Parquet tables"},
+    "tables": {"nargs": "+", "help": "Parquet tables of any schema"},
+    "stock": {"help": "a folder of Parquet files with product_id, counted_at and level"},
+    "promotions": {"help": "a folder of Parquet files with product_id and starts_at"},
+    "until": {"type": datetime.fromisoformat, "help": "an instant, such as 2024-04-02T00:00Z"},
+    "first_day": {"type": date.fromisoformat, "help": "the experiments' first day, as yyyy-mm-dd"},
+    "experiments": {"nargs": "+", "help": "the names of the experiments"},
+    "--rows": {"type": int, "help": "print at most this many rows per table (default: all)"},
+    "--shards": {"type": int, "help": "for viewed-purchases: tasks per user and product"},
+    "--max-lead-seconds": {"type": int, "help": "ignore events dated this far after arrival"},
     "--csv": {"action": "store_true", "help": "the events are a CSV export"},
     "--output": {"default": "results", "help": "folder for results (default: %(default)s)"},
     "--every": {"help": "keep running at this interval, such as '2 seconds'; else drain and end"},
@@ -93,16 +111,22 @@ _ARGUMENTS = {
     "--time-column": {"choices": CLOCKS, "default": Windows.time_column},
     "--formats": {"nargs": "+", "choices": FILE_FORMATS, "default": FILE_FORMATS},
 }
-_WINDOW_OPTIONS = ("--window-seconds", "--lateness", "--time-column", "--every")
+_WINDOW_OPTIONS = (
+    "--window-seconds",
+    "--lateness",
+    "--time-column",
+    "--max-lead-seconds",
+    "--every",
+)
 
 _commands: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
 def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
-    """Offer a function as a subcommand. If it returns a frame, its leading rows are printed."""
+    """Offer a function as a subcommand. If it returns a frame, that is printed."""
 
     def register(run: Command) -> Command:
-        _commands[name] = (run, (*arguments, "--output"))
+        _commands[name] = (run, (*arguments, "--output", "--rows"))
         return run
 
     return register
@@ -115,7 +139,7 @@ def _events(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _windows(args: Namespace) -> Windows:
-    return Windows(args.window_seconds, args.lateness, args.time_column)
+    return Windows(args.window_seconds, args.lateness, args.time_column, args.max_lead_seconds)
 
 
 @_command("startup", "dataset")
@@ -127,7 +151,7 @@ def _startup(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("profile", "dataset")
 def _profile(spark: SparkSession, args: Namespace) -> None:
     """Save and print the data profile of a CSV export."""
-    run_profile(spark, args.dataset, args.output)
+    run_profile(spark, args.dataset, args.output, args.rows)
 
 
 @_command("infer", "dataset")
@@ -136,10 +160,16 @@ def _infer(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_inferred_profile(spark, args.dataset, args.output).orderBy("file_id", "column_no")
 
 
+@_command("describe", "tables")
+def _describe(spark: SparkSession, args: Namespace) -> None:
+    """Save and print counts, ranges and exact statistics for every column of any tables."""
+    describe_tables({path: spark.read.parquet(path) for path in args.tables}, args.output)
+
+
 @_command("reports", "dataset")
 def _reports(spark: SparkSession, args: Namespace) -> None:
     """Save and print the five standard reports of a CSV export."""
-    run_reports(spark, args.dataset, args.output)
+    run_reports(spark, args.dataset, args.output, args.rows)
 
 
 @_command("load", "dataset")
@@ -189,7 +219,34 @@ def _publish_metrics(spark: SparkSession, args: Namespace) -> None:
 @_command("watch", "what", "topic", "--every")
 def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the monitoring or pattern streams."""
-    return _WATCHES[args.what](spark, args.topic, args.output, args.every)
+    options = {"shards": args.shards} if args.shards and args.what == "viewed-purchases" else {}
+    return _WATCHES[args.what](spark, args.topic, args.output, args.every, **options)
+
+
+@_command("stock", "topic", "stock", "promotions", "--every")
+def _stock(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Join live purchases with stock and promotion feeds, and signal sell-outs."""
+    events = decode_events(args.topic.read_stream(spark))
+    stock = spark.readStream.schema(STOCK_FEED).parquet(args.stock)
+    promotions = spark.readStream.schema(PROMOTION_FEED).parquet(args.promotions)
+    return signal_stock(events, stock, promotions, args.output, args.every).where("signal != 'ok'")
+
+
+@_command("serve-funnel", "events", "topic", "--csv", "--every")
+def _serve_funnel(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep one daily brand funnel over the events and the live topic up to date."""
+    funnel = LayeredFunnel(spark, args.output)
+    funnel.load_history(_events(spark, args))
+    funnel.stream(args.topic, args.every)
+    return funnel.view()
+
+
+@_command("take-over", "topic", "until")
+def _take_over(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace that funnel's provisional counts, up to an arrival time, by corrected ones."""
+    funnel = LayeredFunnel(spark, args.output)
+    funnel.take_over(args.topic, args.until)
+    return funnel.view()
 
 
 @_command("show", "monitor")
@@ -232,6 +289,12 @@ def _erase(spark: SparkSession, args: Namespace) -> DataFrame:
     return erase_users(spark.read.parquet(args.requests), args.output).where("erased > 0")
 
 
+@_command("erase-derived", "requests")
+def _erase_derived(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Delete the requesting users' rows from archives, exports, the sample and recommendations."""
+    return erase_from_stores(spark.read.parquet(args.requests), args.output)
+
+
 @_command("export", "events", "--csv", "--formats")
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export events in several file formats, and verify them."""
@@ -257,10 +320,21 @@ def _predict(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("study", "study", "events", "--csv")
 def _study(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build a model or summary of all events, and save it with its findings."""
-    findings = _STUDIES[args.study](_events(spark, args), args.output)
+    if args.csv and args.study == "sampled-brands":
+        numbered = read_numbered_events(spark, args.events)
+        findings = summaries.report_from_sample(numbered, args.output, identity=LINE_KEY)
+    else:
+        findings = _STUDIES[args.study](_events(spark, args), args.output)
     return save_table(findings, args.output, args.study)
 
 
+@_command("experiment", "events", "first_day", "experiments", "--csv")
+def _experiment(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Assign users to variants, and compare each variant with the control over four weeks."""
+    report = run_experiments(_events(spark, args), args.experiments, args.first_day, args.output)
+    return save_table(report, args.output, "experiments").orderBy("experiment", "variant")
+
+
 @_command("sql", "events", "statement", "--csv")
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a SQL statement over events, and save its result."""
@@ -296,4 +370,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark.sparkContext.setLogLevel("WARN")
     result = args.run(spark, args)
     if result is not None:
-        result.show(truncate=60)
+        print_rows(result, args.rows)

@@ -5,11 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.jobs import summaries
+from tillstream.jobs.experiments import run_experiments
 from tillstream.operators import also_viewed, baskets, graphs, sessions, sketches, users
 from tillstream.plans.scratch import scratch_folder
 from tillstream.sources.tables import shop_events
 
 SEGMENTATION_DAY = date(2024, 4, 1)
+EXPERIMENTS, EXPERIMENTS_START = ("checkout", "ranking"), date(2024, 3, 4)
 
 
 def session_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +90,9 @@ def journey_purchase_probability(spark: SparkSession, data_dir: str) -> DataFram
 def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users grouped by shared sessions: households, shared devices and fraud rings."""
     return graphs.linked_user_groups(shop_events(spark, data_dir))
+
+
+def experiment_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion and revenue per user of each variant of two experiments, against the control."""
+    events, output = shop_events(spark, data_dir), scratch_folder(spark, "experiments")
+    return run_experiments(events, EXPERIMENTS, EXPERIMENTS_START, output)

@@ -8,18 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.jobs import monitors, publishing, stream_events
+from tillstream.jobs.fraud_alerts import alert_fraud
+from tillstream.jobs.health_alerts import HealthAlerts
+from tillstream.jobs.layered_funnel import LayeredFunnel
 from tillstream.jobs.serving import upsert_event_counts
 from tillstream.jobs.stream_metrics import metrics_stream, run_metrics
 from tillstream.plans.scratch import scratch_folder
 from tillstream.sources.messages import decode_events
-from tillstream.sources.tables import event_topic, stored_event_counts
+from tillstream.sources.tables import event_topic, shop_events, stored_event_counts
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming import live, patterns
-from tillstream.streaming.runner import period_cuts, replay
+from tillstream.streaming.runner import replay, replay_by_period
 from tillstream.streaming.windows import Windows
 
 # In the middle of a window, and of the midnight burst.
 RESTART_AT = datetime(2024, 4, 2, 0, 0, 1, tzinfo=UTC)
+TAKEOVER_UNTIL = datetime(2024, 4, 2, tzinfo=UTC)
 
 
 def stream_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +62,11 @@ def stream_send_time_categories(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event counts when the topic arrives by the half hour, and closed windows stay closed."""
-    recorded, output = event_topic(data_dir).stored(spark), scratch_folder(spark, "late")
+    recorded, output = event_topic(data_dir).read(spark), scratch_folder(spark, "late")
     topic = FolderTopic(f"{output}/topic")
     events = decode_events(topic.read_stream(spark))
     tables, stream = metrics_stream(events, output, ["event_counts"])
-    replay(recorded, period_cuts(recorded, patterns.HALF_HOUR), topic, stream)
+    replay_by_period(recorded, patterns.HALF_HOUR, topic, stream)
     return tables["event_counts"].read()
 
 
@@ -70,7 +74,7 @@ def stream_restart_job(
     spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT
 ) -> DataFrame:
     """Brand metrics by arrival time from a stream that stops at `restart_at` and is resumed."""
-    recorded, output = event_topic(data_dir).stored(spark), scratch_folder(spark, "restart")
+    recorded, output = event_topic(data_dir).read(spark), scratch_folder(spark, "restart")
     topic = FolderTopic(f"{output}/topic")
     table = monitors.AUDIENCE.table(spark, output)
     replay(recorded, [int(restart_at.timestamp())], topic, monitors.AUDIENCE.stream(topic, table))
@@ -145,5 +149,29 @@ def stream_view_purchase_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_events.link_purchases(spark, event_topic(data_dir), output)
 
 
+def stream_health_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state of every alert rule on the stream's health, when it arrives by the half hour."""
+    recorded, output = event_topic(data_dir).read(spark), scratch_folder(spark, "health")
+    topic, alerts = FolderTopic(f"{output}/topic"), HealthAlerts(spark, output)
+    replay_by_period(recorded, patterns.HALF_HOUR, topic, alerts.stream(topic))
+    return alerts.read()
+
+
+def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per episode of buying without browsing, or of rapid scraping."""
+    return alert_fraud(spark, event_topic(data_dir), scratch_folder(spark, "fraud"))
+
+
+def batch_speed_serving_job(
+    spark: SparkSession, data_dir: str, until: datetime = TAKEOVER_UNTIL
+) -> DataFrame:
+    """The daily brand funnel over history and topic, after a batch run has taken over a part."""
+    funnel, topic = LayeredFunnel(spark, scratch_folder(spark, "layers")), event_topic(data_dir)
+    funnel.load_history(shop_events(spark, data_dir))
+    funnel.stream(topic)
+    funnel.take_over(topic, until)
+    return funnel.view()
+
+
 def _drain(monitor: monitors.Monitor, spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.run(spark, event_topic(data_dir), scratch_folder(spark, monitor.name))
