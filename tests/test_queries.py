@@ -1,17 +1,20 @@
 """Every ready-made query against the SQL that states its result."""
 
 import re
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.compare import assert_matches_sql
+from tillstream.plans.scratch import stage
 from tillstream.queries.catalog import named_queries
 from tillstream.queries.statements import all_statements
 
 QUERIES = named_queries()
 STATEMENTS = all_statements()
-UNWANTED_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas"
+UNWANTED_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow"
 
 # Queries without SQL have tests of their own. Here they only have to cope with empty tables.
 CASES = [
@@ -20,12 +23,41 @@ CASES = [
     for tables in ("data_dir", "awkward_dir", "empty_dir")
     if name in STATEMENTS or tables == "empty_dir"
 ]
-ROWS_WITHOUT_INPUT = {"price_summary": 8, "price_stats_approx": 1, "approx_cardinality": 9}
+ROWS_WITHOUT_INPUT = {
+    "price_summary": 8,
+    "price_stats_approx": 1,
+    "approx_cardinality": 9,
+    "describe_tables_job": 25,
+}
 
 
-def check(spark, name, folder):
-    result = QUERIES[name](spark.newSession(), folder)
-    assert not re.findall(UNWANTED_OPERATORS, result._jdf.queryExecution().simpleString())
+def unwanted_operators(frame):
+    return re.findall(UNWANTED_OPERATORS, frame._jdf.queryExecution().simpleString())
+
+
+@pytest.fixture(scope="module")
+def stored_plans():
+    """Per case, the unwanted operators in all frames that were written or checkpointed."""
+    found = defaultdict(list)
+
+    def watching(step):
+        def watched(frame):
+            found[frame.sparkSession.conf.get("test.case", None)] += unwanted_operators(frame)
+            return step(frame)
+
+        return watched
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", watching(DataFrame.checkpoint))
+        patch.setattr(DataFrame, "write", property(watching(DataFrame.write.fget)))
+        yield found
+
+
+def check(spark, name, folder, stored_plans):
+    session, case = spark.newSession(), f"{name} on {folder}"
+    session.conf.set("test.case", case)
+    result = QUERIES[name](session, folder)
+    assert not stored_plans[case] + unwanted_operators(result)
     if name in STATEMENTS:
         assert_matches_sql(result, STATEMENTS[name], folder)
     else:
@@ -33,13 +65,14 @@ def check(spark, name, folder):
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, request):
+def outcomes(spark, request, stored_plans):
     """The selected cases, run several at a time, because one small query leaves most cores idle."""
-    tests = (item for item in request.session.items if item.parent is request.node)
+    tests = (item for item in request.session.items if item.originalname == "test_query")
     selected = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]
     pool = ThreadPoolExecutor(6)
+    folder = request.getfixturevalue
     yield {
-        (name, tables): pool.submit(check, spark, name, request.getfixturevalue(tables))
+        (name, tables): pool.submit(check, spark, name, folder(tables), stored_plans)
         for name, tables in selected
     }
     pool.shutdown(cancel_futures=True)
@@ -48,3 +81,12 @@ def outcomes(spark, request):
 @pytest.mark.parametrize(("name", "tables"), CASES)
 def test_query(outcomes, name, tables):
     outcomes[name, tables].result()
+
+
+def test_the_plan_check_sees_a_cross_join_that_was_stored(spark, stored_plans, monkeypatch):
+    def crossed(session, folder):
+        return stage(session.range(2).crossJoin(session.range(2).toDF("other")))
+
+    monkeypatch.setitem(QUERIES, "crossed", crossed)
+    with pytest.raises(AssertionError, match="NestedLoop|Cartesian"):
+        check(spark, "crossed", "no tables", stored_plans)
