@@ -6,6 +6,13 @@ import pytest
 from tests.llm.corpora import ODD_ROWS, corpus, with_clashing_columns
 
 
+@pytest.fixture(autouse=True)
+def few_partitions(setting):
+    """These operators take many small steps, whose cost here is mostly that of their tasks."""
+    setting("spark.sql.shuffle.partitions", "2")
+    setting("spark.sql.leafNodeDefaultParallelism", "2")
+
+
 @pytest.fixture
 def odd_docs(spark):
     return with_clashing_columns(corpus(spark, ODD_ROWS))
