@@ -49,8 +49,12 @@ def edited_family(seed):
     return texts
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(shingle_words=2, percent=40)])
-def test_components_and_pairs_equal_brute_force(spark, similarity):
+@pytest.mark.parametrize(
+    ("similarity", "resolution"),
+    [(Similarity(), FINE), (Similarity(shingle_words=2, percent=60), COARSE)],
+)
+def test_components_and_pairs_equal_brute_force(spark, monkeypatch, similarity, resolution):
+    monkeypatch.setattr("tillstream.llm.jaccard_join.FINE", resolution)
     texts = edited_family(similarity.percent)
     sets, links, roots = brute_force(texts, similarity)
     join = JaccardJoin(corpus(spark, texts), similarity)
@@ -79,7 +83,8 @@ def test_sketches_never_overstate_the_difference_of_two_sets():
         for resolution in (COARSE, FINE):
             cells = [occupied_cells(own, 3, resolution) for own in (a, b)]
             assert len(np.setdiff1d(*cells)) <= apart
-            assert (np.setxor1d(*cells) & 1).sum() <= apart
+            extra = len(a) + len(b) - sum(map(len, cells))
+            assert len(np.setdiff1d(*cells)) - extra <= len(np.setdiff1d(a, b))
 
 
 def test_a_common_line_does_not_get_documents_past_the_screen(spark):

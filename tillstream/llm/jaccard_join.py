@@ -27,6 +27,10 @@ _SETS_PER_BATCH = 256
 # Leaders are tried again while more than this many comparisons per member are still open.
 _OPEN_PER_MEMBER = 64
 _MOST_LEADERS = 4
+_MAY_LINK = "a.component != b.component and a.offer >= b.needs and b.offer >= a.needs"
+_SKETCH = (
+    "set_id bigint, size bigint, band bigint, extra bigint, bits array<bigint>, cells array<bigint>"
+)
 
 
 class JaccardJoin:
@@ -45,12 +49,8 @@ class JaccardJoin:
             .agg(F.min(_seniority()).alias("first"), F.first("shingles").alias("shingles"))
             .withColumn("set_id", F.monotonically_increasing_id())
         )
-        self._sketches = store(
-            self._sets.select("set_id", "shingles").mapInArrow(
-                partial(_sketch, similarity),
-                "set_id bigint, size bigint, band bigint, bits array<bigint>, cells array<bigint>",
-            )
-        )
+        shingles = self._sets.select("set_id", "shingles")
+        self._sketches = store(shingles.mapInArrow(partial(_sketch, similarity), _SKETCH))
         self._members = store(self._bucket_members())
 
     def components(self) -> DataFrame:
@@ -92,27 +92,28 @@ class JaccardJoin:
         )
 
     def _bucket_members(self) -> DataFrame:
-        """Each set's rarest shared cells, with the `slack` that it has left at each.
+        """Each set's rarest shared cells, with what it can still `offer` a partner at each.
 
-        Before the rarest cell that two sets agree in, all their cells differ. Each odd one stands
-        for a differing shingle of its own, as two odd cells cannot be just one shingle apart.
-        Slack is what remains of a set's share of the allowed difference after those.
+        Before the rarest cell that two sets agree in, all their cells differ. Each of those holds
+        a shingle that the other set lacks, unless either set has `extra` shingles in that cell.
+        That bounds their intersection, and they link only if each offers what the other `needs`.
         """
-        cells = self._sketches.select("set_id", "size", "band", F.explode("cells").alias("cell"))
+        size, extra, percent = F.col("size"), F.col("extra"), self._percent
+        cells = self._sketches.withColumn("cell", F.explode("cells"))
         holders = cells.groupBy("cell").agg(F.count("*").alias("holders")).where("holders > 1")
-        so_far = (
-            Window.partitionBy("set_id", "band")
-            .orderBy(F.asc_nulls_first("holders"), "cell")
-            .rowsBetween(Window.unboundedPreceding, 0)
-        )
-        odd = F.col("cell").bitwiseAND(1)
-        allowed = (100 - self._percent) * F.col("size")
-        slack = allowed - (100 + self._percent) * F.col("spent")
+        backwards = Window.partitionBy("set_id", "band").orderBy(F.desc("holders"), "cell")
+        before = size - extra - F.col("cells_left")
         return (
-            look_up(cells, holders, "cell", "left")
-            .withColumn("spent", F.sum(odd).over(so_far) - odd)
-            .where(F.col("holders").isNotNull() & (self._percent * F.col("spent") <= allowed))
-            .select("cell", "band", "set_id", "size", slack.alias("slack"))
+            look_up(cells, holders, "cell")
+            .withColumn("cells_left", F.row_number().over(backwards))
+            .where(percent * before <= (100 - percent) * size)
+            .select(
+                "cell",
+                "band",
+                "set_id",
+                ((100 + percent) * (size - before + extra) - percent * size).alias("offer"),
+                (percent * size - (100 + percent) * extra).alias("needs"),
+            )
         )
 
     def _forest(self) -> DataFrame:
@@ -125,7 +126,7 @@ class JaccardJoin:
         forest = None
         for _ in range(_MOST_LEADERS):
             followers = store(_followers(members))
-            forest = self._merged(forest, followers.where(self._may_link()))
+            forest = self._merged(forest, followers.where(_MAY_LINK))
             members = store(_unsettled(_with_component(followers.select("a.*"), forest)))
             rivals = F.when(F.col("outsider"), F.col("members")).otherwise(0)
             open_per_member = members.agg(F.avg(rivals)).first()[0]
@@ -139,20 +140,10 @@ class JaccardJoin:
         links = self._verified(candidates).select("node", "parent")
         return connected_components(links if forest is None else links.unionByName(forest))
 
-    def _may_link(self) -> Column:
-        """What is known without their sets of two members `a` and `b` of a bucket."""
-        sizes = F.col("a.size"), F.col("b.size")
-        return (
-            (F.col("a.component") != F.col("b.component"))
-            & (F.col("a.slack") + F.col("b.slack") >= 0)
-            & (100 * F.least(*sizes) >= self._percent * F.greatest(*sizes))
-        )
-
     def _open_pairs(self, members: DataFrame) -> DataFrame:
         """Of two members in different components, one is outside the bucket's largest."""
         met = join_in_tiles(members.where("outsider"), members, ["cell"], "set_id")
-        once = ~F.col("b.outsider") | (F.col("a.set_id") < F.col("b.set_id"))
-        return met.where(once & self._may_link())
+        return met.where("not b.outsider or a.set_id < b.set_id").where(_MAY_LINK)
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         ends = F.col("a.set_id"), F.col("b.set_id")
@@ -203,35 +194,40 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         ]
         for start in range(0, len(sets), _SETS_PER_BATCH):
             set_ids, shingles, bands = zip(*sets[start : start + _SETS_PER_BATCH])
-            cells = map(partial(_join_cells, similarity), shingles, bands)
+            extra, cells = zip(*map(partial(_join_cells, similarity), shingles, bands))
             yield pa.record_batch(
                 {
                     "set_id": list(set_ids),
                     "size": list(map(len, shingles)),
                     "band": list(bands),
+                    "extra": list(extra),
                     "bits": hash_lists(list(map(parity_bits, shingles, bands))),
                     "cells": hash_lists(list(cells)),
                 }
             )
 
 
-def _join_cells(similarity: Similarity, shingles: np.ndarray, band: int) -> np.ndarray:
-    """The occupied cells. A set with so few that all might differ adds its band's empty cell."""
+def _join_cells(similarity: Similarity, shingles: np.ndarray, band: int) -> tuple[int, np.ndarray]:
+    """How many shingles fall into a cell that has one already, and the occupied cells.
+
+    A set with so few cells that all of them might differ from a partner's adds the empty cell.
+    """
     cells = occupied_cells(shingles, band, FINE)
     is_enough = len(cells) > similarity.reach(len(shingles))
-    return cells if is_enough else np.append(cells, np.uint64(2 * band))
+    return len(shingles) - len(cells), cells if is_enough else np.append(cells, np.uint64(band))
 
 
 def _followers(members: DataFrame) -> DataFrame:
-    """Members as `a`, each with its bucket's leader as `b`: the member with the most slack.
+    """Members as `a`, each with its bucket's leader as `b`: the member with the most to spare.
 
-    One with too little slack even for the leader has no partner in this bucket, and is left out.
+    Those that no member of the bucket could link with are left out.
     """
-    member = F.struct("slack", "set_id", "size", "band", "cell", "component")
-    leaders = members.groupBy("cell").agg(F.max(member).alias("b"))
+    spare = (F.col("offer") - F.col("needs")).alias("spare")
+    member = F.struct(spare, "set_id", "offer", "needs", "band", "cell", "component")
+    leaders = members.groupBy("cell").agg(F.max(member).alias("b"), F.min("needs").alias("least"))
     return (
         look_up(members.select("cell", member.alias("a")), leaders, "cell")
-        .where("a.set_id != b.set_id and a.slack + b.slack >= 0")
+        .where("a.set_id != b.set_id and a.spare + b.spare >= 0 and a.offer >= least")
         .select("a", "b")
     )
 

@@ -15,8 +15,9 @@ import pyarrow as pa
 from tillstream.llm.arrays import distinct, run_starts, scramble
 from tillstream.llm.words import ngram_hashes, spaced_words
 
-# Band `b` holds sets of up to 4**b shingles. Its sketches have 4**b * 2**resolution cells.
-COARSE, FINE = -1, 3
+# Band `b` holds sets of up to 4**b shingles. Its sketches have 4**b * 2**resolution cells,
+# of which only the occupied ones are kept.
+COARSE, FINE = -1, 10
 _FIRST_BAND = 3
 
 
@@ -62,9 +63,9 @@ def cell_starts(shingles: np.ndarray, band: int, resolution: int) -> np.ndarray:
 
 
 def occupied_cells(shingles: np.ndarray, band: int, resolution: int) -> np.ndarray:
-    """A key for the band and content of each occupied cell. Its lowest bit is the cell's parity."""
-    contents = np.bitwise_xor.reduceat(shingles | 1, cell_starts(shingles, band, resolution))
-    return scramble(contents + np.uint64(2 * band)) << 1 | contents & 1
+    """A key for the band and the content of each occupied cell."""
+    contents = np.bitwise_xor.reduceat(shingles, cell_starts(shingles, band, resolution))
+    return scramble(contents + np.uint64(band))
 
 
 def parity_bits(shingles: np.ndarray, band: int) -> np.ndarray:
