@@ -6,6 +6,8 @@ starts, so a lost executor never costs more than part of one stage. Null and emp
 and further columns pass through, as each operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tillstream.llm.jaccard_join import drop_near_duplicates
 from tillstream.llm.queries import MIX_BUDGET, SHARDS, standard_mix
 from tillstream.llm.sharding import shard_rows
 from tillstream.llm.toxicity import drop_toxic
+from tillstream.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +61,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline, and write `<output>/shards` with a folder per shard in slot order."""
+    parser = argparse.ArgumentParser(description="From a raw corpus to sharded training data.")
+    parser.add_argument("data_dir", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a folder that does not hold shards yet")
+    args = parser.parse_args()
+    shards = run(build_session("corpus pipeline"), args.data_dir).orderBy("shard", "slot")
+    shards.write.partitionBy("shard").parquet(f"{args.output}/shards")
+
+
+if __name__ == "__main__":
+    main()
