@@ -216,7 +216,7 @@ def _publish_metrics(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@_command("watch", "what", "topic", "--every")
+@_command("watch", "what", "topic", "--every", "--shards")
 def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the monitoring or pattern streams."""
     options = {"shards": args.shards} if args.shards and args.what == "viewed-purchases" else {}
