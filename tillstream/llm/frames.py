@@ -44,6 +44,16 @@ def store(frame: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def draw(rows: DataFrame, count: int, lot: Column) -> DataFrame:
+    """The `count` rows with the lowest `lot`, which is a 64-bit hash, in that order.
+
+    A filter first leaves about twice as many, so the task that picks them gets a bounded number of
+    rows however many tasks feed it.
+    """
+    share_kept = (2 * count + 100) / max(rows.count(), 1)
+    return rows.where(lot / 2.0**64 + 0.5 <= share_kept).orderBy(lot).limit(count)
+
+
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast an object of bounded size, together with the code of its class."""
     return spark.sparkContext.broadcast(_WithCode(model))

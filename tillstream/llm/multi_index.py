@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import list_array, offsets_of, run_starts, scramble, spans
-from tillstream.llm.frames import broadcast_if_few, share, store
+from tillstream.llm.frames import broadcast_if_few, draw, share, store
 from tillstream.llm.quantizer import Quantizer
 from tillstream.plans.parallel import shuffle_width
 from tillstream.plans.ranking import top_k_per_group
@@ -136,7 +136,7 @@ class MultiIndex:
 
     def _build(self, vectors: DataFrame) -> None:
         settings = self._settings
-        sample = vectors.orderBy(F.xxhash64("vec_id")).limit(settings.max_sample).toArrow()
+        sample = draw(vectors, settings.max_sample, F.xxhash64("vec_id")).toArrow()
         centroids = min(math.isqrt(self._size // _ENTRIES_PER_CELL) + 1, settings.max_centroids)
         quantizer = Quantizer.fit(_matrix(sample), centroids)
 
@@ -162,7 +162,7 @@ class MultiIndex:
 
     def _measured_budget(self, queries: DataFrame, k: int) -> int:
         """How many entries the trial queries must meet to reach enough of their true neighbours."""
-        trials = queries.orderBy(F.xxhash64("vec_id")).limit(self._settings.trial_queries).toArrow()
+        trials = draw(queries, self._settings.trial_queries, F.xxhash64("vec_id")).toArrow()
         if not len(trials):
             return 0
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.forest import Forest, fit_forest
-from tillstream.llm.frames import doc_key, store, whole_text
+from tillstream.llm.frames import doc_key, draw, store, whole_text
 
 CONTEXT_CHARS = 48
 
@@ -105,7 +105,7 @@ def fit_secret_model(
     """
     parts = ["value", "before", "after", "path", F.col("is_secret").cast("int").alias("label")]
     examples = findings.select(*parts).where("label in (0, 1)")
-    examples = store(examples.orderBy(F.xxhash64(*examples.columns)).limit(max_examples))
+    examples = store(draw(examples, max_examples, F.xxhash64(*examples.columns)))
     if examples.select("label").distinct().count() < 2:
         return SecretModel()
     around = F.lower(F.concat_ws(" ", "before", "after"))

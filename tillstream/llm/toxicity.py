@@ -11,6 +11,7 @@ from tillstream.llm.frames import (
     broadcast_if_few,
     doc_id,
     doc_key,
+    draw,
     share,
     store,
     whole_text,
@@ -37,7 +38,7 @@ def fit_classifier(
     known = _usable(labels).join(docs.select(doc_id()), "doc_id", "semi")
     known = store(known.withColumn("lot", F.xxhash64("doc_id", F.lit(settings.seed))))
     clean, toxic = (
-        known.where(F.col("label") == label).orderBy("lot").limit(max_examples // 2)
+        draw(known.where(F.col("label") == label), max_examples // 2, F.col("lot"))
         for label in (0, 1)
     )
     turn = F.row_number().over(Window.partitionBy("label").orderBy("lot"))
