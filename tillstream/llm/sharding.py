@@ -77,9 +77,9 @@ def assign_shards(
             break
         wishes = store(_unopposed(wishes, edges, sweep))
         quotas = store(_quotas(wishes, _room(labels, capacity)))
-        if quotas.isEmpty():
+        if quotas.isEmpty() or (granted := store(_granted(wishes, quotas))).isEmpty():
             break
-        moved = labels.join(_granted(wishes, quotas), "node", "left")
+        moved = labels.join(granted, "node", "left")
         labels = store(moved.select("node", "weight", F.coalesce("wish", "shard").alias("shard")))
     filling = _shares(weights.get(False, 0), _room(labels, capacity))
     return labels.unionByName(store(_poured(nodes.where("not linked"), filling)))
