@@ -163,7 +163,8 @@ def _infer(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("describe", "tables")
 def _describe(spark: SparkSession, args: Namespace) -> None:
     """Save and print counts, ranges and exact statistics for every column of any tables."""
-    describe_tables({path: spark.read.parquet(path) for path in args.tables}, args.output)
+    tables = {path: spark.read.parquet(path) for path in args.tables}
+    describe_tables(tables, args.output, args.rows)
 
 
 @_command("reports", "dataset")
@@ -193,7 +194,8 @@ def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("stream", "topic", "--metrics", *_WINDOW_OPTIONS)
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep windowed metrics by event type, brand and category up to date."""
-    run_metrics(spark, args.topic, args.output, args.metrics, _windows(args), args.every)
+    windows = _windows(args)
+    run_metrics(spark, args.topic, args.output, args.metrics, windows, args.every, limit=args.rows)
 
 
 @_command("serve-counts", "topic", *_WINDOW_OPTIONS)

@@ -94,7 +94,9 @@ def run_profile(spark: SparkSession, dataset: str, output: str, limit: int | Non
     return saved
 
 
-def describe_tables(tables: Mapping[str, DataFrame], output: str) -> DataFrame:
+def describe_tables(
+    tables: Mapping[str, DataFrame], output: str, limit: int | None = None
+) -> DataFrame:
     """Describe every column of any named tables, in `<output>/table_statistics` and in print."""
 
     def describe(name: str) -> DataFrame:
@@ -103,7 +105,7 @@ def describe_tables(tables: Mapping[str, DataFrame], output: str) -> DataFrame:
     described = each_in_parallel(next(iter(tables.values())).sparkSession, describe, tables)
     saved = save_table(reduce(DataFrame.union, described), output, "table_statistics")
     in_order = saved.orderBy("table_name", "column_no")
-    print_reports(f"Described {len(tables)} tables", {"table_statistics": in_order})
+    print_reports(f"Described {len(tables)} tables", {"table_statistics": in_order}, limit)
     return saved
 
 

@@ -20,14 +20,16 @@ def run_metrics(
     windows: Windows = Windows(),
     every: str | None = None,
     echo: bool = True,
+    limit: int | None = None,
 ) -> dict[str, UpsertTable]:
     """Keep a table for each of the named `METRICS` up to date, printing changed rows if `echo`.
 
     The topic is read and decoded once for all of them, and undecodable messages are skipped. A
     later run resumes where this one stopped, open windows included. Any failed write fails the job.
+    `limit` bounds the rows printed per table and delivery, and never those stored.
     """
     events = decode_events(topic.read_stream(spark))
-    tables, stream = metrics_stream(events, output, names, windows, echo)
+    tables, stream = metrics_stream(events, output, names, windows, echo, limit)
     run_streams(spark, stream, every=every)
     return tables
 
@@ -38,6 +40,7 @@ def metrics_stream(
     names: Sequence[str] = tuple(METRICS),
     windows: Windows = Windows(),
     echo: bool = False,
+    limit: int | None = None,
 ) -> tuple[dict[str, UpsertTable], Output]:
     """The tables under `<output>/metrics`, and the stream that fills them once it is started."""
     folder = f"{output}/metrics"
@@ -46,4 +49,4 @@ def metrics_stream(
         for name in names
     }
     routes = {tables[name]: METRICS[name].rows for name in names}
-    return tables, split_sink(windowed_metrics(events, names, windows), routes, folder, echo)
+    return tables, split_sink(windowed_metrics(events, names, windows), routes, folder, echo, limit)

@@ -2,8 +2,7 @@
 
 import logging
 import threading
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.time import period_of
 from tillstream.plans.parallel import shuffle_width
 from tillstream.plans.scratch import scratch_folder
+from tillstream.session import changed_settings
 from tillstream.sources.files import literal_pattern, matching_paths, move_folder, write_partitioned
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming.sinks import Output
@@ -60,7 +60,7 @@ def _report_late_rows(query: StreamingQuery, reported: int) -> int:
 def start_stream(spark: SparkSession, output: Output, every: str | None = None) -> StreamingQuery:
     """Start one stream without waiting for it."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _starting, _settings(spark, _stream_settings(spark, output)):
+    with _starting, changed_settings(spark, _stream_settings(spark, output)):
         return output.writer.trigger(**trigger).start()
 
 
@@ -85,22 +85,6 @@ def _stream_settings(spark: SparkSession, output: Output) -> dict[str, str]:
     return settings
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for a block. A stream keeps the ones that it was started under."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def replay(messages: DataFrame, cuts: Iterable[int], target: FolderTopic, *outputs: Output) -> None:
     """Feed recorded messages, unchanged, to streams that read `target`, in several deliveries.
 

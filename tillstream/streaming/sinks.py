@@ -41,9 +41,13 @@ def batch_sink(rows: DataFrame, table: AppendTable, reduce: Transform | None = N
 
 
 def split_sink(
-    rows: DataFrame, routes: Mapping[AppendTable, Transform], folder: str, echo: bool = False
+    rows: DataFrame,
+    routes: Mapping[AppendTable, Transform],
+    folder: str,
+    echo: bool = False,
+    limit: int | None = None,
 ) -> Output:
-    """Write each table's part of a delivery exactly once, and print its rows if `echo`.
+    """Write each table's part of a delivery exactly once. If `echo`, print it, up to any `limit`.
 
     The stream's progress is kept in `folder`, which should hold the tables: delivery numbers only
     mean something together with that progress, so all must be kept, moved or dropped together.
@@ -57,7 +61,7 @@ def split_sink(
             table.write(part, delivery_name(number))
             table.release()
             if echo:
-                _print_changes(part.hint("rebalance"), table.path.rpartition("/")[2], number)
+                _print_changes(part, table.path.rpartition("/")[2], number, limit)
 
         # Reading a delivery advances the stream's state, so it must be read once and only once.
         pending = [table for table in routes if awaits(table, number)]
@@ -73,12 +77,7 @@ def split_sink(
 
 def console_sink(rows: DataFrame, name: str, checkpoint: str) -> Output:
     """Only print each delivery's changed rows, untruncated."""
-
-    def deliver(batch: DataFrame, number: int) -> None:
-        # The shuffle lets all partitions of the state advance at once, not one by one as printed.
-        _print_changes(batch.hint("rebalance"), name, number)
-
-    return callback_sink(rows, deliver, checkpoint)
+    return callback_sink(rows, lambda batch, n: _print_changes(batch, name, n), checkpoint)
 
 
 def parquet_sink(
@@ -103,7 +102,8 @@ def awaits(table: AppendTable, number: int) -> bool:
     return latest != delivery_name(number)
 
 
-def _print_changes(rows: DataFrame, name: str, number: int) -> None:
+def _print_changes(rows: DataFrame, name: str, number: int, limit: int | None = None) -> None:
     """Print rows with their origin as columns, since several outputs may print at once."""
     labels = (F.lit(name).alias("output"), F.lit(number).alias("delivery"))
-    print_rows(rows.select(*labels, "*"))
+    # Rebalancing computes all partitions at once, and merges small ones for fetching.
+    print_rows(rows.hint("rebalance").select(*labels, "*"), limit)
