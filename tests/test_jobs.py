@@ -251,6 +251,12 @@ def test_no_file_of_any_derived_store_keeps_an_erased_user(spark, topic, send, o
         assert (times_on_disk(user), times_on_disk("stays")) == (0, staying)
 
 
+def test_a_store_may_be_erased_to_its_last_row(spark, output):
+    archive.build_clean_archive(events_frame(spark, [event(), event(second=86400)]), output)
+    report = erasure.erase_from_stores(frame(spark, "user_id string", [("u1",)]), output)
+    assert_rows(report.where("rows_before > 0"), [("clean_archive", 2, 2, 1, 0)])
+
+
 def test_the_daily_summary_reads_each_file_once(spark, write_csv, output):
     def refresh(dataset):
         summary = DailyBrandSummary(spark, output)

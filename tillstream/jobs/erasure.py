@@ -82,7 +82,8 @@ def erase_from_stores(
             found = _rows_of_users(store, rows, users)
             before, erased = rows.count(), found.agg(total("count"), F.count_distinct("user_id"))
             _remove(store, root, rows, users, found)
-            figures = [before, *erased.first(), store.read(spark, root).count()]
+            after = store.read(spark, root).count() if store.has_files(spark, root) else 0
+            figures = [before, *erased.first(), after]
         counts = {figure: F.lit(count).cast("bigint") for figure, count in zip(_FIGURES, figures)}
         return constant_frame(spark, [{"store_name": name, **counts}])
 
