@@ -72,9 +72,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     )
     seeded = store(
         look_up(hits, _seeds(ngrams, hits, rule), "ngram")
-        .distinct()
         .groupBy("key", "item", "hits_needed")
-        .agg(F.sort_array(F.collect_list("position")).alias("positions"))
+        .agg(F.sort_array(F.collect_set("position")).alias("positions"))
         .where(F.size("positions") >= F.col("hits_needed"))
     )
     leads = (
