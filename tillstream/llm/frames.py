@@ -5,9 +5,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.plans.scratch import stage
+from tillstream.session import changed_settings
 
 BROADCAST_ROWS = 500_000
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Each batch of texts is held several times over, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def doc_id() -> Column:
@@ -35,13 +40,8 @@ def spare_name(rows: DataFrame, name: str) -> str:
 
 def store(frame: DataFrame) -> DataFrame:
     """Write a frame to shared storage, and free the shuffle files that led to it."""
-    settings = frame.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with changed_settings(frame.sparkSession, _WHILE_STORING):
         return stage(frame)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def draw(rows: DataFrame, count: int, lot: Column) -> DataFrame:
