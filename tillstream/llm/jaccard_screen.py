@@ -14,13 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import hash_lists, list_array, pieces, scramble
+from tillstream.llm.arrays import hash_lists, list_array, pieces, run_starts, scramble
 from tillstream.llm.frames import broadcast_if_few, doc_id, doc_key, store, whole_text
 from tillstream.llm.parity_sketch import COARSE, Similarity, cell_starts, occupied_cells
 from tillstream.plans.parallel import shuffle_width
 
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 _TEXT_BYTES_PER_PACK = 4 << 20
+_PACKED = "bucket bigint, values array<int>, owners array<bigint>"
 _SCREENED = (
     "key struct<doc_id: bigint, digest: bigint>, size bigint, fingerprint binary, "
     "shingles array<bigint>"
@@ -40,14 +41,11 @@ def screen(docs: DataFrame, similarity: Similarity) -> DataFrame:
     buckets = max(text_bytes // _TEXT_BYTES_PER_BUCKET, shuffle_width(docs.sparkSession))
     shared = store(
         texts.select("owner", "text")
-        .mapInArrow(
-            partial(_pack_cells, similarity, buckets),
-            "bucket bigint, cells array<int>, owners array<bigint>",
-        )
+        .mapInArrow(partial(_pack_cells, similarity, buckets), _PACKED)
+        .groupBy("bucket")
+        .applyInArrow(lambda cells: _count_shared(cells, buckets), _PACKED)
         .groupBy("bucket")
-        .applyInArrow(_count_shared, "owner bigint, shared bigint")
-        .groupBy("owner")
-        .agg(F.sum("shared").alias("shared"))
+        .applyInArrow(_sum_by_owner, "owner bigint, shared bigint")
     )
     counted = texts.join(broadcast_if_few(shared), "owner", "left")
     return store(counted.mapInArrow(partial(_keep_possible, similarity), _SCREENED))
@@ -73,30 +71,48 @@ def _pack_cells(
         # it matches their other such cells. So no bucket gets all holders of a frequent cell.
         surplus = 2 + np.flatnonzero(cells[2:] == cells[:-2])
         cells[surplus] = scramble(owners[surplus].view(np.uint64))
-        cells, owners = _sorted(cells, owners)
-        bucket, starts = np.unique((cells >> 32) * np.uint64(buckets) >> 32, return_index=True)
-        offsets = np.append(starts, len(cells))
-        yield pa.record_batch(
-            {
-                "bucket": bucket.astype(np.int64),
-                "cells": list_array(cells.astype(np.int32), offsets),
-                "owners": list_array(owners, offsets),
-            }
-        )
+        yield _packed(cells, cells.astype(np.int32), owners, buckets)
+
+
+def _sorted(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys)
+    return keys[order], values[order]
+
+
+def _packed(
+    hashes: np.ndarray, values: np.ndarray, owners: np.ndarray, buckets: int
+) -> pa.RecordBatch:
+    """One row for each bucket that the hashes choose, with its values and their owners."""
+    bucket, order = _sorted((hashes >> 32) * np.uint64(buckets) >> 32, np.arange(len(hashes)))
+    starts = run_starts(bucket)
+    offsets = np.append(starts, len(bucket))
+    return pa.record_batch(
+        {
+            "bucket": bucket[starts].astype(np.int64),
+            "values": list_array(values[order], offsets),
+            "owners": list_array(owners[order], offsets),
+        }
+    )
 
 
-def _sorted(cells: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(cells)
-    return cells[order], owners[order]
+def _unpacked(bucket: pa.Table) -> list[np.ndarray]:
+    return [bucket[name].combine_chunks().flatten().to_numpy() for name in ("values", "owners")]
 
 
-def _count_shared(bucket: pa.Table) -> pa.Table:
-    flat = (bucket[name].combine_chunks().flatten().to_numpy() for name in ("cells", "owners"))
-    cells, owners = _sorted(*flat)
+def _count_shared(bucket: pa.Table, buckets: int) -> pa.Table:
+    """How many of a bucket's cells each owner shares, packed again by owner."""
+    cells, owners = _sorted(*_unpacked(bucket))
     repeats = cells[1:] == cells[:-1]
     is_shared = np.append(repeats, False) | np.append(False, repeats)
-    owner, shared = np.unique(owners[is_shared], return_counts=True)
-    return pa.table({"owner": owner, "shared": shared})
+    owners, counts = np.unique(owners[is_shared], return_counts=True)
+    hashes = scramble(owners.view(np.uint64))
+    return pa.table(_packed(hashes, counts.astype(np.int32), owners, buckets))
+
+
+def _sum_by_owner(bucket: pa.Table) -> pa.Table:
+    owners, counts = _sorted(*reversed(_unpacked(bucket)))
+    starts = run_starts(owners)
+    return pa.table({"owner": owners[starts], "shared": np.add.reduceat(counts, starts, dtype=int)})
 
 
 def _keep_possible(
