@@ -137,7 +137,8 @@ class JaccardJoin:
         return self._merged(forest, self._open_pairs(members))
 
     def _merged(self, forest: DataFrame | None, candidates: DataFrame) -> DataFrame:
-        links = self._verified(candidates).select("node", "parent")
+        # Stored first: a grouping right after the join would keep a leader's pairs in one task.
+        links = store(self._verified(candidates).select("node", "parent"))
         return connected_components(links if forest is None else links.unionByName(forest))
 
     def _open_pairs(self, members: DataFrame) -> DataFrame:
