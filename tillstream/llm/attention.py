@@ -5,7 +5,6 @@ symbol is predicted in two steps, its class and then its place in the class, whi
 square root of a full softmax.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import NamedTuple
@@ -79,6 +78,15 @@ class _Attended(NamedTuple):
     hidden: np.ndarray
 
 
+class _Choice(NamedTuple):
+    """A softmax over `options` of a `layer`. `right` are the answers' flat places in its odds."""
+
+    layer: str
+    options: slice
+    targets: slice
+    right: np.ndarray
+
+
 @dataclass(frozen=True)
 class AttentionModel:
     """The network. Class `c` holds the symbols from `bounds[c]` up to `bounds[c + 1]`."""
@@ -123,11 +131,13 @@ class AttentionModel:
         result = np.zeros(windows.scored.shape)
         for start in range(0, len(result), _WINDOWS_PER_BATCH):
             batch = slice(start, start + _WINDOWS_PER_BATCH)
-            symbols, scores = windows.symbols[batch], result[batch].reshape(-1)
-            hidden = self._attend(symbols).hidden
-            for layer, options, rows, right in self._choices(symbols, windows.scored[batch]):
-                odds = self._odds(layer, options, hidden.take(rows, axis=0))
-                scores[rows] += np.log(odds[right, np.arange(len(rows))] / odds.sum(axis=0))
+            rows, choices = self._choices(windows.symbols[batch], windows.scored[batch])
+            states = self._attend(windows.symbols[batch]).hidden.take(rows, axis=0)
+            probabilities = np.ones(len(rows))
+            for layer, options, targets, right in choices:
+                odds = self._odds(layer, options, states[targets])
+                probabilities[targets] *= odds.take(right) / odds.sum(axis=0)
+            result[batch].put(rows, np.log(probabilities))
         return result
 
     def trained(self, windows: Windows, rate: float, seed: int) -> "AttentionModel":
@@ -146,28 +156,33 @@ class AttentionModel:
         weights, overlap = self.weights, self.settings.overlap
         inputs, queries, keys, attention, mixed, hidden = self._attend(symbols)
         found = {name: np.zeros_like(array) for name, array in weights.items()}
-        at_hidden, targets = np.zeros_like(hidden), int(scored.sum())
-        for layer, options, rows, right in self._choices(symbols, scored):
-            states = hidden.take(rows, axis=0)
-            error = self._odds(layer, options, states)
-            error /= error.sum(axis=0) * targets
-            error[right, np.arange(len(rows))] -= 1 / targets
-            found[layer][options] = error @ states
+        rows, choices = self._choices(symbols, scored)
+        states = hidden.take(rows, axis=0)
+        at_states = np.zeros_like(states)
+        for layer, options, targets, right in choices:
+            error = self._odds(layer, options, states[targets])
+            error *= 1 / len(rows) / error.sum(axis=0)
+            error.reshape(-1)[right] -= 1 / len(rows)
+            found[layer][options] = error @ states[targets]
             found[f"{layer}_bias"][options] = error.sum(axis=1)
-            at_hidden[rows] += error.T @ weights[layer][options]
+            at_states[targets] += error.T @ weights[layer][options]
 
-        at_sum = (at_hidden * (1 - hidden**2)).reshape(mixed.shape)
+        # Fresh arrays of this size cost more than the arithmetic, so spent ones are reused.
+        at_states *= np.subtract(1, np.square(states, out=states), out=states)
+        hidden[~scored.ravel()], hidden[rows] = 0, at_states
+        at_sum = hidden.reshape(mixed.shape)
         at_mixed = _project(at_sum, weights["value"].T)
         at_logits = at_mixed @ inputs.mT
-        at_logits -= (at_logits * attention).sum(axis=2, keepdims=True)
+        at_logits -= np.einsum("wqk,wqk->wq", at_logits, attention)[:, :, None]
         at_logits *= attention
         at_queries, at_keys = at_logits @ keys, at_logits.mT @ queries
-        at_inputs = attention.mT @ at_mixed + _project(at_keys, weights["key"].T)
-        at_inputs[:, overlap:] += at_sum + _project(at_queries, weights["query"].T)
-        over_positions = (0, 1), (0, 1)
-        found["value"] = np.tensordot(mixed, at_sum, over_positions)
-        found["query"] = np.tensordot(inputs[:, overlap:], at_queries, over_positions)
-        found["key"] = np.tensordot(inputs, at_keys, over_positions)
+        found["value"] = _summed_outer(mixed, at_sum)
+        found["query"] = _summed_outer(inputs[:, overlap:], at_queries)
+        found["key"] = _summed_outer(inputs, at_keys)
+        at_sum += _project(at_queries, weights["query"].T)
+        at_inputs = attention.mT @ at_mixed
+        at_inputs += _project(at_keys, weights["key"].T)
+        at_inputs[:, overlap:] += at_sum
         np.add.at(found["distance_bias"], self._distances(), at_logits.sum(axis=0))
         found["embeddings"] = sum_by_row(symbols[:, :-1], at_inputs, len(weights["embeddings"]))
         return found
@@ -180,7 +195,7 @@ class AttentionModel:
     def _attend(self, symbols: np.ndarray) -> _Attended:
         weights, distances = self.weights, self._distances()
         inputs = weights["embeddings"].take(symbols[:, :-1], axis=0)
-        own = np.ascontiguousarray(inputs[:, self.settings.overlap :])
+        own = inputs[:, self.settings.overlap :]
         queries, keys = _project(own, weights["query"]), _project(inputs, weights["key"])
         attention = _exponentials(queries @ keys.mT, weights["distance_bias"][distances])
         attention *= (distances >= 0).astype(attention.dtype)
@@ -191,19 +206,24 @@ class AttentionModel:
         hidden = np.tanh(hidden, out=hidden).reshape(-1, self.settings.dimensions)
         return _Attended(inputs, queries, keys, attention, mixed, hidden)
 
-    def _choices(
-        self, symbols: np.ndarray, scored: np.ndarray
-    ) -> Iterator[tuple[str, slice, np.ndarray, np.ndarray]]:
-        """Every softmax: its layer, its options there, the targets facing it, and their answers."""
+    def _choices(self, symbols: np.ndarray, scored: np.ndarray) -> tuple[np.ndarray, list[_Choice]]:
+        """The scored positions in the order of their targets' classes, and every softmax."""
         rows = np.flatnonzero(scored)
         targets = symbols[:, -self.settings.stride :].ravel()[rows]
-        classes = owners_of(np.diff(self.bounds)).astype(np.uint16)[targets]
-        yield "class", slice(None), rows, classes
-        order = np.argsort(classes, kind="stable")
-        rows, targets, ends = rows[order], targets[order], offsets_of(np.bincount(classes))
-        for (first, last), (start, end) in zip(pairwise(self.bounds), pairwise(ends)):
-            if start < end and last - first > 1:
-                yield "member", slice(first, last), rows[start:end], targets[start:end] - first
+        classes = owners_of(np.diff(self.bounds))[targets]
+        order = np.argsort(classes.astype(np.uint16), kind="stable")
+        classes, sizes, places = classes[order], np.bincount(classes), np.arange(len(rows))
+        ends = offsets_of(sizes)
+        right = (targets[order] - self.bounds[classes]) * sizes[classes] + places - ends[classes]
+        ranges = zip(pairwise(self.bounds.tolist()), pairwise(ends.tolist()))
+        return rows[order], [
+            _Choice("class", slice(None), slice(None), classes * len(rows) + places),
+            *(
+                _Choice("member", slice(first, last), slice(start, end), right[start:end])
+                for (first, last), (start, end) in ranges
+                if start < end and last - first > 1
+            ),
+        ]
 
     def _odds(self, layer: str, options: slice, states: np.ndarray) -> np.ndarray:
         """Per option and state, a number in proportion to the option's probability."""
@@ -217,5 +237,10 @@ def _exponentials(logits: np.ndarray, bias: np.ndarray) -> np.ndarray:
 
 
 def _project(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """As `vectors @ matrix`, but in one product for all windows."""
-    return (vectors.reshape(-1, len(matrix)) @ matrix).reshape(*vectors.shape[:-1], -1)
+    """As `vectors @ matrix`. Products as small as a window's are fastest on a packed matrix."""
+    return vectors @ np.ascontiguousarray(matrix)
+
+
+def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The outer products of two vectors per position, summed over all windows."""
+    return left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])

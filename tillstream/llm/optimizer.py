@@ -38,5 +38,6 @@ def sum_by_row(rows: np.ndarray, values: np.ndarray, height: int) -> np.ndarray:
     """The gradient of a table of `height` rows, from those of the `rows` that were looked up."""
     width = values.shape[-1]
     places = rows.reshape(-1, 1).astype(np.int64) * width + np.arange(width)
-    sums = np.bincount(places.ravel(), values.ravel(), height * width)
-    return sums.reshape(height, width).astype(values.dtype)
+    sums = np.zeros(height * width, values.dtype)
+    np.add.at(sums, places.ravel(), values.ravel())
+    return sums.reshape(height, width)
