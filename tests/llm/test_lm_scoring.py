@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, by_id, corpus, split_words
-from tillstream.llm import queries, tables
+from tillstream.llm import lm_scoring, queries, tables
 from tillstream.llm.attention import BOUNDARY, AttentionModel, AttentionSettings, cut_windows
 from tillstream.llm.lm_scoring import LanguageModel, Schedule
 from tillstream.llm.subwords import BytePairs, tokenizer_file
@@ -107,6 +107,20 @@ def test_averaged_lessons_learn_what_only_attention_can_see(spark):
     assert scores[1].score < 3 * scores[0].score
 
 
+@pytest.mark.parametrize("lesson_subwords", [50, 1_000_000])
+def test_every_training_text_is_learned_whole_and_once(spark, monkeypatch, lesson_subwords):
+    learned, learn = spark.sparkContext.accumulator(0), lm_scoring._learn
+
+    def counting(*arguments):
+        learned.add(sum(zlib.crc32(text.encode()) for text in arguments[-1]["text"].to_pylist()))
+        return learn(*arguments)
+
+    monkeypatch.setattr(lm_scoring, "_learn", counting)
+    texts = [f"text number {n} " * (n % 7) for n in range(60)]
+    LanguageModel(corpus(spark, texts), tokenizer_file(VOCABULARY), TINY, Schedule(lesson_subwords))
+    assert learned.value == sum(zlib.crc32(text.encode()) for text in texts)
+
+
 def test_odd_rows_score_alike_whether_words_are_broadcast_or_joined(odd_docs):
     results = []
     for frequent in (3, 1 << 19):

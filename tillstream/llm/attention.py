@@ -140,10 +140,10 @@ class AttentionModel:
             result[batch].put(rows, np.log(probabilities))
         return result
 
-    def trained(self, windows: Windows, rate: float, seed: int) -> "AttentionModel":
-        """A copy after one pass over the windows, in which the learning rate falls from `rate`."""
+    def trained(self, windows: Windows, rate: float, size: int, seed: int) -> "AttentionModel":
+        """A copy after one pass, `size` windows a step, as the learning rate falls from `rate`."""
         model = self.with_flat_weights(self.flat_weights())
-        optimizer, size = Adam(model.weights, _PACE), self.settings.windows_per_step
+        optimizer = Adam(model.weights, _PACE)
         order = np.random.default_rng(seed).permutation(len(windows.symbols))
         for start in range(0, len(order), size):
             batch = order[start : start + size]

@@ -2,7 +2,8 @@
 
 A text is its words, with A to Z in lower case, each cut into subwords by a published BPE
 vocabulary, and then an end. The symbols, their classes and the output biases come from exact counts
-over all training texts. The network is then trained on the executors, by parameter averaging.
+over all training texts. The network then learns from all of them too, on the executors, by parameter
+averaging.
 """
 
 import math
@@ -25,22 +26,26 @@ from tillstream.llm.frames import doc_id, share, store, whole_text
 from tillstream.llm.subwords import BytePairs
 from tillstream.llm.word_counts import FREQUENT_PART, FrequentWords, WordCounts
 from tillstream.llm.words import spaced_words
+from tillstream.plans.parallel import shuffle_width
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """How much of the corpus gradient descent sees, and how that work is divided.
+    """How one pass of gradient descent over all training texts is divided.
 
-    Whole texts are drawn by hash: `share` of all subwords, but `min_subwords` at least, which takes
-    in all of a small corpus. They are dealt into lessons of about `lesson_subwords`. The first
-    lesson is learned alone. The others are learned side by side in up to `stages` groups, and the
-    weights are averaged after each group.
+    Whole texts are dealt by hash into lessons of about `lesson_subwords`. The first lesson is
+    learned alone. The others are learned side by side in up to `stages` groups, and the weights are
+    averaged after each group. They only refine, so a step of theirs takes `batch_growth` times as
+    many windows, as in Smith et al., "Don't Decay the Learning Rate, Increase the Batch Size".
     """
 
-    share: float = 0.05
-    min_subwords: int = 2_000_000
     lesson_subwords: int = 1_000_000
     stages: int = 3
+    batch_growth: int = 4
+
+    def __post_init__(self) -> None:
+        if min(self.lesson_subwords, self.stages, self.batch_growth) < 1:
+            raise ValueError("All numbers of a schedule must be positive")
 
 
 class _Spelling(NamedTuple):
@@ -107,7 +112,7 @@ class LanguageModel:
             self._spark, _Alphabet(vocabulary.value, *frequent, symbols, log_shares)
         )
         self._network = AttentionModel.from_counts(symbol_counts, settings)
-        self._train(training_docs, int(counts.sum()), schedule)
+        self._train(training_docs, int(counts.sum()) + self._words.texts, schedule)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, and the log10 probability of its text as `score`.
@@ -132,26 +137,24 @@ class LanguageModel:
         )
 
     def _train(self, docs: DataFrame, subwords: int, schedule: Schedule) -> None:
-        wanted = min(max(schedule.share * subwords, schedule.min_subwords), subwords)
-        lessons = math.ceil(wanted / schedule.lesson_subwords)
+        lessons = math.ceil(subwords / schedule.lesson_subwords)
         if not lessons:
             return
-        lot = F.shiftrightunsigned(F.xxhash64(doc_id(), whole_text()), 11) / 2**53
-        lesson = F.floor(lot * (lessons * subwords / wanted)).alias("lesson")
-        drawn = store(docs.select(lesson, whole_text()).where(F.col("lesson") < lessons))
+        lesson = F.pmod(F.xxhash64(doc_id(), whole_text()), F.lit(lessons)).cast("int")
+        dealt, settings = docs.select(lesson.alias("lesson"), whole_text()), self._network.settings
         ends = np.unique(np.linspace(1, lessons, schedule.stages + 1).astype(int)).tolist()
         for stage, (start, end) in enumerate(pairwise([0, *ends]), 1):
-            rate = self._network.settings.learning_rate / math.sqrt(stage)
-            learn = partial(_learn, self._alphabet, share(self._spark, self._network), rate)
-            means = (
-                drawn.where(F.col("lesson").between(start, end - 1))
-                .repartitionByRange(end - start, "lesson")
+            rate = settings.learning_rate / math.sqrt(stage)
+            batch = settings.windows_per_step * (schedule.batch_growth if start else 1)
+            learn = partial(_learn, self._alphabet, share(self._spark, self._network), rate, batch)
+            means = store(
+                dealt.where(F.col("lesson").between(start, end - 1))
+                .repartitionById(min(end - start, shuffle_width(self._spark)), "lesson")
                 .groupBy("lesson")
                 .applyInArrow(lambda texts: learn(texts), "place bigint, weight float")
                 .groupBy("place")
                 .agg(F.avg("weight").cast("float").alias("weight"))
-                .toArrow()
-            )
+            ).toArrow()
             if len(means):
                 flat = means.sort_by("place")["weight"].to_numpy()
                 self._network = self._network.with_flat_weights(flat)
@@ -201,14 +204,16 @@ def _frequent_spellings(
     )
 
 
-def _learn(alphabet: Broadcast, network: Broadcast, rate: float, lesson: pa.Table) -> pa.Table:
+def _learn(
+    alphabet: Broadcast, network: Broadcast, rate: float, batch: int, lesson: pa.Table
+) -> pa.Table:
     """The weights after one lesson. Sorting makes a repeated task learn the same."""
     parts = [
         alphabet.value.windows(alphabet.value.spell(piece["text"]), network.value.settings)
         for piece in pieces(lesson.sort_by("text").to_batches())
     ]
-    windows = Windows(*map(np.concatenate, zip(*parts)))
-    weights = network.value.trained(windows, rate, lesson["lesson"][0].as_py()).flat_weights()
+    windows, seed = Windows(*map(np.concatenate, zip(*parts))), lesson["lesson"][0].as_py()
+    weights = network.value.trained(windows, rate, batch, seed).flat_weights()
     return pa.table({"place": np.arange(len(weights)), "weight": weights})
 
 
