@@ -130,32 +130,33 @@ def describe_columns(frame: DataFrame) -> DataFrame:
     A column's numbers are its finite values, or its texts of 1 to 19 digits. `min_value` and
     `max_value` are for numeric columns. Columns of other types than these two are only counted.
     """
-    parts = {
-        f"cell_{number}": F.struct(named(field.name).alias("value"), *_number_parts(field))
-        for number, field in enumerate(frame.schema)
-    }
+    # Plain columns, since code that builds a struct of all cells grows too long to be compiled.
+    cells = frame.select(
+        *(
+            part.alias(f"{name}_{place}")
+            for place, field in enumerate(frame.schema)
+            for name, part in {"value": named(field.name), **_number_parts(field)}.items()
+        )
+    )
+    return aggregate_into_rows(cells, starmap(_description, enumerate(frame.schema)))
 
-    def of_column(field: StructField, cell: Column) -> Record:
-        high, low = cell["high"], cell["low"]
-        mean, variance = F.avg(low), F.var_samp(low)
-        if _is_text(field):
-            mean += F.avg(high) * _HIGH_UNIT
-            variance += (F.var_samp(high) * _HIGH_UNIT + F.covar_samp(high, low) * 2) * _HIGH_UNIT
-        number = low if _is_numeric(field) else F.lit(None).cast("double")
-        return {
-            "column_name": field.name,
-            "value_count": F.count(cell["value"]),
-            "number_count": F.count(low),
-            "mean": mean,
-            "stddev": F.sqrt(F.abs(variance)),
-            **_text_range(field, cell["value"]),
-            "min_value": F.min(number),
-            "max_value": F.max(number),
-        }
 
-    # As the output of a generator, a cell is parsed once and not by each aggregate.
-    cells = frame.select(fan_out([parts]))
-    return aggregate_into_rows(cells, map(of_column, frame.schema, map(F.col, parts)))
+def _description(place: int, field: StructField) -> Record:
+    value, high, low = (F.col(f"{name}_{place}") for name in ("value", "high", "low"))
+    total, variance, nothing = F.sum(low), F.var_samp(low), F.lit(None).cast("double")
+    if _is_text(field):
+        total += F.sum(high) * _HIGH_UNIT
+        variance += (F.var_samp(high) * _HIGH_UNIT + F.covar_samp(high, low) * 2) * _HIGH_UNIT
+    return {
+        "column_name": field.name,
+        "value_count": F.count(value),
+        "number_count": F.count(low),
+        "mean": F.try_divide(total, F.count(low)),
+        "stddev": F.sqrt(F.abs(variance)),
+        **_text_range(field, value),
+        "min_value": F.min(low) if _is_numeric(field) else nothing,
+        "max_value": F.max(low) if _is_numeric(field) else nothing,
+    }
 
 
 def describe_events(events: DataFrame) -> DataFrame:
@@ -164,22 +165,23 @@ def describe_events(events: DataFrame) -> DataFrame:
     return describe_columns(events).withColumnsRenamed(names)
 
 
-def _number_parts(field: StructField) -> list[Column]:
+def _number_parts(field: StructField) -> dict[str, Column]:
     """A cell's number as `low`. Nineteen digits do not fit a double, so text also has `high`."""
     value = named(field.name)
     if not _is_text(field):
         number = finite(value.cast("double")) if _is_numeric(field) else F.lit(None).cast("double")
-        return [number.alias("low")]
+        return {"low": number}
     # The two comparisons spare most other text the pattern.
     is_number = (F.octet_length(value) <= 19) & (value < ":") & value.rlike(r"\A[0-9]+\z")
     digits = F.when(is_number, F.lpad(value, 19, "0"))
     high, low = digits.substr(1, 10), digits.substr(11, 9)
-    return [high.cast("bigint").alias("high"), low.cast("bigint").alias("low")]
+    return {"high": high.cast("bigint").cast("double"), "low": low.cast("bigint").cast("double")}
 
 
 def _text_range(field: StructField, value: Column) -> Record:
-    text = value if _is_text(field) else F.lit(None).cast("string")
-    return {"min_text": F.min(text), "max_text": F.max(text)}
+    if not _is_text(field):
+        return dict.fromkeys(("min_text", "max_text"), F.lit(None).cast("string"))
+    return {"min_text": F.min(value), "max_text": F.max(value)}
 
 
 def describe_table(frame: DataFrame) -> DataFrame:
