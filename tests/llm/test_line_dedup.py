@@ -1,8 +1,9 @@
 """Aligned blocks go from later documents, and nothing else changes."""
 
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -29,6 +30,21 @@ def cleaned(spark, *documents, **options):
     return [row.text.split("\n") for row in sorted(drop_repeated_lines(docs, **options).collect())]
 
 
+def cleaned_by_brute_force(documents, min_chars=20):
+    seen, results = set(), []
+    for lines in documents:
+        filled = [(number, line.strip()) for number, line in enumerate(lines) if line.strip()]
+        own, gone = set(), set()
+        for start, end in combinations(range(len(filled) + 1), 2):
+            numbers, run = zip(*filled[start:end])
+            own.add(run)
+            if run in seen and (len(run) == len(filled) or sum(map(len, run)) >= min_chars):
+                gone.update(range(numbers[0], numbers[-1] + 1))
+        seen |= own
+        results.append([line for number, line in enumerate(lines) if number not in gone] or [""])
+    return results
+
+
 @settings(deadline=None, database=None)
 @given(SEQUENCES, SEQUENCES)
 def test_the_diff_is_a_common_subsequence(old, new):
@@ -54,14 +70,25 @@ def test_blocks_go_from_the_later_document_only(spark):
     assert result == [[A, B, "}", C], [D, "", E, E], ["}", "x"], [""]]
 
 
-def test_a_moved_line_is_not_aligned(spark):
-    assert cleaned(spark, [A, B, C], [C, A, B])[1] == [C]
+def test_moved_and_doubled_lines_go_too(spark):
+    assert cleaned(spark, [A, B, C], [C, A, B], [A, D, A])[1:] == [[""], [D]]
 
 
 def test_a_rare_line_also_leads_to_the_latest_revision(spark):
     documents = [A], [A, "ok"], [D, A, "ok"]
     assert cleaned(spark, ["ok"], *documents)[3] == [D]
-    assert cleaned(spark, ["ok"], *documents, rare_count=2)[3] == [D, "ok"]
+    assert cleaned(spark, ["ok"], *documents, rare_count=2)[3] == [D]
+    blocks = repeated_blocks(corpus(spark, [A, A, A])).collect()
+    assert sorted(row[:2] for row in blocks) == [(1, 0), (2, 0), (2, 1)]
+
+
+@pytest.mark.parametrize("rare_count, min_chars", [(0, 20), (3, 20), (10**6, 20), (64, 70)])
+def test_every_repeated_block_goes_whatever_is_rare(spark, rare_count, min_chars):
+    draw = random.Random(0)
+    lines = [A, B, C, D, E, "", " ", "}", "ok", "else:", "return x", "a short line"]
+    documents = [draw.choices(lines, k=draw.randint(1, 12)) for _ in range(300)]
+    found = cleaned(spark, *documents, rare_count=rare_count, min_chars=min_chars)
+    assert found == cleaned_by_brute_force(documents, min_chars)
 
 
 def test_frequent_lines_are_deleted_with_one_pair_per_document(spark):
@@ -77,7 +104,7 @@ def test_odd_rows_stay_as_they_are(odd_docs, no_docs):
     assert drop_repeated_lines(no_docs).isEmpty()
 
 
-def test_the_query_keeps_first_occurrences_and_deletes_nearly_all_others(spark, data_dir):
+def test_the_query_keeps_first_occurrences_and_deletes_all_others(spark, data_dir):
     found = by_id(queries.deduplicated_lines(spark, data_dir))
     seen, repeats, left = set(), 0, 0
     for doc in sorted(tables.documents(spark, data_dir).collect()):
@@ -85,6 +112,6 @@ def test_the_query_keeps_first_occurrences_and_deletes_nearly_all_others(spark,
         new = [line for line in before if line.strip() and line.strip() not in seen]
         assert new == [line for line in after if line.strip() and line.strip() not in seen]
         repeats += len({line for line in before if len(line) >= 20} & seen)
-        left += len({line for line in after if len(line) >= 20 and before.count(line) == 1} & seen)
+        left += len({line for line in after if len(line) >= 20} & seen)
         seen.update(line.strip() for line in before)
-    assert repeats > 500 and left < 0.02 * repeats
+    assert repeats > 500 and left == 0

@@ -1,9 +1,10 @@
 """Deleting blocks of lines that an earlier document already has.
 
-Documents that share a line are aligned by patience diff, and their aligned common blocks are
-deleted from the later one. Earlier means a smaller id, and a null id is earliest. Lines are
-compared by hash, without white space at their ends. Blank lines are neither compared nor an
-interruption; they go only from inside a deleted block.
+Documents that share a passage are aligned by patience diff. What that leaves out, because it was
+moved or is repeated, is aligned again, and all common blocks are deleted from the later document.
+Earlier means a smaller id, and a null id is earliest. Lines are compared by hash, without white
+space at their ends. Blank lines are neither compared nor an interruption; they go only from inside
+a deleted block.
 """
 
 from collections.abc import Iterator
@@ -16,23 +17,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.alignment import patience_diff
-from tillstream.llm.arrays import rows_of
+from tillstream.llm.arrays import offsets_of, owners_of, rows_of, scramble
 from tillstream.llm.frames import doc_key, spare_name, store, whole_text
 from tillstream.plans.joins import look_up
 
 _WHITE_SPACE = " \t\r\x0b\x0c"
+_KEY = "key struct<doc_id: bigint, digest: bigint>"
 
 
 def repeated_blocks(docs: DataFrame, rare_count: int = 64, min_chars: int = 20) -> DataFrame:
     """The aligned blocks: `doc_id`, `earlier_id`, `first_line` and `last_line` from 0, and `key`.
 
-    A line in up to `rare_count` documents is rare. It pairs each of them with the first and with
-    the latest one before it, which follows a text through its revisions. A more frequent line
-    pairs them with the first only. So no shared line is ignored, and none gives over two pairs
-    per document.
+    A block is a run of lines that an earlier document has too. It counts if it has `min_chars`
+    characters or is the whole document. The blocks given may overlap, and together they cover every
+    one that counts. Lines that repeat only within one document, or only in repeated rows of it,
+    give no block.
 
-    A block counts if it has `min_chars` characters or is the whole document. Lines that repeat
-    only within one document, or only in repeated rows of it, give no block.
+    A shared passage pairs a document with its first holder. One that occurs up to `rare_count`
+    times also pairs it with the latest holder before it, which follows a text through its
+    revisions. That names further sources, and never changes which lines are covered.
     """
     lines = store(
         docs.select(doc_key().alias("key"), _filled_lines().alias("lines"))
@@ -41,11 +44,10 @@ def repeated_blocks(docs: DataFrame, rare_count: int = 64, min_chars: int = 20)
     )
     earlier = lines.select(F.col("key").alias("earlier"), F.col("hash").alias("earlier_hash"))
     # One early document may have very many partners, so its lines are joined last and not moved.
-    pairs = store(_partners(lines, rare_count)).join(lines, "key").join(earlier, "earlier")
+    pairs = store(_partners(lines, rare_count, min_chars))
+    pairs = pairs.join(lines, "key").join(earlier, "earlier")
     blocks = pairs.mapInArrow(
-        partial(_align, min_chars),
-        "key struct<doc_id: bigint, digest: bigint>, earlier_id bigint, first_line int, "
-        "last_line int",
+        partial(_align, min_chars), f"{_KEY}, earlier_id bigint, first_line int, last_line int"
     )
     return blocks.select("key.doc_id", "earlier_id", "first_line", "last_line", "key")
 
@@ -91,24 +93,65 @@ def _filled_lines() -> Column:
     return F.filter(F.transform(trimmed, describe), lambda line: line.chars > 0)
 
 
-def _partners(lines: DataFrame, rare_count: int) -> DataFrame:
-    """The pairs of a document's `key` and an `earlier` one that are to be aligned."""
-    held = lines.select("key", F.explode(F.array_distinct("hash")).alias("line"))
-    counts = held.groupBy("line").agg(F.count("*").alias("holders"), F.min("key").alias("earlier"))
-    shared = store(look_up(held, counts.where("holders > 1"), "line"))
-    previous = F.lag("key").over(Window.partitionBy("line").orderBy("key"))
-    revisions = shared.where(F.col("holders") <= rare_count).withColumn("earlier", previous)
-    return shared.union(revisions).where("earlier < key").select("key", "earlier").distinct()
+def _partners(lines: DataFrame, rare_count: int, min_chars: int) -> DataFrame:
+    """The pairs of a document's `key` and an `earlier` one that are to be aligned.
+
+    `leads` has three numbers for each passage that paired them: its start, its end, and its start
+    in the earlier document.
+    """
+    held = lines.select("key", "hash", "chars").mapInArrow(
+        partial(_passages, min_chars),
+        f"{_KEY}, passage bigint, start bigint, end bigint, counts boolean",
+    )
+    place = F.struct("key", "start")
+    firsts = held.groupBy("passage").agg(F.count("*").alias("copies"), F.min(place).alias("source"))
+    shared = store(look_up(held.where("counts"), firsts.where("copies > 1"), "passage"))
+    previous = F.lag(place).over(Window.partitionBy("passage").orderBy("key", "start"))
+    revisions = shared.where(F.col("copies") <= rare_count).withColumn("source", previous)
+    leads = F.sort_array(F.collect_set(F.array("start", "end", "source.start")))
+    return (
+        shared.union(revisions)
+        .where("source.key < key")
+        .groupBy("key", F.col("source.key").alias("earlier"))
+        .agg(F.flatten(leads).alias("leads"))
+    )
+
+
+def _passages(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every run of lines with under `min_chars` characters between its first and its last line.
+
+    In a block that counts, each line and each gap between two lines lies in such a passage that
+    `counts` too. So longer runs need not be compared, and long lines start two passages each.
+    """
+    for batch in batches:
+        hashes = batch["hash"].flatten().to_numpy().view(np.uint64)
+        before = offsets_of(batch["chars"].flatten().to_numpy())
+        sizes = batch["hash"].value_lengths().to_numpy()
+        offsets, owners = offsets_of(sizes), owners_of(sizes)
+        starts, digests = np.arange(len(hashes)), hashes
+        ends = starts + 1
+        while len(starts):
+            rows = owners[starts]
+            counts = (before[ends] - before[starts] >= min_chars) | (ends - starts == sizes[rows])
+            places = starts - offsets[rows], ends - offsets[rows]
+            yield pa.record_batch(
+                [batch["key"].take(rows), digests.view(np.int64), *places, counts],
+                names=["key", "passage", "start", "end", "counts"],
+            )
+            inner = before[ends] - before[starts + 1]
+            grows = (ends < offsets[rows + 1]) & (inner < max(min_chars, 1))
+            digests = scramble(digests[grows]) + hashes[ends[grows]]
+            starts, ends = starts[grows], ends[grows] + 1
 
 
 def _align(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = "earlier_hash", "hash", "number", "chars", "leads"
     for batch in batches:
-        columns = (rows_of(batch[name]) for name in ("earlier_hash", "hash", "number", "chars"))
+        columns = (rows_of(batch[name]) for name in names)
         found = [
             (row, numbers[start], numbers[end - 1])
-            for row, (old, new, numbers, chars) in enumerate(zip(*columns))
-            for start, end in _common_blocks(old, new)
-            if end - start == len(new) or chars[start:end].sum() >= min_chars
+            for row, (old, new, numbers, chars, leads) in enumerate(zip(*columns))
+            for start, end in _counting_blocks(old, new, chars, leads, min_chars)
         ]
         rows, first, last = np.array(found, np.int32).reshape(-1, 3).T
         yield pa.record_batch(
@@ -117,6 +160,24 @@ def _align(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         )
 
 
+def _counting_blocks(
+    old: np.ndarray, new: np.ndarray, chars: np.ndarray, leads: np.ndarray, min_chars: int
+) -> Iterator[tuple[int, int]]:
+    """The ranges of `new` to delete: the diff's, then one from each lead that none holds yet."""
+    reach = np.zeros(len(new), np.int64)
+    for start, end in _common_blocks(old, new):
+        if end - start == len(new) or chars[start:end].sum() >= min_chars:
+            reach[start:end] = end
+            yield start, end
+    for start, end, old_start in leads.reshape(-1, 3).tolist():
+        if reach[start] < end:
+            shift = old_start - start
+            while end < min(len(new), len(old) - shift) and new[end] == old[end + shift]:
+                end += 1
+            reach[start:end] = np.maximum(reach[start:end], end)
+            yield start, end
+
+
 def _common_blocks(old: np.ndarray, new: np.ndarray) -> Iterator[tuple[int, int]]:
     """The ranges of `new` that are aligned without a break on either side."""
     matches = patience_diff(old.tolist(), new.tolist())
