@@ -60,6 +60,16 @@ def test_an_item_that_leaked_everywhere_is_found_and_a_stock_phrase_is_no_leak(s
     assert sorted(row[:2] for row in leaks) == [(n, 1) for n in range(0, 600, 3)]
 
 
+def test_excerpts_of_a_long_item_are_found_however_often_they_leaked(spark):
+    item = words("long", 400)
+    edited = ["other" if n % 4 == 3 else word for n, word in enumerate(item[200:243])]
+    passages = [item[50:75], edited, item[300:324]]
+    texts = [f"{prose(n, 10)} {' '.join(passages[n % 3])}" for n in range(90)]
+    leaks = find_leaks(corpus(spark, texts), benchmark(spark, [(1, " ".join(item))])).collect()
+    points = {row.doc_id: round(800 * row.score) for row in leaks}
+    assert points == {n: (50, 56)[n % 3] for n in range(90) if n % 3 < 2}
+
+
 def test_odd_rows_and_items(spark, odd_docs):
     ending = " ".join(words(8, 30_000)[-20:])
     items = [(1, None), (2, ""), (3, "word"), (9, ending), (4, ending.upper()), (None, prose(5, 3))]

@@ -1,8 +1,9 @@
 """Finding test items in training documents, also where they were edited.
 
-Rare word n-grams of the items are seeds. Where two seeds of an item occur close together in a
-document, the passage around them is aligned with the item by Smith-Waterman. Words are compared
-without case and punctuation. The benchmark is joined, never collected, so it may be of any size.
+The word n-grams of the items are seeds. Where two seeds of an item occur close together in a
+document, the passage around them is aligned with the item by Smith-Waterman, unless it has too few
+of the item's words to be a copy. Words are compared without case and punctuation. The benchmark is
+joined, never collected, so it may be of any size.
 """
 
 from collections.abc import Iterator
@@ -12,11 +13,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.alignment import MATCH, LocalAlignment, smith_waterman
-from tillstream.llm.arrays import hash_lists, pieces, rows_of
+from tillstream.llm.alignment import GAP, MATCH, MISMATCH, LocalAlignment, smith_waterman
+from tillstream.llm.arrays import hash_lists, offsets_of, pieces, rows_of
 from tillstream.llm.frames import doc_key, only_documents, store, whole_text, without_documents
 from tillstream.llm.words import ngram_hashes, plain_words
 from tillstream.plans.joins import look_up
@@ -29,9 +30,8 @@ _KEY = "key struct<doc_id: bigint, digest: bigint>"
 class LeakRule:
     """What counts as a copy of an item.
 
-    An n-gram of `seed_words` words is a seed if the corpus has it at most `rare_count` times, or
-    if it is among the rarest `rare_share` of its item's. So an item that leaked very often is found
-    all the same.
+    Every n-gram of `seed_words` words is a seed, however often the corpus has it. So what is found
+    in a document does not depend on the other documents.
 
     An alignment earns 2 points for an equal word, and loses 1 for a changed, added or missing one.
     A copy earns `min_score` of the item's full points. However, it needs the points of `min_words`
@@ -39,8 +39,6 @@ class LeakRule:
     """
 
     seed_words: int = 3
-    rare_count: int = 20
-    rare_share: float = 0.8
     min_score: float = 0.5
     min_words: int = 8
     enough_words: int = 25
@@ -62,25 +60,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     null, or shorter than a seed, matches nothing. Repeated rows are reported once.
     """
     items = _items(benchmark, rule)
-    ngrams = items.select("item", F.explode(F.array_distinct("ngrams")).alias("ngram"))
+    seeds = _seeds(items)
     texts = docs.select(doc_key().alias("key"), "doc_id", whole_text())
     hits = store(
         texts.mapInArrow(
-            partial(_find_ngrams, _ngram_filter(ngrams), rule.seed_words),
+            partial(_find_ngrams, _ngram_filter(seeds), rule.seed_words),
             f"{_KEY}, position bigint, ngram bigint",
         )
     )
     seeded = store(
-        look_up(hits, _seeds(ngrams, hits, rule), "ngram")
+        look_up(hits, seeds, "ngram")
         .groupBy("key", "item", "hits_needed")
         .agg(F.sort_array(F.collect_set("position")).alias("positions"))
         .where(F.size("positions") >= F.col("hits_needed"))
     )
-    leads = (
-        seeded.join(items, "item")
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("item", "words", "positions", "hits_needed")).alias("leads"))
-    )
+    needed = rule.points_needed(F.size("words")).alias("points_needed")
+    lead = F.struct("item", "words", "positions", "hits_needed", needed)
+    leads = seeded.join(items, "item").groupBy("key").agg(F.collect_list(lead).alias("leads"))
     aligned = (
         only_documents(texts, seeded)
         .dropDuplicates(["key"])
@@ -171,16 +167,11 @@ def _find_ngrams(
         yield pa.record_batch(columns, names=["key", "position", "ngram"])
 
 
-def _seeds(ngrams: DataFrame, hits: DataFrame, rule: LeakRule) -> DataFrame:
-    item = Window.partitionBy("item")
-    rank = F.percent_rank().over(item.orderBy("count"))
-    return (
-        look_up(ngrams, hits.groupBy("ngram").count(), "ngram", "left")
-        .fillna({"count": 0})
-        .withColumn("rank", rank)
-        .where((F.col("count") <= rule.rare_count) | (F.col("rank") <= rule.rare_share))
-        .select("ngram", "item", F.least(F.count("*").over(item), F.lit(2)).alias("hits_needed"))
-    )
+def _seeds(items: DataFrame) -> DataFrame:
+    ngrams = F.array_distinct("ngrams")
+    hits_needed = F.least(F.size(ngrams), F.lit(2)).alias("hits_needed")
+    listed = items.select("item", hits_needed, ngrams.alias("ngrams"))
+    return listed.select("item", "hits_needed", F.explode("ngrams").alias("ngram"))
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,21 +185,33 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows_of(leads.field("words")),
             rows_of(leads.field("positions")),
             leads.field("hits_needed").to_pylist(),
+            leads.field("points_needed").to_pylist(),
         )
         columns = [piece["key"].take(rows), leads.field("item"), *map(list, zip(*alignments))]
         yield pa.record_batch(columns, names=["key", "item", "points", "start_word", "end_word"])
 
 
 def _best_passage(
-    text: np.ndarray, item: np.ndarray, positions: np.ndarray, hits_needed: int
+    text: np.ndarray,
+    item: np.ndarray,
+    positions: np.ndarray,
+    hits_needed: int,
+    points_needed: float,
 ) -> LocalAlignment:
     """Align the item around each cluster of seeds, as far as its points could pay for gaps."""
     margin = (MATCH + 1) * len(item)
     best = LocalAlignment(0, 0, 0)
     for cluster in np.split(positions, 1 + np.flatnonzero(np.diff(positions) > margin)):
-        if len(cluster) >= hits_needed:
-            start = max(int(cluster[0]) - margin, 0)
-            found = smith_waterman(item, text[start : cluster[-1] + margin])
+        start = max(int(cluster[0]) - margin, 0)
+        passage = text[start : cluster[-1] + margin]
+        if len(cluster) >= hits_needed and _most_points(item, passage) >= points_needed:
+            found = smith_waterman(item, passage)
             if found.points > best.points:
                 best = LocalAlignment(found.points, start + found.start, start + found.end)
     return best
+
+
+def _most_points(item: np.ndarray, passage: np.ndarray) -> int:
+    """What no alignment can exceed: the best stretch, if the item's words matched in any order."""
+    totals = offsets_of(np.where(np.isin(passage, item), MATCH, max(MISMATCH, GAP)))
+    return int((totals - np.minimum.accumulate(totals)).max())
