@@ -1,6 +1,7 @@
 """Streams over several deliveries: lateness, revisions, restarts and failures."""
 
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +12,7 @@ from tillstream.jobs import monitors, publishing, stream_events
 from tillstream.jobs.live_recommendations import refresh_recommendations
 from tillstream.jobs.serving import upsert_event_counts
 from tillstream.jobs.stream_metrics import run_metrics
+from tillstream.queries import streams
 from tillstream.sources.messages import decode_events
 from tillstream.sources.serving import UpsertTable
 from tillstream.sources.topics import FolderTopic
@@ -30,6 +32,11 @@ def views(*seconds):
     return [event(second=second) for second in seconds]
 
 
+def printed(output, name, delivery):
+    files = sorted(Path(output, f"metrics/{name}_printout/batch-{delivery}").glob("part-*"))
+    return [line.split(" | ") for file in files for line in file.read_text().splitlines()]
+
+
 def test_deliveries_emit_changes_and_closed_windows_stay_closed(spark, send, counts, output):
     emitted = []
     sink = callback_sink(counts, lambda rows, _: emitted.append(sorted(rows_of(rows))), output)
@@ -71,6 +78,29 @@ def test_a_stop_between_writing_and_saving_progress_is_harmless(spark, send, cou
     assert_rows(table.read(), [(at(0), 3)])
 
 
+def test_the_executors_print_every_changed_row(spark, topic, send, output, monkeypatch):
+    monkeypatch.setattr(streams, "event_topic", lambda _: topic)
+    monkeypatch.setattr(streams, "scratch_folder", lambda *_: output)
+    monkeypatch.setattr(type(spark.range(0)), "toLocalIterator", None)
+    send(*views(*range(0, 2400, 2)))
+    assert streams.stream_metrics_job(spark, "unused").count() == 3600
+    for name in ("event_counts", "brand_metrics", "category_metrics"):
+        header, *lines = printed(output, name, 0)
+        assert len({line[header.index("window_start")] for line in lines}) == len(lines) == 1200
+
+
+def test_a_delivery_is_printed_once_across_a_stop(spark, topic, send, output, monkeypatch):
+    send(*views(0, 1))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Division"):
+        patch.setattr(UpsertTable, "write", lambda *_: 1 / 0)
+        run_metrics(spark, topic, output, ["event_counts"], printout=True)
+    send(*views(1))
+    run_metrics(spark, topic, output, ["event_counts"], printout=True)
+    for delivery, count in enumerate(["2", "3"]):
+        header, *lines = printed(output, "event_counts", delivery)
+        assert [line[header.index("event_count")] for line in lines] == [count]
+
+
 def test_a_table_that_missed_deliveries_is_refused(spark, topic, send, output):
     send(event())
     run_metrics(spark, topic, output, ["event_counts"])

@@ -194,8 +194,8 @@ def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("stream", "topic", "--metrics", *_WINDOW_OPTIONS)
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep windowed metrics by event type, brand and category up to date."""
-    windows = _windows(args)
-    run_metrics(spark, args.topic, args.output, args.metrics, windows, args.every, limit=args.rows)
+    windows, console = _windows(args), {"echo": True, "limit": args.rows}
+    run_metrics(spark, args.topic, args.output, args.metrics, windows, args.every, **console)
 
 
 @_command("serve-counts", "topic", *_WINDOW_OPTIONS)

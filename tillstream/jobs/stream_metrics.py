@@ -19,17 +19,19 @@ def run_metrics(
     names: Sequence[str] = tuple(METRICS),
     windows: Windows = Windows(),
     every: str | None = None,
-    echo: bool = True,
+    echo: bool = False,
     limit: int | None = None,
+    printout: bool = False,
 ) -> dict[str, UpsertTable]:
     """Keep a table for each of the named `METRICS` up to date, printing changed rows if `echo`.
 
     The topic is read and decoded once for all of them, and undecodable messages are skipped. A
     later run resumes where this one stopped, open windows included. Any failed write fails the job.
-    `limit` bounds the rows printed per table and delivery, and never those stored.
+    `limit` bounds the rows on the console per table and delivery, and never those stored. With
+    `printout`, the executors print all changed rows to text files beside each table.
     """
     events = decode_events(topic.read_stream(spark))
-    tables, stream = metrics_stream(events, output, names, windows, echo, limit)
+    tables, stream = metrics_stream(events, output, names, windows, echo, limit, printout)
     run_streams(spark, stream, every=every)
     return tables
 
@@ -41,6 +43,7 @@ def metrics_stream(
     windows: Windows = Windows(),
     echo: bool = False,
     limit: int | None = None,
+    printout: bool = False,
 ) -> tuple[dict[str, UpsertTable], Output]:
     """The tables under `<output>/metrics`, and the stream that fills them once it is started."""
     folder = f"{output}/metrics"
@@ -49,4 +52,5 @@ def metrics_stream(
         for name in names
     }
     routes = {tables[name]: METRICS[name].rows for name in names}
-    return tables, split_sink(windowed_metrics(events, names, windows), routes, folder, echo, limit)
+    metrics = windowed_metrics(events, names, windows)
+    return tables, split_sink(metrics, routes, folder, echo, limit, printout)

@@ -28,7 +28,8 @@ TAKEOVER_UNTIL = datetime(2024, 4, 2, tzinfo=UTC)
 
 def stream_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three windowed outputs side by side, and return them under common column names."""
-    tables = run_metrics(spark, event_topic(data_dir), scratch_folder(spark, "metrics"))
+    output = scratch_folder(spark, "metrics")
+    tables = run_metrics(spark, event_topic(data_dir), output, printout=True)
     common_names = {
         "brand": "label",
         "top_category": "label",

@@ -1,12 +1,14 @@
 """Printing tables whole."""
 
 import threading
+import uuid
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.columns import named
+from tillstream.sources.files import exists, move_folder, table_path
 
 _ROWS_PER_PAGE = 1000
 
@@ -18,9 +20,8 @@ def print_rows(rows: DataFrame, limit: int | None = None) -> None:
 
     Rows are fetched a partition at a time, and aligned a page at a time under the column names.
     """
-    cells = (F.coalesce(named(name).cast("string"), F.lit("NULL")) for name in rows.columns)
     shown = rows if limit is None else rows.limit(limit)
-    lines = (row[0] for row in shown.select(F.array(*cells)).toLocalIterator())
+    lines = (row[0] for row in shown.select(F.array(*_cells(rows))).toLocalIterator())
     page = list(islice(lines, _ROWS_PER_PAGE))
     while True:
         _print_page(rows.columns, page)
@@ -28,6 +29,24 @@ def print_rows(rows: DataFrame, limit: int | None = None) -> None:
             return
 
 
+def save_printout(rows: DataFrame, root: str, name: str) -> None:
+    """Have the executors print all rows, under the column names, to text files in `<root>/<name>`.
+
+    The folder appears only when it is complete, and one that is already there is kept. Cells are
+    neither shortened nor padded, since one long cell would widen every line.
+    """
+    spark, path = rows.sparkSession, table_path(root, name)
+    if not exists(spark, path):
+        header = spark.range(1, numPartitions=1).select(F.lit(" | ".join(rows.columns)))
+        draft = f"{root}/_draft-{uuid.uuid4().hex[:12]}"
+        header.union(rows.select(F.concat_ws(" | ", *_cells(rows)))).write.text(draft)
+        move_folder(spark, draft, path)
+
+
+def _cells(rows: DataFrame) -> list[Column]:
+    return [F.coalesce(named(name).cast("string"), F.lit("NULL")) for name in rows.columns]
+
+
 def _print_page(names: list[str], page: list[list[str]]) -> None:
     widths = [max(map(len, column)) for column in zip(names, *page)]
     lines = [names, ["-" * width for width in widths], *page]

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillstream.plans.parallel import each_in_parallel
 from tillstream.plans.scratch import cached
-from tillstream.sources.console import print_rows
+from tillstream.sources.console import print_rows, save_printout
 from tillstream.sources.serving import AppendTable
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -46,9 +46,13 @@ def split_sink(
     folder: str,
     echo: bool = False,
     limit: int | None = None,
+    printout: bool = False,
 ) -> Output:
     """Write each table's part of a delivery exactly once. If `echo`, print it, up to any `limit`.
 
+    `echo` fetches the rows to the caller's console. With `printout` the executors print them all,
+    to `<table>_printout/batch-<number>`, which suits deliveries of any size.
+
     The stream's progress is kept in `folder`, which should hold the tables: delivery numbers only
     mean something together with that progress, so all must be kept, moved or dropped together.
     """
@@ -58,6 +62,9 @@ def split_sink(
     def deliver(batch: DataFrame, number: int) -> None:
         def write(table: AppendTable) -> None:
             part = routes[table](batch)
+            # First, since a delivery that the table holds is not offered to it again.
+            if printout:
+                save_printout(part, f"{table.path}_printout", delivery_name(number))
             table.write(part, delivery_name(number))
             table.release()
             if echo:
@@ -65,7 +72,7 @@ def split_sink(
 
         # Reading a delivery advances the stream's state, so it must be read once and only once.
         pending = [table for table in routes if awaits(table, number)]
-        if len(pending) == 1 and not echo:
+        if len(pending) == 1 and not (echo or printout):
             write(pending[0])
             return
         with cached(batch):
