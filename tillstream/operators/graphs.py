@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.measures import is_type, total, totals
@@ -13,7 +13,10 @@ from tillstream.plans.joins import look_up
 from tillstream.plans.ordered import with_next
 from tillstream.plans.reshape import fan_out, overall
 from tillstream.plans.scratch import materialize, stage
-from tillstream.schema import CART, PURCHASE, VIEW
+from tillstream.plans.slices import SLICE, in_slices
+from tillstream.schema import CART, FUNNEL_STEPS, PURCHASE, VIEW
+
+_JOURNEY_ORDER = ("second", "is_cart", "state")
 
 
 def product_navigation_rank(
@@ -120,23 +123,15 @@ def _backward_edges(transitions: DataFrame, states: DataFrame) -> DataFrame:
 def _journey_transitions(events: DataFrame) -> DataFrame:
     """How often one state (`type:product`) leads to another, or to the end (no `target`).
 
-    Copies of an event make one step of `count`; `visits` includes them.
+    Copies of an event may make one step of `count`; `visits` includes them all.
     """
-    rows = having(events, "user_session", "product_id")
-    first_purchases = (
-        timed(of_type(rows, PURCHASE)).groupBy("user_session").agg(F.min("second").alias("sold_at"))
-    )
-    state = F.concat_ws(":", "event_type", "product_id").alias("state")
-    moments = (
-        timed(of_type(rows, VIEW, CART))
-        .groupBy("user_session", "second", is_type(CART).alias("is_cart"), state)
-        .count()
-    )
-    steps = look_up(moments, first_purchases, "user_session", "left").where(
-        F.isnull("sold_at") | (F.col("second") <= F.col("sold_at"))
+    # A purchase ends the journey, so it is the only row without a state.
+    state = F.when(~is_type(PURCHASE), F.concat_ws(":", "event_type", "product_id"))
+    rows = timed(of_type(having(events, "user_session", "product_id"), *FUNNEL_STEPS)).select(
+        "user_session", "second", is_type(CART).alias("is_cart"), state.alias("state")
     )
     return (
-        with_next(steps, ["user_session"], ["second", "is_cart", "state"], hour_block(), "state")
+        in_slices(rows, ["user_session"], _steps_by_session, in_place=_steps_by_hour)
         .groupBy(
             F.col("state").alias("source"),
             F.col("next.state").alias("target"),
@@ -146,6 +141,29 @@ def _journey_transitions(events: DataFrame) -> DataFrame:
     )
 
 
+def _steps_by_session(rows: DataFrame) -> DataFrame:
+    """The steps of sessions that each lie whole in a slice, with `sold_at` and the `next` step."""
+    session = Window.partitionBy(SLICE, "user_session")
+    sold_at = F.min(F.when(F.isnull("state"), F.col("second"))).over(session)
+    following = F.lead(F.struct("state")).over(session.orderBy(*_JOURNEY_ORDER))
+    steps = _before_sale(rows.withColumn("sold_at", sold_at))
+    return steps.withColumns({"count": F.lit(1), "next": following})
+
+
+def _steps_by_hour(rows: DataFrame) -> DataFrame:
+    """The same for sessions of any size, at the price of three more shuffles."""
+    sales = rows.where(F.isnull("state")).groupBy("user_session")
+    first_sales = sales.agg(F.min("second").alias("sold_at"))
+    moments = rows.where(F.isnotnull("state")).groupBy("user_session", *_JOURNEY_ORDER).count()
+    steps = _before_sale(look_up(moments, first_sales, "user_session", "left"))
+    return with_next(steps, ["user_session"], _JOURNEY_ORDER, hour_block(), "state")
+
+
+def _before_sale(rows: DataFrame) -> DataFrame:
+    is_open = F.isnull("sold_at") | (F.col("second") <= F.col("sold_at"))
+    return rows.where(F.isnotnull("state") & is_open)
+
+
 def linked_user_groups(events: DataFrame) -> DataFrame:
     """Group users who are connected through shared sessions, by chains of any length.
 

@@ -8,6 +8,7 @@ Only the small matrix of inner products between the changes leaves the cluster.
 
 import math
 from collections.abc import Sequence
+from functools import partial, reduce
 from itertools import chain, combinations_with_replacement, islice, repeat
 
 import numpy as np
@@ -22,6 +23,8 @@ _ITERATES = 6
 _STRIDES = (1, 1, 1, 1, 1, 2, 2, 4, 4, 8, 8, 16)
 _WORTHWHILE_REDUCTION = 0.1
 _EDGES_PER_TASK = 50_000
+# Each task sends one sum per target that it meets, so larger tasks shuffle less.
+_EDGES_PER_SHUFFLING_TASK = 3_000_000
 _EDGES_PER_SALT = 2_000
 _PAIRS = list(combinations_with_replacement(range(_ITERATES), 2))
 
@@ -44,6 +47,7 @@ def solve(
     links = materialize(_links(nodes, edges))
     salts = links.groupBy("source").agg(F.ceil(F.count("*") / _EDGES_PER_SALT).alias("salts"))
     links, strategy = _arrange(links, salts, broadcast_limit)
+    cycle = _broadcast_cycle if strategy == "broadcast" else _shuffled_cycle
     bases = ["salts", *(f"{name}_base" for name in unknowns)]
 
     with cached(links):
@@ -52,12 +56,7 @@ def solve(
         state = nodes.join(salts.toDF("id", "salts"), "id")
         state = state.selectExpr("id", *bases, *(f"{x} AS {x}_0" for x in unknowns))
         for stride in islice(chain(_STRIDES, repeat(_STRIDES[-1])), max_cycles):
-            for sweep in range(_ITERATES * stride):
-                read, write = math.ceil(sweep / stride), sweep // stride + 1
-                state = _sweep(state, links, strategy, unknowns, read, write)
-                if (sweep + 1) % _ITERATES == 0:
-                    state = materialize(state)
-
+            state = cycle(state, links, unknowns, stride)
             latest = state.selectExpr(
                 "*",
                 *(f"{x}_{_ITERATES} AS {x}" for x in unknowns),
@@ -96,19 +95,50 @@ def _arrange(links: DataFrame, salts: DataFrame, broadcast_limit: int) -> tuple[
     links = look_up(links, salts, "source").select(*links.columns, salt)
     if nodes + edges // _EDGES_PER_SALT <= broadcast_limit:
         return links.repartition(min(width, edges // _EDGES_PER_TASK + 1), "target"), "broadcast"
-    key = ("source", "salt")
-    return links.repartition(width, *key).sortWithinPartitions(*key), "merge"
+    key, tasks = ("source", "salt"), max(2, math.ceil(edges / _EDGES_PER_SHUFFLING_TASK))
+    return links.repartition(tasks, *key).sortWithinPartitions(*key), "merge"
+
+
+def _broadcast_cycle(
+    state: DataFrame, links: DataFrame, unknowns: Sequence[str], stride: int
+) -> DataFrame:
+    """Add a cycle's iterates to the state. Nothing is shuffled, so all of them travel along."""
+    for sweep in range(_ITERATES * stride):
+        read, write = math.ceil(sweep / stride), sweep // stride + 1
+        state = _sweep(_copies(state).hint("broadcast"), links, unknowns, read, write)
+        if (sweep + 1) % _ITERATES == 0:
+            state = materialize(state)
+    return state
+
+
+def _shuffled_cycle(
+    state: DataFrame, links: DataFrame, unknowns: Sequence[str], stride: int
+) -> DataFrame:
+    """Add a cycle's iterates to the state. Only the latest travels; the others wait in storage."""
+    tasks, iterates = links.rdd.getNumPartitions(), [state]
+    for write in range(1, _ITERATES + 1):
+        for read in (write - 1, *repeat(write, stride - 1)):
+            copies = _copies(state).repartition(tasks, "id", "copy").hint("merge")
+            swept = _sweep(copies, links, unknowns, read, write)
+            state = materialize(swept.drop(*(f"{x}_{write - 1}" for x in unknowns)))
+        iterates.append(state.select("id", *(f"{x}_{write}" for x in unknowns)))
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), iterates)
+    values = (F.max(name).alias(name) for name in rows.columns[1:])
+    return materialize(rows.groupBy("id").agg(*values))
+
+
+def _copies(state: DataFrame) -> DataFrame:
+    return state.selectExpr("*", "explode(sequence(0, salts - 1)) AS copy")
 
 
 def _sweep(
-    state: DataFrame, links: DataFrame, how: str, unknowns: Sequence[str], read: int, write: int
+    copies: DataFrame, links: DataFrame, unknowns: Sequence[str], read: int, write: int
 ) -> DataFrame:
     """Apply the equation to the iterate `read` of every unknown, giving its iterate `write`."""
-    kept = {name: f"sum({name}) FILTER (WHERE weight IS NULL)" for name in state.columns[1:]}
+    kept = {name: f"sum({name}) FILTER (WHERE weight IS NULL)" for name in copies.columns[1:-1]}
     new = {f"{x}_{write}": f"sum(coalesce(weight * {x}_{read}, {x}_base))" for x in unknowns}
-    copies = state.selectExpr("*", "explode(sequence(0, salts - 1)) AS copy")
     return (
-        links.join(copies.hint(how), F.expr("source = id AND salt = copy"))
+        links.join(copies, F.expr("source = id AND salt = copy"))
         .groupBy(F.expr("target AS id"))
         .agg(*(F.expr(f"{value} AS {name}") for name, value in (kept | new).items()))
     )
