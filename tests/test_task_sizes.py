@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import event, events_frame
 from tests.compare import assert_rows, rows_of
-from tillstream.operators import graphs
+from tillstream.operators import cleaning, graphs
 from tillstream.plans import fixed_point, slices
 from tillstream.sources.files import save_table
 
@@ -78,3 +78,9 @@ def test_a_shuffled_sweep_moves_only_the_latest_iterate(spark, inputs_of):
     solved = fixed_point.solve(nodes, edges, ["x"], F.max("x_change") == 0, broadcast_limit=0)
     assert_rows(solved.select("node", "x"), [(n, n + 1.0) for n in range(4)])
     assert {sum(name[2:].isdigit() for name in rows.columns) for rows in moved} == {1}
+
+
+def test_copies_are_counted_in_bounded_tasks(events, small_tasks):
+    found = cleaning.duplicate_events(events)
+    assert_rows(found, rows_of(events.groupBy(events.columns).count()))
+    assert largest_task(found) <= TASK_ROWS

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.prices import HIGHEST_PRICE, LOWEST_PRICE, price_flag
 from tillstream.functions.text import UNCATEGORIZED, filled_category, is_blank, top_category
 from tillstream.functions.time import parse_time_any, time_format_of
+from tillstream.plans.slices import aggregate_in_slices
 from tillstream.schema import EVENT_COLUMNS
 
 
@@ -32,7 +33,7 @@ def flag_prices(
 
 def event_copies(events: DataFrame) -> DataFrame:
     """Each distinct event with its number of `copies`. Null equals null, and NaN equals NaN."""
-    return events.groupBy(*EVENT_COLUMNS).agg(F.count("*").alias("copies"))
+    return aggregate_in_slices(events, EVENT_COLUMNS, F.count("*").alias("copies"))
 
 
 def duplicate_events(events: DataFrame) -> DataFrame:
