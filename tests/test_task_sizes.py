@@ -1,10 +1,14 @@
 """What a task holds or sends stays bounded, and the results stay exact. All events are made up."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import event, events_frame
 from tests.compare import assert_rows, rows_of
+from tillstream.jobs.live_recommendations import refresh_recommendations
+from tillstream.models.recommendations import touched_products
 from tillstream.operators import cleaning, graphs
 from tillstream.plans import fixed_point, slices
 from tillstream.sources.files import save_table
@@ -84,3 +88,14 @@ def test_copies_are_counted_in_bounded_tasks(events, small_tasks):
     found = cleaning.duplicate_events(events)
     assert_rows(found, rows_of(events.groupBy(events.columns).count()))
     assert largest_task(found) <= TASK_ROWS
+
+
+def test_a_longer_history_gives_recommendations_more_tasks(
+    events, topic, send, output, small_tasks
+):
+    assert largest_task(touched_products(events)) <= TASK_ROWS
+    send(event(user_id="u0", product_id="5"))
+    found = refresh_recommendations(events, topic, output, k=40)
+    assert_rows(found.select("user_id", "product_id"), [("u0", str(n)) for n in range(6, 23)])
+    state = Path(output, "live_recommendations/_progress/state/0")
+    assert len(list(state.glob("[0-9]*"))) > 600 / TASK_ROWS

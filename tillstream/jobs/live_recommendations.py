@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from tillstream.models.recommendations import fit_shelves, interactions, recommend, touched_products
 from tillstream.plans.scratch import materialize
+from tillstream.plans.slices import task_count
 from tillstream.sources.files import save_once, table_path
 from tillstream.sources.messages import decode_events
 from tillstream.sources.serving import UpsertTable
@@ -45,7 +46,9 @@ def refresh_recommendations(
     earlier = spark.readStream.schema(past.schema).parquet(table_path(output, _PAST_TOUCHES))
     arriving = interactions(decode_events(topic.read_stream(spark)))
     touches = _touches_of_active_users(earlier, arriving)
-    run_streams(spark, callback_sink(touches, deliver, f"{lists.path}/_progress"), every=every)
+    sink = callback_sink(touches, deliver, f"{lists.path}/_progress")
+    # The state starts with the whole history, and keeps the partitions that it starts with.
+    run_streams(spark, sink, every=every, width=task_count(spark, past.count()))
     return lists.read().select("user_id", F.inline("entries"))
 
 

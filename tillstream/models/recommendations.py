@@ -10,7 +10,7 @@ best `k` among its first `t + k`, and no user is ever compared with the whole ca
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.measures import or_zero
@@ -18,10 +18,10 @@ from tillstream.functions.text import empty_as_null
 from tillstream.functions.time import day_start
 from tillstream.operators.events import having, of_type, timed
 from tillstream.plans.joins import look_up
-from tillstream.plans.parallel import shuffle_width
 from tillstream.plans.ranking import highest_first, top_k_per_group, with_rank
 from tillstream.plans.reshape import overall
 from tillstream.plans.scratch import materialize, stage
+from tillstream.plans.slices import aggregate_in_slices, task_count
 from tillstream.schema import FUNNEL_STEPS
 from tillstream.sources.files import save_table
 
@@ -30,7 +30,7 @@ RECOMMENDATIONS = "recommendations"
 _WHOLE_SHOP = ""
 # The whole shop's shelf weighs as much as this many touched products.
 _SHOP_WEIGHT = 10
-_PAGE_SIZE = 1000
+_SLOTS_PER_PAGE = 32
 
 
 def interactions(events: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def interactions(events: DataFrame) -> DataFrame:
 def touched_products(events: DataFrame) -> DataFrame:
     """From interactions: one row per user and product, with a category it was seen under."""
     category = F.min(empty_as_null("category_id")).alias("category_id")
-    return events.groupBy("user_id", "product_id").agg(category)
+    return aggregate_in_slices(events, ["user_id", "product_id"], category)
 
 
 def fit_shelves(touched: DataFrame) -> DataFrame:
@@ -86,23 +86,32 @@ def recommend(shelves: DataFrame, touched: DataFrame, k: int = 10) -> DataFrame:
     floor = or_zero(F.max(score).over(Window.partitionBy("user_id"))).alias("floor")
     deepest = interests.withColumn("slot", depth).join(shelves, ["shelf", "slot"], "left")
 
-    # Slots are listed page by page, so that a crawler's long lists spread over many tasks.
-    slots = F.sequence("page", F.least(F.col("page") + (_PAGE_SIZE - 1), depth))
+    # Users are joined to whole pages of a shelf, so that no shuffle carries a row per slot.
+    entry = F.struct("slot", "product_id", "category_share", "shop_share")
+    by_page = shelves.groupBy("shelf", _page_of(F.col("slot")).alias("page"))
+    pages = by_page.agg(F.collect_list(entry).alias("entries"))
+    down_to_depth = F.explode(F.sequence(F.lit(0), _page_of(depth)))
+    wanted = deepest.select(*interests.columns, floor).withColumn("page", down_to_depth)
+    touches, users = touched.agg(F.count("*"), F.approx_count_distinct("user_id")).first()
+    tasks = task_count(touched.sparkSession, 2 * (touches + k * users))
     candidates = (
-        deepest.select(*interests.columns, floor)
-        .withColumn("page", F.explode(F.sequence(F.lit(1), depth, F.lit(_PAGE_SIZE))))
-        .repartition(shuffle_width(touched.sparkSession), "user_id", "page")
-        .withColumn("slot", F.explode(slots))
-        .join(shelves, ["shelf", "slot"])
-        .where(score >= F.col("floor"))
+        look_up(wanted, pages, ["shelf", "page"])
+        .select("user_id", "interest", "floor", F.inline("entries"))
+        .where((F.col("slot") <= depth) & (score >= F.col("floor")))
+        .select("user_id", "product_id", score.alias("score"))
+        .repartition(tasks, "user_id", "product_id")
         .groupBy("user_id", "product_id")
-        .agg(F.max(score).alias("score"))
+        .agg(F.max("score").alias("score"))
         .join(touched, ["user_id", "product_id"], "anti")
     )
     best = top_k_per_group(candidates, ["user_id"], highest_first("score", "product_id"), k)
     return best.select("user_id", "place", "product_id", "score")
 
 
+def _page_of(slot: Column) -> Column:
+    return F.floor((slot - 1) / _SLOTS_PER_PAGE)
+
+
 def recommend_as_of(events: DataFrame, cutoff: date, output: str, k: int = 10) -> DataFrame:
     """Learn from the events before `cutoff`, and save the model and every user's recommendations.
 

@@ -27,17 +27,20 @@ _starting = threading.Lock()
 _log = logging.getLogger(__name__)
 
 
-def run_streams(spark: SparkSession, *outputs: Output, every: str | None = None) -> None:
+def run_streams(
+    spark: SparkSession, *outputs: Output, every: str | None = None, width: int | None = None
+) -> None:
     """Run streams side by side. If one fails, all stop and its error is raised.
 
     Without `every` they take what has arrived since their last run, and end. With an interval such
     as '2 seconds' they go on until they are interrupted. Rows that a watermark refuses as too late
-    are reported in a warning.
+    are reported in a warning. `width` is the number of partitions of a new stream's state, by
+    default `shuffle_width`.
     """
     running: list[StreamingQuery] = []
     try:
         for output in outputs:
-            running.append(start_stream(spark, output, every))
+            running.append(start_stream(spark, output, every, width))
         waiting, reported = running, [-1] * len(running)
         while waiting:
             waiting = [query for query in waiting if not query.awaitTermination(_POLL_SECONDS)]
@@ -57,10 +60,13 @@ def _report_late_rows(query: StreamingQuery, reported: int) -> int:
     return reported
 
 
-def start_stream(spark: SparkSession, output: Output, every: str | None = None) -> StreamingQuery:
+def start_stream(
+    spark: SparkSession, output: Output, every: str | None = None, width: int | None = None
+) -> StreamingQuery:
     """Start one stream without waiting for it."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _starting, changed_settings(spark, _stream_settings(spark, output)):
+    chosen = {"spark.sql.shuffle.partitions": str(width)} if width else {}
+    with _starting, changed_settings(spark, _stream_settings(spark, output) | chosen):
         return output.writer.trigger(**trigger).start()
 
 
