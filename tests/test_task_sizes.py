@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import event, events_frame
 from tests.compare import assert_rows, rows_of
+from tillstream.jobs import archive
 from tillstream.jobs.live_recommendations import refresh_recommendations
 from tillstream.models.recommendations import touched_products
 from tillstream.operators import cleaning, graphs
@@ -99,3 +100,9 @@ def test_a_longer_history_gives_recommendations_more_tasks(
     assert_rows(found.select("user_id", "product_id"), [("u0", str(n)) for n in range(6, 23)])
     state = Path(output, "live_recommendations/_progress/state/0")
     assert len(list(state.glob("[0-9]*"))) > 600 / TASK_ROWS
+
+
+def test_the_archive_is_cleaned_in_bounded_tasks(events, output, small_tasks, inputs_of):
+    written = inputs_of(archive, "write_partitioned")
+    assert archive.build_clean_archive(events, output)[1:] == (1500, 899, 0, 601)
+    assert largest_task(written[0]) <= TASK_ROWS

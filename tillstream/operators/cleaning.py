@@ -43,7 +43,7 @@ def duplicate_events(events: DataFrame) -> DataFrame:
 
 def dedupe_events(events: DataFrame) -> DataFrame:
     """One of each set of events that are equal in all nine columns."""
-    return events.select(*EVENT_COLUMNS).distinct()
+    return event_copies(events).drop("copies")
 
 
 def time_readings(events: DataFrame) -> DataFrame:
