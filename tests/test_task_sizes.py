@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import event, events_frame
+from tests.builders import NAN, event, events_frame
 from tests.compare import assert_rows, rows_of
 from tillstream.jobs import archive
 from tillstream.jobs.live_recommendations import refresh_recommendations
@@ -106,3 +106,11 @@ def test_the_archive_is_cleaned_in_bounded_tasks(events, output, small_tasks, in
     written = inputs_of(archive, "write_partitioned")
     assert archive.build_clean_archive(events, output)[1:] == (1500, 899, 0, 601)
     assert largest_task(written[0]) <= TASK_ROWS
+
+
+def test_equal_prices_meet_in_one_bounded_task(spark, events, small_tasks):
+    prices = [0.0, -0.0, NAN, -NAN, None, None]
+    odd = [event(user_id=f"odd{n}", price=price) for n in range(9) for price in prices]
+    found = cleaning.dedupe_events(events.union(events_frame(spark, odd)))
+    assert_rows(found, [*set(rows_of(events)), *(tuple(row.values()) for row in odd[::2])])
+    assert largest_task(found) <= TASK_ROWS

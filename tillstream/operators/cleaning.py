@@ -42,7 +42,7 @@ def duplicate_events(events: DataFrame) -> DataFrame:
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
-    """One of each set of events that are equal in all nine columns."""
+    """One of each set of events that are equal in all nine columns, as in `event_copies`."""
     return event_copies(events).drop("copies")
 
 
