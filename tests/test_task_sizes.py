@@ -1,17 +1,19 @@
 """What a task holds or sends stays bounded, and the results stay exact. All events are made up."""
 
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import NAN, event, events_frame
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tillstream.jobs import archive
 from tillstream.jobs.live_recommendations import refresh_recommendations
 from tillstream.models.recommendations import touched_products
-from tillstream.operators import cleaning, graphs
+from tillstream.operators import cleaning, funnel, graphs
 from tillstream.plans import fixed_point, slices
+from tillstream.queries.statements import all_statements
 from tillstream.sources.files import save_table
 
 TASK_ROWS = 200
@@ -114,3 +116,11 @@ def test_equal_prices_meet_in_one_bounded_task(spark, events, small_tasks):
     found = cleaning.dedupe_events(events.union(events_frame(spark, odd)))
     assert_rows(found, [*set(rows_of(events)), *(tuple(row.values()) for row in odd[::2])])
     assert largest_task(found) <= TASK_ROWS
+
+
+def test_the_cube_shuffles_no_row_per_cell_and_ordinary_user(events, output, small_tasks, capsys):
+    events.write.parquet(f"{output}/shop_events.parquet")
+    sql = all_statements()["dashboard_filter_cube"]
+    assert_matches_sql(funnel.filter_cube(events), sql, output)
+    funnel.filter_cube(events.where("user_id != 'robot'")).explain()
+    assert not re.search(r"Exchange hashpartitioning\(.*user_id", capsys.readouterr().out)

@@ -20,9 +20,12 @@ from tillstream.functions.text import empty_as_null, filled_category, top_catego
 from tillstream.operators.events import timed
 from tillstream.plans.ordered import spread_forward
 from tillstream.plans.reshape import row_total
+from tillstream.plans.slices import SLICE, in_slices
 from tillstream.schema import PURCHASE
 
 _WEEK = 7
+# An event lies in eight cells of the cube, but shares the coarse ones with its user's others.
+_CELLS_PER_EVENT = 4
 
 
 def _distinct_users() -> Column:
@@ -90,18 +93,21 @@ def filter_cube(events: DataFrame) -> DataFrame:
     """Funnel figures and distinct users for every combination of day, brand and top category.
 
     `by_date`, `by_brand` and `by_category` say which dimensions a row is split by. Events are
-    first reduced to one row per user and cell, so that the cube multiplies those rows only.
+    dealt out by user before they are copied to their cells, so each task counts its own users.
     """
     flags = {"event_date": "by_date", "brand": "by_brand", "top_category": "by_category"}
-    per_user = (
-        timed(events)
-        .withColumn("top_category", top_category(filled_category()))
-        .groupBy(*flags, "user_id")
-        .agg(*funnel_measures())
-    )
-    cube = per_user.cube(*flags).agg(
-        *((F.grouping(dimension) == 0).alias(flag) for dimension, flag in flags.items()),
-        *totals(*FUNNEL_COLUMNS),
-        _distinct_users().alias("unique_users"),
+    cell = [*flags.values(), *flags]
+
+    def per_user(rows: DataFrame) -> DataFrame:
+        for dimension, flag in flags.items():
+            rows = rows.withColumn(flag, F.explode(F.lit([False, True])))
+            rows = rows.withColumn(dimension, F.when(F.col(flag), F.col(dimension)))
+        return rows.groupBy(SLICE, *cell, "user_id").agg(*funnel_measures())
+
+    placed = timed(events).withColumn("top_category", top_category(filled_category()))
+    narrow = placed.select(*flags, "user_id", "event_type", "price")
+    return (
+        in_slices(narrow, ["user_id"], per_user, growth=_CELLS_PER_EVENT)
+        .groupBy(*cell)
+        .agg(*totals(*FUNNEL_COLUMNS), F.count(empty_as_null("user_id")).alias("unique_users"))
     )
-    return cube.select(*flags.values(), *flags, *FUNNEL_COLUMNS, "unique_users")
