@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import NAN, event, events_frame
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tillstream.jobs import archive
+from tillstream.jobs.layered_funnel import LayeredFunnel
 from tillstream.jobs.live_recommendations import refresh_recommendations
 from tillstream.models.recommendations import touched_products
 from tillstream.operators import cleaning, funnel, graphs
@@ -124,3 +125,11 @@ def test_the_cube_shuffles_no_row_per_cell_and_ordinary_user(events, output, sma
     assert_matches_sql(funnel.filter_cube(events), sql, output)
     funnel.filter_cube(events.where("user_id != 'robot'")).explain()
     assert not re.search(r"Exchange hashpartitioning\(.*user_id", capsys.readouterr().out)
+
+
+def test_the_batch_layer_does_not_sort_a_whole_input_file(spark, events, output, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    LayeredFunnel(spark, output).load_history(events)
+    stored = spark.read.parquet(f"{output}/layers/batch_events")
+    sizes = [size for _, size in stored.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 1500 and max(sizes) < 1000

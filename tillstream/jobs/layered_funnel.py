@@ -17,6 +17,8 @@ from tillstream.functions.time import MINUTE, period_of
 from tillstream.jobs.monitors import Monitor
 from tillstream.operators.events import timed
 from tillstream.plans.reshape import constant_frame, overall
+from tillstream.plans.scratch import stage
+from tillstream.plans.slices import aggregate_in_slices
 from tillstream.schema import EVENT_COLUMNS, TEXT_COLUMNS
 from tillstream.sources.messages import decode_events
 from tillstream.sources.serving import AppendTable, CounterTable
@@ -76,12 +78,14 @@ class LayeredFunnel:
         messages = topic.read(self._spark).where(arrival < _start_of(minute))
         if (taken := self._batch.read().agg(F.max("taken_until")).first()[0]) is not None:
             messages = messages.where(arrival >= _start_of(taken))
-        offered = _normalised(decode_events(messages)).select(*_IDENTITY, F.lit(True).alias("new"))
+        decoded = _normalised(decode_events(messages))
+        offered = stage(decoded.select(*_IDENTITY, F.lit(True).alias("new")))
         days = offered.select(F.unix_date("event_date")).distinct().collect()
         on_those_days = F.col("event_date").isin([F.date_from_unix_date(F.lit(n)) for (n,) in days])
         stored = self._events.read().where(on_those_days).withColumn("new", F.lit(False))
-        # Grouping matches null with null and NaN with NaN, and merges copies before the shuffle.
-        events = offered.unionByName(stored).groupBy(_IDENTITY).agg(F.bool_and("new").alias("new"))
+        # Grouping matches null with null and NaN with NaN.
+        is_new = F.bool_and("new").alias("new")
+        events = aggregate_in_slices(offered.unionByName(stored), _IDENTITY, is_new)
         self._store(events.where("new"), f"{_TAKEOVER}{minute}")
 
     def view(self) -> DataFrame:
@@ -99,7 +103,9 @@ class LayeredFunnel:
 
     def _store(self, events: DataFrame, delivery: str) -> None:
         """Store events in day order, then count them and any that a stopped run left uncounted."""
-        self._events.write(events.select(_IDENTITY).sortWithinPartitions("event_date"), delivery)
+        # Rebalanced, a task sorts a part of bounded size instead of a whole unpacked input split.
+        by_day = events.select(_IDENTITY).hint("rebalance", "event_date")
+        self._events.write(by_day.sortWithinPartitions("event_date"), delivery)
         counted = set(self._batch.deliveries())
         for name in (name for name in self._events.deliveries() if name not in counted):
             minute = None if name == _HISTORY else int(name.removeprefix(_TAKEOVER))
