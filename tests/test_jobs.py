@@ -1,5 +1,6 @@
 """What the batch jobs store, and that running them again is safe."""
 
+import gzip
 from datetime import UTC, date
 from pathlib import Path
 
@@ -156,6 +157,15 @@ def test_an_export_that_swaps_values_fails_despite_equal_totals(spark, output, m
         export.export_events(events_frame(spark, [event()]), output, ["orc"])
 
 
+@pytest.mark.parametrize(("file_format", "start"), [("json", '{"event_time"'), ("csv", HEADER)])
+def test_text_exports_are_compressed(spark, output, file_format, start):
+    events = events_frame(spark, [event(second=n) for n in range(500)]).coalesce(1)
+    export.export_events(events, output, [file_format])
+    (path,) = Path(output).rglob("part-*")
+    text = gzip.decompress(path.read_bytes()).decode()
+    assert text.startswith(start) and path.stat().st_size < len(text) / 5
+
+
 def test_the_same_upsert_twice_leaves_the_same_figures(spark, output):
     events = events_frame(spark, [event(), event("purchase")])
     for outcome in ("inserted", "replaced"):
@@ -226,6 +236,8 @@ def test_a_stop_while_files_are_swapped_loses_no_row(spark, output, monkeypatch)
 
 def test_no_file_of_any_derived_store_keeps_an_erased_user(spark, topic, send, output):
     def content(path):
+        if path.suffix == ".gz":
+            return gzip.decompress(path.read_bytes()).decode()
         read = {".parquet": pq.read_table, ".orc": orc.read_table}.get(path.suffix)
         return str(read(path).to_pylist()) if read else path.read_text()
 

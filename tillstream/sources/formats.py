@@ -9,6 +9,10 @@ from tillstream.sources.files import table_path
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
+# Parquet and ORC compress themselves. Plain text is many times their size, and any tool reads gzip.
+_TEXT_FORMATS = ("json", "csv")
+_PACKED_TEXT = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 # By default Spark trims CSV fields, escapes with backslashes and rewrites line ends in values.
 _LOSSLESS_CSV = {
     "header": "true",
@@ -22,8 +26,13 @@ _LOSSLESS_CSV = {
 def write_format(
     rows: DataFrame, root: str, file_format: str, compression: str | None = None
 ) -> None:
-    """Replace `<root>/events_as_<file_format>`. In CSV, null is nothing and `""` is empty text."""
+    """Replace `<root>/events_as_<file_format>`. In CSV, null is nothing and `""` is empty text.
+
+    JSON and CSV are gzipped, unless `compression` names another codec or 'none'.
+    """
     writer = rows.write.mode("overwrite").format(file_format)
+    if file_format in _TEXT_FORMATS and not compression:
+        writer = writer.options(**_PACKED_TEXT)
     if file_format == "csv":
         writer = writer.options(**_LOSSLESS_CSV)
     if compression:
