@@ -263,6 +263,15 @@ def test_no_file_of_any_derived_store_keeps_an_erased_user(spark, topic, send, o
         assert (times_on_disk(user), times_on_disk("stays")) == (0, staying)
 
 
+@pytest.mark.parametrize(("codec", "suffix"), [(None, ".gz"), ("bzip2", ".bz2"), ("none", ".csv")])
+def test_erasure_keeps_the_compression_of_an_export(spark, output, codec, suffix):
+    events = events_frame(spark, [event(), event(user_id="stays")])
+    export.export_events(events, output, ["csv"], codec)
+    report = erasure.erase_from_stores(frame(spark, "user_id string", [("u1",)]), output)
+    assert_rows(report.where("rows_before > 0"), [("export_csv", 2, 1, 1, 1)])
+    assert {path.suffix for path in Path(output, "events_as_csv").glob("part-*")} == {suffix}
+
+
 def test_a_store_may_be_erased_to_its_last_row(spark, output):
     archive.build_clean_archive(events_frame(spark, [event(), event(second=86400)]), output)
     report = erasure.erase_from_stores(frame(spark, "user_id string", [("u1",)]), output)

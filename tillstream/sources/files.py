@@ -54,10 +54,10 @@ def table_path(root: str, name: str) -> str:
     return f"{root}/{name}"
 
 
-def save_table(rows: DataFrame, root: str, name: str) -> DataFrame:
+def save_table(rows: DataFrame, root: str, name: str, compression: str | None = None) -> DataFrame:
     """Write `rows` as the Parquet table `<root>/<name>`, replacing it, and read it back."""
     path = table_path(root, name)
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

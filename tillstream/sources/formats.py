@@ -12,6 +12,7 @@ FILE_FORMATS = ("parquet", "orc", "json", "csv")
 # Parquet and ORC compress themselves. Plain text is many times their size, and any tool reads gzip.
 _TEXT_FORMATS = ("json", "csv")
 _PACKED_TEXT = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+_CODECS = {"gz": "gzip", "bz2": "bzip2", "deflate": "deflate", "lz4": "lz4", "snappy": "snappy"}
 
 # By default Spark trims CSV fields, escapes with backslashes and rewrites line ends in values.
 _LOSSLESS_CSV = {
@@ -31,7 +32,7 @@ def write_format(
     JSON and CSV are gzipped, unless `compression` names another codec or 'none'.
     """
     writer = rows.write.mode("overwrite").format(file_format)
-    if file_format in _TEXT_FORMATS and not compression:
+    if file_format in _TEXT_FORMATS:
         writer = writer.options(**_PACKED_TEXT)
     if file_format == "csv":
         writer = writer.options(**_LOSSLESS_CSV)
@@ -50,6 +51,14 @@ def read_format(spark: SparkSession, root: str, file_format: str) -> DataFrame:
     return reader.load(_folder(root, file_format))
 
 
+def text_compression(spark: SparkSession, root: str, file_format: str | None) -> str | None:
+    """The codec of a stored JSON or CSV export, on which its readers may depend."""
+    if file_format not in _TEXT_FORMATS:
+        return None
+    files = read_format(spark, root, file_format).inputFiles()
+    return _CODECS.get(files[0].rpartition(".")[2], "none") if files else None
+
+
 def export_name(file_format: str) -> str:
     """The name of the folder that holds the export in this format."""
     return f"events_as_{file_format}"

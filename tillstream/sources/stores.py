@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.sources.files import exists, save_table, table_path, write_partitioned
-from tillstream.sources.formats import read_format, write_format
+from tillstream.sources.formats import read_format, text_compression, write_format
 
 
 @dataclass(frozen=True)
@@ -46,9 +46,11 @@ class Store:
 
     def replace(self, root: str, rows: DataFrame, parts: DataFrame) -> None:
         """Put `rows` in place of the partitions named, as text, in `parts`; else of all rows."""
-        save_table(rows, root, self._journal)
+        save_table(rows, root, self._journal, compression="zstd")
+        codec = text_compression(rows.sparkSession, root, self.file_format)
+        note = parts.toDF("part").withColumn("codec", F.lit(codec).cast("string"))
         # As a single file, the note appears whole or not at all.
-        save_table(parts.toDF("part").repartition(1), root, self._note)
+        save_table(note.repartition(1), root, self._note)
         self.finish_replacing(rows.sparkSession, root)
 
     def finish_replacing(self, spark: SparkSession, root: str) -> None:
@@ -56,9 +58,9 @@ class Store:
         if not exists(spark, table_path(root, self._journal)):
             return
         paths = [path for path in [table_path(root, self._note)] if exists(spark, path)]
-        note = spark.read.schema("part string").parquet(*paths)
-        if parts := [row.part for row in note.collect()]:
-            self._overwrite(root, spark.read.parquet(table_path(root, self._journal)), parts)
+        if note := spark.read.schema("part string, codec string").parquet(*paths).collect():
+            rows = spark.read.parquet(table_path(root, self._journal))
+            self._overwrite(root, rows, [row.part for row in note], note[0].codec)
         for name in (self._note, self._journal):
             save_table(spark.sql("SELECT '' AS part WHERE false"), root, name)
 
@@ -70,9 +72,11 @@ class Store:
     def _note(self) -> str:
         return f"{self.name}_replacing"
 
-    def _overwrite(self, root: str, rows: DataFrame, parts: Sequence[str | None]) -> None:
+    def _overwrite(
+        self, root: str, rows: DataFrame, parts: Sequence[str | None], codec: str | None
+    ) -> None:
         if self.file_format:
-            write_format(rows, root, self.file_format)
+            write_format(rows, root, self.file_format, codec)
         elif not self.partition:
             save_table(rows, root, self.name)
         else:
