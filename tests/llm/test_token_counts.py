@@ -57,6 +57,10 @@ def test_ties_and_unknown_characters_follow_the_library(scores, byte_fallback, t
     assert TokenCounter(vocabulary).count(text) == len(library_tokenizer(vocabulary).encode(text))
 
 
+def test_a_written_space_mark_joins_the_spaces_around_it():
+    assert TokenCounter(ScoredPieces({"▁": -1.0, "▁▁▁": -1.0}, False)).count("a ▁ ") == 3
+
+
 def test_the_longest_last_piece_wins_a_tie_even_with_more_pieces():
     scores = {"▁": -1.0, "a": -1.0, "bc": -1.0, "▁ab": -2.0, "c": -1.0}
     assert TokenCounter(ScoredPieces(scores)).count("abc") == 3

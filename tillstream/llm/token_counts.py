@@ -51,7 +51,7 @@ class TokenCounter(dict):
             return 0
         if self._pieces_span_words or self._unknowns_span_words:
             return self[" " + text]
-        return sum(map(self.__getitem__, _WORD.findall(" " + text)))
+        return sum(map(self.__getitem__, _WORD.findall(" " + text.replace(SPACE, " "))))
 
     def __missing__(self, word: str) -> int:
         count = self._viterbi(word.replace(" ", SPACE))
