@@ -19,7 +19,7 @@ def run_metrics(
     names: Sequence[str] = tuple(METRICS),
     windows: Windows = Windows(),
     every: str | None = None,
-    echo: bool = False,
+    echo: bool | None = None,
     limit: int | None = None,
     printout: bool = False,
 ) -> dict[str, UpsertTable]:
@@ -28,8 +28,10 @@ def run_metrics(
     The topic is read and decoded once for all of them, and undecodable messages are skipped. A
     later run resumes where this one stopped, open windows included. Any failed write fails the job.
     `limit` bounds the rows on the console per table and delivery, and never those stored. With
-    `printout`, the executors print all changed rows to text files beside each table.
+    `printout`, the executors print all changed rows to text files beside each table, and the
+    console stays silent unless `echo` is set. Without `printout`, `echo` is on unless turned off.
     """
+    echo = not printout if echo is None else echo
     events = decode_events(topic.read_stream(spark))
     tables, stream = metrics_stream(events, output, names, windows, echo, limit, printout)
     run_streams(spark, stream, every=every)
