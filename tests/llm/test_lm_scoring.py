@@ -79,6 +79,34 @@ def test_gradients_equal_finite_differences(network):
     assert np.concatenate([own.ravel() for own in gradients]) == pytest.approx(numeric, abs=1e-6)
 
 
+def test_a_lesson_sends_all_its_weights_in_few_rows(spark, monkeypatch):
+    rows, size = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    learn, settings = lm_scoring._learn, AttentionSettings()
+
+    def counting(*arguments):
+        sent = learn(*arguments)
+        rows.add(len(sent))
+        size.add(sent.nbytes)
+        return sent
+
+    monkeypatch.setattr(lm_scoring, "_learn", counting)
+    LanguageModel(corpus(spark, ["one two", "two three"]), tokenizer_file(VOCABULARY), settings)
+    weights = 2 * settings.symbols * settings.dimensions
+    assert rows.value < weights / 500
+    assert 4 * weights < size.value < 5 * weights
+
+
+def test_every_lesson_counts_alike_in_the_mean_whatever_batch_it_comes_in():
+    lessons = np.random.default_rng(7).normal(size=(5, 9)).astype(np.float32)
+    batches = [
+        pa.record_batch({"part": [3] * len(some), "weights": [own.tobytes() for own in some]})
+        for some in (lessons[:1], lessons[1:])
+    ]
+    [mean] = lm_scoring._mean_weights(iter(batches))
+    expected = lessons.mean(axis=0, dtype=float).astype(np.float32)
+    assert mean.to_pylist() == [{"part": 3, "weights": expected.tobytes()}]
+
+
 def test_words_are_cut_alike_alone_and_together():
     vocabulary = BytePairs(tokenizer_file(VOCABULARY))
     some = ["the", "größenwahn", "<|endoftext|>", "漢" * 300, "a\xa0b"]

@@ -28,6 +28,9 @@ from tillstream.llm.word_counts import FREQUENT_PART, FrequentWords, WordCounts
 from tillstream.llm.words import spaced_words
 from tillstream.plans.parallel import shuffle_width
 
+# Weights travel in parts, as the bytes of 32-bit floats. A row per weight would cost far more.
+_WEIGHT_PARTS, _WEIGHTS_PER_PART = "part bigint, weights binary", 1024
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -151,13 +154,13 @@ class LanguageModel:
                 dealt.where(F.col("lesson").between(start, end - 1))
                 .repartitionById(min(end - start, shuffle_width(self._spark)), "lesson")
                 .groupBy("lesson")
-                .applyInArrow(lambda texts: learn(texts), "place bigint, weight float")
-                .groupBy("place")
-                .agg(F.avg("weight").cast("float").alias("weight"))
+                .applyInArrow(lambda texts: learn(texts), _WEIGHT_PARTS)
+                .groupBy("part")
+                .applyInArrow(_mean_weights, _WEIGHT_PARTS)
             ).toArrow()
             if len(means):
-                flat = means.sort_by("place")["weight"].to_numpy()
-                self._network = self._network.with_flat_weights(flat)
+                flat = b"".join(means.sort_by("part")["weights"].to_pylist())
+                self._network = self._network.with_flat_weights(np.frombuffer(flat, np.float32))
 
 
 def _subword_counts(words: WordCounts, vocabulary: Broadcast) -> np.ndarray:
@@ -196,7 +199,9 @@ def _frequent_spellings(
             yield batch.drop_columns("word").append_column("subwords", spellings)
 
     table = words.frequent().mapInArrow(spell, "hash bigint, count bigint, subwords array<int>")
-    hashes, counts, spellings = (column.combine_chunks() for column in table.toArrow().columns)
+    # In this order, the words that are looked up most lie together in the cache.
+    columns = table.toArrow().sort_by([("count", "descending")]).columns
+    hashes, counts, spellings = (column.combine_chunks() for column in columns)
     return (
         FrequentWords(hashes.to_numpy(), counts.to_numpy()),
         np.append(spellings.flatten().to_numpy(), np.int32(0)),
@@ -214,7 +219,19 @@ def _learn(
     ]
     windows, seed = Windows(*map(np.concatenate, zip(*parts))), lesson["lesson"][0].as_py()
     weights = network.value.trained(windows, rate, batch, seed).flat_weights()
-    return pa.table({"place": np.arange(len(weights)), "weight": weights})
+    parts = np.split(weights, range(_WEIGHTS_PER_PART, len(weights), _WEIGHTS_PER_PART))
+    return pa.table({"part": np.arange(len(parts)), "weights": [part.tobytes() for part in parts]})
+
+
+def _mean_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One part of the weights, averaged over the lessons as they stream by."""
+    total, lessons = 0.0, 0
+    for batch in batches:
+        weights = np.frombuffer(b"".join(batch["weights"].to_pylist()), np.float32)
+        total += weights.reshape(len(batch), -1).sum(axis=0, dtype=float)
+        lessons += len(batch)
+    mean = (total / lessons).astype(np.float32)
+    yield pa.record_batch({"part": batch["part"][:1], "weights": [mean.tobytes()]})
 
 
 def _score(

@@ -7,6 +7,8 @@ import numpy as np
 Weights = dict[str, np.ndarray]
 
 _DECAY = 0.9, 0.99
+# So many weights, with their gradients and moments, stay in a core's cache through an update.
+_WEIGHTS_PER_PART = 1 << 15
 
 
 class Adam:
@@ -28,16 +30,36 @@ class Adam:
         first, second = _DECAY
         rate *= (1 - second**self._steps) ** 0.5 / (1 - first**self._steps)
         for name, gradient in gradients.items():
-            mean, square = self._means[name], self._squares[name]
-            mean += (1 - first) * (gradient - mean)
-            square += (1 - second) * (gradient * gradient - square)
-            self._weights[name] -= rate * self._pace.get(name, 1) * mean / (np.sqrt(square) + 1e-6)
+            arrays = self._weights[name], self._means[name], self._squares[name], gradient
+            rows = max(_WEIGHTS_PER_PART * len(gradient) // gradient.size, 1)
+            for start in range(0, len(gradient), rows):
+                parts = [array[start : start + rows] for array in arrays]
+                _update(*parts, rate * self._pace.get(name, 1))
+
+
+def _update(
+    weights: np.ndarray, mean: np.ndarray, square: np.ndarray, gradient: np.ndarray, rate: float
+) -> None:
+    first, second = _DECAY
+    change = gradient - mean
+    change *= 1 - first
+    mean += change
+    np.multiply(gradient, gradient, out=change)
+    change -= square
+    change *= 1 - second
+    square += change
+    np.sqrt(square, out=change)
+    change += 1e-6
+    weights -= np.divide(rate * mean, change, out=change)
 
 
 def sum_by_row(rows: np.ndarray, values: np.ndarray, height: int) -> np.ndarray:
     """The gradient of a table of `height` rows, from those of the `rows` that were looked up."""
-    width = values.shape[-1]
-    places = rows.reshape(-1, 1).astype(np.int64) * width + np.arange(width)
-    sums = np.zeros(height * width, values.dtype)
-    np.add.at(sums, places.ravel(), values.ravel())
-    return sums.reshape(height, width)
+    sums = np.zeros((height, values.shape[-1]), values.dtype)
+    cells, values = sums, values.ravel()
+    if sums.shape[1] % 2 == 0 and sums.dtype == np.float32:
+        # The cost is per place, and a complex number adds two neighbours at one place.
+        cells, values = sums.view(np.complex64), values.view(np.complex64)
+    places = np.arange(cells.size).reshape(cells.shape).take(rows, axis=0)
+    np.add.at(cells.reshape(-1), places.ravel(), values)
+    return sums
